@@ -1,0 +1,62 @@
+"""Bringing a stream up to date with a stored table, in the order in which its rows arrived."""
+
+from collections.abc import Callable
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from rxloom.parallel import in_parallel
+from rxloom.sources.files import SharedPath
+from rxloom.sources.streams import read_stream
+from rxloom.sources.tables import read_table
+from rxloom.sources.warehouse import Warehouse
+
+BATCHES = 3
+
+Stream = Callable[[DataFrame, Warehouse], DataStreamWriter]
+
+
+def backfill(
+    warehouse: Warehouse, data_dir: str, table: str, order: str, *streams: Stream, batches: int
+) -> None:
+    """Feed a source table to the streams in batches of about equal size, ascending by ``order``.
+
+    The table is cut once. Its batches are then moved into the streams' inbox one at a time, and
+    the streams run until they have caught up. After a stop, this goes on where it was.
+    """
+    spark = warehouse.spark
+    home = warehouse.root / f"backfill/{streams[0].__name__}"
+    inbox, note = home / "inbox", home / "batches.json"
+    if not note.exists():
+        folder = f"batches-{uuid4().hex}"
+        _cut(read_table(spark, data_dir, table), order, batches, home / folder)
+        inbox.make_folder()
+        note.create_json(folder)
+
+    def catch_up(writer: DataStreamWriter) -> None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    writers = [stream(read_stream(spark, str(inbox), table), warehouse) for stream in streams]
+    waiting = home / note.read_json()
+    # Even with nothing left to deliver, the last delivery may not have been processed.
+    for batch in waiting.names() or [None]:
+        if batch:
+            (waiting / batch).move_to(inbox / batch.removeprefix("batch="))
+        in_parallel(spark, *(partial(catch_up, writer) for writer in writers))
+
+
+def _cut(rows: DataFrame, order: str, batches: int, target: SharedPath) -> None:
+    """Write the rows into one sub-folder per batch, cut at quantiles and without a shuffle."""
+    quantiles = F.percentile_approx(order, [(n + 1) / batches for n in range(batches)])
+    limits = rows.agg(quantiles.cast("array<string>")).first()[0]
+    if limits is None:
+        # An empty batch still lets the streams create their tables.
+        rows.write.parquet(f"{target}/batch=0")
+        return
+    order_type = rows.schema[order].dataType
+    passed = ((F.col(order) > F.lit(limit).cast(order_type)).cast("int") for limit in limits[:-1])
+    batch = F.format_string("%06d", sum(passed, F.lit(0)))
+    rows.withColumn("batch", batch).write.parquet(str(target), partitionBy="batch")
