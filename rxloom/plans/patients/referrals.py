@@ -65,8 +65,9 @@ def referral_milestones(statuses: DataFrame, as_of: date) -> DataFrame:
     with a null ``patient_id`` and no milestones, so that the gap stays visible.
     """
     identified = not_null(*THERAPY)
+    blanked = ("patient_id", "status", "record_type", "is_true_transfer")
     rows = statuses.where(not_null("referral_date")).withColumns(
-        {name: F.when(identified, F.col(name)) for name in ("patient_id", "status", "record_type")}
+        {name: F.when(identified, F.col(name)) for name in blanked}
         | {"own_date": F.when(identified, F.col("referral_date"))}
     )
     aggregates = [

@@ -91,7 +91,8 @@ def denial_appeals(status_log: DataFrame, warehouse: Warehouse) -> DataStreamWri
             "status_id",
             "status_date",
             "loaded_at",
-            "CAST(loaded_at AS timestamp_ltz) AS event_time",
+            # A watermark starts in 1970, and would drop any earlier row as late.
+            "greatest(CAST(loaded_at AS timestamp_ltz), timestamp_seconds(1)) AS event_time",
         )
         return events.withWatermark("event_time", DELIVERY_DELAY).alias(name)
 
