@@ -23,6 +23,6 @@ def rounded_product(amount: ColumnOrName, factor: ColumnOrName) -> Column:
     could tip a value just under a half. The whole and the fractional part each fit.
     """
     amount, factor = as_column(amount), as_column(factor).cast("decimal(12,4)")
-    whole = F.call_function("div", amount, F.lit(1))
+    whole = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
     fraction = (amount % 1).cast("decimal(12,12)")
     return (whole * factor + F.round(fraction * factor, 4)).cast("decimal(38,4)")

@@ -41,10 +41,11 @@ def backfill(
 
     writers = [stream(read_stream(spark, str(inbox), table), warehouse) for stream in streams]
     waiting = home / note.read_json()
+    numbers = sorted(int(name.removeprefix("batch=")) for name in waiting.names())
     # Even with nothing left to deliver, the last delivery may not have been processed.
-    for batch in waiting.names() or [None]:
-        if batch:
-            (waiting / batch).move_to(inbox / batch.removeprefix("batch="))
+    for number in numbers or [None]:
+        if number is not None:
+            (waiting / f"batch={number}").move_to(inbox / str(number))
         in_parallel(spark, *(partial(catch_up, writer) for writer in writers))
 
 
@@ -58,5 +59,4 @@ def _cut(rows: DataFrame, order: str, batches: int, target: SharedPath) -> None:
         return
     order_type = rows.schema[order].dataType
     passed = ((F.col(order) > F.lit(limit).cast(order_type)).cast("int") for limit in limits[:-1])
-    batch = F.format_string("%06d", sum(passed, F.lit(0)))
-    rows.withColumn("batch", batch).write.parquet(str(target), partitionBy="batch")
+    rows.withColumn("batch", sum(passed, F.lit(0))).write.parquet(str(target), partitionBy="batch")

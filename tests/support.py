@@ -5,11 +5,14 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rxloom.definitions import definition_sql
 from rxloom.sources.schemas import SCHEMAS
@@ -20,11 +23,22 @@ _DEFAULT_LOAD_TIME = datetime(2021, 1, 1)
 _NUMBERED = ("row_id", "history_id", "status_id")
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
 def day(text: str) -> date:
     """A date from ``yyyy-MM-dd``, or from ``MM-dd`` in 2021."""
     return date.fromisoformat(text if len(text) > 5 else f"2021-{text}")
 
 
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow spares starting Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def source_table(name: str, rows: Sequence[Row]) -> pa.Table:
     """A source table from partial rows. Missing ids count from 1; other missing values are null."""
     with duckdb.connect() as connection:
@@ -67,6 +81,16 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text; after an action, the plan that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def local_files(table: DataFrame) -> list[Path]:
+    """The files that a DataFrame reads, in name order."""
+    return sorted(Path(unquote(urlparse(uri).path)) for uri in table.inputFiles())
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any row order. Only doubles may differ, in the last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
