@@ -18,14 +18,15 @@ def lookup_join(
 
     Spark broadcasts ``lookup`` if it measures it as small, and otherwise splits the oversized
     partitions of ``rows``. But it splits them only if both sides were shuffled for this join
-    alone, which is not so next to an aggregate or window on the same key. Comparing with ``<=>``
-    gives the join a partitioning of its own. Null keys still match nothing.
+    alone, which is not so next to an aggregate or window on the same key. Joining on an
+    expression that merely returns the key gives the join a partitioning of its own.
     """
     keys = [keys] if isinstance(keys, str) else keys
     renamed = {key: f"_lookup_{key}" for key in keys}
     keyed = lookup.where(not_null(*keys)).withColumnsRenamed(renamed)
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(keyed, same_key, how).drop(*renamed.values())
+    itself = "greatest(`{0}`, `{0}`)".format
+    same_key = " AND ".join(f"{itself(key)} = {itself(other)}" for key, other in renamed.items())
+    return rows.join(keyed, F.expr(same_key), how).drop(*renamed.values())
 
 
 def with_match_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:

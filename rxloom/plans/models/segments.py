@@ -1,7 +1,7 @@
 """Segmenting buyers by the mix of products that they take."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,30 +50,38 @@ def segment_buyers(sales: DataFrame, segments: int = SEGMENTS, seed: int = 1) ->
 
 def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
     """Each buyer's ``segment``, and a hash of its ``profile``."""
+    profiles = _profiles(shares)
+    if profiles.isEmpty():
+        return profiles.withColumn("segment", F.lit(0))
+    model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(profiles)
+    return materialize(model.transform(profiles).drop("features"))
+
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each buyer's shares as a sparse vector ``features``."""
     by_reach = shares.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-    products = [row.product_id for row in by_reach.limit(MAX_PRODUCT_AXES).collect()]
-    axis = F.array_position(F.lit(products).cast("array<bigint>"), F.col("product_id"))
-    dense = F.expr(f"transform(sequence(0L, {len(products)}), axis -> coalesce(shares[axis], 0))")
+    products = [str(row.product_id) for row in by_reach.limit(MAX_PRODUCT_AXES).collect()]
+    axis = f"int(array_position(array({', '.join(products)}), product_id)) AS axis"
+    # MLlib has no function that builds sparse vectors, but it reads their stored form.
+    sparse = f"""named_struct(
+        'type', 0Y, 'size', {len(products) + 1}, 'indices', entries.axis, 'values', entries.share
+    )"""
     profiles = (
         shares.repartition("entity_id")
-        .groupBy("entity_id", axis.alias("axis"))
+        .groupBy("entity_id", F.expr(axis))
         .agg(*expressions("sum(share) AS share", "bit_xor(xxhash64(product_id, share)) AS profile"))
         .groupBy("entity_id")
         .agg(
             *expressions(
-                "map_from_entries(collect_list(struct(axis, share))) AS shares",
+                "sort_array(collect_list(struct(axis, share))) AS entries",
                 "bit_xor(profile) AS profile",
             )
         )
-        .select("entity_id", "profile", array_to_vector(dense).alias("features"))
+        .selectExpr("entity_id", "profile", f"{sparse} AS features")
         # The seeded start of k-means is repeatable only on rows in a fixed order.
         .sortWithinPartitions("entity_id")
     )
-    if not products:
-        return profiles.selectExpr("entity_id", "profile", "0 AS segment")
-    profiles = materialize(profiles)
-    model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(profiles)
-    return model.transform(profiles).drop("features")
+    return materialize(profiles, profiles.drop("features").schema.add("features", VectorUDT()))
 
 
 def _using_every_segment(members: DataFrame, segments: int) -> DataFrame:

@@ -4,12 +4,14 @@ Sales have no key to merge on. A month that gets new rows is therefore reloaded
 source, which gives the same table however often it is repeated.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.functions.columns import expressions
 from rxloom.functions.numbers import total
-from rxloom.operators.joins import broadcast_if_small
 from rxloom.sources.stored import StoredTable
 
 MONTH = "sale_month"
@@ -27,21 +29,26 @@ def store_months(table: StoredTable, sales: DataFrame) -> DataFrame:
 
 
 def reload_months(table: StoredTable, sales: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Reload from ``sales`` the months that ``arrivals`` touch; report all months before and after."""
+    """Reload from ``sales`` the months that ``arrivals`` touch, and report on every month."""
+    touched = [month for (month,) in arrivals.select(MONTH).distinct().collect()]
     before = table.read()
-    touched = broadcast_if_small(arrivals.selectExpr(f"{MONTH} AS touched").distinct())
-    after = store_months(table, sales.join(touched, F.expr(f"{MONTH} <=> touched"), "left_semi"))
+    after = store_months(table, sales.where(_in_months("transaction_date", touched)))
     return (
-        after.selectExpr(MONTH, "'after' AS source", "qty")
-        .union(before.selectExpr(MONTH, "'before'", "NULL"))
-        .union(touched.selectExpr("touched", "'touched'", "NULL"))
+        after.selectExpr(MONTH, "true AS is_after", "qty")
+        .union(before.selectExpr(MONTH, "false", "NULL"))
         .groupBy(MONTH)
         .agg(
-            *expressions(
-                "count_if(source = 'before') AS rows_before",
-                "count_if(source = 'after') AS rows_after",
-            ),
+            *expressions("count_if(NOT is_after) AS rows_before", "count_if(is_after) AS rows_after"),
             total("qty").alias("qty_after"),
-            F.expr("bool_or(source = 'touched') AS reloaded"),
         )
+        .withColumn("reloaded", F.coalesce(_in_months(MONTH, touched), F.lit(False)))
+    )
+
+
+def _in_months(day: str, months: Sequence[date | None]) -> Column:
+    """A test made of date ranges, which lets the scan skip the files of other months."""
+    ranges = (
+        f"{day} >= DATE '{month}' AND {day} <= last_day('{month}')" if month else f"{day} IS NULL"
+        for month in months
     )
+    return F.expr(" OR ".join(["false", *ranges]))

@@ -17,8 +17,8 @@ from rxloom.operators.sequences import (
 from rxloom.plans.trade.current import versions
 from rxloom.sources.schemas import TRADE_PAYLOAD
 
-_RECORD = ("src_id",)
-_RECORD_CONTENT = ("src_id", "content")
+_RECORD = ("record", "is_keyed")
+_RECORD_CONTENT = (*_RECORD, "content")
 _ORDER = ("history_id",)
 
 _ARRIVAL_KINDS = ("new", "resent", "corrected", "reverted", "unkeyed")
@@ -32,20 +32,19 @@ def history_fingerprints(history: DataFrame) -> DataFrame:
     rows = _in_sequence(versions(history))
     rows = with_windows(rows, _RECORD_CONTENT, _ORDER, sends=count_all(), earlier=count_before())
     rows = with_windows(rows, _RECORD, _ORDER, contents=sum_all(F.expr("int(earlier = 0)")))
-    unkeyed = versions(history).where("src_id IS NULL")
-    return rows.unionByName(unkeyed, allowMissingColumns=True).selectExpr(
+    return rows.selectExpr(
         "history_id",
         "src_id",
         "lower(hex(content)) AS fingerprint",
-        "int(sends - earlier) AS resend_rank",
-        "int(contents) AS distinct_contents",
+        "if(is_keyed, int(sends - earlier), NULL) AS resend_rank",
+        "if(is_keyed, int(contents), NULL) AS distinct_contents",
     )
 
 
 def version_timeline(history: DataFrame) -> DataFrame:
     """One row per run of equal versions of a record, with the interval in which it was valid."""
     rows = with_windows(
-        _in_sequence(versions(history, "loaded_at")),
+        _in_sequence(versions(history.where(not_null("src_id")), "loaded_at")),
         _RECORD,
         _ORDER,
         before=previous("content"),
@@ -80,7 +79,8 @@ def version_timeline(history: DataFrame) -> DataFrame:
 
 def restated_columns(history: DataFrame) -> DataFrame:
     """One row per version and field that differs from the version before, with both values."""
-    rows = _in_sequence(history.select(*_RECORD, *_ORDER, F.array(*TRADE_PAYLOAD).alias("fields")))
+    fields = F.array(*TRADE_PAYLOAD).alias("fields")
+    rows = _in_sequence(history.where(not_null("src_id")).select("src_id", "history_id", fields))
     names = ", ".join(f"'{name}'" for name in TRADE_PAYLOAD)
     return (
         with_windows(rows, _RECORD, _ORDER, before=previous("history_id", "fields"))
@@ -107,8 +107,7 @@ def daily_arrivals(history: DataFrame) -> DataFrame:
     rows = with_windows(_in_sequence(arrivals), _RECORD, _ORDER, before=previous("content"))
     rows = with_windows(rows, _RECORD_CONTENT, _ORDER, alike_before=count_before())
     return (
-        rows.unionByName(arrivals.where("src_id IS NULL"), allowMissingColumns=True)
-        .selectExpr(
+        rows.selectExpr(
             "load_date",
             "distributor",
             """CASE WHEN src_id IS NULL THEN 'unkeyed'
@@ -123,4 +122,6 @@ def daily_arrivals(history: DataFrame) -> DataFrame:
 
 
 def _in_sequence(rows: DataFrame) -> DataFrame:
-    return slice_hot_keys(rows.where(not_null("src_id")), _RECORD, _ORDER)
+    """Prepare versions for windows by record. One without a ``src_id`` is a record of its own."""
+    keys = ("coalesce(src_id, history_id) AS record", "src_id IS NOT NULL AS is_keyed")
+    return slice_hot_keys(rows.selectExpr("*", *keys), _RECORD, _ORDER)

@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxloom.functions.dates import month_index
 from rxloom.plans.trade import changes, current, totals
 from rxloom.settings import AS_OF, SERIES_START
 from rxloom.sources.tables import read_table, read_tables
@@ -44,8 +44,9 @@ def current_versions_merge(
     """
     warehouse = Warehouse(spark, output_dir)
     history = _history(spark, data_dir)
-    month = month_index("loaded_at", as_of)
-    for when, arrived in (("before", month < 0), ("in", month == 0), ("after", month > 0)):
+    loaded, first, last = F.to_date("loaded_at"), as_of.replace(day=1), F.last_day(F.lit(as_of))
+    batches = {"before": loaded < first, "in": loaded.between(first, last), "after": loaded > last}
+    for when, arrived in batches.items():
         current.merge_arrivals(warehouse, history.where(arrived), f"{when} {as_of:%Y-%m}")
     return warehouse.table("current_versions").read()
 

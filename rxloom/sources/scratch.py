@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rxloom.sources.files import TemporaryFolder
 
@@ -23,8 +24,8 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return TemporaryFolder(spark, shared, label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a work table and return its contents.
+def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """Compute ``rows`` once into a work table and read it, if asked with a compatible schema.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, the
     table can be pruned by column and tells the optimizer its true size.
@@ -34,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if (made := _work_tables.get()) is not None:
         made.append(folder)
     rows.write.parquet(str(folder), mode="append")
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    return spark.read.schema(read_as or rows.schema).parquet(str(folder))
 
 
 @contextmanager

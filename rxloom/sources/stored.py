@@ -58,6 +58,7 @@ class StoredTable:
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._partition_by = partition_by
+        self._last_seen: _Version | None = None
 
     def version(self) -> int:
         """How many changes the table has had; 0 if it was never written."""
@@ -101,7 +102,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, unless it has that batch.
 
-        Only the changed rows are written, so the cost doesn't grow with the table.
+        Only the changed rows are written, except when the pending upserts are due to be merged.
         """
         current = self._current()
         if current.includes(batch):
@@ -124,9 +125,15 @@ class StoredTable:
         return [f"{data}/{name}" for name in data.names() if name not in in_use]
 
     def _current(self) -> _Version:
-        versions = self._root / "versions"
-        names = versions.names()
-        return _Version(**(versions / names[-1]).read_json()) if names else _Version()
+        # Listing is slow on a table with many versions, so it is done only if there is a new one.
+        if not self._last_seen or self._version_file(self._last_seen.number + 1).exists():
+            versions = self._root / "versions"
+            names = versions.names()
+            self._last_seen = _Version(**(versions / names[-1]).read_json()) if names else _Version()
+        return self._last_seen
+
+    def _version_file(self, number: int) -> SharedPath:
+        return self._root / f"versions/{number:08d}.json"
 
     def _write(self, rows: DataFrame, after: _Version) -> list[str]:
         name = f"{_WRITE_ID}={after.number + 1:08d}-{uuid4().hex}"
@@ -136,7 +143,8 @@ class StoredTable:
 
     def _publish(self, after: _Version, rows: DataFrame, **changes) -> _Version:
         version = replace(after, number=after.number + 1, schema=rows.schema.jsonValue(), **changes)
-        (self._root / f"versions/{version.number:08d}.json").create_json(asdict(version))
+        self._version_file(version.number).create_json(asdict(version))
+        self._last_seen = version
         return version
 
     def _rows_of(self, version: _Version) -> DataFrame:

@@ -4,8 +4,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from rxloom.sources.schemas import SCHEMAS
 from rxloom.sources.scratch import dropping_work_tables
 from rxloom.sources.warehouse import Warehouse
 
@@ -13,9 +13,11 @@ from rxloom.sources.warehouse import Warehouse
 REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
 
 
-def read_stream(spark: SparkSession, inbox: str, name: str, **options: str) -> DataFrame:
-    """The Parquet files that arrive in ``inbox`` or below it, with a source table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**(REMEMBER_ALL_FILES | options))
+def read_stream(
+    spark: SparkSession, inbox: str, schema: StructType | str, **options: str
+) -> DataFrame:
+    """The Parquet files that arrive in ``inbox`` or below it, read with a declared schema."""
+    reader = spark.readStream.schema(schema).options(**(REMEMBER_ALL_FILES | options))
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 

@@ -1,62 +1,96 @@
 """Bringing a stream up to date with a stored table, in the order in which its rows arrived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxloom.parallel import in_parallel
 from rxloom.sources.files import SharedPath
 from rxloom.sources.streams import read_stream
-from rxloom.sources.tables import read_table
 from rxloom.sources.warehouse import Warehouse
 
 BATCHES = 3
 
+# Every state partition commits files in every batch, so a small table gets few of them.
+MIN_ROWS_PER_STATE_PARTITION = 50_000
+
 Stream = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
+_changing_settings = Lock()
+
 
 def backfill(
-    warehouse: Warehouse, data_dir: str, table: str, order: str, *streams: Stream, batches: int
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    streams: Sequence[Stream],
+    batches: int = BATCHES,
+    order: str = "loaded_at",
 ) -> None:
-    """Feed a source table to the streams in batches of about equal size, ascending by ``order``.
+    """Feed ``rows`` to the streams in batches of about equal size, ascending by ``order``.
 
-    The table is cut once. Its batches are then moved into the streams' inbox one at a time, and
-    the streams run until they have caught up. After a stop, this goes on where it was.
+    The rows are cut once. The batches are then moved one at a time into the folder
+    ``backfill/<name>/inbox``, which the streams read with the schema of ``rows``, and the streams
+    run until they have caught up. After a stop, this goes on where it was; it also takes in any
+    files that were put into the inbox since.
     """
     spark = warehouse.spark
-    home = warehouse.root / f"backfill/{streams[0].__name__}"
+    home = warehouse.root / f"backfill/{name}"
     inbox, note = home / "inbox", home / "batches.json"
     if not note.exists():
         folder = f"batches-{uuid4().hex}"
-        _cut(read_table(spark, data_dir, table), order, batches, home / folder)
+        row_count = _cut(rows, order, batches, home / folder)
         inbox.make_folder()
-        note.create_json(folder)
-
-    def catch_up(writer: DataStreamWriter) -> None:
-        writer.trigger(availableNow=True).start().awaitTermination()
+        note.create_json({"folder": folder, "rows": row_count})
 
-    writers = [stream(read_stream(spark, str(inbox), table), warehouse) for stream in streams]
-    waiting = home / note.read_json()
-    numbers = sorted(int(name.removeprefix("batch=")) for name in waiting.names())
+    cut = note.read_json()
+    partitions = min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        cut["rows"] // MIN_ROWS_PER_STATE_PARTITION + 2,
+    )
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        # Old state can wait for the next delivery to be dropped.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    writers = [stream(read_stream(spark, str(inbox), rows.schema), warehouse) for stream in streams]
+    waiting = home / cut["folder"]
+    numbers = sorted(int(batch.removeprefix("batch=")) for batch in waiting.names())
     # Even with nothing left to deliver, the last delivery may not have been processed.
     for number in numbers or [None]:
         if number is not None:
             (waiting / f"batch={number}").move_to(inbox / str(number))
-        in_parallel(spark, *(partial(catch_up, writer) for writer in writers))
+        in_parallel(spark, *(partial(_catch_up, spark, writer, settings) for writer in writers))
 
 
-def _cut(rows: DataFrame, order: str, batches: int, target: SharedPath) -> None:
-    """Write the rows into one sub-folder per batch, cut at quantiles and without a shuffle."""
+def _cut(rows: DataFrame, order: str, batches: int, target: SharedPath) -> int:
+    """Write one sub-folder per batch, cut at quantiles and without a shuffle; count the rows."""
     quantiles = F.percentile_approx(order, [(n + 1) / batches for n in range(batches)])
-    limits = rows.agg(quantiles.cast("array<string>")).first()[0]
-    if limits is None:
+    row_count, limits = rows.agg(F.count("*"), quantiles.cast("array<string>")).first()
+    if not row_count:
         # An empty batch still lets the streams create their tables.
         rows.write.parquet(f"{target}/batch=0")
-        return
+        return 0
     order_type = rows.schema[order].dataType
     passed = ((F.col(order) > F.lit(limit).cast(order_type)).cast("int") for limit in limits[:-1])
     rows.withColumn("batch", sum(passed, F.lit(0))).write.parquet(str(target), partitionBy="batch")
+    return row_count
+
+
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> None:
+    """Run a stream over what is in its inbox. It keeps the settings that it was started with."""
+    with _changing_settings:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+    query.awaitTermination()

@@ -1,10 +1,11 @@
 """Entry points that backfill each stream from its stored table and return what it has written."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from rxloom.sources.streams import read_folder
-from rxloom.sources.tables import read_tables
+from rxloom.sources.tables import read_table, read_tables
 from rxloom.sources.warehouse import Warehouse
 from rxloom.streaming import inventory, patients, sales, trade
 from rxloom.streaming.backfill import BATCHES, backfill
@@ -15,8 +16,9 @@ def stream_restatement_alerts(
 ) -> DataFrame:
     """Raise an alert for each real correction of a distributor record, and none for re-sends."""
     warehouse = Warehouse(spark, output_dir)
-    stream = trade.restatement_alerts
-    backfill(warehouse, data_dir, "trade_history", "history_id", stream, batches=batches)
+    history = read_table(spark, data_dir, "trade_history")
+    streams = [trade.restatement_alerts]
+    backfill(warehouse, "restatement_alerts", history, streams, batches, order="history_id")
     return warehouse.table("restatement_alerts").read()
 
 
@@ -25,8 +27,8 @@ def stream_referral_milestones(
 ) -> DataFrame:
     """Keep each referral's first milestones and latest status current."""
     warehouse = Warehouse(spark, output_dir)
-    stream = patients.referral_milestones
-    backfill(warehouse, data_dir, "status_log", "loaded_at", stream, batches=batches)
+    log = read_table(spark, data_dir, "status_log")
+    backfill(warehouse, "referral_milestones", log, [patients.referral_milestones], batches)
     return warehouse.table("referral_milestones").read()
 
 
@@ -35,8 +37,8 @@ def stream_therapy_stints(
 ) -> DataFrame:
     """Keep therapy stints current, revising them when shipments or stops come late."""
     warehouse = Warehouse(spark, output_dir)
-    stream = patients.running_stints
-    backfill(warehouse, data_dir, "status_log", "loaded_at", stream, batches=batches)
+    log = read_table(spark, data_dir, "status_log")
+    backfill(warehouse, "running_stints", log, [patients.running_stints], batches)
     return warehouse.table("running_stints").read()
 
 
@@ -45,8 +47,8 @@ def stream_denial_appeals(
 ) -> DataFrame:
     """Pair each denial with the appeals that follow it."""
     warehouse = Warehouse(spark, output_dir)
-    stream = patients.denial_appeals
-    backfill(warehouse, data_dir, "status_log", "loaded_at", stream, batches=batches)
+    log = read_table(spark, data_dir, "status_log")
+    backfill(warehouse, "denial_appeals", log, [patients.denial_appeals], batches)
     return read_folder(warehouse, "denial_appeals")
 
 
@@ -55,8 +57,8 @@ def stream_status_dedup(
 ) -> DataFrame:
     """Pass on each status event once, although pharmacies send it again under new ids."""
     warehouse = Warehouse(spark, output_dir)
-    stream = patients.distinct_events
-    backfill(warehouse, data_dir, "status_log", "loaded_at", stream, batches=batches)
+    log = read_table(spark, data_dir, "status_log")
+    backfill(warehouse, "status_events", log, [patients.distinct_events], batches)
     return warehouse.table("status_events").read()
 
 
@@ -65,8 +67,8 @@ def stream_inventory_monthly(
 ) -> DataFrame:
     """Keep each site's monthly bottles sold, received and on hand current."""
     warehouse = Warehouse(spark, output_dir)
-    stream = inventory.monthly_inventory
-    backfill(warehouse, data_dir, "site_inventory", "loaded_at", stream, batches=batches)
+    reports = read_table(spark, data_dir, "site_inventory")
+    backfill(warehouse, "monthly_inventory", reports, [inventory.monthly_inventory], batches)
     return warehouse.table("monthly_inventory").read()
 
 
@@ -74,13 +76,12 @@ def stream_sales_enrichment(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Append arriving sales to a fact folder, with product name and organization tiers."""
-    dimensions = read_tables(spark, data_dir, "entity_master", "lookups")
-
-    def enriched_sales(rows: DataFrame, target: Warehouse) -> DataStreamWriter:
-        return sales.enriched_sales(rows, target, *dimensions)
-
     warehouse = Warehouse(spark, output_dir)
-    backfill(warehouse, data_dir, "staged_sales", "loaded_at", enriched_sales, batches=batches)
+    rows = read_table(spark, data_dir, "staged_sales")
+    rows = rows.select(*sales.KEPT_COLUMNS, "entity_type", "loaded_at")
+    master, lookups = read_tables(spark, data_dir, "entity_master", "lookups")
+    stream = partial(sales.enriched_sales, entity_master=master, lookups=lookups)
+    backfill(warehouse, "enriched_sales", rows, [stream], batches)
     return read_folder(warehouse, "enriched_sales")
 
 
@@ -89,6 +90,6 @@ def stream_weekly_sales(
 ) -> DataFrame:
     """Total each product's weeks, and set aside the sales that come after their week closed."""
     warehouse = Warehouse(spark, output_dir)
-    streams = (sales.weekly_totals, sales.set_aside_sales)
-    backfill(warehouse, data_dir, "staged_sales", "loaded_at", *streams, batches=batches)
+    rows = read_table(spark, data_dir, "staged_sales")
+    backfill(warehouse, "weekly_totals", rows, [sales.weekly_totals, sales.set_aside_sales], batches)
     return warehouse.table("weekly_totals").read()

@@ -100,11 +100,12 @@ def denial_appeals(status_log: DataFrame, warehouse: Warehouse) -> DataStreamWri
     appeals = side(IS_APPEAL, f"explode(sequence(0, {PAIRING_SALTS - 1}))", "appeal")
     conditions = expressions(
         *(f"denial.{key} = appeal.{key}" for key in (*REFERRAL, "salt")),
-        "appeal.status_date >= denial.status_date",
-        f"abs(appeal.loaded_at - denial.loaded_at) <= INTERVAL {PAIRING_DAYS} DAYS",
-        # This bound lets Spark drop old state. Its spare day covers changes of the local clock.
+        # These bounds let Spark drop old state. Their spare day covers changes of the local clock.
         f"appeal.event_time >= denial.event_time - INTERVAL {PAIRING_DAYS + 1} DAYS",
         f"appeal.event_time <= denial.event_time + INTERVAL {PAIRING_DAYS + 1} DAYS",
+        # The exact rule is one expression, so that Spark doesn't search it for further bounds.
+        f"""(appeal.status_date >= denial.status_date
+            AND abs(appeal.loaded_at - denial.loaded_at) <= INTERVAL {PAIRING_DAYS} DAYS) IS TRUE""",
     )
     pairs = denials.join(appeals, conditions).selectExpr(
         "denial.status_id AS denial_id",

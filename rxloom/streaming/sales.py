@@ -12,6 +12,9 @@ from rxloom.sources.streams import to_folder, to_table
 from rxloom.sources.tables import code_list
 from rxloom.sources.warehouse import Warehouse
 
+# What an enriched sale keeps of the staged one.
+KEPT_COLUMNS = ("row_id", "feed_id", "product_id", "transaction_date", "qty", "entity_id")
+
 # A week closes at the start of this day, counted from its Monday.
 WEEK_CLOSES_AFTER_DAYS = 14
 
@@ -21,11 +24,10 @@ def enriched_sales(
 ) -> DataStreamWriter:
     """Append each sale once to the folder ``enriched_sales``, with its product's name and tiers."""
     names = code_list(lookups, "product").groupBy("product_id").agg(F.min("label").alias("name"))
-    sale = ("row_id", "feed_id", "product_id", "transaction_date", "qty", "entity_id")
     enriched = (
         lookup_join(lookup_join(sales, entities(entity_master), "entity_id"), names, "product_id")
         .selectExpr("*", f"if({IS_TO_ORGANIZATION}, own_tiers, NULL) AS tiers")
-        .selectExpr(*sale, "name AS product_name", "tiers.*")
+        .selectExpr(*KEPT_COLUMNS, "name AS product_name", "tiers.*")
     )
     return to_folder(enriched, warehouse, "enriched_sales")
 

@@ -1,9 +1,11 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from rxloom.catalog import JOBS
 from rxloom.sources.files import SharedPath
+from rxloom.sources.schemas import SCHEMAS
 from rxloom.sources.streams import read_folder, read_stream
 from rxloom.sources.warehouse import Warehouse
 from rxloom.streaming import jobs, patients, trade
@@ -22,10 +24,12 @@ def deliver(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def run(stream, table: str, *rows: dict) -> None:
+    def run(stream, table: str, *rows: dict) -> StreamingQuery:
         pq.write_table(source_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        writer = stream(read_stream(spark, str(inbox), table), warehouse)
-        writer.trigger(availableNow=True).start().awaitTermination()
+        writer = stream(read_stream(spark, str(inbox), SCHEMAS[table]), warehouse)
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -103,6 +107,13 @@ def test_an_appeal_waits_exactly_180_days_for_its_denial(warehouse, deliver):
     assert tuples(pairs, "denial_id", "appeal_id", "days_to_appeal") == [(2, 1, 2)]
 
 
+def test_rows_that_can_get_no_partner_leave_the_state(deliver):
+    old = [status(1, "Denied", "01-08"), status(2, "Pending", "01-10", sub_status="Appeal")]
+    new = status(3, "Denied", "01-08", loaded_at="2022-01-01")
+    query = deliver(patients.denial_appeals, "status_log", *old, new)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_alerts_are_numbered_across_batches_and_disorder_is_refused(warehouse, deliver):
     def send(**versions):
         rows = (
