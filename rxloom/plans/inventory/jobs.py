@@ -50,6 +50,12 @@ def inventory_measure_pivot(
     return report.wide_report(inventory, report.report_months(inventory, as_of), measures)
 
 
+def inventory_hidden_sites(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Explain why the report's lines don't add up to its totals: list the sites that it hides."""
+    inventory = read_table(spark, data_dir, "site_inventory")
+    return report.hidden_sites(inventory, list(report.report_months(inventory, as_of)))
+
+
 def inventory_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each site's bottles sold over the twelve months of each year, with totals."""
     return report.year_pivot(_usable(spark, data_dir))

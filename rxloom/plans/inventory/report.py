@@ -10,16 +10,18 @@ The report's arithmetic is what its readers know, quirks included:
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxloom.functions.columns import expressions, not_null
+from rxloom.functions.columns import not_null
 from rxloom.functions.parsing import looks_numeric, parse_date
 from rxloom.operators.ordering import with_row_number
 from rxloom.plans.inventory.typed import typed_rows
 
-WEEKS_PER_MONTH = "4.4"
+WEEKS_PER_MONTH = Decimal("4.4")
 TOTAL = "Total"
 EXTRACT_MAX_LINES = 250_000
 
@@ -31,6 +33,7 @@ CONCEPTS = {
     "Bottles On Hand": "on_hand",
     "Total Week On Hand": "overall_weeks",
 }
+_BOTTLE_MEASURES = ("received", "sold", "on_hand")
 
 
 def report_months(site_inventory: DataFrame, as_of: date) -> dict[date, str]:
@@ -51,7 +54,10 @@ def report_months(site_inventory: DataFrame, as_of: date) -> dict[date, str]:
 
 
 def wide_report(
-    site_inventory: DataFrame, months: Mapping[date, str], concepts: Sequence[str] = tuple(CONCEPTS)
+    site_inventory: DataFrame,
+    months: Mapping[date, str],
+    concepts: Sequence[str] = tuple(CONCEPTS),
+    weeks_per_month: Decimal = WEEKS_PER_MONTH,
 ) -> DataFrame:
     """One line per site and chosen concept, with a column for each of the ``months``.
 
@@ -62,7 +68,7 @@ def wide_report(
     chosen = {name: CONCEPTS[name] for name in concepts}
     values = (f"CAST({measure} AS decimal(38,6)) AS `{name}`" for name, measure in chosen.items())
     cells = (
-        _monthly_measures(site_inventory, list(months))
+        _monthly_measures(site_inventory, list(months), weeks_per_month)
         .selectExpr("site", "month", *values)
         .unpivot(["site", "month"], None, "concept", "value")
     )
@@ -98,6 +104,17 @@ def report_extract(
     )
 
 
+def hidden_sites(site_inventory: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The bottles that the report's totals include although no line shows them, by site."""
+    return (
+        typed_rows(site_inventory)
+        .withColumn("report_month", F.trunc("inv_date", "month"))
+        .where(looks_numeric("site") & F.col("report_month").isin(*months))
+        .groupBy("site", "report_month")
+        .agg(*(F.expr(f"sum(bigint(qty_{name})) AS bottles_{name}") for name in _BOTTLE_MEASURES))
+    )
+
+
 def year_pivot(rows: DataFrame) -> DataFrame:
     """Whole bottles sold per year and site in twelve month columns, with a total for each year."""
     months = range(1, 13)
@@ -113,29 +130,28 @@ def year_pivot(rows: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_measures(site_inventory: DataFrame, months: Sequence[date]) -> DataFrame:
+def _monthly_measures(
+    site_inventory: DataFrame, months: Sequence[date], weeks_per_month: Decimal
+) -> DataFrame:
     """All measures per line of the report and month. Rows outside ``months`` get a null month."""
+    in_weeks = partial(_weeks_on_hand, weeks_per_month)
     in_report = F.trunc("inv_date", "month").isin(*months)
     days = (
         typed_rows(site_inventory)
         .groupBy("site", F.when(in_report, F.col("inv_date")).alias("day"))
         .agg(
             # Bottle counts drop fractions, while the inputs of the ratio round them.
-            *expressions(
-                "sum(bigint(qty_received)) AS received",
-                "sum(bigint(qty_sold)) AS sold",
-                "sum(bigint(qty_on_hand)) AS on_hand",
-            ),
-            _weeks_on_hand("bigint(round(qty_on_hand))", "bigint(round(qty_sold))").alias("weeks"),
+            *(F.expr(f"sum(bigint(qty_{name})) AS {name}") for name in _BOTTLE_MEASURES),
+            in_weeks("bigint(round(qty_on_hand))", "bigint(round(qty_sold))").alias("weeks"),
         )
     )
-    true_ratio = _weeks_on_hand("if(is_named, on_hand, NULL)", "if(is_named, sold, NULL)")
+    true_ratio = in_weeks("if(is_named, on_hand, NULL)", "if(is_named, sold, NULL)")
     return (
         days.withColumn("is_named", not_null("site") & ~looks_numeric("site"))
         .withColumn("site", _own_line_and_total())
         .groupBy("site", F.trunc("day", "month").alias("month"))
         .agg(
-            *(F.sum(name).alias(name) for name in ("received", "sold", "on_hand", "weeks")),
+            *(F.sum(name).alias(name) for name in (*_BOTTLE_MEASURES, "weeks")),
             F.when(F.col("site") == TOTAL, true_ratio)
             .otherwise(F.sum("weeks"))
             .alias("overall_weeks"),
@@ -149,7 +165,7 @@ def _own_line_and_total() -> Column:
     return F.explode(F.array("site", F.lit(TOTAL)))
 
 
-def _weeks_on_hand(on_hand: str, sold: str) -> Column:
+def _weeks_on_hand(weeks_per_month: Decimal, on_hand: str, sold: str) -> Column:
     """Aggregate: stock over sales, in weeks. A dividend this wide gives exactly six places."""
-    stock = f"CAST({WEEKS_PER_MONTH} * sum({on_hand}) AS decimal(38,6))"
+    stock = f"CAST({weeks_per_month} * sum({on_hand}) AS decimal(38,6))"
     return F.expr(f"CAST(try_divide({stock}, sum({sold})) AS decimal(38,6))")

@@ -8,6 +8,7 @@ from rxloom.functions.numbers import total
 from rxloom.functions.text import clean
 from rxloom.operators.graphs import shortest_paths
 from rxloom.operators.joins import lookup_join, with_match_flag
+from rxloom.sources.schemas import ORGANIZATION
 
 
 def ancestors(org_edges: DataFrame) -> DataFrame:
@@ -38,6 +39,49 @@ def subtree_sales(org_edges: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def cycle_edges(org_edges: DataFrame) -> DataFrame:
+    """The edges that lie on a cycle, each with the number of edges of its shortest one."""
+    edges = _hierarchy(org_edges).distinct()
+    way_back = shortest_paths(edges).selectExpr("target AS source", "source AS target", "distance")
+    return (
+        edges.join(way_back, ["source", "target"], "left")
+        .where("distance IS NOT NULL OR source = target")
+        .selectExpr("source AS child_id", "target AS parent_id", "nvl(distance, 0) + 1 AS cycle_length")
+    )
+
+
+def tier_conflicts(org_edges: DataFrame, entity_master: DataFrame) -> DataFrame:
+    """The parents and grandparents in the master that the hierarchy's edges don't bear out.
+
+    Each tier claims an edge: from the organization to its parent, or from there to the
+    grandparent. ``conflict`` is 'other_parent' if the lower end has edges but not this one,
+    'no_edge' if it has none, and 'tier_missing' if it has edges but the tier is empty.
+    """
+    edges = _hierarchy(org_edges).where("source <> target")
+    claims = (
+        entity_master.where(F.col("entity_type") == ORGANIZATION)
+        .selectExpr(
+            "entity_id",
+            """stack(2, 'parent', entity_id, parent_id, 'grandparent', parent_id, grandparent_id)
+               AS (tier, source, target)""",
+        )
+        .where(not_null("source"))
+    )
+    unproven = claims.join(edges, ["source", "target"], "left_anti")
+    return (
+        with_match_flag(unproven, edges.select("source"), "has_edges")
+        .where("has_edges OR target IS NOT NULL")
+        .selectExpr(
+            "entity_id",
+            "tier",
+            "target AS master_id",
+            """CASE WHEN target IS NULL THEN 'tier_missing'
+                    WHEN has_edges THEN 'other_parent'
+                    ELSE 'no_edge' END AS conflict""",
+        )
+    )
+
+
 def _hierarchy(org_edges: DataFrame) -> DataFrame:
     """Edges from child to parent. A prescriber works at an organization but is no part of it."""
     is_part = ~clean("child_type").eqNullSafe("PRESCRIBER") & not_null("child_id", "parent_id")

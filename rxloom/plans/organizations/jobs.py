@@ -6,10 +6,10 @@ from rxloom.plans.organizations import attribution, hierarchy, outlets
 from rxloom.sources.tables import read_table, read_tables
 
 
-def outlet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlet_rollup(spark: SparkSession, data_dir: str, *, one_parent: bool = False) -> DataFrame:
     """Map each provider's outlet identifier to the organization credited with its sales."""
     tables = read_tables(spark, data_dir, "outlet_xref", "org_edges", "entity_master")
-    return outlets.outlet_rollup(*tables)
+    return outlets.outlet_rollup(*tables, one_parent)
 
 
 def outlet_single_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +47,15 @@ def org_subtree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.subtree_sales(*read_tables(spark, data_dir, "org_edges", "staged_sales"))
 
 
+def org_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the edges that make an organization its own ancestor, for the stewards to cut."""
+    return hierarchy.cycle_edges(read_table(spark, data_dir, "org_edges"))
+
+
+def org_tier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where the tiers that sales are credited to disagree with the hierarchy's edges."""
+    return hierarchy.tier_conflicts(*read_tables(spark, data_dir, "org_edges", "entity_master"))
+
+
 def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.buyers(*read_tables(spark, data_dir, "org_edges", "entity_master"))

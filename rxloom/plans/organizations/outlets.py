@@ -28,17 +28,20 @@ def outlet_edges(org_edges: DataFrame) -> DataFrame:
 
 
 def outlet_rollup(
-    outlet_xref: DataFrame, org_edges: DataFrame, entity_master: DataFrame
+    outlet_xref: DataFrame, org_edges: DataFrame, entity_master: DataFrame, one_parent: bool = False
 ) -> DataFrame:
     """Each outlet identifier with the ``entity_id`` that is credited with its sales.
 
     That is the outlet's parent if the master knows it as an organization, or else the outlet. An
-    outlet with two parents gets two rows and so is credited twice; :func:`single_parents` avoids
-    that.
+    outlet with two parents gets two rows and so is credited twice, unless ``one_parent`` keeps
+    only the edge that :func:`single_parents` chooses.
     """
-    parents = _with_known_parent(
-        outlet_edges(org_edges).drop("override_flag").distinct(), entity_master
-    )
+    if one_parent:
+        chosen = single_parents(org_edges, entity_master).where("known_parents > 0")
+        edges = chosen.selectExpr("outlet_entity_id", "entity_id AS edge_parent_id")
+    else:
+        edges = outlet_edges(org_edges).drop("override_flag").distinct()
+    parents = _with_known_parent(edges, entity_master)
     return lookup_join(outlet_identifiers(outlet_xref), parents, "outlet_entity_id").selectExpr(
         *_IDENTIFIER,
         "outlet_entity_id",

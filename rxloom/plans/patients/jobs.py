@@ -129,6 +129,11 @@ def shipment_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.shipment_follow_up(_statuses(spark, data_dir))
 
 
+def lapsed_therapies(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Find the open stints without a shipment in 90 days, which inflate time on therapy."""
+    return retention.lapsed_therapies(_statuses(spark, data_dir), as_of)
+
+
 def approx_active_patients(
     spark: SparkSession, data_dir: str, *, start: date = SERIES_START, as_of: date = AS_OF
 ) -> DataFrame:

@@ -84,6 +84,30 @@ def shipment_follow_up(statuses: DataFrame) -> DataFrame:
     )
 
 
+def lapsed_therapies(statuses: DataFrame, as_of: date, active_days: int = ACTIVE_DAYS) -> DataFrame:
+    """The therapies that are still open although their last shipment has long run out.
+
+    Only a discontinuation ends a stint, so each of these keeps adding days on therapy.
+    ``lapsed_days`` counts those added since the patient ceased to be active.
+    """
+    shipped = (F.col("status") == "SHIPPED") & (F.col("status_date") <= as_of)
+    return (
+        dated_rows(statuses, THERAPY)
+        .where(shipped | (F.col("status") == "DISCONTINUED"))
+        .groupBy(*THERAPY)
+        .agg(
+            *expressions(
+                "max(status_date) FILTER (WHERE status = 'SHIPPED') AS last_ship_date",
+                "max(status_date) FILTER (WHERE status = 'DISCONTINUED') AS last_stop_date",
+            )
+        )
+        .where("last_stop_date IS NULL OR last_stop_date < last_ship_date")
+        .withColumn("lapsed_days", F.datediff(F.lit(as_of), "last_ship_date") + 1 - active_days)
+        .where("lapsed_days > 0")
+        .drop("last_stop_date")
+    )
+
+
 def active_patients(
     statuses: DataFrame, first: date, last: date, active_days: int = ACTIVE_DAYS
 ) -> DataFrame:

@@ -7,7 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxloom.functions.parsing import parse_date
 from rxloom.parallel import in_parallel
+from rxloom.plans.organizations.jobs import outlet_rollup
 from rxloom.plans.organizations.outlets import outlet_identifiers
 from rxloom.plans.quality import keys, pack_files, rejects, rows
 from rxloom.plans.sales import matching
@@ -39,13 +41,40 @@ def feed_reject_audit(
         judged = matching.with_outcome(feed, requirements(lists, outlets))
         quarantine = warehouse.table(f"{table}_rejects")
         dropped = quarantine.replace(judged.where(F.col("outcome") != matching.LOADED))
-        totals = rejects.outcome_totals(feed, dropped, units)
-        return totals.select(F.lit(table).alias("feed_table"), "*")
+        return _labelled(rejects.outcome_totals(feed, dropped, units), "feed_table", table)
 
     audits = in_parallel(spark, *(partial(audit, *feed) for feed in rejects.FEEDS))
     return reduce(DataFrame.union, audits)
 
 
+def feed_multiplication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many units the sales load counts more than once because of repeated matches."""
+    lists = SalesLists(read_table(spark, data_dir, "lookups"))
+    outlets = outlet_rollup(spark, data_dir)
+
+    def audit(table: str, requirements: Callable, units: str) -> DataFrame:
+        feed = read_table(spark, data_dir, table)
+        counted = matching.with_match_count(feed, requirements(lists, outlets))
+        return _labelled(rejects.multiplication_totals(counted, units), "feed_table", table)
+
+    return reduce(DataFrame.union, (audit(*feed) for feed in rejects.FEEDS))
+
+
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each source's rows arrive, and so how long a month's figures keep moving."""
+    event_dates = {
+        "staged_sales": F.col("transaction_date"),
+        "trade_history": parse_date("sale_date"),
+        "site_inventory": parse_date("inv_date"),
+        "status_log": F.col("status_date"),
+    }
+    profiles = (
+        _labelled(rows.arrival_lag(read_table(spark, data_dir, table), day), "source_table", table)
+        for table, day in event_dates.items()
+    )
+    return reduce(DataFrame.union, profiles)
+
+
 def pack_file_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the new pack-feed files that lie in ``data_dir``, and summarize all loaded so far."""
     warehouse = Warehouse(spark, output_dir)
@@ -84,3 +113,7 @@ def product_market_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the market that each sale is tagged with against those listed for its product."""
     sales, lookups = read_tables(spark, data_dir, "staged_sales", "lookups")
     return keys.market_listing(with_market(sales, SalesLists(lookups)), lookups)
+
+
+def _labelled(findings: DataFrame, column: str, table: str) -> DataFrame:
+    return findings.select(F.lit(table).alias(column), "*")

@@ -28,3 +28,12 @@ def outcome_totals(feed: DataFrame, dropped: DataFrame, units: str) -> DataFrame
         .agg(F.sum("rows").alias("row_count"), total("units").alias("raw_units"))
         .where("row_count > 0")
     )
+
+
+def multiplication_totals(counted: DataFrame, units: str) -> DataFrame:
+    """A feed's loaded rows and units by how many ``times`` each counts, and the surplus from that."""
+    return (
+        counted.groupBy("times")
+        .agg(F.count("*").alias("row_count"), total(units).alias("raw_units"))
+        .selectExpr("*", "raw_units * (times - 1) AS surplus_units")
+    )

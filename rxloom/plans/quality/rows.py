@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.functions.columns import expressions, not_null
@@ -15,6 +15,9 @@ from rxloom.sources.tables import code_list
 # Shares have four places, so those of a month may miss 1 by a little.
 SHARE_TOLERANCE = "0.001"
 
+# Senders are expected to deliver a row within this many days of its event.
+LATE_AFTER_DAYS = 3
+
 
 def status_violations(status_log: DataFrame, lookups: DataFrame, as_of: date) -> DataFrame:
     """One row for each status row and rule that it breaks."""
@@ -58,3 +61,28 @@ def unbalanced_shares(indication_feed: DataFrame) -> DataFrame:
         )
         .where(f"bad_shares > 0 OR abs(share_sum - 1) > {SHARE_TOLERANCE}")
     )
+
+
+def arrival_lag(rows: DataFrame, event_date: Column) -> DataFrame:
+    """By the month of their event, how many days it took rows to be loaded.
+
+    Rows are first counted by their lag, so the percentiles are exact and see only a histogram.
+    """
+    return (
+        rows.select(event_date.alias("day"), "loaded_at")
+        .where(not_null("day"))
+        .groupBy(
+            *expressions("trunc(day, 'month') AS event_month", "datediff(loaded_at, day) AS days")
+        )
+        .count()
+        .groupBy("event_month")
+        .agg(
+            *expressions(
+                "sum(count) AS row_count",
+                f"sum(if(days > {LATE_AFTER_DAYS}, count, 0)) AS late_rows",
+                "percentile(days, 0.5, count) AS median_days",
+                "percentile(days, 0.99, count) AS p99_days",
+                "max(days) AS max_days",
+            )
+        )
+    )

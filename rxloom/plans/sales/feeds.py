@@ -62,12 +62,11 @@ def indication_sales(indication_feed: DataFrame, lists: SalesLists, outlets: Dat
     product = ("product_id", "product_key", "product_code")
     split = ("indication", "indication_share", "subcat", "split_method")
     buyer = ("channel_id", "outlet_entity_id", "entity_id")
-    channels = F.lit(lists.outlet_channel_ids).cast("array<bigint>")
     return (
         matching.matched(indication_feed, matching.indication_requirements(lists, outlets))
         .withColumns(
             cleaned("month_id", "indication", "subcat", "split_method")
-            | {"product_code": F.col("listed_code"), "channel_id": F.explode(channels)}
+            | {"product_code": F.col("listed_code")}
         )
         .groupBy("month_id", *product, *split, *buyer, "factor", "equivalence_factor")
         .agg(F.expr(f"sum(units * indication_share * {_UNIT_FACTOR}) AS allocated"))

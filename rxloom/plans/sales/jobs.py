@@ -28,7 +28,8 @@ def sales_fact_load(
     """
     warehouse = Warehouse(spark, output_dir)
     with warehouse.logged_run("sales_fact_load"):
-        lists, outlets = _lists(spark, data_dir, rules), outlet_rollup(spark, data_dir)
+        lists = _lists(spark, data_dir, rules)
+        outlets = outlet_rollup(spark, data_dir, one_parent=rules.one_parent)
         staged, pack, indication, weekly = _sources(spark, data_dir)
 
         def stage_pack_rows() -> DataFrame:

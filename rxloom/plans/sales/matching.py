@@ -1,7 +1,7 @@
 """What a row of each outlet feed has to match in order to be loaded.
 
 The rules are stated once, as a list of requirements per feed. The load joins through the list,
-and the audit of dropped rows walks the same list, so the two can't drift apart.
+and the audits of dropped and multiplied rows walk the same list, so they can't drift apart.
 """
 
 from collections.abc import Sequence
@@ -50,6 +50,19 @@ def with_outcome(feed: DataFrame, requirements: Sequence[Requirement]) -> DataFr
     return rows.select(*feed.columns, F.coalesce(*failures, F.lit(LOADED)).alias("outcome"))
 
 
+def with_match_count(feed: DataFrame, requirements: Sequence[Requirement]) -> DataFrame:
+    """The rows that meet all requirements, once, with how many ``times`` the load counts them."""
+    rows = feed.withColumn("times", F.lit(1))
+    for _, test, lookup in requirements:
+        if lookup is None:
+            rows = rows.where(test)
+        else:
+            counts = lookup.groupBy(_KEY).count()
+            rows = lookup_join(rows.withColumn(_KEY, test), counts, _KEY, "inner")
+            rows = rows.selectExpr(*feed.columns, "times * count AS times")
+    return rows
+
+
 def pack_staging_requirements(lists: SalesLists) -> list[Requirement]:
     """A period and a known class of outlet: what makes a pack row usable, whatever its brand."""
     subcategories = lists.cleaned("subcategory").selectExpr(f"code AS {_KEY}")
@@ -101,11 +114,13 @@ def indication_requirements(lists: SalesLists, outlets: DataFrame) -> list[Requi
     equivalences = lists.cleaned("pack_map").select(
         pack_code("code").alias(_KEY), F.col("factor").alias("equivalence_factor")
     )
+    channels = F.lit(lists.outlet_channel_ids).cast("array<bigint>")
     products = (
         lists.cleaned("pack_ref")
         .selectExpr(f"code AS {_KEY}", "code AS listed_code", "product_key")
         .join(own_products, "product_key")
         .join(equivalences, _KEY, "left")
+        .withColumn("channel_id", F.explode_outer(channels))
     )
     rosters = (
         lists.cleaned("master_feed")

@@ -34,6 +34,8 @@ class SalesRules:
     # The channel of the outlet feeds. Its name also marks their outlet rosters in the registry.
     outlet_channel: str = "DDD"
     outlet_channel_id: int = 3
+    # Whether an outlet with several parents is credited to one of them only, and not to each.
+    one_parent: bool = False
     # The one product of the administrations feed that belongs to market EC and not to MM.
     admin_ec_product_id: int = 6300
     # A product whose sales in the weekly feed are always excluded.

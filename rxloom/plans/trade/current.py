@@ -12,6 +12,9 @@ from rxloom.sources.schemas import TRADE_PAYLOAD
 from rxloom.sources.scratch import materialize
 from rxloom.sources.warehouse import Warehouse
 
+# The ASCII unit separator: fingerprints made with it notice text that moves to another field.
+FIELD_SEPARATOR = "\x1f"
+
 _MERGED_FIELDS = ("invoice_number", "sale_date", "qty_units")
 
 

@@ -34,6 +34,17 @@ def restated_history(
     return rows
 
 
+def restated_history_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``restated_history``, but no record is lost and no correction overlooked.
+
+    A record stays even if another had the same content first, and text that only moved into a
+    neighbouring field counts as a change.
+    """
+    history, overrides = read_tables(spark, data_dir, "trade_history", "trade_overrides")
+    chosen = current.current_versions(history, scope="record", separator=current.FIELD_SEPARATOR)
+    return current.restated_history(history, chosen, overrides)
+
+
 def current_versions_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:

@@ -37,6 +37,7 @@ def test_a_sale_goes_to_the_buyer_or_to_its_primary_affiliations(spark, tables):
 def test_a_parent_set_by_hand_wins_and_sales_are_not_multiplied(spark, tables):
     data_dir = tables(
         staged_sales=[{"entity_id": 1, "qty": 5}],
+        outlet_xref=[{"entity_id": outlet} for outlet in (1, 2, 3, 4)],
         org_edges=[
             *edges("Outlet", (1, 10), (2, 11), (2, 10), (3, 99)),
             *edges("Outlet", (1, 11), (1, 11), (1, 9), override_flag=1),
@@ -45,6 +46,8 @@ def test_a_parent_set_by_hand_wins_and_sales_are_not_multiplied(spark, tables):
     )
     chosen = jobs.outlet_single_parent(spark, data_dir)
     assert tuples(chosen) == [(1, 11, 2, 5), (2, 10, 2, 0), (3, 3, 0, 0)]
+    credited = jobs.outlet_rollup(spark, data_dir, one_parent=True)
+    assert tuples(credited, "outlet_entity_id", "entity_id") == [(1, 11), (2, 10), (3, 3), (4, 4)]
 
 
 def test_a_sale_counts_once_above_a_diamond_and_in_a_cycle(spark, tables):
