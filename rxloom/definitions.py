@@ -1,12 +1,13 @@
 """Plain-SQL definitions of the jobs, for checking their results with DuckDB.
 
-Each definition is a file ``sql/<name>.sql`` in the package of the job. A first line such as
+Each definition is a file ``sql/<name>.sql`` in the package of the job. A line such as
 ``-- uses: statuses, therapy_stints`` names other definitions that it reads as tables.
 """
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses:(.*)$", re.MULTILINE)
 
 
 def definition_files() -> dict[str, Path]:
@@ -21,10 +22,8 @@ def definition_sql(name: str) -> str:
 
     def include(part: str) -> None:
         text = files[part].read_text(encoding="utf-8")
-        header = text.splitlines()[0]
-        if header.startswith(_USES):
-            for used in header.removeprefix(_USES).split(","):
-                include(used.strip())
+        for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
+            include(used)
         bodies.setdefault(part, text)
 
     include(name)

@@ -5,7 +5,9 @@ WITH latest AS (
                          'DENIED': 1, 'CANCELLED': 1, 'DISCONTINUED': 1}[status], 0) AS code
     FROM referral_statuses
     WHERE status_date <= DATE '2021-06-30'
-    QUALIFY row_number() OVER (PARTITION BY referral_id ORDER BY status_date DESC, status_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY referral_id ORDER BY status_date DESC, status_id DESC
+    ) = 1
 )
 SELECT pharmacy, color_code, ['Gray', 'Red', 'Yellow', 'Green'][color_code + 1] AS color,
        count(*) FILTER (code = color_code) AS referrals,

@@ -1,7 +1,6 @@
 WITH sales AS (
-    SELECT product_id,
-           coalesce(list_position(['LOW', 'MEDIUM', 'HIGH'], upper(rtrim(confidence_level, ' '))), 0)
-               AS code
+    SELECT product_id, upper(rtrim(confidence_level, ' ')) AS confidence,
+           coalesce(list_position(['LOW', 'MEDIUM', 'HIGH'], confidence), 0) AS code
     FROM staged_sales
     WHERE product_id IS NOT NULL
 ),

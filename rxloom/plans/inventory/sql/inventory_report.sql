@@ -43,5 +43,6 @@ SELECT cells.*,
                      ELSE if(cells.site = 'Total', ratio, weeks)
         END::DECIMAL(30,0) * 0.000001)::DECIMAL(38,6) AS value
 FROM cells
-LEFT JOIN sums ON sums.site IS NOT DISTINCT FROM cells.site AND sums.report_month = cells.report_month
+LEFT JOIN sums
+       ON sums.site IS NOT DISTINCT FROM cells.site AND sums.report_month = cells.report_month
 LEFT JOIN true_ratios ON true_ratios.report_month = cells.report_month

@@ -30,4 +30,5 @@ def with_faults(site_inventory: DataFrame) -> DataFrame:
 
 
 def _parsed_fields() -> dict[str, Column]:
-    return {"inv_date": parse_date("inv_date")} | {name: parse_quantity(name) for name in QUANTITIES}
+    quantities = {name: parse_quantity(name) for name in QUANTITIES}
+    return {"inv_date": parse_date("inv_date"), **quantities}

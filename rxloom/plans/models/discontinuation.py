@@ -34,9 +34,8 @@ def predict_discontinuation(
     starts = _starts_by_horizon(rows, horizons).where(F.col("start_date").between(first, last))
     by_horizon = Window.partitionBy(*THERAPY).orderBy("horizon_days")
     stop_probability = 1 - F.product(1 - F.col("hazard")).over(by_horizon)
-    return model.predict(starts, "hazard").select(
-        *THERAPY, "horizon_days", "start_date", "stopped", stop_probability.alias("stop_probability")
-    )
+    scored = model.predict(starts, "hazard").withColumn("stop_probability", stop_probability)
+    return scored.select(*THERAPY, "horizon_days", "start_date", "stopped", "stop_probability")
 
 
 def _starts_by_horizon(rows: DataFrame, horizons: Sequence[int]) -> DataFrame:
@@ -54,11 +53,11 @@ def _starts_by_horizon(rows: DataFrame, horizons: Sequence[int]) -> DataFrame:
             )
         )
         .where(not_null("start_date"))
-        .withColumn("days_to_stop", F.datediff(first_on_or_after("stops", "start_date"), "start_date"))
+        .withColumn("stop_date", first_on_or_after("stops", "start_date"))
         .selectExpr(
             *THERAPY,
             "start_date",
-            "days_to_stop",
+            "datediff(stop_date, start_date) AS days_to_stop",
             "coalesce(contested_on <= start_date, false) AS was_contested",
             f"stack({len(ends)}, {stretches}) AS (previous_horizon, horizon_days)",
         )

@@ -12,9 +12,9 @@ from rxloom.sources.scratch import materialize
 
 SEGMENTS = 6
 
-# The most widely bought products get an axis of their own for clustering, and any others share
-# one more. The reported distances are over all products regardless.
-MAX_PRODUCT_AXES = 255
+# For clustering, products are hashed onto this many axes, which bounds the vectors however large
+# the catalogue is. The reported distances are over the products themselves.
+PRODUCT_AXES = 4096
 
 
 def segment_buyers(sales: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
@@ -37,7 +37,8 @@ def segment_buyers(sales: DataFrame, segments: int = SEGMENTS, seed: int = 1) ->
     sums = placed.groupBy("segment", "product_id").agg(F.sum("share").alias("share_sum"))
     segment = Window.partitionBy("segment")
     # Every profile adds up to 1, so a segment's shares add up to its number of buyers.
-    centres = sums.withColumn("centre", F.col("share_sum") / F.round(F.sum("share_sum").over(segment)))
+    buyers = F.round(F.sum("share_sum").over(segment))
+    centres = sums.withColumn("centre", F.col("share_sum") / buyers)
     centres = centres.withColumn("centre_norm", F.sum(F.pow("centre", 2)).over(segment))
     # Products that a buyer didn't take contribute their centre squared, which the norm covers.
     distance = "greatest(max(centre_norm) + sum(share * (share - 2 * centre)), 0)"
@@ -59,12 +60,10 @@ def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
 
 def _profiles(shares: DataFrame) -> DataFrame:
     """Each buyer's shares as a sparse vector ``features``."""
-    by_reach = shares.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-    products = [str(row.product_id) for row in by_reach.limit(MAX_PRODUCT_AXES).collect()]
-    axis = f"int(array_position(array({', '.join(products)}), product_id)) AS axis"
+    axis = f"pmod(hash(product_id), {PRODUCT_AXES}) AS axis"
     # MLlib has no function that builds sparse vectors, but it reads their stored form.
     sparse = f"""named_struct(
-        'type', 0Y, 'size', {len(products) + 1}, 'indices', entries.axis, 'values', entries.share
+        'type', 0Y, 'size', {PRODUCT_AXES}, 'indices', entries.axis, 'values', entries.share
     )"""
     profiles = (
         shares.repartition("entity_id")

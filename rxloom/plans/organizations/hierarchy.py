@@ -46,7 +46,9 @@ def cycle_edges(org_edges: DataFrame) -> DataFrame:
     return (
         edges.join(way_back, ["source", "target"], "left")
         .where("distance IS NOT NULL OR source = target")
-        .selectExpr("source AS child_id", "target AS parent_id", "nvl(distance, 0) + 1 AS cycle_length")
+        .selectExpr(
+            "source AS child_id", "target AS parent_id", "coalesce(distance, 0) + 1 AS cycle_length"
+        )
     )
 
 

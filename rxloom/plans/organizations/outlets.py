@@ -14,7 +14,7 @@ _IDENTIFIER = ("feed_id", "provider_identifier")
 
 
 def outlet_identifiers(outlet_xref: DataFrame) -> DataFrame:
-    """The cross-reference as ``feed_id``, cleaned ``provider_identifier``, ``outlet_entity_id``."""
+    """Each ``feed_id`` and cleaned ``provider_identifier`` with its ``outlet_entity_id``."""
     return outlet_xref.withColumn("provider_identifier", clean("provider_identifier")).selectExpr(
         *_IDENTIFIER, "entity_id AS outlet_entity_id"
     )
@@ -56,17 +56,14 @@ def single_parents(org_edges: DataFrame, entity_master: DataFrame) -> DataFrame:
 
     A parent set by hand wins, then the lowest id. Without a known parent it is the outlet itself.
     """
+    best = """max_by(known_parent_id, struct(override_flag, -known_parent_id))
+        FILTER (WHERE known_parent_id IS NOT NULL)"""
     return (
         _with_known_parent(outlet_edges(org_edges), entity_master)
-        .selectExpr(
-            "*",
-            """if(known_parent_id IS NULL, NULL,
-                  struct(override_flag IS NULL, -bigint(override_flag), known_parent_id)) AS rank""",
-        )
         .groupBy("outlet_entity_id")
         .agg(
             *expressions(
-                "coalesce(min(rank).known_parent_id, outlet_entity_id) AS entity_id",
+                f"coalesce({best}, outlet_entity_id) AS entity_id",
                 "int(count(DISTINCT known_parent_id)) AS known_parents",
             )
         )
@@ -103,7 +100,9 @@ def identity_clusters(outlet_xref: DataFrame) -> DataFrame:
     linked = lookup_join(members, clusters, "component").withColumnRenamed("node", "entity_id")
     entities = outlet_xref.where(not_null("entity_id")).select("entity_id").distinct()
     return entities.join(linked, "entity_id", "left").selectExpr(
-        "entity_id", "coalesce(lowest, entity_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
+        "entity_id",
+        "coalesce(lowest, entity_id) AS cluster_id",
+        "coalesce(size, 1) AS cluster_size",
     )
 
 

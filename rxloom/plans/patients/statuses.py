@@ -57,7 +57,9 @@ def clean_events(status_log: DataFrame) -> DataFrame:
     return status_log.withColumns(cleaned(*_TEXT))
 
 
-def clean_statuses(status_log: DataFrame, network: PharmacyNetwork = PharmacyNetwork()) -> DataFrame:
+def clean_statuses(
+    status_log: DataFrame, network: PharmacyNetwork = PharmacyNetwork()
+) -> DataFrame:
     """The cleaned log under today's pharmacy codes, plus ``is_true_transfer``.
 
     That flag has to be set here, because merging the codes hides the merger's own transfers.

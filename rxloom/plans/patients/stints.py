@@ -49,10 +49,11 @@ def split_into_stints(days: DataFrame, *kept: str, as_of: date | None = None) ->
     shipped = shipped.where("shipments > 0 AND day IS NOT NULL")
     if as_of:
         shipped = shipped.where(F.col("day") <= as_of)
+    in_order = Window.partitionBy(*THERAPY).orderBy("start_date")
     return (
         shipped.groupBy(*THERAPY, "stop_date", *kept)
         .agg(*expressions("min(day) AS start_date", "sum(shipments) AS shipments"))
-        .withColumn("stint", F.row_number().over(Window.partitionBy(*THERAPY).orderBy("start_date")))
+        .withColumn("stint", F.row_number().over(in_order))
     )
 
 

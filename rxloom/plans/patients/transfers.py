@@ -26,7 +26,8 @@ def transfer_flows(statuses: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS) ->
         )
         .distinct()
     )
-    shipped = next_day_when(~F.col("is_true_transfer"), "status_date", ["patient_id", "to_pharmacy"])
+    is_shipment = ~F.col("is_true_transfer")
+    shipped = next_day_when(is_shipment, "status_date", ["patient_id", "to_pharmacy"])
     return (
         timeline.withColumn("is_shipped", F.datediff(shipped, "status_date") <= follow_up_days)
         .where("is_true_transfer")

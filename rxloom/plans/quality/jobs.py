@@ -38,9 +38,9 @@ def feed_reject_audit(
 
     def audit(table: str, requirements: Callable, units: str) -> DataFrame:
         feed = read_table(spark, data_dir, table)
-        judged = matching.with_outcome(feed, requirements(lists, outlets))
+        checked = matching.with_outcome(feed, requirements(lists, outlets))
         quarantine = warehouse.table(f"{table}_rejects")
-        dropped = quarantine.replace(judged.where(F.col("outcome") != matching.LOADED))
+        dropped = quarantine.replace(checked.where(F.col("outcome") != matching.LOADED))
         return _labelled(rejects.outcome_totals(feed, dropped, units), "feed_table", table)
 
     audits = in_parallel(spark, *(partial(audit, *feed) for feed in rejects.FEEDS))
@@ -75,7 +75,9 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
-def pack_file_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def pack_file_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Load the new pack-feed files that lie in ``data_dir``, and summarize all loaded so far."""
     warehouse = Warehouse(spark, output_dir)
     pack_files.ingest_pack_files(warehouse, data_dir)

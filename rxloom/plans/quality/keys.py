@@ -21,7 +21,9 @@ def fanout_keys(outlet_xref: DataFrame, org_edges: DataFrame, lookups: DataFrame
     parents = outlet_edges(org_edges).drop("override_flag").distinct()
     identifiers = outlet_identifiers(outlet_xref)
     list_name, code = F.col("list_name"), clean("code")
-    listed_id = F.coalesce(*(F.when(list_name == name, F.col(key)) for _, name, key, _ in DIMENSIONS))
+    listed_id = F.coalesce(
+        *(F.when(list_name == d.list_name, F.col(d.listed_id)) for d in DIMENSIONS)
+    )
     listed_code = F.when(list_name.isin("subcategory", "pack_ref"), code).when(
         list_name == "pack_map", pack_code(code, strip_hyphens=True)
     )
@@ -45,7 +47,7 @@ def orphan_keys(sales: DataFrame, lookups: DataFrame, entity_master: DataFrame)
     known = entity_master.selectExpr("'entity_id' AS column_name", "entity_id AS missing_id")
     for id_column, list_name, listed_id, _ in DIMENSIONS:
         known = known.union(code_list(lookups, list_name).selectExpr(f"'{id_column}'", listed_id))
-    id_columns = ["entity_id", *(id_column for id_column, *_ in DIMENSIONS)]
+    id_columns = ["entity_id", *(dimension.id_column for dimension in DIMENSIONS)]
     return (
         sales.unpivot(["qty", "transaction_date"], id_columns, "column_name", "missing_id")
         .where(not_null("missing_id"))

@@ -33,13 +33,13 @@ def ingest_pack_files(warehouse: Warehouse, inbox: str) -> None:
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        judged = with_verdict(batch).persist()
+        checked = with_verdict(batch).persist()
         try:
-            accepted = judged.where("verdict = 'accepted'").drop("verdict", "unreadable_line")
+            accepted = checked.where("verdict = 'accepted'").drop("verdict", "unreadable_line")
             warehouse.table(LANDING).append(accepted, batch_id)
-            warehouse.table(QUARANTINE).append(judged.where("verdict <> 'accepted'"), batch_id)
+            warehouse.table(QUARANTINE).append(checked.where("verdict <> 'accepted'"), batch_id)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     files = (
         warehouse.spark.readStream.schema(f"{SCHEMAS['pack_feed']}, unreadable_line string")
@@ -52,7 +52,7 @@ def ingest_pack_files(warehouse: Warehouse, inbox: str) -> None:
 
 
 def with_verdict(rows: DataFrame) -> DataFrame:
-    """Add the typed ``transaction_date``, and as ``verdict`` the row's first fault or 'accepted'."""
+    """Add the typed ``transaction_date``, and as ``verdict`` the first fault or 'accepted'."""
     verdict = (
         F.when(is_missing("time_period"), "no_period")
         .when(F.isnull("transaction_date"), "bad_period")

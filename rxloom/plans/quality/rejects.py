@@ -31,7 +31,7 @@ def outcome_totals(feed: DataFrame, dropped: DataFrame, units: str) -> DataFrame
 
 
 def multiplication_totals(counted: DataFrame, units: str) -> DataFrame:
-    """A feed's loaded rows and units by how many ``times`` each counts, and the surplus from that."""
+    """A feed's loaded rows and units by how many ``times`` each counts, and the surplus."""
     return (
         counted.groupBy("times")
         .agg(F.count("*").alias("row_count"), total(units).alias("raw_units"))

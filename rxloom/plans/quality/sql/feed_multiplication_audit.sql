@@ -3,7 +3,8 @@ WITH counted AS (
     SELECT 'pack_feed' AS feed_table, pack_units AS units,
            (SELECT count(*) FROM clean_lists
             WHERE list_name = 'subcategory' AND code = upper(rtrim(f.subcategory, ' ')))
-           * (SELECT count(*) FROM pack_products WHERE feed_code = upper(rtrim(f.product_code, ' ')))
+           * (SELECT count(*) FROM pack_products
+              WHERE feed_code = upper(rtrim(f.product_code, ' ')))
            * (SELECT count(*) FROM outlet_rollup JOIN feed_ids i USING (feed_id)
               WHERE i.feed_table = 'dbo.pack_feed'
                 AND provider_identifier = upper(rtrim(f.account_id, ' '))) AS times
@@ -25,7 +26,8 @@ WITH counted AS (
     SELECT 'weekly_feed', qty,
            (SELECT count(*) FROM weekly_products WHERE padded_key = f.padded_key)
            * (SELECT count(*) FROM outlet_rollup JOIN feed_ids i USING (feed_id)
-              WHERE i.feed_table = 'dbo.weekly_feed' AND provider_identifier = f.provider_identifier)
+              WHERE i.feed_table = 'dbo.weekly_feed'
+                AND provider_identifier = f.provider_identifier)
     FROM weekly_keys f
     WHERE is_wanted AND transaction_date IS NOT NULL
 )

@@ -2,7 +2,7 @@
 WITH rosters AS (
     SELECT upper(rtrim(provider_identifier, ' ')) AS outlet, feed_id FROM outlet_xref
 ),
-judged AS (
+checked AS (
     SELECT 'pack_feed' AS feed_table, pack_units AS units,
            CASE WHEN coalesce(rtrim(time_period, ' '), '') = '' THEN 'no_date'
                 WHEN NOT EXISTS (FROM clean_lists WHERE list_name = 'subcategory'
@@ -44,5 +44,5 @@ judged AS (
     FROM weekly_keys f
 )
 SELECT feed_table, outcome, count(*) AS row_count, coalesce(sum(units), 0) AS raw_units
-FROM judged
+FROM checked
 GROUP BY ALL

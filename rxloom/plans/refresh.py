@@ -40,7 +40,9 @@ LOADS = {
         Load(sales_fact_load, "sales_fact", _SALES_INPUTS),
         Load(restated_history, "restated_history", ["trade_history", "trade_overrides"]),
         Load(inventory_report, "inventory_report", ["site_inventory"], takes_as_of=True),
-        Load(referral_attributes, "referral_attributes", ["status_log", "lookups"], takes_as_of=True),
+        Load(
+            referral_attributes, "referral_attributes", ["status_log", "lookups"], takes_as_of=True
+        ),
         Load(therapy_stints, "therapy_stints", ["status_log"], takes_as_of=True),
         Load(ring_chart_points, "ring_chart_points", ["staged_sales"]),
         Load(business_calendar, "business_calendar", ["lookups"]),

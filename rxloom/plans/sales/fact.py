@@ -1,5 +1,7 @@
 """Stacking the conformed sources into one fact, and labelling it from the dimensions."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,22 @@ EXTRACT_COLUMNS = """
     is_restricted customer_id
 """.split()
 
-# Each id of a sale with its list, the list's id column, and the column that takes the label.
+
+class Dimension(NamedTuple):
+    """An id of a sale, the lookup list and column that hold it, and where its label goes."""
+
+    id_column: str
+    list_name: str
+    listed_id: str
+    label_column: str
+
+
 DIMENSIONS = (
-    ("product_id", "product", "product_id", "product_name"),
-    ("measure_id", "measure", "code_id", "measure_name"),
-    ("channel_id", "channel", "code_id", "channel_name"),
-    ("program_id", "program", "code_id", "program_code"),
-    ("feed_id", "import_feed", "code_id", "feed_name"),
+    Dimension("product_id", "product", "product_id", "product_name"),
+    Dimension("measure_id", "measure", "code_id", "measure_name"),
+    Dimension("channel_id", "channel", "code_id", "channel_name"),
+    Dimension("program_id", "program", "code_id", "program_code"),
+    Dimension("feed_id", "import_feed", "code_id", "feed_name"),
 )
 # These ids are published only if their list knows them.
 _VERIFIED_IDS = ("product_id", "measure_id", "channel_id")
@@ -50,7 +61,7 @@ def stacked_sales(
 ) -> DataFrame:
     """The staged sales and the three conformed feeds in one shape; missing columns are null.
 
-    Pack and indication sales are always excluded, since the same sales are also staged.
+    Pack and indication sales are of the maker's own brands, which are always marked as excluded.
     """
     outlet_channel = F.lit(lists.rules.outlet_channel_id)
     parts = {
@@ -95,7 +106,9 @@ def with_labels(sales: DataFrame, lookups: DataFrame, rules: SalesRules) -> Data
         )
         sales = lookup_join(sales, labels, id_column)
     is_masked = F.col("feed_name").ilike(rules.masked_feed_pattern)
-    public_names = (F.when(F.col("feed_id") == feed, name) for feed, name in rules.public_feed_names)
+    public_names = (
+        F.when(F.col("feed_id") == feed, name) for feed, name in rules.public_feed_names
+    )
     return sales.withColumns(
         {
             "source_transaction_id": F.when(is_masked, None).otherwise(
@@ -105,4 +118,4 @@ def with_labels(sales: DataFrame, lookups: DataFrame, rules: SalesRules) -> Data
             "prescriber_id": F.expr(f"if(entity_type = {PRESCRIBER}, entity_id, NULL)"),
             **{name: F.col(f"listed_{name}") for name in _VERIFIED_IDS},
         }
-    ).drop(*(f"listed_{id_column}" for id_column, *_ in DIMENSIONS))
+    ).drop(*(f"listed_{dimension.id_column}" for dimension in DIMENSIONS))

@@ -54,7 +54,9 @@ def pack_sales(pack_feed: DataFrame, lists: SalesLists, outlets: DataFrame) -> D
     )
 
 
-def indication_sales(indication_feed: DataFrame, lists: SalesLists, outlets: DataFrame) -> DataFrame:
+def indication_sales(
+    indication_feed: DataFrame, lists: SalesLists, outlets: DataFrame
+) -> DataFrame:
     """Each outlet's monthly units, allocated to indications by their shares.
 
     Outlets of one organization stay apart. A sale is dated on the last day of its month.
@@ -115,9 +117,12 @@ def numbered_pack_sales(pack_feed: DataFrame, lists: SalesLists, outlets: DataFr
     return with_row_number(pack_sales(pack_feed, lists, outlets), ["time_period"], "row_id")
 
 
-def numbered_weekly_sales(weekly_feed: DataFrame, lists: SalesLists, outlets: DataFrame) -> DataFrame:
+def numbered_weekly_sales(
+    weekly_feed: DataFrame, lists: SalesLists, outlets: DataFrame
+) -> DataFrame:
     """:func:`weekly_sales` with a ``row_id`` in date order."""
-    return with_row_number(weekly_sales(weekly_feed, lists, outlets), ["transaction_date"], "row_id")
+    sales = weekly_sales(weekly_feed, lists, outlets)
+    return with_row_number(sales, ["transaction_date"], "row_id")
 
 
 def with_exclusion_score(weekly: DataFrame, lists: SalesLists) -> DataFrame:
@@ -145,4 +150,5 @@ def with_exclusion_score(weekly: DataFrame, lists: SalesLists) -> DataFrame:
 def confidence_level(split_method: str, rules: SalesRules) -> Column:
     """High, Medium or Low by how a share was found, given in upper case; else null."""
     method = F.col(split_method)
-    return F.coalesce(*(F.when(method.like(fit), level) for fit, level in rules.confidence_patterns))
+    fits = (F.when(method.like(pattern), level) for pattern, level in rules.confidence_patterns)
+    return F.coalesce(*fits)

@@ -33,8 +33,8 @@ def sales_fact_load(
         staged, pack, indication, weekly = _sources(spark, data_dir)
 
         def stage_pack_rows() -> DataFrame:
-            judged = matching.with_outcome(pack, matching.pack_staging_requirements(lists))
-            usable = judged.where(F.col("outcome") == matching.LOADED).drop("outcome")
+            checked = matching.with_outcome(pack, matching.pack_staging_requirements(lists))
+            usable = checked.where(F.col("outcome") == matching.LOADED).drop("outcome")
             return warehouse.table("pack_staging").replace(usable)
 
         conformed = in_parallel(
@@ -85,7 +85,8 @@ def weekly_exclusion_update(
     table = Warehouse(spark, output_dir).table("weekly_sales")
     weekly, lists, outlets = _feed_inputs(spark, data_dir, "weekly_feed")
     if not table.exists():
-        table.replace(feeds.weekly_sales(weekly, lists, outlets).withColumn("is_excluded", F.lit(0)))
+        conformed = feeds.weekly_sales(weekly, lists, outlets)
+        table.replace(conformed.withColumn("is_excluded", F.lit(0)))
     return table.replace(feeds.with_exclusion_score(table.read(), lists)).drop("product_key")
 
 
@@ -158,7 +159,8 @@ def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "staged_sales", "pack_feed", "indication_feed", "weekly_feed")
+    names = ("staged_sales", "pack_feed", "indication_feed", "weekly_feed")
+    return read_tables(spark, data_dir, *names)
 
 
 def _feed_inputs(

@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxloom.functions.columns import expressions
 from rxloom.functions.numbers import total
 from rxloom.sources.stored import StoredTable
 
@@ -38,7 +37,8 @@ def reload_months(table: StoredTable, sales: DataFrame, arrivals: DataFrame) ->
         .union(before.selectExpr(MONTH, "false", "NULL"))
         .groupBy(MONTH)
         .agg(
-            *expressions("count_if(NOT is_after) AS rows_before", "count_if(is_after) AS rows_after"),
+            F.expr("count_if(NOT is_after) AS rows_before"),
+            F.expr("count_if(is_after) AS rows_after"),
             total("qty").alias("qty_after"),
         )
         .withColumn("reloaded", F.coalesce(_in_months(MONTH, touched), F.lit(False)))

@@ -69,12 +69,11 @@ class SalesLists:
         self.rules = rules
         self._cleaned = _cleaned_lists(lookups)
         is_channel = (F.col("list_name") == "channel") & (F.col("label") == rules.outlet_channel)
+        feed_tests = (_is_feed(f"'{registry}'", f"'{table}'") for registry, table in WANTED_FEEDS)
         self._key_width, channels, *feed_ids = self._cleaned.agg(
             F.expr("max(length(product_key)) FILTER (WHERE list_name = 'market_product')"),
             F.collect_list(F.when(is_channel, F.struct("code_id"))),
-            *expressions(
-                *(f"min(code_id) FILTER (WHERE {_is_feed(*feed)})" for feed in WANTED_FEEDS)
-            ),
+            *(F.expr(f"min(code_id) FILTER (WHERE {is_feed})") for is_feed in feed_tests),
         ).first()
         self._feed_ids = dict(zip(WANTED_FEEDS, feed_ids))
         self.outlet_channel_ids = [channel.code_id for channel in channels]
@@ -98,14 +97,12 @@ class SalesLists:
 
 def resolved_feeds(lookups: DataFrame, outlet_xref: DataFrame, *sales: DataFrame) -> DataFrame:
     """For each wanted feed, its id, how many registry rows fit, and how many rows carry the id."""
-    figures = ", ".join(
-        f"""'{registry}', '{table}',
-        min(code_id) FILTER (WHERE {_is_feed(registry, table)}),
-        count_if({_is_feed(registry, table)})"""
-        for registry, table in WANTED_FEEDS
-    )
-    feeds = _cleaned_lists(lookups).selectExpr(
-        f"stack({len(WANTED_FEEDS)}, {figures}) AS (registry, feed_table, feed_id, matches)"
+    values = ", ".join(f"('{registry}', '{table}')" for registry, table in WANTED_FEEDS)
+    wanted = lookups.sparkSession.sql(f"VALUES {values} AS wanted(registry, feed_table)")
+    feeds = (
+        wanted.join(_cleaned_lists(lookups), F.expr(_is_feed("registry", "feed_table")), "left")
+        .groupBy(*wanted.columns)
+        .agg(*expressions("min(code_id) AS feed_id", "count(list_name) AS matches"))
     )
     uses = outlet_xref.selectExpr("'master_feed' AS registry", "feed_id")
     for table in sales:
@@ -116,9 +113,10 @@ def resolved_feeds(lookups: DataFrame, outlet_xref: DataFrame, *sales: DataFrame
 
 def _cleaned_lists(lookups: DataFrame) -> DataFrame:
     lists = lookups.withColumns(cleaned("code", "label", "product_key", "brand", "market", "flag"))
-    return lists.withColumn("own_name", last_name_part("code"))
+    known_as = F.when(F.col("list_name") == "import_feed", last_name_part("code"))
+    return lists.withColumn("known_as", known_as.otherwise(F.col("code")))
 
 
 def _is_feed(registry: str, table: str) -> str:
-    name = "own_name" if registry == "import_feed" else "code"
-    return f"list_name = '{registry}' AND {name} = '{table.upper()}'"
+    """SQL for whether a list row is the feed that these two SQL expressions name."""
+    return f"list_name = {registry} AND known_as = upper({table})"

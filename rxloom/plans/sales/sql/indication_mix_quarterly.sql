@@ -10,5 +10,6 @@ WITH mix AS (
 )
 SELECT *,
        dose_units::DOUBLE
-           / nullif(sum(dose_units) OVER (PARTITION BY product_id, sale_quarter), 0)::DOUBLE AS share
+           / nullif(sum(dose_units) OVER (PARTITION BY product_id, sale_quarter), 0)::DOUBLE
+           AS share
 FROM mix

@@ -1,4 +1,5 @@
--- uses: tagged_sales, conform_pack_feed, conform_indication_feed, scored_weekly_sales, public_feed_names
+-- uses: tagged_sales, conform_pack_feed, conform_indication_feed, scored_weekly_sales
+-- uses: feed_ids, public_feed_names
 WITH feed_sales AS (
     SELECT *, 'pack_feed' AS feed_table, 3 AS channel_id, 1 AS is_excluded FROM conform_pack_feed
     UNION ALL BY NAME

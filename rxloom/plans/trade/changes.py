@@ -101,9 +101,8 @@ def restated_columns(history: DataFrame) -> DataFrame:
 
 def daily_arrivals(history: DataFrame) -> DataFrame:
     """By load day and distributor, how many rows were new, re-sent, corrected or reverted."""
-    arrivals = versions(
-        history, F.to_date("loaded_at").alias("load_date"), clean("distributor").alias("distributor")
-    )
+    load_date = F.to_date("loaded_at").alias("load_date")
+    arrivals = versions(history, load_date, clean("distributor").alias("distributor"))
     rows = with_windows(_in_sequence(arrivals), _RECORD, _ORDER, before=previous("content"))
     rows = with_windows(rows, _RECORD_CONTENT, _ORDER, alike_before=count_before())
     return (

@@ -69,7 +69,9 @@ def cross_key_duplicates(history: DataFrame) -> DataFrame:
     latest = (
         contents.where(not_null("src_id"))
         .groupBy("src_id")
-        .agg(*expressions("max(last_id) AS latest_history_id", "max_by(content, last_id) AS content"))
+        .agg(
+            *expressions("max(last_id) AS latest_history_id", "max_by(content, last_id) AS content")
+        )
     )
     owners = (
         contents.groupBy("content")

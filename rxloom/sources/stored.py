@@ -129,7 +129,8 @@ class StoredTable:
         if not self._last_seen or self._version_file(self._last_seen.number + 1).exists():
             versions = self._root / "versions"
             names = versions.names()
-            self._last_seen = _Version(**(versions / names[-1]).read_json()) if names else _Version()
+            fields = (versions / names[-1]).read_json() if names else {}
+            self._last_seen = _Version(**fields)
         return self._last_seen
 
     def _version_file(self, number: int) -> SharedPath:

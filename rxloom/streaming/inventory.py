@@ -11,7 +11,7 @@ from rxloom.sources.warehouse import Warehouse
 
 
 def monthly_inventory(site_inventory: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep ``monthly_inventory`` current: whole bottles by site and month, however late they come."""
+    """Keep ``monthly_inventory`` current: whole bottles by site and month, late rows included."""
     key = ("site", "report_month")
     months = (
         usable_rows(site_inventory)

@@ -91,5 +91,6 @@ def stream_weekly_sales(
     """Total each product's weeks, and set aside the sales that come after their week closed."""
     warehouse = Warehouse(spark, output_dir)
     rows = read_table(spark, data_dir, "staged_sales")
-    backfill(warehouse, "weekly_totals", rows, [sales.weekly_totals, sales.set_aside_sales], batches)
+    streams = [sales.weekly_totals, sales.set_aside_sales]
+    backfill(warehouse, "weekly_totals", rows, streams, batches)
     return warehouse.table("weekly_totals").read()

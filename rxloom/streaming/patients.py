@@ -105,7 +105,8 @@ def denial_appeals(status_log: DataFrame, warehouse: Warehouse) -> DataStreamWri
         f"appeal.event_time <= denial.event_time + INTERVAL {PAIRING_DAYS + 1} DAYS",
         # The exact rule is one expression, so that Spark doesn't search it for further bounds.
         f"""(appeal.status_date >= denial.status_date
-            AND abs(appeal.loaded_at - denial.loaded_at) <= INTERVAL {PAIRING_DAYS} DAYS) IS TRUE""",
+            AND abs(appeal.loaded_at - denial.loaded_at) <= INTERVAL {PAIRING_DAYS} DAYS
+        ) IS TRUE""",
     )
     pairs = denials.join(appeals, conditions).selectExpr(
         "denial.status_id AS denial_id",

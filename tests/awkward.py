@@ -16,6 +16,7 @@ BOUNDARY_DAYS = [
     """.split()
 ]
 AMOUNTS = ["0", "1", "1", "2", "-1", "0.5", "0.0001", "-2.5", "12.3457", "99999.9999"]
+SHARES = ["1", "1", "0.5", "0.999", "0.9989", "0.3333", "40", "-1"]
 FACTORS = ["1", "2", "0.5", "0.3333", "0.0001", "0", "-1"]
 QUANTITY_TEXTS = [
     *["0", "0", "1", "2", "3", "7", "-1", "+4", "0.5", "1.5", "2.4999", "-0.5", " 3 ", "007"],
@@ -31,16 +32,17 @@ STATUSES = [
     *["Pending"] * 4,
     *["Discontinued", "Discontinued", "Approved", "Denied", "Cancelled", "Transferred", "Lost", ""],
 ]
-SUB_STATUSES = ["Appeal", "Patient Contact", "Physician Contact", "Missing Information", "Other", ""]
+SUB_STATUSES = ["Appeal", "Patient Contact", "Physician Contact", "Missing Information", "Etc", ""]
 PACK_CODES = ["00000000011", "00000000022", "0000000003x"]
-SENT_CODES = [*PACK_CODES * 4, "11", "22", "000000000011", "0000-0000-022", "1-1", "", "-", "9" * 13]
+SENT_CODES = PACK_CODES * 4
+SENT_CODES += ["11", "22", "000000000011", "0000-0000-022", "1-1", "", "-", "9" * 13]
 PRODUCT_KEYS = ["1", "1", "01", "2", "2", "3k", "700000000001", ""]
 PRODUCTS = [1840, 6300, 1, 2, 3]
 FEEDS = [1, 2, 3, 4, 5, 209, 210, 314, 999]
 OUTLETS = ["1", "2", "3", "4", "o5", "1^INS1", "2^Ins2", ""]
 CLASSES = ["C1", "C2", "S1"]
 ORG_TYPES = ["Clinic", "Hospital", "Retail"]
-METHODS = ["rx match at outlet", "Matched to org", "RX MATCH\nAFF HCP", "geographic", "outlet match"]
+METHODS = ["rx match outlet", "Matched to org", "RX MATCH\nAFF HCP", "geographic", "outlet match"]
 
 
 class AwkwardTables:
@@ -131,7 +133,7 @@ class AwkwardTables:
             "product_code": self.spelled(SENT_CODES),
             "units": self.pick(AMOUNTS),
             "indication": self.spelled(["Lung", "Renal"]),
-            "indication_share": self.pick(["1", "1", "0.5", "0.999", "0.9989", "0.3333", "40", "-1"]),
+            "indication_share": self.pick(SHARES),
             "subcat": self.spelled(CLASSES[:1]),
             "split_method": self.spelled(METHODS),
         }
@@ -195,7 +197,10 @@ class AwkwardTables:
         }
 
     def override(self) -> dict:
-        return {"src_id": self.pick([0, 0, 1, 999]), "ref_history_id": self.pick(range(2 * self.size))}
+        return {
+            "src_id": self.pick([0, 0, 1, 999]),
+            "ref_history_id": self.pick(range(2 * self.size)),
+        }
 
     def stock_report(self) -> dict:
         return {

@@ -10,6 +10,9 @@ from rxloom import build_session
 from rxloom.sources.files import SharedPath
 from tests.support import Stopped, write_tables
 
+# Tiny jobs end before the JVM's optimizing compiler pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,8 +22,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            # Tiny jobs end before the optimizing compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             # A zone whose clocks changed at midnight shows any dependence on the time zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },

@@ -55,7 +55,8 @@ def test_text_function(spark, function, expected):
 
 
 def test_fingerprint_sees_field_boundaries_only_with_a_separator(spark):
-    rows = frame(spark, "a string, b string", [("ab", "c"), ("A", "BC"), (None, "abc"), ("abc", "")])
+    splits = [("ab", "c"), ("A", "BC"), (None, "abc"), ("abc", "")]
+    rows = frame(spark, "a string, b string", splits)
     plain = rows.select(text.fingerprint(["a", "b"])).distinct()
     assert tuples(plain) == [(hashlib.sha256(b"ABC").hexdigest(),)]
     assert rows.select(text.fingerprint(["a", "b"], separator="|")).distinct().count() == 4

@@ -62,7 +62,8 @@ def test_a_later_report_replaces_the_month_columns(spark, tables, output_dir):
 
 
 def test_the_extract_is_cut_at_its_limit_in_reading_order(spark, tables):
-    rows = read_table(spark, tables(site_inventory=[*JANUARY, stock(None, "07-01")]), "site_inventory")
+    data_dir = tables(site_inventory=[*JANUARY, stock(None, "07-01")])
+    rows = read_table(spark, data_dir, "site_inventory")
     lines = tuples(report.report_extract(rows, day("06-30"), max_lines=6))
     assert [line[:4] for line in lines] == [
         (1, "Bottles Received", None, day("01-01")),
@@ -104,7 +105,9 @@ def test_faulty_reports_are_quarantined_with_their_raw_text(spark, tables, outpu
     jobs.inventory_typed_load(spark, tables(site_inventory=rows), output_dir=output_dir)
     warehouse = Warehouse(spark, output_dir)
     columns = ("site", "inv_date", "qty_sold", "faults")
-    assert tuples(warehouse.table("typed_inventory").read(), *columns) == [("A", day("01-01"), 0, "")]
+    assert tuples(warehouse.table("typed_inventory").read(), *columns) == [
+        ("A", day("01-01"), 0, "")
+    ]
     assert tuples(warehouse.table("inventory_quarantine").read(), *columns) == [
         (" ", "soon", "#REF", "site,inv_date,qty_sold")
     ]

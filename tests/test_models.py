@@ -59,8 +59,8 @@ def test_conversion_does_not_look_past_the_referral_date(spark, data_root):
     is_future = F.expr("referral_date >= '2021-01-01' AND status_date > referral_date")
     blind = statuses.withColumn("status", F.when(is_future, "LOST").otherwise(F.col("status")))
     period = (date(2020, 11, 1), day("01-01"), day("04-30"))
-    scores = [conversion.predict_conversion(log, *period).drop("shipped") for log in (statuses, blind)]
-    assert tuples(scores[0]) == tuples(scores[1])
+    seeing, unseeing = (conversion.predict_conversion(log, *period) for log in (statuses, blind))
+    assert tuples(seeing.drop("shipped")) == tuples(unseeing.drop("shipped"))
 
 
 def test_discontinuation_beats_the_best_constant_at_every_horizon(spark, sample):
@@ -128,9 +128,10 @@ def test_segments_explain_part_of_the_spread(spark, data_root):
 def test_each_profile_gets_a_segment_even_if_their_axes_coincide(
     spark, tables, monkeypatch, products
 ):
-    monkeypatch.setattr(segments, "MAX_PRODUCT_AXES", 1)
+    monkeypatch.setattr(segments, "PRODUCT_AXES", 2)
     sales = [{"entity_id": n, "product_id": n % products, "qty": n + 1} for n in range(18)]
-    data_dir = tables(staged_sales=[*sales, {"entity_id": 99, "product_id": 0, "qty": -1}, {"qty": 1}])
+    ignored = [{"entity_id": 99, "product_id": 0, "qty": -1}, {"qty": 1}]
+    data_dir = tables(staged_sales=sales + ignored)
     result = jobs.buyer_segments(spark, data_dir).toPandas()
     assert result.segment.nunique() == products
     assert check_segments(result, data_dir) == 0

@@ -66,7 +66,8 @@ def test_a_sale_counts_once_above_a_diamond_and_in_a_cycle(spark, tables):
 
 
 def test_only_a_shared_identifier_of_one_feed_links_entities(spark, tables):
-    names = [(3, 1, "a"), (2, 1, "A "), (2, 2, "b"), (1, 2, "b"), (4, 2, "a"), (4, 1, ""), (5, 1, "")]
+    names = [(3, 1, "a"), (2, 1, "A "), (2, 2, "b"), (1, 2, "b")]
+    names += [(4, 2, "a"), (4, 1, ""), (5, 1, "")]
     xref = [dict(zip(("entity_id", "feed_id", "provider_identifier"), row)) for row in names]
     clusters = jobs.outlet_identity_clusters(spark, tables(outlet_xref=xref))
     assert tuples(clusters) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)]

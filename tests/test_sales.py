@@ -92,14 +92,16 @@ def test_units_are_allocated_by_share_and_sibling_outlets_stay_apart(spark, tabl
         month | {"outlet_id": "B", "split_method": "outlet match, no rx"},
     ]
     sales = jobs.conform_indication_feed(spark, tables(indication_feed=feed, **DIMENSIONS))
-    assert tuples(sales, "confidence_level", "transaction_date", "entity_id", "qty", "dose_units") == [
+    columns = ("confidence_level", "transaction_date", "entity_id", "qty", "dose_units")
+    assert tuples(sales, *columns) == [
         (None, day("2020-02-29"), 10, 5, Decimal("2.5")),
         ("High", day("2020-02-29"), 10, 5, Decimal("2.5")),
     ]
 
 
 def test_sub_outlets_have_their_own_key_and_overlong_product_keys_match_nothing(spark, tables):
-    feed = [weekly("A", ins_number="ns1"), weekly("A", ins_number="XX1"), weekly("A", "0" * 12 + "5")]
+    too_long = "5".zfill(13)
+    feed = [weekly("A", ins_number="ns1"), weekly("A", ins_number="XX1"), weekly("A", too_long)]
     sales = jobs.conform_weekly_feed(spark, tables(weekly_feed=feed, **DIMENSIONS))
     assert tuples(sales, "entity_id") == [(4,), (10,)]
 

@@ -109,9 +109,10 @@ def test_an_appeal_waits_exactly_180_days_for_its_denial(warehouse, deliver):
 
 def test_rows_that_can_get_no_partner_leave_the_state(deliver):
     old = [status(1, "Denied", "01-08"), status(2, "Pending", "01-10", sub_status="Appeal")]
-    new = status(3, "Denied", "01-08", loaded_at="2022-01-01")
-    query = deliver(patients.denial_appeals, "status_log", *old, new)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    # The watermark moves on only when both sides of the join have.
+    new = [row | {"status_id": row["status_id"] + 2, "loaded_at": "2022-01-01"} for row in old]
+    query = deliver(patients.denial_appeals, "status_log", *old, *new)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + patients.PAIRING_SALTS
 
 
 def test_alerts_are_numbered_across_batches_and_disorder_is_refused(warehouse, deliver):
