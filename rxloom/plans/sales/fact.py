@@ -56,26 +56,25 @@ _FEED_DEFAULTS = {
 }
 
 
-def stacked_sales(
-    staged: DataFrame, pack: DataFrame, indication: DataFrame, weekly: DataFrame, lists: SalesLists
-) -> DataFrame:
-    """The staged sales and the three conformed feeds in one shape; missing columns are null.
+def stacked_sales(staged: DataFrame, lists: SalesLists, **conformed: DataFrame) -> DataFrame:
+    """The staged sales and the conformed feeds, given by table name, in one shape.
 
-    Pack and indication sales are of the maker's own brands, which are always marked as excluded.
+    Columns that a source lacks are null. Pack and indication sales are of the maker's own brands,
+    which are always marked as excluded.
     """
-    outlet_channel = F.lit(lists.rules.outlet_channel_id)
-    parts = {
-        "pack_feed": pack.withColumns({"channel_id": outlet_channel, "is_excluded": F.lit(1)}),
-        "indication_feed": indication.withColumns({"market": F.lit("EC"), "is_excluded": F.lit(1)}),
-        "weekly_feed": feeds.with_exclusion_score(weekly, lists).withColumn(
-            "channel_id", outlet_channel
-        ),
+    outlet_channel = {"channel_id": lists.rules.outlet_channel_id}
+    own_values = {
+        "pack_feed": outlet_channel | {"is_excluded": 1},
+        "indication_feed": {"market": "EC", "is_excluded": 1},
+        "weekly_feed": outlet_channel,
     }
-    defaults = {name: F.lit(value) for name, value in _FEED_DEFAULTS.items()}
     sales = feeds.with_market(staged, lists)
-    for table, part in parts.items():
-        part = part.withColumns(defaults | {"feed_id": lists.import_id(table)})
-        sales = sales.unionByName(part, allowMissingColumns=True)
+    for table, rows in conformed.items():
+        if table == "weekly_feed":
+            rows = feeds.with_exclusion_score(rows, lists)
+        values = _FEED_DEFAULTS | own_values[table] | {"feed_id": lists.import_id(table)}
+        rows = rows.withColumns({name: F.lit(value) for name, value in values.items()})
+        sales = sales.unionByName(rows, allowMissingColumns=True)
     return sales
 
 

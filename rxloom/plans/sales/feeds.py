@@ -30,6 +30,12 @@ def with_market(staged_sales: DataFrame, lists: SalesLists) -> DataFrame:
     return staged_sales.withColumn("market", market)
 
 
+def usable_packs(pack_feed: DataFrame, lists: SalesLists) -> DataFrame:
+    """The raw pack rows, of any brand, that have a period and a known class of outlet."""
+    checked = matching.with_outcome(pack_feed, matching.pack_staging_requirements(lists))
+    return checked.where(F.col("outcome") == matching.LOADED).drop("outcome")
+
+
 def pack_sales(pack_feed: DataFrame, lists: SalesLists, outlets: DataFrame) -> DataFrame:
     """Packs as units, summed by period, pack and credited organization, across its outlets."""
     sale = ("product_id", "product_key", "product_code", "market", "subcategory_code")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rxloom.parallel import in_parallel
 from rxloom.plans.organizations.attribution import buyers
 from rxloom.plans.organizations.jobs import outlet_rollup
-from rxloom.plans.sales import fact, feeds, matching, reload, reports
+from rxloom.plans.sales import fact, feeds, reload, reports
 from rxloom.plans.sales.rules import SalesLists, SalesRules, resolved_feeds
 from rxloom.settings import AS_OF
+from rxloom.sources.scratch import materialize
 from rxloom.sources.tables import read_table, read_tables
 from rxloom.sources.warehouse import Warehouse
 
@@ -30,22 +31,27 @@ def sales_fact_load(
     with warehouse.logged_run("sales_fact_load"):
         lists = _lists(spark, data_dir, rules)
         outlets = outlet_rollup(spark, data_dir, one_parent=rules.one_parent)
-        staged, pack, indication, weekly = _sources(spark, data_dir)
-
-        def stage_pack_rows() -> DataFrame:
-            checked = matching.with_outcome(pack, matching.pack_staging_requirements(lists))
-            usable = checked.where(F.col("outcome") == matching.LOADED).drop("outcome")
-            return warehouse.table("pack_staging").replace(usable)
-
-        conformed = in_parallel(
+        staged, pack, indication, weekly = read_tables(
+            spark, data_dir, "staged_sales", "pack_feed", "indication_feed", "weekly_feed"
+        )
+        # The parts don't depend on each other. Once they are stored, Spark knows their sizes,
+        # and the fact itself takes one pass with at most one shuffle.
+        pack_sales, indication_sales, weekly_sales, all_buyers, _ = in_parallel(
             spark,
-            lambda: feeds.numbered_pack_sales(stage_pack_rows(), lists, outlets),
-            lambda: feeds.indication_sales(indication, lists, outlets),
+            lambda: feeds.numbered_pack_sales(pack, lists, outlets),
+            lambda: materialize(feeds.indication_sales(indication, lists, outlets)),
             lambda: feeds.numbered_weekly_sales(weekly, lists, outlets),
+            lambda: materialize(_buyers(spark, data_dir)),
+            lambda: warehouse.table("pack_staging").replace(feeds.usable_packs(pack, lists)),
         )
-        sales = fact.stacked_sales(staged, *conformed, lists)
-        rows = fact.sales_fact(sales, _buyers(spark, data_dir), lists)
-        return warehouse.table("sales_fact").replace(rows)
+        sales = fact.stacked_sales(
+            staged,
+            lists,
+            pack_feed=pack_sales,
+            indication_feed=indication_sales,
+            weekly_feed=weekly_sales,
+        )
+        return warehouse.table("sales_fact").replace(fact.sales_fact(sales, all_buyers, lists))
 
 
 def resolve_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,16 +118,12 @@ def sales_month_reload(
 
 
 def market_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product's monthly share of its market, from the sales of all sources."""
+    """Give each product's monthly share of its market, from the fact's included sales."""
     lists, outlets = _lists(spark, data_dir), outlet_rollup(spark, data_dir)
-    staged, pack, indication, weekly = _sources(spark, data_dir)
-    sales = fact.stacked_sales(
-        staged,
-        feeds.pack_sales(pack, lists, outlets),
-        feeds.indication_sales(indication, lists, outlets),
-        feeds.weekly_sales(weekly, lists, outlets),
-        lists,
-    )
+    staged, weekly = read_tables(spark, data_dir, "staged_sales", "weekly_feed")
+    # The other two feeds bring only excluded sales, which have no share.
+    weekly_sales = feeds.weekly_sales(weekly, lists, outlets)
+    sales = fact.stacked_sales(staged, lists, weekly_feed=weekly_sales)
     return reports.market_shares(fact.sales_fact(sales, _buyers(spark, data_dir), lists))
 
 
@@ -158,11 +160,6 @@ def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers(*read_tables(spark, data_dir, "org_edges", "entity_master"))
 
 
-def _sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    names = ("staged_sales", "pack_feed", "indication_feed", "weekly_feed")
-    return read_tables(spark, data_dir, *names)
-
-
 def _feed_inputs(
     spark: SparkSession, data_dir: str, table: str
 ) -> tuple[DataFrame, SalesLists, DataFrame]:
