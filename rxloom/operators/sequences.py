@@ -1,16 +1,20 @@
 """Window functions over each key's rows in order, for keys too large for one task.
 
-A plain window sends all rows of a key to one task. :func:`slice_hot_keys` finds the keys for
-which that is too much and cuts their rows into consecutive slices. :func:`with_windows` then
-evaluates each function within the slices, and corrects it with what one summary row per slice
-carries over from the others. The results are those of the plain window::
+A plain window sends all rows of a key to one task. :func:`in_sequence` finds the keys for which
+that is too much and cuts their rows into consecutive slices. Each function is evaluated within
+the slices, and corrected with what one summary row per slice carries over from the others. The
+results are those of the plain window::
 
-    rows = slice_hot_keys(events, ["account"], ["event_id"])
-    rows = with_windows(rows, ["account"], ["event_id"], before=previous("state"))
+    def state_changes(rows, windows):
+        rows = windows(rows, before=previous("state"))
+        return windows(rows.where("state <> before.state"), earlier_changes=count_before())
+
+    changes = in_sequence(events, ["account"], ["event_id"], state_changes)
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,12 +25,11 @@ from rxloom.sources.scratch import materialize
 HOT_KEY_ROWS_SETTING = "spark.rxloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Only the largest keys are sliced, which bounds the broadcast list of them. Any other key then
-# holds less than a ten-thousandth of the rows and goes through the plain window.
+# Only the largest keys are sliced, which bounds the list of them. Any other key then holds less
+# than a ten-thousandth of the rows and goes through the plain window.
 MAX_HOT_KEYS = 10_000
 
 _SLICE = "_slice"
-_UNSLICED = -1
 
 
 class WindowFunction(NamedTuple):
@@ -41,6 +44,14 @@ class WindowFunction(NamedTuple):
     combine: Callable[[Column, Column], Column]
 
 
+class Windows(Protocol):
+    """Adds one column per named function, over the rows of each key and any further keys."""
+
+    def __call__(
+        self, rows: DataFrame, /, *further_keys: str, **functions: WindowFunction
+    ) -> DataFrame: ...
+
+
 def previous(*columns: str) -> WindowFunction:
     """A struct of the columns of the row before; null on the key's first row."""
     return WindowFunction(
@@ -86,62 +97,59 @@ def count_all() -> WindowFunction:
     return sum_all(F.lit(1))
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Prepare ``rows`` for :func:`with_windows`. Keys must not be null, and ``order`` has no ties.
+def in_sequence(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[DataFrame, Windows], DataFrame],
+) -> DataFrame:
+    """Apply ``compute``, whose windows run over each key's rows in ascending ``order``.
 
-    This runs one job that counts the keys. Without a hot key, all windows that follow share a
-    single shuffle. Otherwise the rows gain a helper column, which they must keep until the
-    last window.
+    Keys must not be null and the order must have no ties. Between its windows, ``compute`` may
+    filter rows and add columns, but not drop any. One job is run first, to count the keys.
     """
     spark = rows.sparkSession
     hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > hot_key_rows)
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count")
-    found = largest.toArrow()
-    if not found.num_rows:
-        return rows.repartition(*keys)
-
-    hot_keys = F.broadcast(spark.createDataFrame(found, largest.schema))
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = rows.join(hot_keys, list(keys), "left_semi").repartitionByRange(slices, *keys, *order)
-    # Spark picks the range bounds anew on every evaluation, so the slices have to be stored.
-    sliced = materialize(hot.withColumn(_SLICE, F.spark_partition_id()))
-    others = rows.join(hot_keys, list(keys), "left_anti").withColumn(_SLICE, F.lit(_UNSLICED))
-    return others.unionByName(sliced)
-
-
-def with_windows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: WindowFunction
-) -> DataFrame:
-    """Add one column per named function, evaluated over each key's rows in ascending order.
-
-    ``rows`` come from :func:`slice_hot_keys` with the same order, and with the same keys or some
-    of them. They may have been filtered since.
-    """
-    if _SLICE not in rows.columns:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        nothing = F.lit(None)
-        return rows.withColumns(
-            {name: f.combine(f.over(f.value, window), nothing) for name, f in functions.items()}
-        )
-
-    carried_names = {name: f"_carried_{name}" for name in functions}
-    sort_key = F.struct(*order)
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    carried = (
-        rows.where(F.col(_SLICE) != _UNSLICED)
-        .groupBy(*keys, _SLICE)
-        .agg(
-            *(
-                f.over(f.summarize(f.value, sort_key), across).alias(carried_names[name])
-                for name, f in functions.items()
-            )
-        )
+    # A small key that shares the hash of a hot one is sliced too, which does no harm.
+    key_hash = F.xxhash64(*keys)
+    sizes = rows.groupBy(key_hash).count().where(F.col("count") > hot_key_rows)
+    hot = [key for key, _ in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+    def plainly(part: DataFrame) -> DataFrame:
+        # Partitioning by the keys alone lets all the windows share one shuffle.
+        return compute(part.repartition(*keys), partial(_plain_windows, keys, order))
+
+    if not hot:
+        return plainly(rows)
+    is_hot = key_hash.isin(hot)
+    sliced = _sliced(rows.where(is_hot), [*keys, *order])
+    of_hot_keys = compute(sliced, partial(_sliced_windows, keys, order)).drop(_SLICE)
+    return plainly(rows.where(~is_hot)).unionByName(of_hot_keys)
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning reads its input twice and picks new bounds on every evaluation, so both
+    # its input and its result are stored.
+    ranged = materialize(rows).repartitionByRange(slices, *order)
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _plain_windows(keys, order, rows, /, *further_keys, **functions) -> DataFrame:
+    window = Window.partitionBy(*keys, *further_keys).orderBy(*order)
+    nothing = F.lit(None)
+    return rows.withColumns(
+        {name: f.combine(f.over(f.value, window), nothing) for name, f in functions.items()}
     )
-    within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    results = {
-        name: f.combine(f.over(f.value, within), F.col(carried_names[name]))
-        for name, f in functions.items()
-    }
-    joined = rows.join(carried, [*keys, _SLICE], "left")
-    return joined.withColumns(results).drop(*carried_names.values())
+
+
+def _sliced_windows(keys, order, rows, /, *further_keys, **functions) -> DataFrame:
+    slice_keys = [*keys, *further_keys, _SLICE]
+    within = Window.partitionBy(*slice_keys).orderBy(*order)
+    across = Window.partitionBy(*keys, *further_keys).orderBy(_SLICE)
+    carried, results = {}, {}
+    for name, f in functions.items():
+        carried[f"_carried_{name}"] = f.over(f.summarize(f.value, F.struct(*order)), across)
+        results[name] = f.combine(f.over(f.value, within), F.col(f"_carried_{name}"))
+    summaries = rows.groupBy(*slice_keys).agg(*(c.alias(name) for name, c in carried.items()))
+    return rows.join(summaries, slice_keys).withColumns(results).drop(*carried)

@@ -54,8 +54,9 @@ def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
     profiles = _profiles(shares)
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(profiles)
-    return materialize(model.transform(profiles).drop("features"))
+    # The row solver suits sparse vectors, and copes with fewer profiles than segments.
+    k_means = KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segment")
+    return materialize(k_means.fit(profiles).transform(profiles).drop("features"))
 
 
 def _profiles(shares: DataFrame) -> DataFrame:

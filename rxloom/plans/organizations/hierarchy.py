@@ -59,7 +59,7 @@ def tier_conflicts(org_edges: DataFrame, entity_master: DataFrame) -> DataFrame:
     grandparent. ``conflict`` is 'other_parent' if the lower end has edges but not this one,
     'no_edge' if it has none, and 'tier_missing' if it has edges but the tier is empty.
     """
-    edges = _hierarchy(org_edges).where("source <> target")
+    edges = _hierarchy(org_edges).where("source <> target").distinct()
     claims = (
         entity_master.where(F.col("entity_type") == ORGANIZATION)
         .selectExpr(

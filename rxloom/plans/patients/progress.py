@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxloom.functions.columns import expressions, not_null
 from rxloom.functions.dates import first_on_or_after
 from rxloom.functions.holidays import add_business_days, business_days_between
-from rxloom.operators.sequences import previous, slice_hot_keys, with_windows
+from rxloom.operators.sequences import Windows, in_sequence, previous
 from rxloom.plans.patients.statuses import IS_APPEAL, REFERRAL, dated_rows
 
 DUE_BUSINESS_DAYS = 10
@@ -46,12 +46,15 @@ def status_transitions(statuses: DataFrame) -> DataFrame:
 
     A status that is reported again is no move, and its stay is timed from its first report.
     """
+
+    def find_moves(rows: DataFrame, windows: Windows) -> DataFrame:
+        rows = windows(rows, before=previous("status"))
+        arrivals = rows.where("status IS DISTINCT FROM before.status")
+        return windows(arrivals, origin=previous("status", "status_date"))
+
     order = ("status_date", "status_id")
-    rows = dated_rows(statuses, REFERRAL).where("status <> ''").select(*REFERRAL, *order, "status")
-    rows = slice_hot_keys(rows, REFERRAL, order)
-    rows = with_windows(rows, REFERRAL, order, before=previous("status"))
-    arrivals = rows.where("status IS DISTINCT FROM before.status")
-    moves = with_windows(arrivals, REFERRAL, order, origin=previous("status", "status_date"))
+    reports = dated_rows(statuses, REFERRAL).where("status <> ''")
+    moves = in_sequence(reports.select(*REFERRAL, *order, "status"), REFERRAL, order, find_moves)
     leaving = Window.partitionBy("pharmacy", "from_status")
     return (
         moves.where(not_null("origin"))

@@ -1,26 +1,24 @@
 """What happened to each record from one version to the next."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.functions.columns import expressions, not_null
 from rxloom.functions.text import clean
 from rxloom.operators.sequences import (
+    Windows,
     count_all,
     count_before,
     following,
+    in_sequence,
     previous,
-    slice_hot_keys,
     sum_all,
-    with_windows,
 )
 from rxloom.plans.trade.current import versions
 from rxloom.sources.schemas import TRADE_PAYLOAD
 
-_RECORD = ("record", "is_keyed")
-_RECORD_CONTENT = (*_RECORD, "content")
-_ORDER = ("history_id",)
-
 _ARRIVAL_KINDS = ("new", "resent", "corrected", "reverted", "unkeyed")
 
 
@@ -29,10 +27,12 @@ def history_fingerprints(history: DataFrame) -> DataFrame:
 
     ``distinct_contents`` counts the record's fingerprints. Versions without a record have neither.
     """
-    rows = _in_sequence(versions(history))
-    rows = with_windows(rows, _RECORD_CONTENT, _ORDER, sends=count_all(), earlier=count_before())
-    rows = with_windows(rows, _RECORD, _ORDER, contents=sum_all(F.expr("int(earlier = 0)")))
-    return rows.selectExpr(
+
+    def count_sends(rows: DataFrame, windows: Windows) -> DataFrame:
+        rows = windows(rows, "content", sends=count_all(), earlier=count_before())
+        return windows(rows, contents=sum_all(F.expr("int(earlier = 0)")))
+
+    return _by_record(versions(history), count_sends).selectExpr(
         "history_id",
         "src_id",
         "lower(hex(content)) AS fingerprint",
@@ -43,29 +43,23 @@ def history_fingerprints(history: DataFrame) -> DataFrame:
 
 def version_timeline(history: DataFrame) -> DataFrame:
     """One row per run of equal versions of a record, with the interval in which it was valid."""
-    rows = with_windows(
-        _in_sequence(versions(history.where(not_null("src_id")), "loaded_at")),
-        _RECORD,
-        _ORDER,
-        before=previous("content"),
-        after=following("content"),
-        position=count_before(),
-    )
-    # Only the first and the last row of each run are needed, and they are now neighbours.
-    run_ends = rows.selectExpr(
-        "*",
-        "content IS DISTINCT FROM before.content AS opens_run",
-        "content IS DISTINCT FROM after.content AS closes_run",
-    ).where("opens_run OR closes_run")
-    runs = with_windows(run_ends, _RECORD, _ORDER, last=following("history_id", "position"))
-    runs = with_windows(
-        runs.where("opens_run"),
-        _RECORD,
-        _ORDER,
-        runs_before=count_before(),
-        next_run=following("loaded_at"),
-    )
-    return with_windows(runs, _RECORD_CONTENT, _ORDER, alike_before=count_before()).selectExpr(
+
+    def find_runs(rows: DataFrame, windows: Windows) -> DataFrame:
+        rows = windows(
+            rows, before=previous("content"), after=following("content"), position=count_before()
+        ).selectExpr(
+            "*",
+            "content IS DISTINCT FROM before.content AS opens_run",
+            "content IS DISTINCT FROM after.content AS closes_run",
+        )
+        # Without the rows between them, a run's first and last row are neighbours.
+        ends = rows.where("opens_run OR closes_run")
+        runs = windows(ends, last=following("history_id", "position")).where("opens_run")
+        runs = windows(runs, runs_before=count_before(), next_run=following("loaded_at"))
+        return windows(runs, "content", alike_before=count_before())
+
+    keyed = versions(history.where(not_null("src_id")), "loaded_at")
+    return _by_record(keyed, find_runs).selectExpr(
         "src_id",
         "int(runs_before + 1) AS version_number",
         "history_id AS first_history_id",
@@ -79,11 +73,15 @@ def version_timeline(history: DataFrame) -> DataFrame:
 
 def restated_columns(history: DataFrame) -> DataFrame:
     """One row per version and field that differs from the version before, with both values."""
+
+    def look_back(rows: DataFrame, windows: Windows) -> DataFrame:
+        return windows(rows, before=previous("history_id", "fields"))
+
     fields = F.array(*TRADE_PAYLOAD).alias("fields")
-    rows = _in_sequence(history.where(not_null("src_id")).select("src_id", "history_id", fields))
+    keyed = history.where(not_null("src_id")).select("src_id", "history_id", fields)
     names = ", ".join(f"'{name}'" for name in TRADE_PAYLOAD)
     return (
-        with_windows(rows, _RECORD, _ORDER, before=previous("history_id", "fields"))
+        _by_record(keyed, look_back)
         .where("fields <> before.fields")
         .selectExpr("*", "posexplode(fields) AS (field, new_value)")
         .selectExpr(
@@ -94,6 +92,7 @@ def restated_columns(history: DataFrame) -> DataFrame:
             "before.fields[field] AS old_value",
             "new_value",
         )
+        # The cheap test spares nearly all fields the second one.
         .where("old_value IS DISTINCT FROM new_value")
         .where("upper(coalesce(old_value, '')) <> upper(coalesce(new_value, ''))")
     )
@@ -101,12 +100,16 @@ def restated_columns(history: DataFrame) -> DataFrame:
 
 def daily_arrivals(history: DataFrame) -> DataFrame:
     """By load day and distributor, how many rows were new, re-sent, corrected or reverted."""
+
+    def look_back(rows: DataFrame, windows: Windows) -> DataFrame:
+        rows = windows(rows, before=previous("content"))
+        return windows(rows, "content", alike_before=count_before())
+
     load_date = F.to_date("loaded_at").alias("load_date")
     arrivals = versions(history, load_date, clean("distributor").alias("distributor"))
-    rows = with_windows(_in_sequence(arrivals), _RECORD, _ORDER, before=previous("content"))
-    rows = with_windows(rows, _RECORD_CONTENT, _ORDER, alike_before=count_before())
     return (
-        rows.selectExpr(
+        _by_record(arrivals, look_back)
+        .selectExpr(
             "load_date",
             "distributor",
             """CASE WHEN src_id IS NULL THEN 'unkeyed'
@@ -120,7 +123,7 @@ def daily_arrivals(history: DataFrame) -> DataFrame:
     )
 
 
-def _in_sequence(rows: DataFrame) -> DataFrame:
-    """Prepare versions for windows by record. One without a ``src_id`` is a record of its own."""
+def _by_record(rows: DataFrame, compute: Callable[[DataFrame, Windows], DataFrame]) -> DataFrame:
+    """Run windows over each record's versions. One without a ``src_id`` is a record of its own."""
     keys = ("coalesce(src_id, history_id) AS record", "src_id IS NOT NULL AS is_keyed")
-    return slice_hot_keys(rows.selectExpr("*", *keys), _RECORD, _ORDER)
+    return in_sequence(rows.selectExpr("*", *keys), ["record", "is_keyed"], ["history_id"], compute)

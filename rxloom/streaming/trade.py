@@ -6,13 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rxloom.functions.columns import not_null
 from rxloom.operators.joins import lookup_join
-from rxloom.operators.sequences import following, previous, slice_hot_keys, sum_before, with_windows
+from rxloom.operators.sequences import Windows, following, in_sequence, previous, sum_before
 from rxloom.plans.trade.current import versions
 from rxloom.sources.streams import for_each_batch
 from rxloom.sources.warehouse import Warehouse
 
-_SEQUENCE = (["src_id"], ["history_id"])
-
 
 def restatement_alerts(history: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append an alert to ``restatement_alerts`` for each version that changes its record.
@@ -30,7 +28,7 @@ def restatement_alerts(history: DataFrame, warehouse: Warehouse) -> DataStreamWr
         if last_seen.exists():
             arrived = batch.select("src_id").distinct()
             rows = rows.unionByName(lookup_join(last_seen.read(), arrived, "src_id", "left_semi"))
-        compared = _compare_with_previous(rows).persist()
+        compared = in_sequence(rows, ["src_id"], ["history_id"], _number_corrections).persist()
         try:
             # The alerts go first: once the last versions move on, they can't be worked out again.
             alerts.append(_alerts(compared), batch_id)
@@ -41,13 +39,10 @@ def restatement_alerts(history: DataFrame, warehouse: Warehouse) -> DataStreamWr
     return for_each_batch(history.where(not_null("src_id")), warehouse, "restatement_alerts", apply)
 
 
-def _compare_with_previous(rows: DataFrame) -> DataFrame:
+def _number_corrections(rows: DataFrame, windows: Windows) -> DataFrame:
     """Mark and number the corrections. Rows from earlier batches have ``alerts_so_far``."""
-    rows = with_windows(
-        slice_hot_keys(rows, *_SEQUENCE),
-        *_SEQUENCE,
-        before=previous("history_id", "content", "qty_units"),
-        after=following("history_id"),
+    rows = windows(
+        rows, before=previous("history_id", "content", "qty_units"), after=following("history_id")
     ).selectExpr(
         "*",
         """CASE WHEN before IS NULL THEN false
@@ -56,7 +51,7 @@ def _compare_with_previous(rows: DataFrame) -> DataFrame:
            END AS is_alert""",
     )
     raised = F.expr("coalesce(alerts_so_far, int(is_alert))")
-    rows = with_windows(rows, *_SEQUENCE, raised_before=sum_before(raised))
+    rows = windows(rows, raised_before=sum_before(raised))
     return rows.withColumn("alert_number", (F.col("raised_before") + raised).cast("int"))
 
 

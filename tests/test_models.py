@@ -124,11 +124,11 @@ def test_segments_explain_part_of_the_spread(spark, data_root):
     assert check_segments(result, data_dir) < 0.9
 
 
-@pytest.mark.parametrize("products", [2, 6])
-def test_each_profile_gets_a_segment_even_if_their_axes_coincide(
-    spark, tables, monkeypatch, products
+@pytest.mark.parametrize(("products", "axes"), [(1, 4096), (3, 4096), (2, 2), (6, 2)])
+def test_each_of_a_few_profiles_gets_a_segment_even_if_their_axes_coincide(
+    spark, tables, monkeypatch, products, axes
 ):
-    monkeypatch.setattr(segments, "PRODUCT_AXES", 2)
+    monkeypatch.setattr(segments, "PRODUCT_AXES", axes)
     sales = [{"entity_id": n, "product_id": n % products, "qty": n + 1} for n in range(18)]
     ignored = [{"entity_id": 99, "product_id": 0, "qty": -1}, {"qty": 1}]
     data_dir = tables(staged_sales=sales + ignored)
@@ -137,5 +137,10 @@ def test_each_profile_gets_a_segment_even_if_their_axes_coincide(
     assert check_segments(result, data_dir) == 0
 
 
+def test_fewer_mixed_profiles_than_segments_are_kept_apart(spark, tables):
+    data_dir = tables(**AwkwardTables(seed=6, size=4).tables())
+    assert check_segments(jobs.buyer_segments(spark, data_dir).toPandas(), data_dir) < 1e-12
+
+
 def test_no_sales_give_no_segments(spark, tables):
     assert jobs.buyer_segments(spark, tables()).isEmpty()

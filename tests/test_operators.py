@@ -23,6 +23,10 @@ def skewed(spark, rows: int):
     )
 
 
+def in_key_order(rows, **functions):
+    return sequences.in_sequence(rows, ["key"], ["id"], lambda part, add: add(part, **functions))
+
+
 def test_lookup_join_matches_like_an_ordinary_join(spark):
     rows = frame(spark, "k int, a int", [(0, 1), (1, 2), (1, 3), (2, 4), (None, 5)])
     lookup = frame(spark, "k int, b int", [(1, 10), (1, 11), (None, 12), (3, 13)])
@@ -66,15 +70,17 @@ def test_sliced_windows_equal_plain_windows(spark, configure, hot_key_rows):
     rows = skewed(spark, 900)
     # The filter empties whole slices of the hot key.
     kept = "value > 0 AND id NOT BETWEEN -4e18 AND 4e18"
-    got = sequences.with_windows(
-        sequences.slice_hot_keys(rows, ["key"], ["id"]).where(kept),
-        ["key"],
-        ["id"],
-        before=sequences.previous("value"),
-        after=sequences.following("value"),
-        so_far=sequences.sum_before(F.col("value")),
-        size=sequences.count_all(),
-    )
+
+    def compute(part, windows):
+        return windows(
+            part.where(kept),
+            before=sequences.previous("value"),
+            after=sequences.following("value"),
+            so_far=sequences.sum_before(F.col("value")),
+            size=sequences.count_all(),
+        )
+
+    got = sequences.in_sequence(rows, ["key"], ["id"], compute)
     window = Window.partitionBy("key").orderBy("id")
     wanted = rows.where(kept).withColumns(
         {
@@ -89,8 +95,7 @@ def test_sliced_windows_equal_plain_windows(spark, configure, hot_key_rows):
 
 def test_a_hot_key_is_spread_over_tasks(spark, configure):
     configure({sequences.HOT_KEY_ROWS_SETTING: 100, **MANY_PARTITIONS})
-    rows = sequences.slice_hot_keys(skewed(spark, 9000), ["key"], ["id"])
-    rows = sequences.with_windows(rows, ["key"], ["id"], position=sequences.count_before())
+    rows = in_key_order(skewed(spark, 9000), position=sequences.count_before())
     placed = rows.select("key", "position", F.spark_partition_id().alias("task")).collect()
     hot = [row for row in placed if row.key == 0]
     assert sorted(row.position for row in hot) == list(range(len(hot)))
@@ -101,8 +106,7 @@ def test_hot_keys_beyond_the_list_still_get_exact_results(spark, configure, monk
     configure({sequences.HOT_KEY_ROWS_SETTING: 1})
     monkeypatch.setattr(sequences, "MAX_HOT_KEYS", 2)
     rows = skewed(spark, 300)
-    sliced = sequences.slice_hot_keys(rows, ["key"], ["id"])
-    sizes = sequences.with_windows(sliced, ["key"], ["id"], count=sequences.count_all())
+    sizes = in_key_order(rows, count=sequences.count_all())
     assert_same_rows(sizes.select("key", "count").distinct(), rows.groupBy("key").count())
 
 
