@@ -6,10 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxloom.functions.columns import expressions, not_null
-from rxloom.functions.dates import first_on_or_after
 from rxloom.plans.models.rates import RateModel
 from rxloom.plans.patients.statuses import IS_APPEAL, THERAPY, dated_rows
+from rxloom.plans.patients.stints import first_stints
 
 HORIZON_DAYS = (30, 90, 180)
 
@@ -42,18 +41,9 @@ def _starts_by_horizon(rows: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Each therapy's start, what was known by then, and whether it stopped within each horizon."""
     ends = sorted(set(horizons))
     stretches = ", ".join(f"{after}, {until}" for after, until in zip([-1, *ends], ends))
+    contested_on = f"min(status_date) FILTER (WHERE status = 'DENIED' OR {IS_APPEAL})"
     return (
-        rows.groupBy(*THERAPY)
-        .agg(
-            *expressions(
-                "min(status_date) FILTER (WHERE status = 'SHIPPED') AS start_date",
-                f"min(status_date) FILTER (WHERE status = 'DENIED' OR {IS_APPEAL}) AS contested_on",
-                # A set of days stays small however many rows the patient has.
-                "collect_set(status_date) FILTER (WHERE status = 'DISCONTINUED') AS stops",
-            )
-        )
-        .where(not_null("start_date"))
-        .withColumn("stop_date", first_on_or_after("stops", "start_date"))
+        first_stints(rows, F.expr(contested_on).alias("contested_on"))
         .selectExpr(
             *THERAPY,
             "start_date",

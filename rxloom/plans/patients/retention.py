@@ -9,7 +9,7 @@ from rxloom.functions.columns import expressions
 from rxloom.operators.intervals import next_day_when, sum_by_period
 from rxloom.operators.joins import lookup_join
 from rxloom.plans.patients.statuses import THERAPY, dated_rows
-from rxloom.plans.patients.stints import split_into_stints, therapy_days
+from rxloom.plans.patients.stints import first_stints, therapy_days
 
 # A patient counts as active for this many days from a shipment.
 ACTIVE_DAYS = 90
@@ -45,14 +45,13 @@ def duration_curve(statuses: DataFrame, as_of: date) -> DataFrame:
 
     A stint that is open on ``as_of`` is censored: it is at risk only for the time observed.
     """
-    days = therapy_days(dated_rows(statuses, THERAPY, until=as_of))
+    rows = dated_rows(statuses, THERAPY, until=as_of)
     duration = F.datediff(F.coalesce("stop_date", F.lit(as_of)), "start_date") + 1
     pharmacy = Window.partitionBy("pharmacy")
     at_risk = F.sum(F.expr("stopped + censored")).over(pharmacy.orderBy(F.desc("duration_days")))
     survival = F.product(F.expr("1 - stopped / at_risk")).over(pharmacy.orderBy("duration_days"))
     return (
-        split_into_stints(days)
-        .where("stint = 1")
+        first_stints(rows.where("status IN ('SHIPPED', 'DISCONTINUED')"))
         .groupBy("pharmacy", duration.alias("duration_days"))
         .agg(*expressions("count(stop_date) AS stopped", "count_if(stop_date IS NULL) AS censored"))
         .select("pharmacy", "duration_days", at_risk.alias("at_risk"), "stopped", "censored")

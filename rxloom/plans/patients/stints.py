@@ -6,10 +6,11 @@ both. So all stints are found with one window and one aggregate, however many a
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxloom.functions.columns import expressions, not_null
+from rxloom.functions.dates import first_on_or_after
 from rxloom.operators.intervals import next_day_when, sum_by_period, with_run_number
 from rxloom.operators.joins import lookup_join
 from rxloom.plans.patients.statuses import THERAPY
@@ -94,6 +95,25 @@ def therapy_stints(statuses: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def first_stints(rows: DataFrame, *further: Column) -> DataFrame:
+    """Each therapy's first ``start_date``, the ``stop_date`` that ends it, and further aggregates.
+
+    ``rows`` are dated statuses. The first stint alone takes one aggregate and no window.
+    """
+    return (
+        rows.groupBy(*THERAPY)
+        .agg(
+            F.expr("min(status_date) FILTER (WHERE status = 'SHIPPED') AS start_date"),
+            # A set of days stays small however many rows the patient has.
+            F.expr("collect_set(status_date) FILTER (WHERE status = 'DISCONTINUED') AS stops"),
+            *further,
+        )
+        .where(not_null("start_date"))
+        .withColumn("stop_date", first_on_or_after("stops", "start_date"))
+        .drop("stops")
+    )
+
+
 def changed_stints(
     stored: DataFrame, stored_as_of: date, statuses: DataFrame, arrivals: DataFrame, as_of: date
 ) -> DataFrame:

@@ -105,7 +105,7 @@ def test_every_active_site_gets_a_forecast_from_earlier_rows_only(spark, odd_dat
 
 
 def check_segments(result: pd.DataFrame, data_dir: str) -> float:
-    """Recompute totals and distances, and return the share of the spread that is left."""
+    """Recompute totals and distances, and return the spread that a single segment would have."""
     bought = defined_result("buyer_purchases", data_dir).to_pandas().astype({"qty": float})
     amounts = bought.pivot(index="entity_id", columns="product_id", values="qty").fillna(0)
     profiles = amounts.div(amounts.sum(axis=1), axis=0)
@@ -114,14 +114,14 @@ def check_segments(result: pd.DataFrame, data_dir: str) -> float:
     assert np.allclose(result.qty.astype(float), amounts.sum(axis=1))
     centres = profiles.groupby(result.segment).transform("mean")
     assert np.allclose(result.squared_distance, ((profiles - centres) ** 2).sum(axis=1))
-    return result.squared_distance.sum() / ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    return ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
 def test_segments_explain_part_of_the_spread(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     result = jobs.buyer_segments(spark, data_dir).toPandas()
     assert set(result.segment) == set(range(6))
-    assert check_segments(result, data_dir) < 0.9
+    assert result.squared_distance.sum() < 0.9 * check_segments(result, data_dir)
 
 
 @pytest.mark.parametrize(("products", "axes"), [(1, 4096), (3, 4096), (2, 2), (6, 2)])
@@ -134,12 +134,14 @@ def test_each_of_a_few_profiles_gets_a_segment_even_if_their_axes_coincide(
     data_dir = tables(staged_sales=sales + ignored)
     result = jobs.buyer_segments(spark, data_dir).toPandas()
     assert result.segment.nunique() == products
-    assert check_segments(result, data_dir) == 0
+    check_segments(result, data_dir)
+    assert result.squared_distance.sum() == 0
 
 
 def test_fewer_mixed_profiles_than_segments_are_kept_apart(spark, tables):
     data_dir = tables(**AwkwardTables(seed=6, size=4).tables())
-    assert check_segments(jobs.buyer_segments(spark, data_dir).toPandas(), data_dir) < 1e-12
+    result = jobs.buyer_segments(spark, data_dir).toPandas()
+    assert result.squared_distance.sum() < 1e-12 * check_segments(result, data_dir)
 
 
 def test_no_sales_give_no_segments(spark, tables):
