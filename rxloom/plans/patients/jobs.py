@@ -1,10 +1,11 @@
 """Entry points of the patient jobs."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxloom.functions.dates import month_end_before
 from rxloom.plans.patients import progress, referrals, retention, stints, transfers
 from rxloom.plans.patients.statuses import PharmacyNetwork, clean_statuses
 from rxloom.settings import AS_OF, SERIES_START
@@ -67,28 +68,25 @@ def therapy_stints(
 def therapy_stints_incremental(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Advance a stored stint table by a month, and report the stints inserted and updated.
+    """Advance the stored stint table to ``as_of``, and report the stints inserted and updated.
 
-    The stored table stands as of the month end before ``as_of``, and has seen the statuses loaded
-    until then. It is built first if it doesn't exist. A step that was already taken is only
-    reported again.
+    If there is no table yet, it is first built as it stood at the month end before. A step that
+    was already taken is only reported again.
     """
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table("monthly_therapy_stints")
     changes = warehouse.table(f"therapy_stint_changes/{as_of}")
     statuses = _statuses(spark, data_dir)
-    month_before = as_of.replace(day=1) - timedelta(days=1)
-    is_new = F.to_date("loaded_at") > month_before
+    # Each batch is numbered by the day that it brings the table to.
     if not table.exists():
-        first = stints.therapy_stints(statuses.where(~is_new), month_before)
-        table.upsert(first, stints.STINT, batch=str(month_before))
-    if not table.has_applied(str(month_before)):
-        raise ValueError(f"advance the stint table to {month_before} first")
-
-    if not table.has_applied(str(as_of)):
-        arrivals = statuses.where(is_new)
-        changed = stints.changed_stints(table.read(), month_before, statuses, arrivals, as_of)
-        table.upsert(changes.replace(changed).drop("old"), stints.STINT, batch=str(as_of))
+        start = month_end_before(as_of)
+        first = stints.therapy_stints(statuses.where(F.to_date("loaded_at") <= start), start)
+        table.upsert(first, stints.STINT, batch=start.toordinal())
+
+    stored_as_of = date.fromordinal(table.last_batch_number())
+    if stored_as_of != as_of:
+        changed = stints.changed_stints(table.read(), stored_as_of, statuses, as_of)
+        table.upsert(changes.replace(changed).drop("old"), stints.STINT, batch=as_of.toordinal())
     return changes.read().selectExpr(
         *stints.STINT,
         "if(old IS NULL, 'insert', 'update') AS change_type",

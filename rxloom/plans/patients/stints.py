@@ -115,11 +115,11 @@ def first_stints(rows: DataFrame, *further: Column) -> DataFrame:
 
 
 def changed_stints(
-    stored: DataFrame, stored_as_of: date, statuses: DataFrame, arrivals: DataFrame, as_of: date
+    stored: DataFrame, stored_as_of: date, statuses: DataFrame, as_of: date
 ) -> DataFrame:
     """The stints to insert or update to bring a stored stint table forward to ``as_of``.
 
-    ``statuses`` is the whole log, and ``arrivals`` the part of it that ``stored`` hasn't seen.
+    ``statuses`` is the whole log, of which ``stored`` has seen all that was loaded by its day.
     Only patients whose stints can have changed are recomputed. Each row also has the stint's
     stored values in the struct ``old``, which is null for a new stint. No stint ever has to be
     deleted: further statuses can only add stints or split them.
@@ -127,10 +127,10 @@ def changed_stints(
     if as_of < stored_as_of:
         raise ValueError(f"a stint table as of {stored_as_of} can't be taken back to {as_of}")
     came_due = (F.col("status") == "SHIPPED") & (F.col("status_date") > stored_as_of)
+    arrived = F.expr(_SHAPES_STINTS) & (F.to_date("loaded_at") > stored_as_of)
     affected = (
-        arrivals.where(_SHAPES_STINTS)
+        statuses.where(came_due | arrived)
         .select("patient_id")
-        .union(statuses.where(came_due).select("patient_id"))
         .union(stored.where(F.col("end_date") >= stored_as_of).select("patient_id"))
         .distinct()
     )

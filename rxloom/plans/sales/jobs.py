@@ -103,15 +103,16 @@ def masked_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_month_reload(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: date = AS_OF
 ) -> DataFrame:
-    """Take the sales loaded after ``as_of`` into a table stored by month, and report each month.
+    """Take the sales loaded after ``since`` into a table stored by month, and report each month.
 
-    The table is first filled with the sales loaded until then, if it doesn't exist.
+    The table must already hold the sales loaded until that day. If it doesn't exist, it is first
+    filled with them.
     """
     table = Warehouse(spark, output_dir).table("sales_by_month", partition_by=reload.MONTH)
     sales = reload.with_month(read_table(spark, data_dir, "staged_sales"))
-    is_new = F.to_date("loaded_at") > as_of
+    is_new = F.to_date("loaded_at") > since
     if not table.exists():
         reload.store_months(table, sales.where(~is_new))
     return reload.reload_months(table, sales, sales.where(is_new))

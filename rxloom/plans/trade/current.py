@@ -111,21 +111,25 @@ def override_audit(overrides: DataFrame, history: DataFrame) -> DataFrame:
 def merge_arrivals(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> None:
     """Merge a named batch of history rows into the table ``current_versions``.
 
-    A second table keeps one summary per batch, record and content, so that a revert to content
-    from an earlier batch is recognized. The summaries add up in any order. A batch that was
-    already applied is skipped, and one that was stopped between the two tables is completed.
+    A second, narrow table remembers every version, so that a revert to content from an earlier
+    batch is recognized. Batches may come in any order and may overlap. One that was already
+    applied is skipped, and one that was stopped between the two tables is completed.
     """
-    contents, current = warehouse.table("record_contents"), warehouse.table("current_versions")
+    known, current = warehouse.table("known_versions"), warehouse.table("current_versions")
     if current.has_applied(batch):
         return
     arrivals = arrivals.where(not_null("src_id"))
-    first = F.struct("history_id", *_MERGED_FIELDS).alias("first")
-    sent = versions(arrivals, first).selectExpr("*", "history_id AS last_id", "1 AS versions")
-    contents.append(_combine_summaries(sent), batch)
+    known.append(versions(arrivals, *_MERGED_FIELDS), batch)
 
     touched = arrivals.select("src_id").distinct()
     records = (
-        _combine_summaries(lookup_join(contents.read(), touched, "src_id", "left_semi"))
+        lookup_join(known.read(), touched, "src_id", "left_semi")
+        .distinct()
+        .groupBy("src_id", "content")
+        .agg(
+            F.min(F.struct("history_id", *_MERGED_FIELDS)).alias("first"),
+            *expressions("max(history_id) AS last_id", "count(*) AS versions"),
+        )
         .groupBy("src_id")
         .agg(
             *expressions(
@@ -154,9 +158,3 @@ def _record_contents(history: DataFrame, separator: str = "") -> DataFrame:
         .groupBy("src_id", "content")
         .agg(*expressions("min(history_id) AS first_id", "max(history_id) AS last_id"))
     )
-
-
-def _combine_summaries(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("src_id", "content").agg(
-        *expressions("min(first) AS first", "max(last_id) AS last_id", "sum(versions) AS versions")
-    )

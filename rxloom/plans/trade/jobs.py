@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxloom.functions.dates import month_end_before
 from rxloom.plans.trade import changes, current, totals
 from rxloom.settings import AS_OF, SERIES_START
 from rxloom.sources.tables import read_table, read_tables
@@ -50,15 +51,20 @@ def current_versions_merge(
 ) -> DataFrame:
     """Merge the history, batch by batch, into a stored table of current records.
 
-    The batches are the rows loaded before the month of ``as_of``, in it, and after it. Run again
-    on the same output folder, the job goes on with the first batch that is not yet applied.
+    The batches are the rows loaded before the month of ``as_of``, from then until ``as_of``, and
+    after it. Run again on the same output folder, after a stop or a month later, the job goes on
+    with the first batch that is not yet applied.
     """
     warehouse = Warehouse(spark, output_dir)
     history = _history(spark, data_dir)
-    loaded, first, last = F.to_date("loaded_at"), as_of.replace(day=1), F.last_day(F.lit(as_of))
-    batches = {"before": loaded < first, "in": loaded.between(first, last), "after": loaded > last}
-    for when, arrived in batches.items():
-        current.merge_arrivals(warehouse, history.where(arrived), f"{when} {as_of:%Y-%m}")
+    loaded, month_before = F.to_date("loaded_at"), month_end_before(as_of)
+    batches = {
+        f"until {month_before}": loaded <= month_before,
+        f"until {as_of}": (loaded > month_before) & (loaded <= as_of),
+        f"after {as_of}": loaded > as_of,
+    }
+    for name, arrived in batches.items():
+        current.merge_arrivals(warehouse, history.where(arrived), name)
     return warehouse.table("current_versions").read()
 
 

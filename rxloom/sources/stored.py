@@ -12,7 +12,7 @@ rewritten from its own rows. One job at a time may write to a table.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from rxloom.sources.files import SharedPath
 
-# A batch is known by a name, or by the ascending number that a stream gives it.
+# A batch is known by a name, or by an ascending number such as a stream gives it.
 Batch = str | int | None
 
 # Upserts are kept beside the table and merged on reading, until there are this many.
@@ -30,10 +30,9 @@ MAX_PENDING_UPSERTS = 8
 _WRITE_ID = "write_id"
 
 
-@dataclass(frozen=True)
-class _Version:
+class _Version(NamedTuple):
     number: int = 0
-    schema: dict = field(default_factory=dict)
+    schema: dict | None = None
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     key: Sequence[str] = ()
@@ -41,14 +40,18 @@ class _Version:
     last_batch_number: int = -1
 
     def includes(self, batch: Batch) -> bool:
-        if isinstance(batch, int):
-            return batch <= self.last_batch_number
-        return batch in self.batch_names
+        if not isinstance(batch, int):
+            return batch in self.batch_names
+        # Only the last batch is ever retried. A lower number means that a stream has lost its
+        # checkpoint and counts anew, and skipping its batches would silently lose rows.
+        if batch < self.last_batch_number:
+            raise ValueError(f"batch {batch} comes after batch {self.last_batch_number}")
+        return batch == self.last_batch_number
 
     def including(self, batch: Batch) -> "_Version":
         if isinstance(batch, int):
-            return replace(self, last_batch_number=batch)
-        return replace(self, batch_names=[*self.batch_names, batch]) if batch else self
+            return self._replace(last_batch_number=batch)
+        return self._replace(batch_names=[*self.batch_names, batch]) if batch else self
 
 
 class StoredTable:
@@ -70,6 +73,10 @@ class StoredTable:
     def has_applied(self, batch: Batch) -> bool:
         return self._current().includes(batch)
 
+    def last_batch_number(self) -> int:
+        """The number of the last numbered batch; -1 if there was none."""
+        return self._current().last_batch_number
+
     def read(self) -> DataFrame:
         """The table as it is now. Later changes don't affect the returned rows."""
         current = self._current()
@@ -85,16 +92,16 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that ``rows`` fall into; the others keep their files."""
-        current = self._current()
-        if not self._partition_by or current.upserts:
-            raise ValueError("this needs a partitioned table without pending upserts")
+        if not self._partition_by:
+            raise ValueError(f"{self._root} was not opened as a partitioned table")
+        current = self._to_extend(rows)
         written = self._write(rows, current)
         newest = {folder.rpartition("/")[2]: folder for folder in [*current.folders, *written]}
         return self._rows_of(self._publish(current, rows, folders=list(newest.values())))
 
     def append(self, rows: DataFrame, batch: Batch = None) -> None:
         """Add ``rows``, unless the table already has that batch."""
-        current = self._current()
+        current = self._to_extend(rows)
         if not current.includes(batch):
             folders = [*current.folders, *self._write(rows, current)]
             self._publish(current.including(batch), rows, folders=folders)
@@ -104,17 +111,17 @@ class StoredTable:
 
         Only the changed rows are written, except when the pending upserts are due to be merged.
         """
-        current = self._current()
+        current = self._to_extend(rows, key)
         if current.includes(batch):
             return
         written = self._write(rows, current)
         if not current.number:
-            changed = replace(current, folders=written)
+            changed = current._replace(folders=written)
         else:
-            changed = replace(current, upserts=[*current.upserts, *written], key=list(key))
+            changed = current._replace(upserts=[*current.upserts, *written], key=list(key))
         if len(changed.upserts) >= MAX_PENDING_UPSERTS:
             merged = self._write(self._rows_of(changed), current)
-            changed = replace(changed, folders=merged, upserts=())
+            changed = changed._replace(folders=merged, upserts=())
         self._publish(changed.including(batch), rows)
 
     def unused_folders(self) -> list[str]:
@@ -133,6 +140,16 @@ class StoredTable:
             self._last_seen = _Version(**fields)
         return self._last_seen
 
+    def _to_extend(self, rows: DataFrame, key: Sequence[str] = ()) -> _Version:
+        """The current version, after checking that ``rows`` can be stored beside its rows."""
+        current = self._current()
+        stored = StructType.fromJson(current.schema) if current.schema else rows.schema
+        if stored.simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{self._root} has other columns: {stored.simpleString()}")
+        if current.upserts and list(key) != current.key:
+            raise ValueError(f"{self._root} is being upserted by {current.key}")
+        return current
+
     def _version_file(self, number: int) -> SharedPath:
         return self._root / f"versions/{number:08d}.json"
 
@@ -143,8 +160,8 @@ class StoredTable:
         return [f"{name}/{part}" for part in target.names()] if self._partition_by else [name]
 
     def _publish(self, after: _Version, rows: DataFrame, **changes) -> _Version:
-        version = replace(after, number=after.number + 1, schema=rows.schema.jsonValue(), **changes)
-        self._version_file(version.number).create_json(asdict(version))
+        version = after._replace(number=after.number + 1, schema=rows.schema.jsonValue(), **changes)
+        self._version_file(version.number).create_json(version._asdict())
         self._last_seen = version
         return version
 

@@ -119,11 +119,11 @@ def test_advancing_the_stints_survives_a_stop_and_equals_a_rebuild(
         stored = Warehouse(spark, output_dir).table("monthly_therapy_stints").read()
         assert_same_rows(stored, defined_result("therapy_stints", data_dir))
 
-    with pytest.raises(ValueError, match="2021-07-31 first"):
-        jobs.therapy_stints_incremental(spark, data_dir, output_dir=output_dir, as_of=day("08-31"))
-    jobs.therapy_stints_incremental(spark, data_dir, output_dir=output_dir, as_of=day("07-31"))
+    with pytest.raises(ValueError, match="can't be taken back"):
+        jobs.therapy_stints_incremental(spark, data_dir, output_dir=output_dir, as_of=day("06-15"))
+    jobs.therapy_stints_incremental(spark, data_dir, output_dir=output_dir, as_of=day("08-31"))
     stored = Warehouse(spark, output_dir).table("monthly_therapy_stints").read()
-    assert_same_rows(stored, jobs.therapy_stints(spark, data_dir, as_of=day("07-31")))
+    assert_same_rows(stored, jobs.therapy_stints(spark, data_dir, as_of=day("08-31")))
 
 
 def test_a_merger_can_be_stopped_and_repeated(spark, tables, output_dir, stop_at):

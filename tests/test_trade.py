@@ -1,5 +1,3 @@
-from itertools import permutations
-
 import pytest
 
 from rxloom.catalog import JOBS
@@ -88,7 +86,7 @@ def test_results_are_the_same_when_records_are_sliced(spark, tables, configure,
     assert_same_rows(JOBS[job](spark, data_dir), defined_result(job, data_dir))
 
 
-@pytest.mark.parametrize("order", list(permutations([1, 2, 3]))[::3])
+@pytest.mark.parametrize("order", [(1, 2, 3), (2, 3, 1)])
 def test_batches_merge_in_any_order_and_only_once(spark, tables, output_dir, order):
     rows = read_table(spark, tables(trade_history=history((1, "aba"))), "trade_history")
     warehouse = Warehouse(spark, output_dir)
@@ -97,10 +95,12 @@ def test_batches_merge_in_any_order_and_only_once(spark, tables, output_dir, ord
     assert tuples(warehouse.table("current_versions").read())[0][:5] == (1, 1, 3, 3, "Y")
 
 
-def test_a_merge_that_stopped_between_its_tables_is_completed(spark, tables, output_dir, stop_at):
+def test_merging_goes_on_after_a_stop_and_a_month_later(spark, tables, output_dir, stop_at):
     data_dir = tables(**AwkwardTables(seed=4).tables())
     stop_at("current_versions/versions/00000002.json")
     with pytest.raises(Stopped):
         jobs.current_versions_merge(spark, data_dir, output_dir=output_dir)
-    merged = jobs.current_versions_merge(spark, data_dir, output_dir=output_dir)
-    assert_same_rows(merged, defined_result("current_versions_merge", data_dir))
+    # July's batch overlaps the rows that the run for June took in early.
+    for as_of in (day("06-30"), day("07-31")):
+        merged = jobs.current_versions_merge(spark, data_dir, output_dir=output_dir, as_of=as_of)
+        assert_same_rows(merged, defined_result("current_versions_merge", data_dir))
