@@ -70,9 +70,10 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever ranks lowest of itself and its neighbours.
 
-    The hash permutes the integers, so ranks have no ties and every evaluation picks the same.
+    Seed 0 ranks by id, which merges a star around its lowest node in one step. The other seeds
+    permute the integers, so ranks have no ties and every evaluation picks the same.
     """
-    rank = f"xxhash64({seed}, {{}})".format
+    rank = (f"xxhash64({seed}, {{}})" if seed else "{}").format
     choices = edges.selectExpr(
         "explode(array(source, target)) AS node",
         f"if({rank('source')} < {rank('target')}, source, target) AS choice",

@@ -13,8 +13,8 @@ results are those of the plain window::
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple, Protocol
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,12 +44,33 @@ class WindowFunction(NamedTuple):
     combine: Callable[[Column, Column], Column]
 
 
-class Windows(Protocol):
+@dataclass(frozen=True)
+class Windows:
     """Adds one column per named function, over the rows of each key and any further keys."""
 
-    def __call__(
-        self, rows: DataFrame, /, *further_keys: str, **functions: WindowFunction
-    ) -> DataFrame: ...
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def __call__(self, rows: DataFrame, /, *further: str, **functions: WindowFunction) -> DataFrame:
+        window = Window.partitionBy(*self.keys, *further).orderBy(*self.order)
+        nothing = F.lit(None)
+        return rows.withColumns(
+            {name: f.combine(f.over(f.value, window), nothing) for name, f in functions.items()}
+        )
+
+
+class _SlicedWindows(Windows):
+    def __call__(self, rows: DataFrame, /, *further: str, **functions: WindowFunction) -> DataFrame:
+        slice_keys = [*self.keys, *further, _SLICE]
+        within = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        across = Window.partitionBy(*self.keys, *further).orderBy(_SLICE)
+        carried, results = {}, {}
+        for name, f in functions.items():
+            summary = f.summarize(f.value, F.struct(*self.order))
+            carried[f"_carried_{name}"] = f.over(summary, across)
+            results[name] = f.combine(f.over(f.value, within), F.col(f"_carried_{name}"))
+        by_slice = rows.groupBy(*slice_keys).agg(*(c.alias(name) for name, c in carried.items()))
+        return rows.join(by_slice, slice_keys).withColumns(results).drop(*carried)
 
 
 def previous(*columns: str) -> WindowFunction:
@@ -117,13 +138,13 @@ def in_sequence(
 
     def plainly(part: DataFrame) -> DataFrame:
         # Partitioning by the keys alone lets all the windows share one shuffle.
-        return compute(part.repartition(*keys), partial(_plain_windows, keys, order))
+        return compute(part.repartition(*keys), Windows(keys, order))
 
     if not hot:
         return plainly(rows)
     is_hot = key_hash.isin(hot)
     sliced = _sliced(rows.where(is_hot), [*keys, *order])
-    of_hot_keys = compute(sliced, partial(_sliced_windows, keys, order)).drop(_SLICE)
+    of_hot_keys = compute(sliced, _SlicedWindows(keys, order)).drop(_SLICE)
     return plainly(rows.where(~is_hot)).unionByName(of_hot_keys)
 
 
@@ -133,23 +154,3 @@ def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # its input and its result are stored.
     ranged = materialize(rows).repartitionByRange(slices, *order)
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _plain_windows(keys, order, rows, /, *further_keys, **functions) -> DataFrame:
-    window = Window.partitionBy(*keys, *further_keys).orderBy(*order)
-    nothing = F.lit(None)
-    return rows.withColumns(
-        {name: f.combine(f.over(f.value, window), nothing) for name, f in functions.items()}
-    )
-
-
-def _sliced_windows(keys, order, rows, /, *further_keys, **functions) -> DataFrame:
-    slice_keys = [*keys, *further_keys, _SLICE]
-    within = Window.partitionBy(*slice_keys).orderBy(*order)
-    across = Window.partitionBy(*keys, *further_keys).orderBy(_SLICE)
-    carried, results = {}, {}
-    for name, f in functions.items():
-        carried[f"_carried_{name}"] = f.over(f.summarize(f.value, F.struct(*order)), across)
-        results[name] = f.combine(f.over(f.value, within), F.col(f"_carried_{name}"))
-    summaries = rows.groupBy(*slice_keys).agg(*(c.alias(name) for name, c in carried.items()))
-    return rows.join(summaries, slice_keys).withColumns(results).drop(*carried)

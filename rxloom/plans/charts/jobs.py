@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rxloom.plans.charts import rings
-from rxloom.plans.patients.statuses import REFERRAL, clean_statuses, dated_rows
+from rxloom.plans.patients.statuses import REFERRAL, dated_rows, read_statuses
 from rxloom.settings import AS_OF
 from rxloom.sources.tables import read_table
 from rxloom.sources.warehouse import Warehouse
@@ -24,5 +24,5 @@ def ring_chart_points(
 
 def referral_outcome_bands(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Divide each pharmacy's scorecard ring among its referrals by their current status."""
-    statuses = clean_statuses(read_table(spark, data_dir, "status_log"))
+    statuses = read_statuses(spark, data_dir)
     return rings.outcome_bands(dated_rows(statuses, REFERRAL, until=as_of))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxloom.parallel import in_parallel
 from rxloom.plans.inventory import report, stock, typed
-from rxloom.plans.patients.statuses import clean_statuses
+from rxloom.plans.patients.statuses import read_statuses
 from rxloom.settings import AS_OF, SERIES_START
 from rxloom.sources.tables import read_table
 from rxloom.sources.warehouse import Warehouse
@@ -58,7 +58,7 @@ def inventory_hidden_sites(spark: SparkSession, data_dir: str, *, as_of: date =
 
 def inventory_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each site's bottles sold over the twelve months of each year, with totals."""
-    return report.year_pivot(_usable(spark, data_dir))
+    return report.year_pivot(typed.read_usable_rows(spark, data_dir))
 
 
 def inventory_typed_load(
@@ -81,38 +81,34 @@ def inventory_typed_load(
 
 def trailing_weeks_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each site's weeks of cover on every report date, from its last four weeks of sales."""
-    return stock.trailing_weeks_on_hand(_usable(spark, data_dir))
+    return stock.trailing_weeks_on_hand(typed.read_usable_rows(spark, data_dir))
 
 
 def inventory_rollforward_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stock reports that don't follow from the report before."""
-    return stock.rollforward_breaks(_usable(spark, data_dir))
+    return stock.rollforward_breaks(typed.read_usable_rows(spark, data_dir))
 
 
 def stockout_spells(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Find the periods in which a site was out of a pack."""
-    return stock.stockout_spells(_usable(spark, data_dir), as_of)
+    return stock.stockout_spells(typed.read_usable_rows(spark, data_dir), as_of)
 
 
 def month_end_stock(
     spark: SparkSession, data_dir: str, *, start: date = SERIES_START, as_of: date = AS_OF
 ) -> DataFrame:
     """Give each site's closing stock for every month."""
-    return stock.month_end_stock(_usable(spark, data_dir), start, as_of)
+    return stock.month_end_stock(typed.read_usable_rows(spark, data_dir), start, as_of)
 
 
 def inventory_reporting_gaps(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Find the sites that went five or more business days without a stock report."""
-    return stock.reporting_gaps(_usable(spark, data_dir), as_of)
+    return stock.reporting_gaps(typed.read_usable_rows(spark, data_dir), as_of)
 
 
 def inventory_vs_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each pharmacy's bottles sold with its patient shipments, month by month."""
-    statuses = clean_statuses(read_table(spark, data_dir, "status_log"))
-    return stock.sales_vs_shipments(_usable(spark, data_dir), statuses)
-
-
-def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed.usable_rows(read_table(spark, data_dir, "site_inventory"))
+    statuses = read_statuses(spark, data_dir)
+    return stock.sales_vs_shipments(typed.read_usable_rows(spark, data_dir), statuses)

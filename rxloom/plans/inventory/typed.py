@@ -1,11 +1,12 @@
 """The all-text stock reports as typed rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxloom.functions.columns import not_null
 from rxloom.functions.parsing import parse_date, parse_quantity
 from rxloom.functions.text import clean, is_missing
+from rxloom.sources.tables import read_table
 
 QUANTITIES = ("qty_sold", "qty_on_hand", "qty_received")
 
@@ -21,6 +22,11 @@ def usable_rows(site_inventory: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.zeroifnull(name) for name in QUANTITIES})
 
 
+def read_usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`usable_rows` of a data folder."""
+    return usable_rows(read_table(spark, data_dir, "site_inventory"))
+
+
 def with_faults(site_inventory: DataFrame) -> DataFrame:
     """The raw rows plus ``faults``: the names of their unusable fields, or '' for a sound row."""
     unusable = {"site": is_missing("site")}

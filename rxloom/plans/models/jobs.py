@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxloom.plans.inventory.typed import usable_rows
+from rxloom.plans.inventory.typed import read_usable_rows
 from rxloom.plans.models import conversion, demand, discontinuation, segments
-from rxloom.plans.patients.statuses import clean_statuses
+from rxloom.plans.patients.statuses import read_statuses
 from rxloom.settings import AS_OF
 from rxloom.sources.tables import read_table
 
@@ -20,7 +20,7 @@ def referral_conversion_model(
     last: date = date(2021, 4, 30),
 ) -> DataFrame:
     """Predict for the referrals of a period how likely each is to ship within 60 days."""
-    statuses = clean_statuses(read_table(spark, data_dir, "status_log"))
+    statuses = read_statuses(spark, data_dir)
     return conversion.predict_conversion(statuses, train_before, first, last)
 
 
@@ -32,13 +32,13 @@ def therapy_duration_model(
     last: date = date(2020, 12, 31),
 ) -> DataFrame:
     """Predict for the therapy starts of a period how likely each is to end in 30, 90, 180 days."""
-    statuses = clean_statuses(read_table(spark, data_dir, "status_log"))
+    statuses = read_statuses(spark, data_dir)
     return discontinuation.predict_discontinuation(statuses, first, last)
 
 
 def site_demand_forecast(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Forecast each site's bottles sold over four weeks, beside what it really sold."""
-    return demand.forecast_demand(usable_rows(read_table(spark, data_dir, "site_inventory")), as_of)
+    return demand.forecast_demand(read_usable_rows(spark, data_dir), as_of)
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

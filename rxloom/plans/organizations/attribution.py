@@ -4,7 +4,7 @@ Everything known about a buyer is first gathered in one table by ``entity_id``.
 sales then need a single join, instead of one each for master, affiliation and tiers.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxloom.functions.columns import expressions, not_null
@@ -12,6 +12,7 @@ from rxloom.functions.numbers import total
 from rxloom.functions.text import clean
 from rxloom.operators.joins import lookup_join
 from rxloom.sources.schemas import ORGANIZATION, PRESCRIBER
+from rxloom.sources.tables import read_tables
 
 TIERS = ("organization_id", "parent_id", "grandparent_id")
 
@@ -50,6 +51,11 @@ def buyers(org_edges: DataFrame, entity_master: DataFrame) -> DataFrame:
     return known.join(affiliations, "entity_id", "full")
 
 
+def read_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`buyers` of a data folder."""
+    return buyers(*read_tables(spark, data_dir, "org_edges", "entity_master"))
+
+
 def with_credited_organization(sales: DataFrame, all_buyers: DataFrame) -> DataFrame:
     """Add the buyer's details and the credited :data:`TIERS`.
 

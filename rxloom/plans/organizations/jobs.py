@@ -26,7 +26,8 @@ def outlet_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_org_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each staged sale to an organization, its parent and its grandparent."""
     sales = read_table(spark, data_dir, "staged_sales")
-    credited = attribution.with_credited_organization(sales, _buyers(spark, data_dir))
+    buyers = attribution.read_buyers(spark, data_dir)
+    credited = attribution.with_credited_organization(sales, buyers)
     sale = ("row_id", "feed_id", "product_id", "transaction_date", "qty", "entity_id")
     return credited.select(*sale, *attribution.TIERS)
 
@@ -34,7 +35,7 @@ def sales_org_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each year's sales by organization, parent and grandparent."""
     sales = read_table(spark, data_dir, "staged_sales")
-    return attribution.tier_totals(sales, _buyers(spark, data_dir))
+    return attribution.tier_totals(sales, attribution.read_buyers(spark, data_dir))
 
 
 def org_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,3 @@ def org_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_tier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the tiers that sales are credited to disagree with the hierarchy's edges."""
     return hierarchy.tier_conflicts(*read_tables(spark, data_dir, "org_edges", "entity_master"))
-
-
-def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribution.buyers(*read_tables(spark, data_dir, "org_edges", "entity_master"))

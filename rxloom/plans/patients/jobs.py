@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxloom.functions.dates import month_end_before
 from rxloom.plans.patients import progress, referrals, retention, stints, transfers
-from rxloom.plans.patients.statuses import PharmacyNetwork, clean_statuses
+from rxloom.plans.patients.statuses import PharmacyNetwork, read_statuses
 from rxloom.settings import AS_OF, SERIES_START
 from rxloom.sources.tables import read_table
 from rxloom.sources.warehouse import Warehouse
@@ -20,39 +20,39 @@ def referral_attributes(
     warehouse = Warehouse(spark, output_dir)
     with warehouse.logged_run("referral_attributes", as_of):
         lookups = read_table(spark, data_dir, "lookups")
-        rows = referrals.referral_attributes(_statuses(spark, data_dir), lookups, as_of)
+        rows = referrals.referral_attributes(read_statuses(spark, data_dir), lookups, as_of)
         return warehouse.table("referral_attributes").replace(rows)
 
 
 def incomplete_referrals(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Find the referrals that began by waiting for something, and how long they waited."""
-    return referrals.incomplete_referrals(_statuses(spark, data_dir), as_of)
+    return referrals.incomplete_referrals(read_statuses(spark, data_dir), as_of)
 
 
 def referral_scorecard(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Score pharmacies by referral month on outcomes and speed, with subtotals."""
-    milestones = referrals.referral_milestones(_statuses(spark, data_dir), as_of)
+    milestones = referrals.referral_milestones(read_statuses(spark, data_dir), as_of)
     return referrals.referral_scorecard(milestones)
 
 
 def denial_appeal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each denied referral got: appeal, approval, shipment."""
-    return progress.denial_appeal_outcomes(_statuses(spark, data_dir))
+    return progress.denial_appeal_outcomes(read_statuses(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and time the moves between statuses at each pharmacy."""
-    return progress.status_transitions(_statuses(spark, data_dir))
+    return progress.status_transitions(read_statuses(spark, data_dir))
 
 
 def business_days_to_ship(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Hold each referral's first shipment against a due date ten business days out."""
-    return progress.business_days_to_ship(_statuses(spark, data_dir), as_of)
+    return progress.business_days_to_ship(read_statuses(spark, data_dir), as_of)
 
 
 def approx_days_to_ship_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of days to ship, by pharmacy and quarter."""
-    return progress.days_to_ship_quantiles(_statuses(spark, data_dir))
+    return progress.days_to_ship_quantiles(read_statuses(spark, data_dir))
 
 
 def therapy_stints(
@@ -61,7 +61,7 @@ def therapy_stints(
     """Rebuild the stint dimension: each patient's periods on therapy at each pharmacy."""
     warehouse = Warehouse(spark, output_dir)
     with warehouse.logged_run("therapy_stints", as_of):
-        rows = stints.therapy_stints(_statuses(spark, data_dir), as_of)
+        rows = stints.therapy_stints(read_statuses(spark, data_dir), as_of)
         return warehouse.table("therapy_stints").replace(rows)
 
 
@@ -76,7 +76,7 @@ def therapy_stints_incremental(
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table("monthly_therapy_stints")
     changes = warehouse.table(f"therapy_stint_changes/{as_of}")
-    statuses = _statuses(spark, data_dir)
+    statuses = read_statuses(spark, data_dir)
     # Each batch is numbered by the day that it brings the table to.
     if not table.exists():
         start = month_end_before(as_of)
@@ -101,47 +101,47 @@ def patient_therapy_episodes(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Join each patient's stints across pharmacies into unbroken episodes of therapy."""
-    return stints.therapy_episodes(stints.therapy_stints(_statuses(spark, data_dir), as_of))
+    return stints.therapy_episodes(stints.therapy_stints(read_statuses(spark, data_dir), as_of))
 
 
 def patients_on_therapy_daily(
     spark: SparkSession, data_dir: str, *, start: date = SERIES_START, as_of: date = AS_OF
 ) -> DataFrame:
     """Count each pharmacy's patients on therapy, new starts and restarts for every day."""
-    all_stints = stints.therapy_stints(_statuses(spark, data_dir), as_of)
+    all_stints = stints.therapy_stints(read_statuses(spark, data_dir), as_of)
     return stints.daily_census(all_stints, start, as_of)
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Show what share of each monthly cohort of patients reached each number of shipments."""
-    return retention.retention_cohorts(_statuses(spark, data_dir), as_of)
+    return retention.retention_cohorts(read_statuses(spark, data_dir), as_of)
 
 
 def therapy_duration_curve(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Draw each pharmacy's curve of the share of patients still on therapy over time."""
-    return retention.duration_curve(_statuses(spark, data_dir), as_of)
+    return retention.duration_curve(read_statuses(spark, data_dir), as_of)
 
 
 def shipment_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every shipment whether a refill or a discontinuation followed, and when."""
-    return retention.shipment_follow_up(_statuses(spark, data_dir))
+    return retention.shipment_follow_up(read_statuses(spark, data_dir))
 
 
 def lapsed_therapies(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Find the open stints without a shipment in 90 days, which inflate time on therapy."""
-    return retention.lapsed_therapies(_statuses(spark, data_dir), as_of)
+    return retention.lapsed_therapies(read_statuses(spark, data_dir), as_of)
 
 
 def approx_active_patients(
     spark: SparkSession, data_dir: str, *, start: date = SERIES_START, as_of: date = AS_OF
 ) -> DataFrame:
     """Count for every day the distinct patients each pharmacy shipped to in the last 90 days."""
-    return retention.active_patients(_statuses(spark, data_dir), start, as_of)
+    return retention.active_patients(read_statuses(spark, data_dir), start, as_of)
 
 
 def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the transfers between pharmacies by month, and those that led to a shipment."""
-    return transfers.transfer_flows(_statuses(spark, data_dir))
+    return transfers.transfer_flows(read_statuses(spark, data_dir))
 
 
 def pharmacy_merger_update(
@@ -156,7 +156,3 @@ def pharmacy_merger_update(
     if not table.exists():
         table.replace(read_table(spark, data_dir, "status_log"))
     return table.replace(transfers.after_merger(table.read(), network)).drop("loaded_at")
-
-
-def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_statuses(read_table(spark, data_dir, "status_log"))

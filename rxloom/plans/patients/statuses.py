@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxloom.functions.columns import not_null
 from rxloom.functions.text import clean, cleaned
+from rxloom.sources.tables import read_table
 
 # What identifies a referral, and a patient's therapy at one pharmacy under any referral.
 REFERRAL = ("patient_id", "referral_date", "pharmacy")
@@ -74,6 +75,11 @@ def clean_statuses(
     )
 
 
+def read_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`clean_statuses` of a data folder."""
+    return clean_statuses(read_table(spark, data_dir, "status_log"))
+
+
 def dated_rows(statuses: DataFrame, keys: tuple[str, ...], until: date | None = None) -> DataFrame:
     """The rows that have all the keys and a status date, if asked only up to a cut-off."""
     rows = statuses.where(not_null(*keys, "status_date"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxloom.parallel import in_parallel
-from rxloom.plans.organizations.attribution import buyers
+from rxloom.plans.organizations.attribution import read_buyers
 from rxloom.plans.organizations.jobs import outlet_rollup
 from rxloom.plans.sales import fact, feeds, reload, reports
 from rxloom.plans.sales.rules import SalesLists, SalesRules, resolved_feeds
@@ -41,7 +41,7 @@ def sales_fact_load(
             lambda: feeds.numbered_pack_sales(pack, lists, outlets),
             lambda: materialize(feeds.indication_sales(indication, lists, outlets)),
             lambda: feeds.numbered_weekly_sales(weekly, lists, outlets),
-            lambda: materialize(_buyers(spark, data_dir)),
+            lambda: materialize(read_buyers(spark, data_dir)),
             lambda: warehouse.table("pack_staging").replace(feeds.usable_packs(pack, lists)),
         )
         sales = fact.stacked_sales(
@@ -125,7 +125,7 @@ def market_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     # The other two feeds bring only excluded sales, which have no share.
     weekly_sales = feeds.weekly_sales(weekly, lists, outlets)
     sales = fact.stacked_sales(staged, lists, weekly_feed=weekly_sales)
-    return reports.market_shares(fact.sales_fact(sales, _buyers(spark, data_dir), lists))
+    return reports.market_shares(fact.sales_fact(sales, read_buyers(spark, data_dir), lists))
 
 
 def indication_mix_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,10 +157,6 @@ def _lists(spark: SparkSession, data_dir: str, rules: SalesRules = SalesRules())
     return SalesLists(read_table(spark, data_dir, "lookups"), rules)
 
 
-def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buyers(*read_tables(spark, data_dir, "org_edges", "entity_master"))
-
-
 def _feed_inputs(
     spark: SparkSession, data_dir: str, table: str
 ) -> tuple[DataFrame, SalesLists, DataFrame]:

@@ -20,17 +20,12 @@ def restated_history(
     The view ``restated_history`` lasts as long as the session. Given an output folder, the rows
     are also stored there, and the view reads that table.
     """
-
-    def build() -> DataFrame:
-        history, overrides = read_tables(spark, data_dir, "trade_history", "trade_overrides")
-        return current.restated_history(history, current.current_versions(history), overrides)
-
     if output_dir:
         warehouse = Warehouse(spark, output_dir)
         with warehouse.logged_run("restated_history"):
-            rows = warehouse.table("restated_history").replace(build())
+            rows = warehouse.table("restated_history").replace(_current_rows(spark, data_dir))
     else:
-        rows = build()
+        rows = _current_rows(spark, data_dir)
     rows.createOrReplaceTempView("restated_history")
     return rows
 
@@ -41,9 +36,7 @@ def restated_history_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
     A record stays even if another had the same content first, and text that only moved into a
     neighbouring field counts as a change.
     """
-    history, overrides = read_tables(spark, data_dir, "trade_history", "trade_overrides")
-    chosen = current.current_versions(history, scope="record", separator=current.FIELD_SEPARATOR)
-    return current.restated_history(history, chosen, overrides)
+    return _current_rows(spark, data_dir, scope="record", separator=current.FIELD_SEPARATOR)
 
 
 def current_versions_merge(
@@ -112,3 +105,9 @@ def trade_totals_as_known(
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trade_history")
+
+
+def _current_rows(spark: SparkSession, data_dir: str, **comparison: str) -> DataFrame:
+    history, overrides = read_tables(spark, data_dir, "trade_history", "trade_overrides")
+    chosen = current.current_versions(history, **comparison)
+    return current.restated_history(history, chosen, overrides)

@@ -52,11 +52,15 @@ def source_table(name: str, rows: Sequence[Row]) -> pa.Table:
     return pa.Table.from_pylist(complete, schema)
 
 
-def write_tables(folder: Path, **tables: Sequence[Row]) -> str:
-    """Write a data folder with the given rows. The tables that aren't named are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_tables(folder: Path, files: int = 1, **tables: Sequence[Row]) -> str:
+    """Write a data folder with each table in that many files. Tables not named are empty."""
     for name in SCHEMAS:
-        pq.write_table(source_table(name, tables.pop(name, [])), folder / f"{name}.parquet")
+        table, path = source_table(name, tables.pop(name, [])), folder / f"{name}.parquet"
+        parts = [path / f"{number}.parquet" for number in range(files)] if files > 1 else [path]
+        size = table.num_rows // files + 1
+        for number, part in enumerate(parts):
+            part.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(table.slice(number * size, size), part)
     assert not tables, f"unknown tables {list(tables)}"
     return str(folder)
 
@@ -65,7 +69,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

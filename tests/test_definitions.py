@@ -1,8 +1,10 @@
 """Every job that has a SQL definition returns exactly the rows of that definition."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rxloom.catalog import JOBS
 from rxloom.definitions import definition_files
@@ -19,21 +21,32 @@ UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "Python", "Exchange Si
 def data_dir(request, data_root, tmp_path_factory) -> str:
     if request.param == "sample":
         return str(data_root / "sf0.01")
-    rows = AwkwardTables(seed=2).tables() if request.param == "awkward" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), **rows)
+    folder = tmp_path_factory.mktemp(request.param)
+    if request.param == "awkward":
+        return write_tables(folder, files=3, **AwkwardTables(seed=2).tables())
+    return write_tables(folder)
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark, data_dir) -> dict[str, Future]:
-    """Each selected job's rows and final plan. The jobs run side by side to save time."""
+    """Each selected job's rows, and the plans of its result and of what it wrote on the way."""
+    plans: ContextVar[list[str]] = ContextVar("plans")
+    write = DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.get([]).append(executed_plan(writer._df))
+        write(writer, *args, **options)
 
     def run(name: str):
+        plans.set([])
         result = JOBS[name](spark, data_dir)
-        return result.toArrow(), executed_plan(result)
+        return result.toArrow(), "".join([executed_plan(result), *plans.get()])
 
     items = (item for item in request.session.items if "runs" in item.fixturenames)
     selected = {item.callspec.params["job"] for item in items}
-    with ThreadPoolExecutor(6) as pool:
+    # The jobs run side by side to save time, the slow streams first.
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
         return {name: pool.submit(run, name) for name in reversed(JOBS) if name in selected}
 
 
