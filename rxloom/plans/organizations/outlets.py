@@ -56,7 +56,8 @@ def single_parents(org_edges: DataFrame, entity_master: DataFrame) -> DataFrame:
 
     A parent set by hand wins, then the lowest id. Without a known parent it is the outlet itself.
     """
-    best = """max_by(known_parent_id, struct(override_flag, -known_parent_id))
+    # Inverting the bits reverses the order of the ids, and unlike a minus sign can't overflow.
+    best = """max_by(known_parent_id, struct(override_flag, ~known_parent_id))
         FILTER (WHERE known_parent_id IS NOT NULL)"""
     return (
         _with_known_parent(outlet_edges(org_edges), entity_master)
