@@ -38,7 +38,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_options(command, job)
     return parser
 
 

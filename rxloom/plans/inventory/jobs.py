@@ -102,10 +102,14 @@ def month_end_stock(
 
 
 def inventory_reporting_gaps(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    min_silent_days: int = stock.MIN_SILENT_BUSINESS_DAYS,
 ) -> DataFrame:
-    """Find the sites that went five or more business days without a stock report."""
-    return stock.reporting_gaps(typed.read_usable_rows(spark, data_dir), as_of)
+    """Find the sites that sent no stock report for a while, by default five business days."""
+    return stock.reporting_gaps(typed.read_usable_rows(spark, data_dir), as_of, min_silent_days)
 
 
 def inventory_vs_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,13 +65,15 @@ def wide_report(
     """
     if not concepts or not set(concepts) <= set(CONCEPTS):
         raise ValueError(f"choose concepts from {list(CONCEPTS)}, not {list(concepts)}")
-    chosen = {name: CONCEPTS[name] for name in concepts}
-    values = (f"CAST({measure} AS decimal(38,6)) AS `{name}`" for name, measure in chosen.items())
-    cells = (
-        _monthly_measures(site_inventory, list(months), weeks_per_month)
-        .selectExpr("site", "month", *values)
-        .unpivot(["site", "month"], None, "concept", "value")
-    )
+    chosen = [
+        f"'{name}', CAST({measure} AS decimal(38,6))"
+        for name, measure in CONCEPTS.items()
+        if name in concepts
+    ]
+    sections = f"stack({len(chosen)}, {', '.join(chosen)}) AS (concept, value)"
+    # A site has a row per month by now. Gathering them here spares the pivot its two shuffles.
+    by_site = _monthly_measures(site_inventory, list(months), weeks_per_month).repartition("site")
+    cells = by_site.selectExpr("site", "month", sections)
     if not months:
         return cells.select("site", "concept")
     lines = cells.groupBy("site", "concept").pivot("month", list(months)).agg(F.sum("value"))

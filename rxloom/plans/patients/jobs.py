@@ -45,9 +45,15 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.status_transitions(read_statuses(spark, data_dir))
 
 
-def business_days_to_ship(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Hold each referral's first shipment against a due date ten business days out."""
-    return progress.business_days_to_ship(read_statuses(spark, data_dir), as_of)
+def business_days_to_ship(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    due_days: int = progress.DUE_BUSINESS_DAYS,
+) -> DataFrame:
+    """Hold each referral's first shipment against a due date, by default ten business days out."""
+    return progress.business_days_to_ship(read_statuses(spark, data_dir), as_of, due_days)
 
 
 def approx_days_to_ship_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

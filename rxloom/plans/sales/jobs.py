@@ -34,12 +34,12 @@ def sales_fact_load(
         staged, pack, indication, weekly = read_tables(
             spark, data_dir, "staged_sales", "pack_feed", "indication_feed", "weekly_feed"
         )
-        # The parts don't depend on each other. Once they are stored, Spark knows their sizes,
-        # and the fact itself takes one pass with at most one shuffle.
+        # The parts don't depend on each other. Storing the buyers tells Spark their size, so it
+        # shuffles the sales only if they are too many to broadcast.
         pack_sales, indication_sales, weekly_sales, all_buyers, _ = in_parallel(
             spark,
             lambda: feeds.numbered_pack_sales(pack, lists, outlets),
-            lambda: materialize(feeds.indication_sales(indication, lists, outlets)),
+            lambda: feeds.indication_sales(indication, lists, outlets),
             lambda: feeds.numbered_weekly_sales(weekly, lists, outlets),
             lambda: materialize(read_buyers(spark, data_dir)),
             lambda: warehouse.table("pack_staging").replace(feeds.usable_packs(pack, lists)),
@@ -133,9 +133,11 @@ def indication_mix_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.indication_mix(conform_indication_feed(spark, data_dir))
 
 
-def top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten largest buying organizations of each product in each quarter."""
-    return reports.top_accounts(*read_tables(spark, data_dir, "staged_sales", "entity_master"))
+def top_accounts(
+    spark: SparkSession, data_dir: str, *, top: int = reports.TOP_ACCOUNTS
+) -> DataFrame:
+    """Rank the largest buying organizations, by default ten, of each product in each quarter."""
+    return reports.top_accounts(*read_tables(spark, data_dir, "staged_sales", "entity_master"), top)
 
 
 def prescriber_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

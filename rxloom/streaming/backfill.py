@@ -38,6 +38,9 @@ def backfill(
     ``backfill/<name>/inbox``, which the streams read with the schema of ``rows``, and the streams
     run until they have caught up. After a stop, this goes on where it was; it also takes in any
     files that were put into the inbox since.
+
+    A stream keeps its number of state partitions for life. That is the session's number of
+    shuffle partitions, or fewer if there are too few rows to fill them.
     """
     spark = warehouse.spark
     home = warehouse.root / f"backfill/{name}"

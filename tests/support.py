@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -41,9 +42,7 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
 
 def source_table(name: str, rows: Sequence[Row]) -> pa.Table:
     """A source table from partial rows. Missing ids count from 1; other missing values are null."""
-    with duckdb.connect() as connection:
-        connection.sql(f"CREATE TABLE t ({SCHEMAS[name].replace('timestamp_ntz', 'timestamp')})")
-        schema = connection.sql("FROM t").to_arrow_table().schema
+    schema = _arrow_schema(name)
     complete = []
     for number, row in enumerate(rows, start=1):
         assert set(row) <= set(schema.names), f"unknown columns in {row}"
@@ -106,6 +105,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
 
 
+@cache
+def _arrow_schema(name: str) -> pa.Schema:
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE TABLE t ({SCHEMAS[name].replace('timestamp_ntz', 'timestamp')})")
+        return connection.sql("FROM t").to_arrow_table().schema
+
+
 def _typed(value: object, column_type: pa.DataType) -> object:
     if value is None:
         return None

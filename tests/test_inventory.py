@@ -134,3 +134,11 @@ def test_a_holiday_does_not_count_as_a_silent_day(spark, tables):
         ("A", day("06-15"), day("06-23"), 5),
         ("A", day("06-23"), None, 5),
     ]
+
+
+def test_the_hidden_sites_make_up_what_the_lines_lack_of_the_total(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    sold = jobs.inventory_report(spark, data_dir).where("concept = 'Bottles Sold'")
+    missing = sold.selectExpr("sum(if(site = 'Total', value, -value))")
+    hidden = jobs.inventory_hidden_sites(spark, data_dir).selectExpr("sum(bottles_sold)")
+    assert tuples(hidden) == tuples(missing) != [(0,)]

@@ -160,3 +160,20 @@ def test_estimated_quantiles_are_waits_of_nearly_the_right_rank(spark, data_root
             below = group.index(estimate)
             assert below <= (q + 0.01) * n + 1
             assert below + group.count(estimate) >= (q - 0.01) * n - 1
+
+
+def test_a_therapy_lapses_ninety_days_after_its_last_shipment(spark, tables):
+    log = [
+        status(1, "Shipped", "04-02"),
+        status(2, "Shipped", "04-01"),
+        *[status(3, "Shipped", "01-01"), status(3, "Discontinued", "01-01")],
+    ]
+    lapsed = jobs.lapsed_therapies(spark, tables(status_log=log))
+    assert tuples(lapsed) == [(2, "KRN", day("04-01"), 1)]
+
+
+def test_the_due_date_skips_holidays_and_can_be_set(spark, tables):
+    data_dir = tables(status_log=[status(1, "Shipped", "01-21", referral_date="01-15")])
+    for due_days, due_date, outcome in [(1, "01-19", "late"), (2, "01-21", "on_time")]:
+        result = jobs.business_days_to_ship(spark, data_dir, due_days=due_days)
+        assert tuples(result)[0][3:] == (day(due_date), day("01-21"), 2, outcome)

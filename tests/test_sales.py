@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from rxloom.plans.quality.jobs import feed_multiplication_audit
 from rxloom.plans.sales import jobs
 from rxloom.plans.sales.rules import SalesRules
 from rxloom.sources import scratch
@@ -85,6 +86,17 @@ def test_packs_are_summed_by_organization_and_once_per_parent(spark, tables):
     ]
 
 
+def test_a_second_parent_is_reported_as_surplus_and_can_be_left_out(spark, tables):
+    data_dir = tables(pack_feed=[packs("A"), packs("C")], **DIMENSIONS)
+    packs_sold = Decimal("1.5")
+    assert tuples(feed_multiplication_audit(spark, data_dir)) == [
+        ("pack_feed", 1, 1, packs_sold, 0),
+        ("pack_feed", 2, 1, packs_sold, packs_sold),
+    ]
+    fact = jobs.sales_fact_load(spark, data_dir, rules=SalesRules(one_parent=True))
+    assert tuples(fact, "entity_id", "qty") == [(10, 6)]
+
+
 def test_units_are_allocated_by_share_and_sibling_outlets_stay_apart(spark, tables):
     month = {"month_id": "202002", "product_code": "77", "units": 10, "indication_share": "0.25"}
     feed = [
