@@ -1,16 +1,22 @@
 """Work tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rxloom.sources.files import TemporaryFolder
 
+P = ParamSpec("P")
+
 _work_tables: ContextVar[list[TemporaryFolder] | None] = ContextVar("work_tables", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
@@ -35,7 +41,14 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     if (made := _work_tables.get()) is not None:
         made.append(folder)
     rows.write.parquet(str(folder), mode="append")
-    return spark.read.schema(read_as or rows.schema).parquet(str(folder))
+    table = spark.read.schema(read_as or rows.schema).parquet(str(folder))
+    _folder_of[table] = folder
+    return table
+
+
+def drop_work_table(table: DataFrame) -> None:
+    """Remove the files of a table that :func:`materialize` returned and that is no longer read."""
+    _folder_of.pop(table).remove()
 
 
 @contextmanager
@@ -49,3 +62,15 @@ def dropping_work_tables() -> Iterator[None]:
         _work_tables.reset(token)
         for folder in made:
             folder.remove()
+
+
+def keeping_only_result(compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function materialize its result, and then remove its other work tables."""
+
+    @wraps(compute)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        caller = copy_context()
+        with dropping_work_tables():
+            return caller.run(materialize, compute(*args, **kwargs))
+
+    return run
