@@ -30,6 +30,14 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return TemporaryFolder(spark, shared, label)
 
 
+def work_folder(spark: SparkSession) -> TemporaryFolder:
+    """A scratch folder that goes together with the work tables of the enclosing block."""
+    folder = scratch_folder(spark, "work")
+    if (made := _work_tables.get()) is not None:
+        made.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once into a work table and read it, if asked with a compatible schema.
 
@@ -37,9 +45,7 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     table can be pruned by column and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "work")
-    if (made := _work_tables.get()) is not None:
-        made.append(folder)
+    folder = work_folder(spark)
     rows.write.parquet(str(folder), mode="append")
     table = spark.read.schema(read_as or rows.schema).parquet(str(folder))
     _folder_of[table] = folder
