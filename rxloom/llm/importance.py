@@ -22,12 +22,12 @@ from rxloom.sources.scratch import materialize
 
 # The target model is pulled towards the raw one by this many occurrences per bucket, so that a
 # bucket with few counts says little.
-SMOOTHING = 20.0
+SMOOTHING = 100.0
 
 
 @stored
 def importance_resample(
-    docs: DataFrame, target: DataFrame, share: float, *, buckets: int = 2**16, seed: int = 0
+    docs: DataFrame, target: DataFrame, share: float, *, buckets: int = 10_000, seed: int = 0
 ) -> DataFrame:
     """Draw ``share`` of all ``docs``, favouring those that resemble the ``text`` of ``target``.
 

@@ -31,9 +31,13 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 MIN_CUE_TEXTS = 3
 MIN_CUE_LIFT = 3.0
 
-_STEPS = 600
+# A word that clean texts use in passing may still be a cue where it comes this often.
+INSISTENT_COUNT = 3
+
+_STEPS = 400
 _LEARNING_RATE = 0.1
 _WEIGHT_VARIANCE = 16.0
+_LOSS_SLACK = 0.02
 
 
 class _Examples(NamedTuple):
@@ -104,27 +108,38 @@ def train_toxicity_model(
     if not n_positives or prior in (0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.array([0, _logit(prior)]))
 
-    features, in_positives = _common_features(positives, max_candidates)
-    overall = tally(texts, lambda chunk: _examples(chunk, features).cues, len(features))
-    cues = features[_most_telling(in_positives, overall, n_positives / texts.count(), max_cues)]
+    features = _common_features(positives, max_candidates)
+    in_positives, overall = (_texts_using(some, features) for some in (positives, texts))
+    telling = _most_telling(in_positives, overall, n_positives / texts.count(), max_cues)
+    cues = arrays.distinct(np.tile(features, 2)[telling])
     unlabelled = sample_of(texts, texts, max_examples, seed=1)
     weights = _fit(_fetch(positives, cues), _fetch(unlabelled, cues), prior, len(cues) + 2)
     return ToxicityModel(cues, weights)
 
 
 def _fit(positives: _Examples, unlabelled: _Examples, prior: float, size: int) -> np.ndarray:
-    """Minimize the non-negative risk under the logistic loss, with Adam."""
+    """Minimize the non-negative risk with Adam."""
+
+    def risk(examples: _Examples, as_clean: bool) -> tuple[float, np.ndarray]:
+        """The mean loss of taking these texts for clean or for toxic, and its gradient.
+
+        The log loss is bounded, or a prior that is a little too high would lift all scores.
+        """
+        sign = 1 if as_clean else -1
+        right = _sigmoid(-sign * examples.margins(weights))
+        losses = np.log((1 + _LOSS_SLACK) / (right + _LOSS_SLACK))
+        slopes = sign * right * (1 - right) / (right + _LOSS_SLACK)
+        return losses.mean(), examples.gradient(slopes, size)
+
     weights = np.append(np.zeros(size - 1), _logit(prior))
     shrinkage = np.append(np.ones(size - 1), 0) * prior / len(positives.lengths) / _WEIGHT_VARIANCE
     mean, square = np.zeros(size), np.zeros(size)
     for step in range(1, _STEPS + 1):
-        toxic, mixed = positives.margins(weights), unlabelled.margins(weights)
-        clean_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, toxic).mean()
-        of_clean = unlabelled.gradient(_sigmoid(mixed), size)
-        of_clean -= prior * positives.gradient(_sigmoid(toxic), size)
-        of_toxic = prior * positives.gradient(-_sigmoid(-toxic), size)
+        (of_all, all_slope), (of_toxic, toxic_slope) = risk(unlabelled, True), risk(positives, True)
+        clean_risk, gradient = of_all - prior * of_toxic, all_slope - prior * toxic_slope
         # A true risk can't be negative. An estimate that is shows overfitting, which is undone.
-        gradient = (of_toxic + of_clean if clean_risk >= 0 else -of_clean) + shrinkage * weights
+        gradient = gradient + prior * risk(positives, False)[1] if clean_risk >= 0 else -gradient
+        gradient += shrinkage * weights
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
@@ -136,31 +151,40 @@ def _fit(positives: _Examples, unlabelled: _Examples, prior: float, size: int) -
 
 def _most_telling(hits: np.ndarray, overall: np.ndarray, share: float, limit: int) -> np.ndarray:
     """The features of whose texts far more than ``share`` are confirmed, by a likelihood ratio."""
-    lifted = np.flatnonzero(hits >= MIN_CUE_LIFT * share * overall)
+    lifted = np.flatnonzero(hits >= np.maximum(MIN_CUE_LIFT * share * overall, MIN_CUE_TEXTS))
     hit, total = hits[lifted], overall[lifted]
     missed = total - hit
     evidence = hit * np.log(hit / (total * share))
     evidence += missed * np.log(missed.clip(1) / (total * (1 - share)))
     best = np.argsort(-evidence, kind="stable")[:limit]
     # Of that many features, about one would have this much evidence by chance.
-    return np.sort(lifted[best[evidence[best] >= np.log(len(hits) + 1)]])
+    return lifted[best[evidence[best] >= np.log1p(np.count_nonzero(hits >= MIN_CUE_TEXTS))]]
 
 
-def _common_features(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that most texts have, sorted, and the number of texts with each."""
+def _common_features(texts: DataFrame, limit: int) -> np.ndarray:
+    """The features that most texts have, sorted."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches):
-            features = arrays.distinct(_features(split_words(chunk["text"], ALPHANUMERIC)))
-            features = features[features != 0]
-            counts = np.bincount(_examples(chunk["text"], features).cues)
-            yield pa.record_batch({"feature": features, "texts": counts})
+            words = split_words(chunk["text"], ALPHANUMERIC)
+            features = arrays.distinct(_features(words))
+            _, found, _ = _occurrences(words, features)
+            yield pa.record_batch({"feature": features, "texts": np.bincount(found)})
 
-    partial_counts = texts.mapInArrow(count, "feature long, texts long")
+    partial_counts = texts.mapInArrow(count, "feature long, texts long").where("feature <> 0")
     counts = partial_counts.groupBy("feature").agg(F.sum("texts").alias("texts"))
     common = counts.where(F.col("texts") >= MIN_CUE_TEXTS).orderBy(F.desc("texts"), "feature")
-    fetched = materialize(common.limit(limit)).toArrow().sort_by("feature")
-    return fetched["feature"].to_numpy(), fetched["texts"].to_numpy()
+    return np.sort(materialize(common.limit(limit)).toArrow()["feature"].to_numpy())
+
+
+def _texts_using(texts: DataFrame, features: np.ndarray) -> np.ndarray:
+    """For all features, how many texts use them; and then how many use them insistently."""
+
+    def uses(chunk: pa.Array) -> np.ndarray:
+        _, found, counts = _occurrences(split_words(chunk, ALPHANUMERIC), features)
+        return np.concatenate([found, len(features) + found[counts >= INSISTENT_COUNT]])
+
+    return tally(texts, uses, 2 * len(features))
 
 
 def _fetch(texts: DataFrame, cues: np.ndarray) -> _Examples:
@@ -184,14 +208,21 @@ def _fetch(texts: DataFrame, cues: np.ndarray) -> _Examples:
 
 def _examples(texts: pa.Array, cues: np.ndarray) -> _Examples:
     words = split_words(texts, ALPHANUMERIC)
-    cues_of_entry = arrays.places_in(cues, _features(words))
-    telling = np.flatnonzero((cues_of_entry >= 0).any(axis=1)[words.ids])
-    found = cues_of_entry[words.ids[telling]]
-    pairs, counts = np.unique(
-        (words.texts()[telling, None] << 32 | found)[found >= 0], return_counts=True
-    )
-    # Lengths are centred on a few hundred words.
-    return _Examples(pairs >> 32, pairs % 2**32, np.log1p(counts), np.log1p(words.counts()) - 5.5)
+    rows, found, counts = _occurrences(words, cues)
+    # Lengths are taken relative to 300 words. Long texts pick up cues by chance, so theirs count
+    # for less, and no cue counts more than six times.
+    lengths = words.counts().clip(50) / 300
+    return _Examples(rows, found, (counts / np.sqrt(lengths[rows])).clip(0, 6) / 2, np.log(lengths))
+
+
+def _occurrences(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which text has which of the sorted features, and how often; in order of the texts."""
+    of_entry = arrays.places_in(features, _features(words))
+    telling = np.flatnonzero((of_entry >= 0).any(axis=1)[words.ids])
+    found = of_entry[words.ids[telling]]
+    pairs = (words.texts()[telling, None] << 32 | found)[found >= 0]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return pairs >> 32, pairs % 2**32, counts
 
 
 def _features(words: Words) -> np.ndarray:
