@@ -33,14 +33,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = _one_row_each(docs)
     groups = near_duplicates(docs, shingle_words=5, percent=80)
-    return docs.join(groups.where("NOT kept"), "doc_id", "left_anti")
+    return _without(docs, groups.where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten words of a benchmark item, or all of a shorter one."""
     docs = _one_row_each(docs)
     overlap = benchmark_overlap(docs, jobs.read_table(spark, sf_dir, "benchmark"), window=10)
-    return docs.join(overlap.where("n_hit > 0"), "doc_id", "left_anti")
+    return _without(docs, overlap.where("n_hit > 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document without words gets none.
     """
     docs = _one_row_each(docs)
-    planned = docs.join(jobs.mix_plan(docs).select("doc_id", "repeats"), "doc_id")
+    plan = jobs.mix_plan(docs).select("doc_id", "repeats")
+    planned = docs.join(plan.hint("shuffle_hash"), "doc_id")
     repeated = planned.withColumn("repeats", F.explode(F.array_repeat(F.lit(1), F.col("repeats"))))
     return repeated.drop("repeats")
 
@@ -93,3 +94,8 @@ def _stored_stage(docs: DataFrame, stage: Callable, sf_dir: str, **options: str)
 
 def _one_row_each(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(*DOCUMENT_COLUMNS))
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    # The ids grow with the corpus, so they are hashed by partition and never broadcast.
+    return docs.join(dropped.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
