@@ -15,6 +15,7 @@ from rxloom.session import build_session
 _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     int: {"type": int},
+    int | None: {"type": int},
     bool: {"action": argparse.BooleanOptionalAction},
     str: {},
     str | None: {},
@@ -49,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("data_dir", help="the folder that holds the job's input")
+    command.add_argument("data_dir", help="the input's folder, or catalog:DATABASE")
     command.add_argument("--save-to", help="write the result as Parquet to this new folder")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_KINDS:

@@ -1,13 +1,15 @@
 """Plain-SQL definitions of the jobs, for checking their results with DuckDB.
 
 Each definition is a file ``sql/<name>.sql`` in the package of the job. A line such as
-``-- uses: statuses, therapy_stints`` names other definitions that it reads as tables.
+``-- uses: statuses, therapy_stints`` names other definitions that it reads as tables. A line such
+as ``-- swaps: outlet_rollup for single_parent_rollup`` makes all of them read another in its place.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses:(.*)$", re.MULTILINE)
+_SWAPS = re.compile(r"^-- swaps: (\w+) for (\w+)$", re.MULTILINE)
 
 
 def definition_files() -> dict[str, Path]:
@@ -22,6 +24,7 @@ def definition_sql(name: str) -> str:
 
     def include(part: str) -> None:
         text = files[part].read_text(encoding="utf-8")
+        files.update({usual: files[other] for usual, other in _SWAPS.findall(text)})
         for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
             include(used)
         bodies.setdefault(part, text)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.operators.joins import lookup_join
-from rxloom.sources.scratch import materialize
+from rxloom.sources.scratch import drop_work_table, keeping_only_result, materialize
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -28,12 +28,36 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         onward = paths.selectExpr("source AS via", "target", f"distance + {reach} AS distance")
         longer = lookup_join(longest, onward, "via", "inner").where("source <> target").drop("via")
         candidates = paths.unionByName(longer).groupBy("source", "target")
-        paths = materialize(candidates.agg(F.min("distance").alias("distance")))
+        shorter, paths = paths, materialize(candidates.agg(F.min("distance").alias("distance")))
+        if reach > 1:
+            drop_work_table(shorter)
         reach *= 2
         if paths.where(F.col("distance") == reach).isEmpty():
             return paths
 
 
+@keeping_only_result
+def cyclic_core(edges: DataFrame) -> DataFrame:
+    """The edges between nodes that lie on a cycle or on a path from one cycle to another.
+
+    Only such nodes have walks of every length that lead to them and away from them. Each pass
+    doubles the length of the walks and drops the other nodes. It keeps only walks of exactly that
+    length, of which a tree or a chain has at most one per node.
+    """
+    walks, remaining = materialize(edges.select("source", "target").distinct()), None
+    while True:
+        inner = materialize(walks.select("source").intersect(walks.select("target")))
+        before, remaining = remaining, inner.count()
+        if remaining in (0, before):
+            return _between(edges, inner)
+        kept = _between(walks, inner)
+        doubled = lookup_join(kept.toDF("source", "via"), kept.toDF("via", "target"), "via", "inner")
+        shorter, walks = walks, materialize(doubled.drop("via").distinct())
+        drop_work_table(shorter)
+        drop_work_table(inner)
+
+
+@keeping_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with a ``component``, one of its members.
 
@@ -59,7 +83,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = lookup_join(merge, later, "component").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
-    return materialize(labels)
+    return labels
+
+
+def _between(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        edges = lookup_join(edges, nodes.toDF(end), end, "left_semi")
+    return edges
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -19,16 +19,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rxloom.operators.joins import lookup_join
 from rxloom.sources.scratch import materialize
 
 # A session setting: keys with more rows than this are sliced.
 HOT_KEY_ROWS_SETTING = "spark.rxloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Only the largest keys are sliced, which bounds the list of them. Any other key then holds less
-# than a ten-thousandth of the rows and goes through the plain window.
-MAX_HOT_KEYS = 10_000
-
 _SLICE = "_slice"
 
 
@@ -131,21 +128,18 @@ def in_sequence(
     """
     spark = rows.sparkSession
     hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    # A small key that shares the hash of a hot one is sliced too, which does no harm.
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash).count().where(F.col("count") > hot_key_rows)
-    hot = [key for key, _ in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    hot = rows.groupBy(*keys).count().where(F.col("count") > hot_key_rows).select(*keys)
 
     def plainly(part: DataFrame) -> DataFrame:
         # Partitioning by the keys alone lets all the windows share one shuffle.
         return compute(part.repartition(*keys), Windows(keys, order))
 
-    if not hot:
+    if hot.isEmpty():
         return plainly(rows)
-    is_hot = key_hash.isin(hot)
-    sliced = _sliced(rows.where(is_hot), [*keys, *order])
+    hot = materialize(hot)
+    sliced = _sliced(lookup_join(rows, hot, keys, "left_semi"), [*keys, *order])
     of_hot_keys = compute(sliced, _SlicedWindows(keys, order)).drop(_SLICE)
-    return plainly(rows.where(~is_hot)).unionByName(of_hot_keys)
+    return plainly(lookup_join(rows, hot, keys, "left_anti")).unionByName(of_hot_keys)
 
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -33,9 +33,10 @@ def inventory_report_extract(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Export the latest month of the inventory report as numbered lines, up to 250,000."""
-    lines = report.report_extract(read_table(spark, data_dir, "site_inventory"), as_of)
-    table = Warehouse(spark, output_dir).table("inventory_report_extract")
-    return table.replace(lines.orderBy("line_number"))
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.logged_run("inventory_report_extract", as_of):
+        lines = report.report_extract(read_table(spark, data_dir, "site_inventory"), as_of)
+        return warehouse.table("inventory_report_extract").replace(lines.orderBy("line_number"))
 
 
 def inventory_measure_pivot(
@@ -69,13 +70,15 @@ def inventory_typed_load(
     All rows are returned typed, each with the list of its faults.
     """
     warehouse = Warehouse(spark, output_dir)
-    checked = typed.with_faults(read_table(spark, data_dir, "site_inventory"))
-    sound, faulty = typed.typed_rows(checked.where("faults = ''")), checked.where("faults <> ''")
-    loaded, quarantined = in_parallel(
-        spark,
-        lambda: warehouse.table("typed_inventory").replace(sound),
-        lambda: warehouse.table("inventory_quarantine").replace(faulty),
-    )
+    with warehouse.logged_run("inventory_typed_load"):
+        checked = typed.with_faults(read_table(spark, data_dir, "site_inventory"))
+        sound = typed.typed_rows(checked.where("faults = ''"))
+        faulty = checked.where("faults <> ''")
+        loaded, quarantined = in_parallel(
+            spark,
+            lambda: warehouse.table("typed_inventory").replace(sound),
+            lambda: warehouse.table("inventory_quarantine").replace(faulty),
+        )
     return loaded.unionByName(typed.typed_rows(quarantined))
 
 

@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from rxloom.functions.columns import expressions, not_null
 from rxloom.functions.numbers import ratio, total
 from rxloom.operators.joins import broadcast_if_small, lookup_join
+from rxloom.operators.ordering import with_row_number
 from rxloom.sources.scratch import materialize
 
 SEGMENTS = 6
 
-# For clustering, products are hashed onto this many axes, which bounds the vectors however large
-# the catalogue is. The reported distances are over the products themselves.
-PRODUCT_AXES = 4096
-
 
 def segment_buyers(sales: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Cluster buyers with k-means on the share of their purchases that each product has.
@@ -60,21 +57,20 @@ def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
 
 
 def _profiles(shares: DataFrame) -> DataFrame:
-    """Each buyer's shares as a sparse vector ``features``."""
-    axis = f"pmod(hash(product_id), {PRODUCT_AXES}) AS axis"
+    """Each buyer's shares as a sparse vector ``features``, with an axis for every product."""
+    products = with_row_number(shares.select("product_id").distinct(), ["product_id"], "number")
     # MLlib has no function that builds sparse vectors, but it reads their stored form.
     sparse = f"""named_struct(
-        'type', 0Y, 'size', {PRODUCT_AXES}, 'indices', entries.axis, 'values', entries.share
+        'type', 0Y, 'size', {products.count()}, 'indices', entries.axis, 'values', entries.share
     )"""
     profiles = (
-        shares.repartition("entity_id")
-        .groupBy("entity_id", F.expr(axis))
-        .agg(*expressions("sum(share) AS share", "bit_xor(xxhash64(product_id, share)) AS profile"))
+        lookup_join(shares, products, "product_id")
+        .repartition("entity_id")
         .groupBy("entity_id")
         .agg(
             *expressions(
-                "sort_array(collect_list(struct(axis, share))) AS entries",
-                "bit_xor(profile) AS profile",
+                "sort_array(collect_list(struct(int(number - 1) AS axis, share))) AS entries",
+                "bit_xor(xxhash64(product_id, share)) AS profile",
             )
         )
         .selectExpr("entity_id", "profile", f"{sparse} AS features")

@@ -48,7 +48,11 @@ def buyers(org_edges: DataFrame, entity_master: DataFrame) -> DataFrame:
     affiliations = lookup_join(primary_affiliations(org_edges), tiers, "parent_id").selectExpr(
         "child_id AS entity_id", "affiliated_tiers"
     )
-    return known.join(affiliations, "entity_id", "full")
+    # A full outer join would do, but adaptive execution can't split a hot key in one.
+    affiliated = primary_affiliations(org_edges).selectExpr("child_id AS entity_id").distinct()
+    others = known.join(affiliated, "entity_id", "left_anti")
+    described = lookup_join(affiliations, known, "entity_id")
+    return others.unionByName(described, allowMissingColumns=True)
 
 
 def read_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxloom.functions.columns import expressions, not_null
 from rxloom.functions.numbers import total
 from rxloom.functions.text import clean
-from rxloom.operators.graphs import shortest_paths
+from rxloom.operators.graphs import cyclic_core, shortest_paths
 from rxloom.operators.joins import lookup_join, with_match_flag
 from rxloom.sources.schemas import ORGANIZATION
 
@@ -42,13 +42,13 @@ def subtree_sales(org_edges: DataFrame, sales: DataFrame) -> DataFrame:
 def cycle_edges(org_edges: DataFrame) -> DataFrame:
     """The edges that lie on a cycle, each with the number of edges of its shortest one."""
     edges = _hierarchy(org_edges).distinct()
-    way_back = shortest_paths(edges).selectExpr("target AS source", "source AS target", "distance")
+    loops = edges.where("source = target").withColumn("distance", F.lit(0))
+    core = cyclic_core(edges.where("source <> target"))
+    way_back = shortest_paths(core).selectExpr("target AS source", "source AS target", "distance")
     return (
-        edges.join(way_back, ["source", "target"], "left")
-        .where("distance IS NOT NULL OR source = target")
-        .selectExpr(
-            "source AS child_id", "target AS parent_id", "coalesce(distance, 0) + 1 AS cycle_length"
-        )
+        core.join(way_back, ["source", "target"])
+        .union(loops)
+        .selectExpr("source AS child_id", "target AS parent_id", "distance + 1 AS cycle_length")
     )
 
 

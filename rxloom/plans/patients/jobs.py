@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxloom.functions.dates import month_end_before
-from rxloom.plans.patients import progress, referrals, retention, stints, transfers
+from rxloom.plans.patients import adherence, progress, referrals, retention, stints, transfers
 from rxloom.plans.patients.statuses import PharmacyNetwork, read_statuses
 from rxloom.settings import AS_OF, SERIES_START
 from rxloom.sources.tables import read_table
@@ -82,17 +82,18 @@ def therapy_stints_incremental(
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table("monthly_therapy_stints")
     changes = warehouse.table(f"therapy_stint_changes/{as_of}")
-    statuses = read_statuses(spark, data_dir)
-    # Each batch is numbered by the day that it brings the table to.
-    if not table.exists():
-        start = month_end_before(as_of)
-        first = stints.therapy_stints(statuses.where(F.to_date("loaded_at") <= start), start)
-        table.upsert(first, stints.STINT, batch=start.toordinal())
-
-    stored_as_of = date.fromordinal(table.last_batch_number())
-    if stored_as_of != as_of:
-        changed = stints.changed_stints(table.read(), stored_as_of, statuses, as_of)
-        table.upsert(changes.replace(changed).drop("old"), stints.STINT, batch=as_of.toordinal())
+    with warehouse.logged_run("therapy_stints_incremental", as_of):
+        statuses = read_statuses(spark, data_dir)
+        # Each batch is numbered by the day that it brings the table to.
+        if not table.exists():
+            start = month_end_before(as_of)
+            first = stints.therapy_stints(statuses.where(F.to_date("loaded_at") <= start), start)
+            table.upsert(first, stints.STINT, start.toordinal())
+
+        stored_as_of = date.fromordinal(table.last_batch_number())
+        if stored_as_of != as_of:
+            changed = stints.changed_stints(table.read(), stored_as_of, statuses, as_of)
+            table.upsert(changes.replace(changed).drop("old"), stints.STINT, as_of.toordinal())
     return changes.read().selectExpr(
         *stints.STINT,
         "if(old IS NULL, 'insert', 'update') AS change_type",
@@ -103,6 +104,17 @@ def therapy_stints_incremental(
     )
 
 
+def therapy_adherence(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    supply_days: int = adherence.SUPPLY_DAYS,
+) -> DataFrame:
+    """Measure on what share of each stint's days the patient had supply."""
+    return adherence.stint_coverage(read_statuses(spark, data_dir), as_of, supply_days)
+
+
 def patient_therapy_episodes(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
 ) -> DataFrame:
@@ -158,7 +170,9 @@ def pharmacy_merger_update(
     network: PharmacyNetwork = PharmacyNetwork(),
 ) -> DataFrame:
     """Apply a pharmacy merger to the stored copy of the status log, making the copy if needed."""
-    table = Warehouse(spark, output_dir).table("status_log")
-    if not table.exists():
-        table.replace(read_table(spark, data_dir, "status_log"))
-    return table.replace(transfers.after_merger(table.read(), network)).drop("loaded_at")
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.table("status_log")
+    with warehouse.logged_run("pharmacy_merger_update"):
+        if not table.exists():
+            table.replace(read_table(spark, data_dir, "status_log"))
+        return table.replace(transfers.after_merger(table.read(), network)).drop("loaded_at")

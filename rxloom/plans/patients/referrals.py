@@ -136,14 +136,20 @@ def referral_scorecard(milestones: DataFrame) -> DataFrame:
             )
         )
     )
-    return histogram.cube("pharmacy", "anchor_month").agg(
+    # A cube of no rows has no overall row, so one row that counts nothing is always added.
+    counts = ("referrals", *_SCORED)
+    nothing = milestones.sparkSession.range(1).selectExpr(*(f"0L AS {name}" for name in counts))
+    cube = histogram.unionByName(nothing, allowMissingColumns=True).cube("pharmacy", "anchor_month")
+    scores = cube.agg(
         *expressions(
-            *(f"sum({name}) AS {name}" for name in ("referrals", *_SCORED)),
-            "sum(shipped) / sum(referrals) AS ship_rate",
+            *(f"sum({name}) AS {name}" for name in counts),
+            "try_divide(sum(shipped), sum(referrals)) AS ship_rate",
             "percentile(days, 0.5, referrals) AS median_days_to_ship",
             "try_divide(sum(days_waited), sum(waits)) AS mean_incomplete_days",
+            "grouping(pharmacy) + grouping(anchor_month) = 2 AS is_overall",
         )
     )
+    return scores.where("referrals > 0 OR is_overall").drop("is_overall")
 
 
 def _wait_aggregates() -> list[Column]:

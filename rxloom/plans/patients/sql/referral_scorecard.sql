@@ -1,13 +1,13 @@
 -- uses: referral_attributes
 SELECT pharmacy, anchor_month,
        count(*) AS referrals,
-       sum(is_approved)::BIGINT AS approved,
-       sum(is_denied)::BIGINT AS denied,
-       sum(is_appealed)::BIGINT AS appealed,
-       sum(is_cancelled)::BIGINT AS cancelled,
-       sum(is_transferred)::BIGINT AS transferred,
-       sum(is_incomplete)::BIGINT AS incomplete,
-       sum(is_shipped)::BIGINT AS shipped,
+       count(*) FILTER (is_approved = 1) AS approved,
+       count(*) FILTER (is_denied = 1) AS denied,
+       count(*) FILTER (is_appealed = 1) AS appealed,
+       count(*) FILTER (is_cancelled = 1) AS cancelled,
+       count(*) FILTER (is_transferred = 1) AS transferred,
+       count(*) FILTER (is_incomplete = 1) AS incomplete,
+       count(*) FILTER (is_shipped = 1) AS shipped,
        avg(is_shipped) AS ship_rate,
        median(first_ship_date - referral_date) FILTER (first_ship_date >= referral_date)
            AS median_days_to_ship,
@@ -15,4 +15,3 @@ SELECT pharmacy, anchor_month,
 FROM referral_attributes
 WHERE referral_id IS NOT NULL
 GROUP BY CUBE (pharmacy, anchor_month)
-HAVING count(*) > 0

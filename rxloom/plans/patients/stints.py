@@ -40,19 +40,23 @@ def therapy_days(statuses: DataFrame) -> DataFrame:
     )
 
 
+def shipping_days(days: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The days with a shipment up to ``as_of``, each with the ``stop_date`` that ends its stint."""
+    shipped = days.withColumn("stop_date", next_day_when(F.col("stops") > 0, "day", THERAPY))
+    shipped = shipped.where("shipments > 0 AND day IS NOT NULL")
+    return shipped.where(F.col("day") <= as_of) if as_of else shipped
+
+
 def split_into_stints(days: DataFrame, *kept: str, as_of: date | None = None) -> DataFrame:
     """Numbered stints with their ``start_date``, ``stop_date`` (null if open) and ``shipments``.
 
     Shipments after ``as_of`` are left out, but a later stop still ends its stint. ``kept`` names
     columns of ``days`` that are the same throughout a therapy and should be passed on.
     """
-    shipped = days.withColumn("stop_date", next_day_when(F.col("stops") > 0, "day", THERAPY))
-    shipped = shipped.where("shipments > 0 AND day IS NOT NULL")
-    if as_of:
-        shipped = shipped.where(F.col("day") <= as_of)
     in_order = Window.partitionBy(*THERAPY).orderBy("start_date")
     return (
-        shipped.groupBy(*THERAPY, "stop_date", *kept)
+        shipping_days(days, as_of)
+        .groupBy(*THERAPY, "stop_date", *kept)
         .agg(*expressions("min(day) AS start_date", "sum(shipments) AS shipments"))
         .withColumn("stint", F.row_number().over(in_order))
     )

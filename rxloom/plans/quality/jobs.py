@@ -14,7 +14,7 @@ from rxloom.plans.organizations.outlets import outlet_identifiers
 from rxloom.plans.quality import keys, pack_files, rejects, rows
 from rxloom.plans.sales import matching
 from rxloom.plans.sales.feeds import with_market
-from rxloom.plans.sales.rules import SalesLists
+from rxloom.plans.sales.rules import SalesLists, SalesRules
 from rxloom.settings import AS_OF
 from rxloom.sources.tables import read_table, read_tables
 from rxloom.sources.warehouse import Warehouse
@@ -29,12 +29,14 @@ _TABLES_WITH_PACK_CODES = (
 
 
 def feed_reject_audit(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: SalesRules = SalesRules(),
 ) -> DataFrame:
     """Count the feed rows that the sales load takes and drops, and quarantine the dropped ones."""
     warehouse = Warehouse(spark, output_dir)
-    lists = SalesLists(read_table(spark, data_dir, "lookups"))
-    outlets = outlet_identifiers(read_table(spark, data_dir, "outlet_xref"))
 
     def audit(table: str, requirements: Callable, units: str) -> DataFrame:
         feed = read_table(spark, data_dir, table)
@@ -43,21 +45,26 @@ def feed_reject_audit(
         dropped = quarantine.replace(checked.where(F.col("outcome") != matching.LOADED))
         return _labelled(rejects.outcome_totals(feed, dropped, units), "feed_table", table)
 
-    audits = in_parallel(spark, *(partial(audit, *feed) for feed in rejects.FEEDS))
+    with warehouse.logged_run("feed_reject_audit"):
+        lists = SalesLists(read_table(spark, data_dir, "lookups"), rules)
+        outlets = outlet_identifiers(read_table(spark, data_dir, "outlet_xref"))
+        audits = in_parallel(spark, *(partial(audit, *feed) for feed in matching.FEEDS))
     return reduce(DataFrame.union, audits)
 
 
-def feed_multiplication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_multiplication_audit(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = SalesRules()
+) -> DataFrame:
     """Measure how many units the sales load counts more than once because of repeated matches."""
-    lists = SalesLists(read_table(spark, data_dir, "lookups"))
-    outlets = outlet_rollup(spark, data_dir)
+    lists = SalesLists(read_table(spark, data_dir, "lookups"), rules)
+    outlets = outlet_rollup(spark, data_dir, one_parent=rules.one_parent)
 
     def audit(table: str, requirements: Callable, units: str) -> DataFrame:
         feed = read_table(spark, data_dir, table)
         counted = matching.with_match_count(feed, requirements(lists, outlets))
         return _labelled(rejects.multiplication_totals(counted, units), "feed_table", table)
 
-    return reduce(DataFrame.union, (audit(*feed) for feed in rejects.FEEDS))
+    return reduce(DataFrame.union, (audit(*feed) for feed in matching.FEEDS))
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +87,8 @@ def pack_file_load(
 ) -> DataFrame:
     """Load the new pack-feed files that lie in ``data_dir``, and summarize all loaded so far."""
     warehouse = Warehouse(spark, output_dir)
-    pack_files.ingest_pack_files(warehouse, data_dir)
+    with warehouse.logged_run("pack_file_load"):
+        pack_files.ingest_pack_files(warehouse, data_dir)
     return pack_files.ingest_summary(warehouse)
 
 
@@ -111,10 +119,12 @@ def product_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.code_coverage(sources, read_table(spark, data_dir, "lookups"))
 
 
-def product_market_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_market_check(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = SalesRules()
+) -> DataFrame:
     """Check the market that each sale is tagged with against those listed for its product."""
     sales, lookups = read_tables(spark, data_dir, "staged_sales", "lookups")
-    return keys.market_listing(with_market(sales, SalesLists(lookups)), lookups)
+    return keys.market_listing(with_market(sales, SalesLists(lookups, rules)), lookups)
 
 
 def _labelled(findings: DataFrame, column: str, table: str) -> DataFrame:

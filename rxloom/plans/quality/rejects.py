@@ -6,13 +6,6 @@ from pyspark.sql import functions as F
 from rxloom.functions.numbers import total
 from rxloom.plans.sales import matching
 
-# Each feed's table, what its rows must match, and its column of units.
-FEEDS = (
-    ("pack_feed", matching.pack_requirements, "pack_units"),
-    ("indication_feed", matching.indication_requirements, "units"),
-    ("weekly_feed", matching.weekly_requirements, "qty"),
-)
-
 
 def outcome_totals(feed: DataFrame, dropped: DataFrame, units: str) -> DataFrame:
     """Rows and units of a feed by outcome, given its ``dropped`` rows with their outcomes.

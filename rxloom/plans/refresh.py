@@ -6,6 +6,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxloom.parallel import in_parallel
 from rxloom.plans.calendars.jobs import business_calendar
@@ -13,10 +14,14 @@ from rxloom.plans.charts.jobs import ring_chart_points
 from rxloom.plans.inventory.jobs import inventory_report
 from rxloom.plans.patients.jobs import referral_attributes, therapy_stints
 from rxloom.plans.sales.jobs import sales_fact_load
+from rxloom.plans.sales.reload import MONTH
+from rxloom.plans.trade.current import restated_history_sql
 from rxloom.plans.trade.jobs import restated_history
 from rxloom.settings import AS_OF
 from rxloom.sources.files import SharedPath
-from rxloom.sources.tables import check_table
+from rxloom.sources.named import ensure_database, register_table
+from rxloom.sources.schemas import SCHEMAS
+from rxloom.sources.tables import CATALOG_PREFIX, Source, catalog_name, read_table, read_tables
 from rxloom.sources.warehouse import Warehouse
 
 
@@ -52,9 +57,10 @@ LOADS = {
 
 def warehouse_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     *,
     output_dir: str | None = None,
+    database: str | None = None,
     as_of: date = AS_OF,
     jobs: Sequence[str] = tuple(LOADS),
     resume: bool = True,
@@ -64,6 +70,9 @@ def warehouse_refresh(
     If the last refresh of this output folder had the same arguments and didn't finish, only its
     unfinished loads are run; pass ``resume=False`` if the inputs have changed since. A load that
     fails doesn't stop the others, and its error is raised at the end.
+
+    Given a ``database``, each table is also published there under the name of its job. If the
+    inputs are named tables, ``restated_history`` becomes a view that follows them.
     """
     if not jobs or not set(jobs) <= set(LOADS):
         raise ValueError(f"choose jobs from {list(LOADS)}, not {list(jobs)}")
@@ -72,11 +81,13 @@ def warehouse_refresh(
 
     with warehouse.logged_run("warehouse_refresh", as_of):
         inputs = sorted({table for load in loads.values() for table in load.inputs})
-        in_parallel(spark, *(partial(check_table, spark, data_dir, table) for table in inputs))
+        in_parallel(spark, *(partial(read_table, spark, data_dir, table) for table in inputs))
         arguments = {"data_dir": str(data_dir), "as_of": str(as_of), "jobs": list(loads)}
         progress = _progress_folder(warehouse, arguments, resume)
         run = partial(_run_unless_done, warehouse, progress, data_dir, as_of)
         in_parallel(spark, *(partial(run, load) for load in loads.values()))
+        if database:
+            _publish_names(warehouse, data_dir, database, list(loads))
         (progress / "finished.json").create_json(True)
 
     counts = (
@@ -88,6 +99,65 @@ def warehouse_refresh(
     return reduce(DataFrame.union, counts)
 
 
+def catalog_publish(
+    spark: SparkSession,
+    data_dir: Source,
+    *,
+    output_dir: str | None = None,
+    database: str = "rxloom_reporting",
+    source_database: str = "rxloom_sources",
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Publish the six main tables and the restatement view by name, and list what SQL finds there.
+
+    The loads read named tables. Those of a data folder are first registered, as they are, in
+    ``source_database``. The result has a row for each column, with the rows that have a value.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.logged_run("catalog_publish", as_of):
+        if not catalog_name(data_dir, "trade_history"):
+            ensure_database(source_database, warehouse.root)
+            for name in SCHEMAS:
+                path = SharedPath(spark, f"{data_dir}/{name}.parquet")
+                register_table(f"{source_database}.{name}", path)
+            data_dir = CATALOG_PREFIX + source_database
+        tables = [name for name in LOADS if name != "restated_history"]
+        settings = {"output_dir": str(warehouse.root), "as_of": as_of, "resume": False}
+        read_tables(spark, data_dir, *LOADS["restated_history"].inputs)
+        warehouse_refresh(spark, data_dir, jobs=tables, **settings)
+        _publish_names(warehouse, data_dir, database, list(LOADS))
+    return reduce(DataFrame.union, (_column_profile(spark, database, name) for name in LOADS))
+
+
+def _publish_names(warehouse: Warehouse, source: Source, database: str, jobs: Sequence[str]) -> None:
+    ensure_database(database, warehouse.root)
+    for name in jobs:
+        inputs = [catalog_name(source, table) for table in LOADS[name].inputs]
+        if name == "restated_history" and all(inputs):
+            view = restated_history_sql(*inputs)
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {view}")
+        else:
+            table = warehouse.table(LOADS[name].table)
+            register_table(f"{database}.{name}", table.path, table.read().drop(MONTH).schema)
+
+
+def _column_profile(spark: SparkSession, database: str, name: str) -> DataFrame:
+    rows = spark.table(f"{database}.{name}")
+    is_view = spark.catalog.getTable(f"{database}.{name}").tableType == "VIEW"
+    names, types = (F.lit(list(values)) for values in zip(*rows.dtypes))
+    filled = ", ".join(f"count(`{column}`)" for column in rows.columns)
+    counted = rows.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
+    return counted.select("row_count", F.posexplode("filled")).select(
+        F.lit(name).alias("object_name"),
+        F.lit("view" if is_view else "table").alias("object_type"),
+        F.get(names, "pos").alias("column_name"),
+        (F.col("pos") + 1).alias("column_position"),
+        F.get(types, "pos").alias("data_type"),
+        "row_count",
+        F.col("col").alias("filled_rows"),
+    )
+
+
 def _progress_folder(warehouse: Warehouse, arguments: dict, resume: bool) -> SharedPath:
     """The folder of the refresh to go on with, or a new one."""
     refreshes = warehouse.root / "refreshes"
@@ -103,7 +173,7 @@ def _progress_folder(warehouse: Warehouse, arguments: dict, resume: bool) -> Sha
 
 
 def _run_unless_done(
-    warehouse: Warehouse, progress: SharedPath, data_dir: str, as_of: date, load: Load
+    warehouse: Warehouse, progress: SharedPath, data_dir: Source, as_of: date, load: Load
 ) -> None:
     def marker() -> SharedPath:
         # Naming the version means that a table someone replaced in between is loaded again.

@@ -1,10 +1,12 @@
 """Stacking the conformed sources into one fact, and labelling it from the dimensions."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxloom.functions.numbers import total
 from rxloom.operators.joins import lookup_join
 from rxloom.plans.organizations.attribution import entities, with_credited_organization
 from rxloom.plans.sales import feeds
@@ -56,6 +58,17 @@ _FEED_DEFAULTS = {
 }
 
 
+class FactLoad(NamedTuple):
+    """What one load of the fact has read, conformed and published."""
+
+    raw: Mapping[str, DataFrame]
+    lists: SalesLists
+    outlets: DataFrame
+    buyers: DataFrame
+    sales: DataFrame
+    published: DataFrame
+
+
 def stacked_sales(staged: DataFrame, lists: SalesLists, **conformed: DataFrame) -> DataFrame:
     """The staged sales and the conformed feeds, given by table name, in one shape.
 
@@ -68,11 +81,12 @@ def stacked_sales(staged: DataFrame, lists: SalesLists, **conformed: DataFrame)
         "indication_feed": {"market": "EC", "is_excluded": 1},
         "weekly_feed": outlet_channel,
     }
-    sales = feeds.with_market(staged, lists)
+    sales = feeds.with_market(staged, lists).withColumn("source_table", F.lit("staged_sales"))
     for table, rows in conformed.items():
         if table == "weekly_feed":
             rows = feeds.with_exclusion_score(rows, lists)
-        values = _FEED_DEFAULTS | own_values[table] | {"feed_id": lists.import_id(table)}
+        origin = {"source_table": table, "feed_id": lists.import_id(table)}
+        values = _FEED_DEFAULTS | own_values[table] | origin
         rows = rows.withColumns({name: F.lit(value) for name, value in values.items()})
         sales = sales.unionByName(rows, allowMissingColumns=True)
     return sales
@@ -85,6 +99,36 @@ def sales_fact(sales: DataFrame, buyers: DataFrame, lists: SalesLists) -> DataFr
     return labelled.withColumn("outlet_id", F.lit(None).cast("bigint")).selectExpr(*FACT_COLUMNS)
 
 
+def summed_with_copies(
+    sales: DataFrame, buyers: DataFrame, lookups: DataFrame, *keys: str
+) -> DataFrame:
+    """The ``row_count`` and ``qty`` of sales that the fact treats alike, without building the fact.
+
+    Sales are summed by ``keys`` and their ids. ``label_copies`` says how often the labels put each
+    into the fact, and ``copies`` how often labels and affiliations do together. Only the keys with
+    several matches are joined.
+    """
+
+    def times_matches(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame:
+        several = matches.groupBy(key).count().where("count > 1")
+        copies = F.col("copies") * F.coalesce("count", F.lit(1))
+        return lookup_join(rows, several, key).withColumn("copies", copies).drop("count")
+
+    ids = [dimension.id_column for dimension in DIMENSIONS]
+    sums = sales.groupBy(*keys, *ids, "entity_id").agg(
+        F.count("*").alias("row_count"), F.sum("qty").alias("qty"), F.lit(1).alias("copies")
+    )
+    for id_column, list_name, listed_id, _ in DIMENSIONS:
+        listed = code_list(lookups, list_name).selectExpr(f"{listed_id} AS {id_column}")
+        sums = times_matches(sums, listed, id_column)
+    return times_matches(sums.withColumn("label_copies", F.col("copies")), buyers, "entity_id")
+
+
+def total_qty(times: str) -> Column:
+    """Aggregate: the sum of ``qty``, each that many times. Narrower types keep all its places."""
+    return total(F.expr(f"CAST(qty AS decimal(27,8)) * CAST({times} AS decimal(10,0))"), scale=8)
+
+
 def masked_extract(
     sales: DataFrame, lookups: DataFrame, entity_master: DataFrame, rules: SalesRules = SalesRules()
 ) -> DataFrame:

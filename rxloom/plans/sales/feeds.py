@@ -13,6 +13,7 @@ from rxloom.operators.joins import with_match_flag
 from rxloom.operators.ordering import with_row_number
 from rxloom.plans.sales import matching
 from rxloom.plans.sales.rules import SalesLists, SalesRules
+from rxloom.sources.scratch import materialize
 
 _UNIT_FACTOR = "CAST(coalesce(factor, 1) AS decimal(12,4))"
 
@@ -127,7 +128,8 @@ def numbered_weekly_sales(
     weekly_feed: DataFrame, lists: SalesLists, outlets: DataFrame
 ) -> DataFrame:
     """:func:`weekly_sales` with a ``row_id`` in date order."""
-    sales = weekly_sales(weekly_feed, lists, outlets)
+    # Sorting reads its input twice, so the joins' result is stored first.
+    sales = materialize(weekly_sales(weekly_feed, lists, outlets))
     return with_row_number(sales, ["transaction_date"], "row_id")
 
 

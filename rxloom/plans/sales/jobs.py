@@ -1,5 +1,6 @@
 """Entry points of the sales jobs."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from rxloom.parallel import in_parallel
 from rxloom.plans.organizations.attribution import read_buyers
 from rxloom.plans.organizations.jobs import outlet_rollup
-from rxloom.plans.sales import fact, feeds, reload, reports
+from rxloom.plans.sales import fact, feeds, reconciliation, reload, reports
 from rxloom.plans.sales.rules import SalesLists, SalesRules, resolved_feeds
 from rxloom.settings import AS_OF
 from rxloom.sources.scratch import materialize
@@ -25,33 +26,45 @@ def sales_fact_load(
 ) -> DataFrame:
     """Rebuild the sales fact from the staged sales and the three outlet feeds.
 
-    On the way, the usable pack rows of all brands are published as the table ``pack_staging``.
+    The table ``sales_fact`` is stored by ``sale_month``. On the way, the usable pack rows of all
+    brands are published as the table ``pack_staging``.
     """
     warehouse = Warehouse(spark, output_dir)
     with warehouse.logged_run("sales_fact_load"):
-        lists = _lists(spark, data_dir, rules)
-        outlets = outlet_rollup(spark, data_dir, one_parent=rules.one_parent)
-        staged, pack, indication, weekly = read_tables(
-            spark, data_dir, "staged_sales", "pack_feed", "indication_feed", "weekly_feed"
-        )
-        # The parts don't depend on each other. Storing the buyers tells Spark their size, so it
-        # shuffles the sales only if they are too many to broadcast.
-        pack_sales, indication_sales, weekly_sales, all_buyers, _ = in_parallel(
-            spark,
-            lambda: feeds.numbered_pack_sales(pack, lists, outlets),
-            lambda: feeds.indication_sales(indication, lists, outlets),
-            lambda: feeds.numbered_weekly_sales(weekly, lists, outlets),
-            lambda: materialize(read_buyers(spark, data_dir)),
-            lambda: warehouse.table("pack_staging").replace(feeds.usable_packs(pack, lists)),
-        )
-        sales = fact.stacked_sales(
-            staged,
-            lists,
-            pack_feed=pack_sales,
-            indication_feed=indication_sales,
-            weekly_feed=weekly_sales,
-        )
-        return warehouse.table("sales_fact").replace(fact.sales_fact(sales, all_buyers, lists))
+        return _load_fact(warehouse, data_dir, rules, "sales_fact").published
+
+
+def sales_fact_single_parent(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: SalesRules = SalesRules(),
+) -> DataFrame:
+    """Rebuild the sales fact as a table of its own, crediting each outlet to one parent only."""
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.logged_run("sales_fact_single_parent"):
+        rules = replace(rules, one_parent=True)
+        return _load_fact(warehouse, data_dir, rules, "sales_fact_single_parent").published
+
+
+def sales_fact_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: SalesRules = SalesRules(),
+) -> DataFrame:
+    """Rebuild the sales fact, and give each feed's control totals from raw rows to published ones.
+
+    The run fails, naming the feeds, if the table that is read back doesn't have those totals.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.logged_run("sales_fact_reconciliation"):
+        load = _load_fact(warehouse, data_dir, rules, "sales_fact")
+        totals = materialize(reconciliation.control_totals(load))
+        reconciliation.check_published(totals, load.published)
+        return warehouse.table("sales_control_totals").replace(totals)
 
 
 def resolve_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,46 +73,63 @@ def resolve_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved_feeds(*tables)
 
 
-def staged_market_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_market_tagging(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = SalesRules()
+) -> DataFrame:
     """Tag every staged sale with its market."""
-    tagged = feeds.with_market(read_table(spark, data_dir, "staged_sales"), _lists(spark, data_dir))
+    staged = read_table(spark, data_dir, "staged_sales")
+    tagged = feeds.with_market(staged, _lists(spark, data_dir, rules))
     return tagged.select("row_id", "feed_id", "product_id", "transaction_date", "qty", "market")
 
 
-def conform_pack_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_pack_feed(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = SalesRules()
+) -> DataFrame:
     """Turn the pack feed into numbered sales by period, pack and credited organization."""
-    return feeds.numbered_pack_sales(*_feed_inputs(spark, data_dir, "pack_feed"))
+    return feeds.numbered_pack_sales(*_feed_inputs(spark, data_dir, "pack_feed", rules))
 
 
-def conform_indication_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_indication_feed(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = SalesRules()
+) -> DataFrame:
     """Allocate the monthly feed's units to indications, with dose units and a confidence level."""
-    return feeds.indication_sales(*_feed_inputs(spark, data_dir, "indication_feed"))
+    return feeds.indication_sales(*_feed_inputs(spark, data_dir, "indication_feed", rules))
 
 
-def conform_weekly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_weekly_feed(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = SalesRules()
+) -> DataFrame:
     """Turn the weekly feed into numbered sales by product and credited organization."""
-    return feeds.numbered_weekly_sales(*_feed_inputs(spark, data_dir, "weekly_feed"))
+    return feeds.numbered_weekly_sales(*_feed_inputs(spark, data_dir, "weekly_feed", rules))
 
 
 def weekly_exclusion_update(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: SalesRules = SalesRules(),
 ) -> DataFrame:
     """Score the stored weekly sales by the current exclusion rules, storing them first if needed.
 
     After a change of the rules, this updates the table without conforming the feed again.
     """
-    table = Warehouse(spark, output_dir).table("weekly_sales")
-    weekly, lists, outlets = _feed_inputs(spark, data_dir, "weekly_feed")
-    if not table.exists():
-        conformed = feeds.weekly_sales(weekly, lists, outlets)
-        table.replace(conformed.withColumn("is_excluded", F.lit(0)))
-    return table.replace(feeds.with_exclusion_score(table.read(), lists)).drop("product_key")
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.table("weekly_sales")
+    with warehouse.logged_run("weekly_exclusion_update"):
+        weekly, lists, outlets = _feed_inputs(spark, data_dir, "weekly_feed", rules)
+        if not table.exists():
+            conformed = feeds.weekly_sales(weekly, lists, outlets)
+            table.replace(conformed.withColumn("is_excluded", F.lit(0)))
+        return table.replace(feeds.with_exclusion_score(table.read(), lists)).drop("product_key")
 
 
-def masked_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_sales_extract(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = SalesRules()
+) -> DataFrame:
     """Label the staged sales and mask their sensitive source ids, for outside readers."""
     tables = read_tables(spark, data_dir, "staged_sales", "lookups", "entity_master")
-    return fact.masked_extract(*tables)
+    return fact.masked_extract(*tables, rules)
 
 
 def sales_month_reload(
@@ -110,27 +140,34 @@ def sales_month_reload(
     The table must already hold the sales loaded until that day. If it doesn't exist, it is first
     filled with them.
     """
-    table = Warehouse(spark, output_dir).table("sales_by_month", partition_by=reload.MONTH)
-    sales = reload.with_month(read_table(spark, data_dir, "staged_sales"))
-    is_new = F.to_date("loaded_at") > since
-    if not table.exists():
-        reload.store_months(table, sales.where(~is_new))
-    return reload.reload_months(table, sales, sales.where(is_new))
-
-
-def market_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.table("sales_by_month", partition_by=reload.MONTH)
+    with warehouse.logged_run("sales_month_reload", since):
+        sales = reload.with_month(read_table(spark, data_dir, "staged_sales"))
+        is_new = F.to_date("loaded_at") > since
+        if not table.exists():
+            table.replace(sales.where(~is_new))
+        report = reload.reload_months(table, sales, sales.where(is_new))
+        return warehouse.table("sales_reload_report").replace(report)
+
+
+def market_share_monthly(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = SalesRules()
+) -> DataFrame:
     """Give each product's monthly share of its market, from the fact's included sales."""
-    lists, outlets = _lists(spark, data_dir), outlet_rollup(spark, data_dir)
-    staged, weekly = read_tables(spark, data_dir, "staged_sales", "weekly_feed")
+    weekly, lists, outlets = _feed_inputs(spark, data_dir, "weekly_feed", rules)
+    staged = read_table(spark, data_dir, "staged_sales")
     # The other two feeds bring only excluded sales, which have no share.
     weekly_sales = feeds.weekly_sales(weekly, lists, outlets)
     sales = fact.stacked_sales(staged, lists, weekly_feed=weekly_sales)
-    return reports.market_shares(fact.sales_fact(sales, read_buyers(spark, data_dir), lists))
+    return reports.market_shares(sales, read_buyers(spark, data_dir), lists.lookups)
 
 
-def indication_mix_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+def indication_mix_quarterly(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = SalesRules()
+) -> DataFrame:
     """Show how each product's quarterly dose units divide among its indications."""
-    return reports.indication_mix(conform_indication_feed(spark, data_dir))
+    return reports.indication_mix(conform_indication_feed(spark, data_dir, rules=rules))
 
 
 def top_accounts(
@@ -146,21 +183,57 @@ def prescriber_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.prescriber_deciles(*tables)
 
 
+def prescriber_adoption(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Explain each product's quarters by new, continuing, returning and lapsed prescribers."""
+    tables = read_tables(spark, data_dir, "staged_sales", "entity_master")
+    return reports.prescriber_adoption(*tables, as_of)
+
+
 def approx_buyer_reach(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of each product's monthly buyers, and estimate its reach from the sketches."""
-    sketches = reports.buyer_sketches(read_table(spark, data_dir, "staged_sales"))
-    stored = Warehouse(spark, output_dir).table("buyer_sketches").replace(sketches)
-    return reports.buyer_reach(stored)
-
-
-def _lists(spark: SparkSession, data_dir: str, rules: SalesRules = SalesRules()) -> SalesLists:
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.logged_run("approx_buyer_reach"):
+        sketches = reports.buyer_sketches(read_table(spark, data_dir, "staged_sales"))
+        return reports.buyer_reach(warehouse.table("buyer_sketches").replace(sketches))
+
+
+def _load_fact(warehouse: Warehouse, data_dir: str, rules: SalesRules, name: str) -> fact.FactLoad:
+    spark = warehouse.spark
+    tables = ("staged_sales", "pack_feed", "indication_feed", "weekly_feed")
+    # Storing the buyers tells Spark their size, so it shuffles the sales only if they are too many
+    # to broadcast. The outlets are stored because every feed reads them.
+    raw, lists, outlets, all_buyers = in_parallel(
+        spark,
+        lambda: dict(zip(tables, read_tables(spark, data_dir, *tables))),
+        lambda: _lists(spark, data_dir, rules),
+        lambda: materialize(outlet_rollup(spark, data_dir, one_parent=rules.one_parent)),
+        lambda: materialize(read_buyers(spark, data_dir)),
+    )
+
+    def pack_sales() -> DataFrame:
+        packs = warehouse.table("pack_staging").replace(feeds.usable_packs(raw["pack_feed"], lists))
+        return feeds.numbered_pack_sales(packs, lists, outlets)
+
+    feed_sales = in_parallel(
+        spark,
+        pack_sales,
+        lambda: feeds.indication_sales(raw["indication_feed"], lists, outlets),
+        lambda: feeds.numbered_weekly_sales(raw["weekly_feed"], lists, outlets),
+    )
+    sales = fact.stacked_sales(raw["staged_sales"], lists, **dict(zip(tables[1:], feed_sales)))
+    rows = reload.with_month(fact.sales_fact(sales, all_buyers, lists))
+    published = warehouse.table(name, partition_by=reload.MONTH).replace(rows).drop(reload.MONTH)
+    return fact.FactLoad(raw, lists, outlets, all_buyers, sales, published)
+
+
+def _lists(spark: SparkSession, data_dir: str, rules: SalesRules) -> SalesLists:
     return SalesLists(read_table(spark, data_dir, "lookups"), rules)
 
 
 def _feed_inputs(
-    spark: SparkSession, data_dir: str, table: str
+    spark: SparkSession, data_dir: str, table: str, rules: SalesRules
 ) -> tuple[DataFrame, SalesLists, DataFrame]:
-    feed = read_table(spark, data_dir, table)
-    return feed, _lists(spark, data_dir), outlet_rollup(spark, data_dir)
+    outlets = outlet_rollup(spark, data_dir, one_parent=rules.one_parent)
+    return read_table(spark, data_dir, table), _lists(spark, data_dir, rules), outlets

@@ -157,6 +157,14 @@ def weekly_requirements(lists: SalesLists, outlets: DataFrame) -> list[Requireme
     ]
 
 
+# Each feed's table, what its rows must match, and its column of units.
+FEEDS = (
+    ("pack_feed", pack_requirements, "pack_units"),
+    ("indication_feed", indication_requirements, "units"),
+    ("weekly_feed", weekly_requirements, "qty"),
+)
+
+
 def _products_of(lists: SalesLists, market: str) -> DataFrame:
     """The products of a market. One without a market belongs to every market."""
     return lists.cleaned("market_product").where(F.coalesce("market", F.lit(market)) == market)

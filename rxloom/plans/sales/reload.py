@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.functions.numbers import total
+from rxloom.sources.scratch import materialize
 from rxloom.sources.stored import StoredTable
 
 MONTH = "sale_month"
@@ -21,24 +22,18 @@ def with_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn(MONTH, F.trunc("transaction_date", "month"))
 
 
-def store_months(table: StoredTable, sales: DataFrame) -> DataFrame:
-    """Replace the months that ``sales`` fall into, and read the whole table back."""
-    # Rebalancing splits a large month over many tasks, and keeps a small one in one file.
-    return table.replace_partitions(sales.hint("rebalance", MONTH))
-
-
 def reload_months(table: StoredTable, sales: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Reload from ``sales`` the months that ``arrivals`` touch, and report on every month."""
     touched = [month for (month,) in arrivals.select(MONTH).distinct().collect()]
-    before = table.read()
-    after = store_months(table, sales.where(_in_months("transaction_date", touched)))
+    before = materialize(table.read().groupBy(MONTH).count())
+    after = table.replace_partitions(sales.where(_in_months("transaction_date", touched)))
     return (
-        after.selectExpr(MONTH, "true AS is_after", "qty")
-        .union(before.selectExpr(MONTH, "false", "NULL"))
+        after.selectExpr(MONTH, "0L AS before", "1 AS after", "qty")
+        .union(before.selectExpr(MONTH, "count", "0", "NULL"))
         .groupBy(MONTH)
         .agg(
-            F.expr("count_if(NOT is_after) AS rows_before"),
-            F.expr("count_if(is_after) AS rows_after"),
+            F.sum("before").alias("rows_before"),
+            F.sum("after").alias("rows_after"),
             total("qty").alias("qty_after"),
         )
         .withColumn("reloaded", F.coalesce(_in_months(MONTH, touched), F.lit(False)))

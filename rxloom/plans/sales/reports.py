@@ -1,16 +1,20 @@
 """Market shares, product mix and rankings of buyers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxloom.functions.columns import not_null
+from rxloom.functions.columns import expressions, not_null
 from rxloom.functions.numbers import ratio, total
 from rxloom.functions.text import clean
 from rxloom.operators.joins import lookup_join
 from rxloom.operators.ordering import with_running_total
 from rxloom.plans.organizations.attribution import IS_TO_ORGANIZATION
+from rxloom.plans.sales.fact import summed_with_copies, total_qty
 from rxloom.sources.schemas import PRESCRIBER
 from rxloom.sources.scratch import materialize
+from rxloom.sources.tables import code_list
 
 TOP_ACCOUNTS = 10
 
@@ -18,15 +22,20 @@ TOP_ACCOUNTS = 10
 SKETCH_PRECISION = 14
 
 
-def market_shares(fact: DataFrame) -> DataFrame:
-    """Each product's monthly share of its market's included sales, and its share a month before."""
+def market_shares(sales: DataFrame, buyers: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each product's monthly share of its market's included sales, and its share a month before.
+
+    ``sales`` are stacked but not labelled. They count as often as the fact would hold them.
+    """
+    listed = lookup_join(sales, code_list(lookups, "product"), "product_id", "left_semi")
+    included = listed.where(not_null("market", "transaction_date")).where("is_excluded = 0")
+    included = included.withColumn("sale_month", F.trunc("transaction_date", "month"))
     by_month = Window.partitionBy("market", "product_id").orderBy("sale_month")
     follows_on = F.lag("sale_month").over(by_month) == F.add_months("sale_month", -1)
     return (
-        fact.where(not_null("market", "product_id", "transaction_date"))
-        .where("is_excluded = 0")
-        .groupBy("market", F.trunc("transaction_date", "month").alias("sale_month"), "product_id")
-        .agg(total("qty", scale=8).alias("qty"))
+        summed_with_copies(included, buyers, lookups, "market", "sale_month")
+        .groupBy("market", "sale_month", "product_id")
+        .agg(total_qty("copies").alias("qty"))
         .withColumn("market_qty", F.sum("qty").over(Window.partitionBy("market", "sale_month")))
         .withColumn("share", ratio("qty", "market_qty"))
         .withColumn("previous_share", F.when(follows_on, F.lag("share").over(by_month)))
@@ -76,13 +85,12 @@ def prescriber_deciles(sales: DataFrame, entity_master: DataFrame) -> DataFrame:
 
     The largest prescribers are in decile 10, and equal volumes share a decile.
     """
-    restricted = entity_master.where(clean("is_restricted") == "Y")
     prescribers = materialize(
         sales.where((F.col("entity_type") == PRESCRIBER) & not_null("entity_id"))
         .groupBy("entity_id")
         .agg(total("qty").alias("qty"))
         .where("qty > 0")
-        .join(restricted, "entity_id", "left_anti")
+        .join(_restricted(entity_master), "entity_id", "left_anti")
     )
     levels = prescribers.groupBy("qty").agg(F.sum("qty").alias("volume"))
     levels = with_running_total(levels, ["qty"], "volume", before="qty_below", overall="overall")
@@ -94,6 +102,53 @@ def prescriber_deciles(sales: DataFrame, entity_master: DataFrame) -> DataFrame:
     )
 
 
+def prescriber_adoption(sales: DataFrame, entity_master: DataFrame, as_of: date) -> DataFrame:
+    """Each product's quarters by the ``stage`` that its unrestricted prescribers are in.
+
+    A prescriber is 'new' in the first quarter with a prescription, 'continuing' straight after
+    another, 'returning' after a pause, and 'lapsed' in the first quarter of a pause.
+    """
+    # A prescriber has one row per product and quarter in this window, however many sales it had.
+    in_order = Window.partitionBy("product_id", "entity_id").orderBy("quarter")
+    active = (
+        sales.where((F.col("entity_type") == PRESCRIBER) & not_null("entity_id", "product_id"))
+        .where(F.expr("is_excluded = 0 AND qty > 0") & (F.col("transaction_date") <= as_of))
+        .groupBy("product_id", "entity_id", F.trunc("transaction_date", "quarter").alias("quarter"))
+        .agg(
+            *expressions(
+                "sum(qty) AS qty",
+                "count_if(is_new_patient = 1) AS new_patients",
+                "count_if(is_new_fill = 1) AS new_fills",
+            )
+        )
+        .join(_restricted(entity_master), "entity_id", "left_anti")
+        .withColumn("before", F.lag(F.struct("quarter", "qty")).over(in_order))
+        .withColumn("next_active", F.lead("quarter").over(in_order))
+    )
+    stages = active.selectExpr(
+        "*",
+        "add_months(quarter, 3) AS next_quarter",
+        """CASE WHEN before IS NULL THEN 'new'
+                WHEN add_months(before.quarter, 3) = quarter THEN 'continuing'
+                ELSE 'returning' END AS stage""",
+    ).selectExpr(
+        "product_id",
+        """stack(2,
+            quarter, stage, qty, if(stage = 'continuing', before.qty, NULL), new_patients, new_fills,
+            nullif(next_quarter, next_active), 'lapsed', NULL, qty, 0L, 0L
+        ) AS (sale_quarter, stage, qty, previous_qty, new_patients, new_fills)""",
+    )
+    return (
+        stages.where(F.col("sale_quarter") <= as_of)
+        .groupBy("product_id", "sale_quarter", "stage")
+        .agg(
+            F.count("*").alias("prescribers"),
+            *(total(name).alias(name) for name in ("qty", "previous_qty")),
+            *(F.sum(name).alias(name) for name in ("new_patients", "new_fills")),
+        )
+    )
+
+
 def buyer_sketches(sales: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the buyers of each product and month."""
     return (
@@ -112,3 +167,7 @@ def buyer_reach(sketches: DataFrame) -> DataFrame:
         .groupBy("product_id", "grain", "period_start")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"))
     )
+
+
+def _restricted(entity_master: DataFrame) -> DataFrame:
+    return entity_master.where(clean("is_restricted") == "Y")

@@ -63,6 +63,35 @@ def restated_history(history: DataFrame, current: DataFrame, overrides: DataFram
     return history.join(current.unionByName(kept).distinct(), ["history_id", "src_id"])
 
 
+def restated_history_sql(history: str, overrides: str) -> str:
+    """:func:`restated_history` of all current versions as Spark SQL over two named tables.
+
+    A view that outlasts its session has to be given as text.
+    """
+    payload = ", ".join(TRADE_PAYLOAD)
+    return f"""
+        WITH contents AS (
+            SELECT src_id, unhex(sha2(upper(concat_ws('', {payload})), 256)) AS content,
+                   min(history_id) AS first_id, max(history_id) AS last_id
+            FROM {history}
+            GROUP BY ALL
+        ), latest AS (
+            SELECT src_id, max_by(first_id, last_id) AS history_id,
+                   if(count(*) > 1, 'Y', 'N') AS is_restatement
+            FROM contents
+            WHERE src_id IS NOT NULL
+            GROUP BY src_id
+        ), originals AS (
+            SELECT min(first_id) AS first_id FROM contents GROUP BY content
+        ), chosen AS (
+            SELECT latest.* FROM latest LEFT SEMI JOIN originals ON first_id = history_id
+            UNION
+            SELECT src_id, ref_history_id, 'N' FROM {overrides}
+        )
+        SELECT history_id, src_id, {payload}, loaded_at, is_restatement
+        FROM {history} JOIN chosen USING (history_id, src_id)"""
+
+
 def cross_key_duplicates(history: DataFrame) -> DataFrame:
     """The records without a current version, because another sent their latest content first."""
     contents = materialize(_record_contents(history))
@@ -113,18 +142,17 @@ def merge_arrivals(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> Non
 
     A second, narrow table remembers every version, so that a revert to content from an earlier
     batch is recognized. Batches may come in any order and may overlap. One that was already
-    applied is skipped, and one that was stopped between the two tables is completed.
+    applied is skipped, and one that was stopped between the two tables is completed. A batch
+    reads and rewrites only the partitions of its own records.
     """
     known, current = warehouse.table("known_versions"), warehouse.table("current_versions")
     if current.has_applied(batch):
         return
-    arrivals = arrivals.where(not_null("src_id"))
-    known.append(versions(arrivals, *_MERGED_FIELDS), batch)
+    arrivals = materialize(versions(arrivals.where(not_null("src_id")), *_MERGED_FIELDS))
+    known.upsert(arrivals, ["src_id", "history_id"], batch)
 
-    touched = arrivals.select("src_id").distinct()
     records = (
-        lookup_join(known.read(), touched, "src_id", "left_semi")
-        .distinct()
+        known.read_matching(arrivals.select("src_id"))
         .groupBy("src_id", "content")
         .agg(
             F.min(F.struct("history_id", *_MERGED_FIELDS)).alias("first"),

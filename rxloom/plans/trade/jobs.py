@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxloom.functions.dates import month_end_before
-from rxloom.plans.trade import changes, current, totals
+from rxloom.plans.trade import changes, current, sell_through, totals
 from rxloom.settings import AS_OF, SERIES_START
 from rxloom.sources.tables import read_table, read_tables
 from rxloom.sources.warehouse import Warehouse
@@ -45,19 +45,18 @@ def current_versions_merge(
     """Merge the history, batch by batch, into a stored table of current records.
 
     The batches are the rows loaded before the month of ``as_of``, from then until ``as_of``, and
-    after it. Run again on the same output folder, after a stop or a month later, the job goes on
-    with the first batch that is not yet applied.
+    after it. A batch is known by the count and checksum of all versions up to its end. So a run on
+    the same output folder goes on with the first batch that is new or has gained rows.
     """
     warehouse = Warehouse(spark, output_dir)
-    history = _history(spark, data_dir)
-    loaded, month_before = F.to_date("loaded_at"), month_end_before(as_of)
-    batches = {
-        f"until {month_before}": loaded <= month_before,
-        f"until {as_of}": (loaded > month_before) & (loaded <= as_of),
-        f"after {as_of}": loaded > as_of,
-    }
-    for name, arrived in batches.items():
-        current.merge_arrivals(warehouse, history.where(arrived), name)
+    loaded = F.to_date("loaded_at")
+    batch = F.when(loaded <= month_end_before(as_of), 0).when(loaded <= as_of, 1).otherwise(2)
+    with warehouse.logged_run("current_versions_merge", as_of):
+        history = _history(spark, data_dir)
+        hashes = (F.when(batch <= number, F.xxhash64("history_id")) for number in range(3))
+        names = history.agg(*(F.concat_ws(" ", F.count(h), F.bit_xor(h)) for h in hashes)).first()
+        for number, name in enumerate(names):
+            current.merge_arrivals(warehouse, history.where(batch == number), name)
     return warehouse.table("current_versions").read()
 
 
@@ -103,6 +102,13 @@ def trade_totals_as_known(
     return totals.totals_as_known(_history(spark, data_dir), start, as_of)
 
 
+def distributor_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the distributors' monthly sales of each pack against what outlets and pharmacies took."""
+    takers = read_tables(spark, data_dir, "site_inventory", "pack_feed", "indication_feed")
+    history, overrides = read_tables(spark, data_dir, "trade_history", "trade_overrides")
+    return sell_through.sell_through(sell_through.counted_versions(history, overrides), *takers)
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trade_history")
 

@@ -6,24 +6,31 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The name of the empty file that marks a folder as made by this process. Spark ignores it.
+_OWN_MARK = f"_made_by_{uuid4().hex}"
+
 
 class SharedPath:
     """A file or folder reached through Hadoop's file system API, with the session's credentials."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, file_system: Any = None):
+        self.spark = spark
         self._text = str(path).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = file_system or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self._text}/{name}")
+        return SharedPath(self.spark, f"{self._text}/{name}", self._fs)
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The path with its scheme and host, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """The qualified path with its special characters escaped."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
@@ -41,9 +48,19 @@ class SharedPath:
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename, refusing to replace anything."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not create {target}; is another run writing there?")
 
+    def mark_as_own(self) -> None:
+        """Note in a folder that this process has just made it."""
+        self._fs.createNewFile((self / _OWN_MARK)._path)
+
+    def remove_if_own(self) -> None:
+        """Remove a folder that this process made and marked. Any other is left alone."""
+        if (self / _OWN_MARK).exists():
+            self._fs.delete(self._path, True)
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:
@@ -53,7 +70,7 @@ class SharedPath:
 
     def create_json(self, value: Any) -> None:
         """Write a new file under a hidden name and rename it, so it appears whole or not at all."""
-        draft = SharedPath(self._spark, f"{self._text.rpartition('/')[0]}/.{uuid4().hex}")
+        draft = SharedPath(self.spark, f"{self._text.rpartition('/')[0]}/.{uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(json.dumps(value, default=str).encode())

@@ -1,41 +1,49 @@
-"""Output tables whose changes are all-or-nothing and can be repeated safely.
+"""Output tables: plain Parquet folders whose changes survive a stop and can be repeated safely.
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write
-goes to a folder of its own, and then a small version file names the folders that make up the
-table::
+``<warehouse>/<table>`` holds the current rows and nothing else, so any Parquet reader can read it.
+Spark's own overwrite would delete the old rows before the new ones exist. So a change is first
+written aside, then recorded, and only then renamed into place::
 
-    <table>/data/write_id=00000002-<unique>/...parquet
-    <table>/versions/00000002.json
+    <warehouse>/_state/<table>/drafts/<unique>/    rows that are not published yet
+    <warehouse>/_state/<table>/versions/<n>.json   the change, and the batches applied so far
+    <warehouse>/_state/<table>/retired/<n>/        rows of earlier runs that the change replaced
 
-A write that stops midway is named by no version, so no reader sees it, and a table can be
-rewritten from its own rows. One job at a time may write to a table.
+A draft that was never recorded is never seen. A recorded one is put in place by the next job that
+opens the table. One job at a time may work on a table.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxloom.operators.joins import lookup_join
 from rxloom.sources.files import SharedPath
+from rxloom.sources.scratch import dropping_work_tables, materialize
 
 # A batch is known by a name, or by an ascending number such as a stream gives it.
 Batch = str | int | None
+Change = Literal["table", "partitions", "append"]
 
-# Upserts are kept beside the table and merged on reading, until there are this many.
-MAX_PENDING_UPSERTS = 8
+# An upserted table without a partition column gets this one, a hash of its first key column. The
+# session setting says how many values it has; changing that rewrites the table once.
+KEY_BUCKET = "key_bucket"
+KEY_BUCKETS_SETTING = "spark.rxloom.keyBuckets"
+DEFAULT_KEY_BUCKETS = 8
 
-_WRITE_ID = "write_id"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _Version(NamedTuple):
     number: int = 0
+    change: Change = "table"
+    draft: str = ""
     schema: dict | None = None
-    folders: Sequence[str] = ()
-    upserts: Sequence[str] = ()
-    key: Sequence[str] = ()
+    partition_by: str | None = None
+    buckets: int = 0
     batch_names: Sequence[str] = ()
     last_batch_number: int = -1
 
@@ -55,11 +63,11 @@ class _Version(NamedTuple):
 
 
 class StoredTable:
-    """A Parquet table at ``path``, optionally partitioned by one column."""
+    """The Parquet folder ``name`` under ``root``, optionally partitioned by one column."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        self._spark = spark
-        self._root = SharedPath(spark, path)
+    def __init__(self, root: SharedPath, name: str, partition_by: str | None = None):
+        self.path = root / name
+        self._state = root / f"_state/{name}"
         self._partition_by = partition_by
         self._last_seen: _Version | None = None
 
@@ -78,104 +86,126 @@ class StoredTable:
         return self._current().last_batch_number
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later changes don't affect the returned rows."""
-        current = self._current()
-        if not current.number:
-            raise FileNotFoundError(f"no table has been published at {self._root}")
-        return self._rows_of(current)
+        """The table as it is now. Read it anew after a change."""
+        return self._scan().drop(KEY_BUCKET)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows of an upserted table with these leading key columns, from their partitions."""
+        near = self._partitions_of(_bucketed(keys, keys.columns, self._current().buckets))
+        return lookup_join(near.drop(KEY_BUCKET), keys.distinct(), keys.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, whatever columns it had, and read them back."""
-        current = self._current()
-        folders = self._write(rows, current)
-        return self._rows_of(self._publish(current, rows, folders=folders, upserts=()))
+        layout = self._current()._replace(partition_by=self._partition_by, buckets=0)
+        self._commit(layout, "table", rows)
+        return self.read()
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that ``rows`` fall into; the others keep their files."""
         if not self._partition_by:
-            raise ValueError(f"{self._root} was not opened as a partitioned table")
-        current = self._to_extend(rows)
-        written = self._write(rows, current)
-        newest = {folder.rpartition("/")[2]: folder for folder in [*current.folders, *written]}
-        return self._rows_of(self._publish(current, rows, folders=list(newest.values())))
+            raise ValueError(f"{self.path} was not opened as a partitioned table")
+        self._commit(self._to_extend(rows, self._partition_by), "partitions", rows)
+        return self.read()
 
     def append(self, rows: DataFrame, batch: Batch = None) -> None:
-        """Add ``rows``, unless the table already has that batch."""
-        current = self._to_extend(rows)
+        """Add ``rows`` to an unpartitioned table, unless it already has that batch."""
+        current = self._to_extend(rows, None)
         if not current.includes(batch):
-            folders = [*current.folders, *self._write(rows, current)]
-            self._publish(current.including(batch), rows, folders=folders)
+            self._commit(current.including(batch), "append", rows)
 
+    @dropping_work_tables()
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, unless it has that batch.
 
-        Only the changed rows are written, except when the pending upserts are due to be merged.
+        Only the partitions that ``rows`` fall into are read and rewritten. A partition column
+        must be part of the key.
         """
-        current = self._to_extend(rows, key)
+        current = self._to_extend(rows, self._partition_by or KEY_BUCKET)
         if current.includes(batch):
             return
-        written = self._write(rows, current)
-        if not current.number:
-            changed = current._replace(folders=written)
-        else:
-            changed = current._replace(upserts=[*current.upserts, *written], key=list(key))
-        if len(changed.upserts) >= MAX_PENDING_UPSERTS:
-            merged = self._write(self._rows_of(changed), current)
-            changed = changed._replace(folders=merged, upserts=())
-        self._publish(changed.including(batch), rows)
-
-    def unused_folders(self) -> list[str]:
-        """Data folders of superseded or failed writes, for a retention job to clear away."""
+        setting = rows.sparkSession.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS))
+        buckets = 0 if self._partition_by else int(setting)
+        rows = _bucketed(rows, key, buckets)
+        change = "partitions" if buckets == current.buckets else "table"
+        if current.number:
+            rows = materialize(rows)
+            stored = self._partitions_of(rows) if change == "partitions" else self._scan()
+            kept = stored.join(rows, [stored[k].eqNullSafe(rows[k]) for k in key], "left_anti")
+            rows = rows.unionByName(_bucketed(kept, key, buckets))
+        self._commit(current.including(batch)._replace(buckets=buckets), change, rows)
+
+    def _scan(self) -> DataFrame:
         current = self._current()
-        in_use = {folder.partition("/")[0] for folder in [*current.folders, *current.upserts]}
-        data = self._root / "data"
-        return [f"{data}/{name}" for name in data.names() if name not in in_use]
+        if not current.number:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        schema = StructType.fromJson(current.schema)
+        rows = self.path.spark.read.schema(schema).parquet(str(self.path))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        column = F.col(self._current().partition_by)
+        touched = [value for (value,) in rows.select(column).distinct().collect()]
+        return self._scan().where(column.isin(touched) | (column.isNull() & F.lit(None in touched)))
 
     def _current(self) -> _Version:
         # Listing is slow on a table with many versions, so it is done only if there is a new one.
         if not self._last_seen or self._version_file(self._last_seen.number + 1).exists():
-            versions = self._root / "versions"
+            versions = self._state / "versions"
             names = versions.names()
-            fields = (versions / names[-1]).read_json() if names else {}
-            self._last_seen = _Version(**fields)
+            self._put_in_place(_Version(**((versions / names[-1]).read_json() if names else {})))
         return self._last_seen
 
-    def _to_extend(self, rows: DataFrame, key: Sequence[str] = ()) -> _Version:
+    def _to_extend(self, rows: DataFrame, partition_by: str | None) -> _Version:
         """The current version, after checking that ``rows`` can be stored beside its rows."""
         current = self._current()
-        stored = StructType.fromJson(current.schema) if current.schema else rows.schema
-        if stored.simpleString() != rows.schema.simpleString():
-            raise ValueError(f"{self._root} has other columns: {stored.simpleString()}")
-        if current.upserts and list(key) != current.key:
-            raise ValueError(f"{self._root} is being upserted by {current.key}")
-        return current
+        if current.number:
+            fields = StructType.fromJson(current.schema)
+            stored = StructType([field for field in fields if field.name != KEY_BUCKET])
+            if stored.simpleString() != rows.schema.simpleString():
+                raise ValueError(f"{self.path} has other columns: {stored.simpleString()}")
+            if current.partition_by != partition_by:
+                raise ValueError(f"{self.path} is partitioned by {current.partition_by}")
+        return current._replace(partition_by=partition_by)
 
     def _version_file(self, number: int) -> SharedPath:
-        return self._root / f"versions/{number:08d}.json"
-
-    def _write(self, rows: DataFrame, after: _Version) -> list[str]:
-        name = f"{_WRITE_ID}={after.number + 1:08d}-{uuid4().hex}"
-        target = self._root / f"data/{name}"
-        rows.write.parquet(str(target), partitionBy=self._partition_by)
-        return [f"{name}/{part}" for part in target.names()] if self._partition_by else [name]
-
-    def _publish(self, after: _Version, rows: DataFrame, **changes) -> _Version:
-        version = after._replace(number=after.number + 1, schema=rows.schema.jsonValue(), **changes)
+        return self._state / f"versions/{number:08d}.json"
+
+    def _commit(self, after: _Version, change: Change, rows: DataFrame) -> None:
+        version = after._replace(
+            number=after.number + 1,
+            change=change if after.number else "table",
+            draft=uuid4().hex,
+            schema=rows.schema.jsonValue(),
+        )
+        draft, column = self._state / f"drafts/{version.draft}", version.partition_by
+        if column:
+            # Rebalancing splits a large partition over many tasks, and keeps a small one in one file.
+            rows.hint("rebalance", column).write.parquet(str(draft), partitionBy=column)
+            if version.change == "table" and not draft.names():
+                # A reader needs one file to learn the columns from.
+                rows.drop(column).limit(0).write.parquet(f"{draft}/{column}={_NULL_PARTITION}")
+            for name in draft.names():
+                (draft / name).mark_as_own()
+        else:
+            rows.write.parquet(str(draft))
+        draft.mark_as_own()
         self._version_file(version.number).create_json(version._asdict())
+        self._put_in_place(version)
+
+    def _put_in_place(self, version: _Version) -> None:
+        """Move whatever is left of a recorded draft into the table."""
+        draft = self._state / f"drafts/{version.draft}"
+        retired = self._state / f"retired/{version.number:08d}"
+        if version.number and draft.exists():
+            for part in [""] if version.change == "table" else draft.names():
+                target = self.path / part
+                if target.exists():
+                    target.move_to(retired / part)
+                (draft / part).move_to(target)
+                (retired / part).remove_if_own()
+            draft.remove_if_own()
         self._last_seen = version
-        return version
-
-    def _rows_of(self, version: _Version) -> DataFrame:
-        rows = self._scan(version.folders, version.schema)
-        if version.upserts:
-            upserts = self._scan(version.upserts, version.schema)
-            newest_first = Window.partitionBy(*version.key).orderBy(F.desc(_WRITE_ID))
-            newest = upserts.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-            same_key = [rows[name].eqNullSafe(upserts[name]) for name in version.key]
-            rows = rows.join(upserts, same_key, "left_anti").unionByName(newest.drop("_age"))
-        return rows.selectExpr(*(f"`{column['name']}`" for column in version.schema["fields"]))
-
-    def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
-        data = f"{self._root}/data"
-        reader = self._spark.read.schema(StructType.fromJson(schema).add(_WRITE_ID, "string"))
-        return reader.option("basePath", data).parquet(*(f"{data}/{name}" for name in folders))
+
+
+def _bucketed(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    return rows.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(key[0]), buckets)) if buckets else rows

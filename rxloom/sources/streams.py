@@ -33,10 +33,14 @@ def read_folder(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def to_table(
-    changes: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str] | None = None
+    changes: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    key: Sequence[str] | None = None,
+    partition_by: str | None = None,
 ) -> DataStreamWriter:
     """A writer that upserts each batch's changed rows into a table; without a key it appends."""
-    table = warehouse.table(name)
+    table = warehouse.table(name, partition_by)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):

@@ -1,4 +1,6 @@
-"""The source tables: one Parquet file or folder ``<name>.parquet`` each in a data folder."""
+"""Reading the source tables, from a data folder or by name from the session's catalog."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,27 +8,37 @@ from pyspark.sql.types import StructType
 
 from rxloom.sources.schemas import SCHEMAS
 
+# Where the tables are, as every job's ``data_dir`` may say it: a folder with a Parquet file or
+# folder ``<table>.parquet`` each, ``catalog:<database>``, or each table's qualified name.
+Source = str | Mapping[str, str]
+
+CATALOG_PREFIX = "catalog:"
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it with another type."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def catalog_name(source: Source, name: str) -> str | None:
+    """The qualified name of a source table or view; None if the source is a folder."""
+    if isinstance(source, Mapping):
+        return source[name]
+    if str(source).startswith(CATALOG_PREFIX):
+        return f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
+    return None
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several source tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
-
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """The declared columns of a source table. Extra columns are fine.
 
-def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise :class:`SchemaMismatch` unless the table has its declared columns and types.
-
-    Reading alone doesn't tell: Spark fills a missing column with nulls. Extra columns are fine.
+    A missing or mistyped column raises :class:`SchemaMismatch`. Spark alone would fill a missing
+    one with nulls, and a load would then replace a good table with an empty one.
     """
-    stored = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
+    if qualified := catalog_name(source, name):
+        table = spark.table(qualified)
+    else:
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+    stored = dict(table.dtypes)
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
     problems = [
         f"{column} should be {expected} but is {stored.get(column, 'missing')}"
@@ -35,6 +47,12 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+    return table if list(stored) == list(declared) else table.selectExpr(*declared)
+
+
+def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    """Read several source tables, in the order named."""
+    return [read_table(spark, source, name) for name in names]
 
 
 def code_list(lookups: DataFrame, name: str) -> DataFrame:

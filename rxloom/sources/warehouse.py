@@ -25,7 +25,7 @@ class Warehouse:
         self.root = SharedPath(spark, output_dir or str(scratch_folder(spark, "output")))
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", partition_by)
+        return StoredTable(self.root, name, partition_by)
 
     def checkpoint(self, stream_name: str) -> str:
         """The checkpoint folder of a stream. It belongs with the tables that the stream writes."""

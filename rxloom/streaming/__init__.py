@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
 Each stream is a function from a streaming DataFrame and a warehouse to a configured writer, so
-the caller chooses the source and the trigger. ``jobs`` backfills them from the stored tables.
+the caller chooses the source and the trigger. ``jobs`` runs them over the files of a table.
 All can be stopped at any point and restarted without losing or repeating a row.
 """

@@ -27,4 +27,4 @@ def monthly_inventory(site_inventory: DataFrame, warehouse: Warehouse) -> DataSt
             )
         )
     )
-    return to_table(months, warehouse, "monthly_inventory", key)
+    return to_table(months, warehouse, "monthly_inventory", key, partition_by="report_month")

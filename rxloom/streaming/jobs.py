@@ -1,96 +1,105 @@
-"""Entry points that backfill each stream from its stored table and return what it has written."""
+"""Entry points that bring each stream up to date with its table, and return what it has written.
+
+Run again on the same output folder, a job takes in the files that were added since.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from rxloom.sources.streams import read_folder
-from rxloom.sources.tables import read_table, read_tables
+from rxloom.sources.tables import read_tables
 from rxloom.sources.warehouse import Warehouse
 from rxloom.streaming import inventory, patients, sales, trade
-from rxloom.streaming.backfill import BATCHES, backfill
+from rxloom.streaming.catch_up import Intake, catch_up
 
 
 def stream_restatement_alerts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Raise an alert for each real correction of a distributor record, and none for re-sends."""
-    warehouse = Warehouse(spark, output_dir)
-    history = read_table(spark, data_dir, "trade_history")
     streams = [trade.restatement_alerts]
-    backfill(warehouse, "restatement_alerts", history, streams, batches, order="history_id")
+    warehouse = Warehouse(spark, output_dir)
+    catch_up(warehouse, "stream_restatement_alerts", data_dir, "trade_history", streams, intake)
     return warehouse.table("restatement_alerts").read()
 
 
 def stream_referral_milestones(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep each referral's first milestones and latest status current."""
+    streams = [patients.referral_milestones]
     warehouse = Warehouse(spark, output_dir)
-    log = read_table(spark, data_dir, "status_log")
-    backfill(warehouse, "referral_milestones", log, [patients.referral_milestones], batches)
+    catch_up(warehouse, "stream_referral_milestones", data_dir, "status_log", streams, intake)
     return warehouse.table("referral_milestones").read()
 
 
 def stream_therapy_stints(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep therapy stints current, revising them when shipments or stops come late."""
+    streams = [patients.running_stints]
     warehouse = Warehouse(spark, output_dir)
-    log = read_table(spark, data_dir, "status_log")
-    backfill(warehouse, "running_stints", log, [patients.running_stints], batches)
+    catch_up(warehouse, "stream_therapy_stints", data_dir, "status_log", streams, intake)
     return warehouse.table("running_stints").read()
 
 
 def stream_denial_appeals(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    intake: Intake = Intake(),
+    salts: int = patients.PAIRING_SALTS,
+    delivery_days: int | None = None,
 ) -> DataFrame:
     """Pair each denial with the appeals that follow it."""
+    streams = [partial(patients.denial_appeals, salts=salts, delivery_days=delivery_days)]
     warehouse = Warehouse(spark, output_dir)
-    log = read_table(spark, data_dir, "status_log")
-    backfill(warehouse, "denial_appeals", log, [patients.denial_appeals], batches)
+    catch_up(warehouse, "stream_denial_appeals", data_dir, "status_log", streams, intake)
     return read_folder(warehouse, "denial_appeals")
 
 
 def stream_status_dedup(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Pass on each status event once, although pharmacies send it again under new ids."""
+    streams = [patients.distinct_events]
     warehouse = Warehouse(spark, output_dir)
-    log = read_table(spark, data_dir, "status_log")
-    backfill(warehouse, "status_events", log, [patients.distinct_events], batches)
+    catch_up(warehouse, "stream_status_dedup", data_dir, "status_log", streams, intake)
     return warehouse.table("status_events").read()
 
 
 def stream_inventory_monthly(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep each site's monthly bottles sold, received and on hand current."""
+    streams = [inventory.monthly_inventory]
     warehouse = Warehouse(spark, output_dir)
-    reports = read_table(spark, data_dir, "site_inventory")
-    backfill(warehouse, "monthly_inventory", reports, [inventory.monthly_inventory], batches)
+    catch_up(warehouse, "stream_inventory_monthly", data_dir, "site_inventory", streams, intake)
     return warehouse.table("monthly_inventory").read()
 
 
 def stream_sales_enrichment(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Append arriving sales to a fact folder, with product name and organization tiers."""
+
+    def enrich(arrivals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+        dimensions = read_tables(spark, data_dir, "entity_master", "lookups")
+        return sales.enriched_sales(arrivals, warehouse, *dimensions)
+
     warehouse = Warehouse(spark, output_dir)
-    rows = read_table(spark, data_dir, "staged_sales")
-    rows = rows.select(*sales.KEPT_COLUMNS, "entity_type", "loaded_at")
-    master, lookups = read_tables(spark, data_dir, "entity_master", "lookups")
-    stream = partial(sales.enriched_sales, entity_master=master, lookups=lookups)
-    backfill(warehouse, "enriched_sales", rows, [stream], batches)
+    catch_up(warehouse, "stream_sales_enrichment", data_dir, "staged_sales", [enrich], intake)
     return read_folder(warehouse, "enriched_sales")
 
 
 def stream_weekly_sales(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Total each product's weeks, and set aside the sales that come after their week closed."""
-    warehouse = Warehouse(spark, output_dir)
-    rows = read_table(spark, data_dir, "staged_sales")
     streams = [sales.weekly_totals, sales.set_aside_sales]
-    backfill(warehouse, "weekly_totals", rows, streams, batches)
+    warehouse = Warehouse(spark, output_dir)
+    catch_up(warehouse, "stream_weekly_sales", data_dir, "staged_sales", streams, intake)
     return warehouse.table("weekly_totals").read()

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxloom.functions.columns import expressions
-from rxloom.operators.joins import lookup_join
 from rxloom.plans.patients.statuses import (
     EVENT,
     IS_APPEAL,
@@ -16,14 +15,13 @@ from rxloom.plans.patients.statuses import (
     dated_rows,
 )
 from rxloom.plans.patients.stints import STINT, split_into_stints, therapy_days
+from rxloom.sources.scratch import materialize
 from rxloom.sources.streams import for_each_batch, to_folder, to_table
 from rxloom.sources.warehouse import Warehouse
 
 # A denial and an appeal are paired only if they were loaded at most this far apart.
 PAIRING_DAYS = 180
-# How far a row's loaded_at may lag behind that of rows in earlier batches.
-DELIVERY_DELAY = "30 days"
-# Over how many tasks the denials of one referral are spread.
+# Over how many tasks the denials of one referral are spread by default.
 PAIRING_SALTS = 4
 
 
@@ -54,19 +52,20 @@ def running_stints(status_log: DataFrame, warehouse: Warehouse) -> DataStreamWri
     """Keep the table ``running_stints`` current; an open stint has no ``end_date``.
 
     A late row can move or split any stint of its therapy. So daily counts are kept, and all
-    stints of the therapies that a batch touches are rebuilt from them and replaced together.
+    stints of the therapies that a batch touches are rebuilt from them and replaced together. A
+    batch reads only the partitions of its own patients.
     """
     days, stints = warehouse.table("therapy_days"), warehouse.table("running_stints")
+    day = (*THERAPY, "day")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days.append(therapy_days(batch), batch_id)
-        touched = batch.select(*THERAPY).distinct()
-        their_days = (
-            lookup_join(days.read(), touched, THERAPY, "left_semi")
-            .groupBy(*THERAPY, "day")
-            .agg(*expressions("sum(shipments) AS shipments", "sum(stops) AS stops"))
-        )
-        rebuilt = split_into_stints(their_days).selectExpr(
+        arrived = counts = materialize(therapy_days(batch).drop("transfers"))
+        if not days.has_applied(batch_id):
+            if days.exists():
+                counts = arrived.unionByName(days.read_matching(arrived.select(*day)))
+            sums = expressions("sum(shipments) AS shipments", "sum(stops) AS stops")
+            days.upsert(counts.groupBy(*day).agg(*sums), day, batch_id)
+        rebuilt = split_into_stints(days.read_matching(arrived.select(*THERAPY))).selectExpr(
             *STINT, "start_date", "stop_date AS end_date", "shipments"
         )
         stints.upsert(rebuilt, THERAPY, batch_id)
@@ -77,11 +76,26 @@ def running_stints(status_log: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return for_each_batch(narrow, warehouse, "running_stints", apply)
 
 
-def denial_appeals(status_log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def denial_appeals(
+    status_log: DataFrame,
+    warehouse: Warehouse,
+    salts: int = PAIRING_SALTS,
+    delivery_days: int | None = None,
+) -> DataStreamWriter:
     """Append to the folder ``denial_appeals`` each denial with every appeal on or after its day.
 
-    Either may arrive first. Both are forgotten once no partner can come any more.
+    Either may arrive first, and by default no row is too late. ``delivery_days`` promises that no
+    row's ``loaded_at`` lags further behind those of earlier batches. Rows are then forgotten once
+    no partner can come, and ``catch_up.refuse_late_rows`` tells when the promise was broken.
+
+    A referral's denials are spread over ``salts`` tasks, and each appeal is kept that often. A
+    stream must keep its salts for life, so another number is refused.
     """
+    note = warehouse.root / "_state/denial_appeals/salts.json"
+    if not note.exists():
+        note.create_json(salts)
+    if note.read_json() != salts:
+        raise ValueError(f"this stream was started with {note.read_json()} salts, not {salts}")
     rows = dated_rows(clean_statuses(status_log), REFERRAL)
 
     def side(condition: str, salt: str, name: str) -> DataFrame:
@@ -94,10 +108,12 @@ def denial_appeals(status_log: DataFrame, warehouse: Warehouse) -> DataStreamWri
             # A watermark starts in 1970, and would drop any earlier row as late.
             "greatest(CAST(loaded_at AS timestamp_ltz), timestamp_seconds(1)) AS event_time",
         )
-        return events.withWatermark("event_time", DELIVERY_DELAY).alias(name)
+        if delivery_days is not None:
+            events = events.withWatermark("event_time", f"{delivery_days} days")
+        return events.alias(name)
 
-    denials = side("status = 'DENIED'", f"pmod(hash(status_id), {PAIRING_SALTS})", "denial")
-    appeals = side(IS_APPEAL, f"explode(sequence(0, {PAIRING_SALTS - 1}))", "appeal")
+    denials = side("status = 'DENIED'", f"pmod(hash(status_id), {salts})", "denial")
+    appeals = side(IS_APPEAL, f"explode(sequence(0, {salts - 1}))", "appeal")
     conditions = expressions(
         *(f"denial.{key} = appeal.{key}" for key in (*REFERRAL, "salt")),
         # These bounds let Spark drop old state. Their spare day covers changes of the local clock.

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxloom.functions.columns import not_null
-from rxloom.operators.joins import lookup_join
 from rxloom.operators.sequences import Windows, following, in_sequence, previous, sum_before
 from rxloom.plans.trade.current import versions
+from rxloom.sources.scratch import materialize
 from rxloom.sources.streams import for_each_batch
 from rxloom.sources.warehouse import Warehouse
 
@@ -17,24 +17,21 @@ def restatement_alerts(history: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
     A record's versions must not arrive in a later batch than its newer ones; the stream fails if
     they do. Each record's last version is kept in a table rather than in per-key stream state,
-    so a record that floods a batch can still be spread over many tasks.
+    so a record that floods a batch can still be spread over many tasks. A batch reads only the
+    partitions of its own records.
     """
     alerts, last_seen = warehouse.table("restatement_alerts"), warehouse.table("last_versions")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if last_seen.has_applied(batch_id):
             return
-        rows = versions(batch, "qty_units", F.lit(None).cast("int").alias("alerts_so_far"))
+        rows = materialize(versions(batch, "qty_units", F.expr("int(NULL) AS alerts_so_far")))
         if last_seen.exists():
-            arrived = batch.select("src_id").distinct()
-            rows = rows.unionByName(lookup_join(last_seen.read(), arrived, "src_id", "left_semi"))
-        compared = in_sequence(rows, ["src_id"], ["history_id"], _number_corrections).persist()
-        try:
-            # The alerts go first: once the last versions move on, they can't be worked out again.
-            alerts.append(_alerts(compared), batch_id)
-            last_seen.upsert(_last_versions(compared), ["src_id"], batch_id)
-        finally:
-            compared.unpersist()
+            rows = rows.unionByName(last_seen.read_matching(rows.select("src_id")))
+        compared = materialize(in_sequence(rows, ["src_id"], ["history_id"], _number_corrections))
+        # The alerts go first: once the last versions move on, they can't be worked out again.
+        alerts.append(_alerts(compared), batch_id)
+        last_seen.upsert(_last_versions(compared), ["src_id"], batch_id)
 
     return for_each_batch(history.where(not_null("src_id")), warehouse, "restatement_alerts", apply)
 

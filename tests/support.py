@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
@@ -96,6 +97,24 @@ def local_files(table: DataFrame) -> list[Path]:
     return sorted(Path(unquote(urlparse(uri).path)) for uri in table.inputFiles())
 
 
+@contextmanager
+def only_partitions_with(column: str, value: object, *tables: str) -> Iterator[None]:
+    """Make all other partitions of the tables unreadable, and see that they aren't rewritten."""
+    others = {
+        path: path.read_bytes()
+        for table in tables
+        for path in Path(table).glob("*/*.parquet")
+        if value not in pq.read_table(path.parent)[column].to_pylist()
+    }
+    assert len(others) > len(tables)
+    for path in others:
+        path.write_bytes(b"corrupted on purpose")
+    yield
+    for path, content in others.items():
+        assert path.exists()
+        path.write_bytes(content)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any row order. Only doubles may differ, in the last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

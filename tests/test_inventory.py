@@ -142,3 +142,63 @@ def test_the_hidden_sites_make_up_what_the_lines_lack_of_the_total(spark, data_r
     missing = sold.selectExpr("sum(if(site = 'Total', value, -value))")
     hidden = jobs.inventory_hidden_sites(spark, data_dir).selectExpr("sum(bottles_sold)")
     assert tuples(hidden) == tuples(missing) != [(0,)]
+
+
+def test_a_row_without_a_product_is_still_a_report_of_its_site(spark, tables):
+    rows = [
+        stock("A", "01-10", on_hand="9", product=None),
+        stock("A", "02-10", on_hand="4"),
+        stock("A", "03-20", on_hand="9", product=None),
+        stock("B", "03-01", on_hand="9", product=None),
+    ]
+    months = jobs.month_end_stock(spark, tables(site_inventory=rows), as_of=day("03-31"))
+    assert tuples(months) == [
+        ("A", day("01-31"), 0, 0, 0, day("01-10")),
+        ("A", day("02-28"), 4, 1, 0, day("02-10")),
+        ("A", day("03-31"), 4, 1, 1, day("03-20")),
+        ("B", day("03-31"), 0, 0, 0, day("03-01")),
+    ]
+
+
+def test_the_year_pivot_truncates_each_value_and_keeps_its_total_apart(spark, tables):
+    rows = [*[stock("A", "01-01", "1.9")] * 2, stock("total", "01-02", "5"), stock("7", "03-01", "x")]
+    pivot = jobs.inventory_year_pivot(spark, tables(site_inventory=rows))
+    assert tuples(pivot, "site", "m01", "m02", "m03") == [
+        ("7", None, None, 0),
+        ("A", 2, None, None),
+        ("TOTAL", 5, None, None),
+        ("Total", 7, None, 0),
+    ]
+
+
+def test_cover_looks_back_exactly_28_days(spark, tables):
+    rows = [stock("A", "01-01", "8", "4"), stock("A", "01-28", "2", "5"), stock("A", "01-29", "-2")]
+    assert tuples(jobs.trailing_weeks_on_hand(spark, tables(site_inventory=rows))) == [
+        ("A", day("01-01"), 4, 8, 2),
+        ("A", day("01-28"), 5, 10, 2),
+        ("A", day("01-29"), 0, 0, None),
+    ]
+
+
+def test_only_reports_that_do_not_roll_forward_are_breaks(spark, tables):
+    lots = [stock("A", "01-01", on_hand="5")] * 2
+    rows = [*lots, stock("A", "01-08", "3", "8", "1"), stock("A", "03-01", "2", "5")]
+    breaks = jobs.inventory_rollforward_breaks(spark, tables(site_inventory=rows))
+    assert tuples(breaks) == [("A", "P", day("03-01"), day("01-08"), 6, 5, -1)]
+
+
+def test_a_stockout_lasts_until_a_report_shows_stock(spark, tables):
+    levels = {"01-01": "0", "01-20": "-1", "01-22": "3", "06-20": "", "07-01": "5"}
+    rows = [stock("A", on, on_hand=level) for on, level in levels.items()]
+    assert tuples(jobs.stockout_spells(spark, tables(site_inventory=rows))) == [
+        ("A", "P", day("01-01"), day("01-22"), 2, 21),
+        ("A", "P", day("06-20"), None, 1, 10),
+    ]
+
+
+def test_bottles_and_shipments_meet_under_the_merged_pharmacy(spark, tables):
+    rows = [stock(site, "01-05", "3.9") for site in ("dip-1", "OPT-a-b", "OPT")]
+    shipped = [("OPT", "01-02"), ("DIP", "01-02"), ("KRN", "02-02")]
+    log = [{"pharmacy": code, "status": "Shipped", "status_date": on} for code, on in shipped]
+    compared = jobs.inventory_vs_shipments(spark, tables(site_inventory=rows, status_log=log))
+    assert tuples(compared) == [("KRN", day("02-01"), None, 1, None), ("OPT", day("01-01"), 6, 2, 3)]

@@ -124,11 +124,8 @@ def test_segments_explain_part_of_the_spread(spark, data_root):
     assert result.squared_distance.sum() < 0.9 * check_segments(result, data_dir)
 
 
-@pytest.mark.parametrize(("products", "axes"), [(1, 4096), (3, 4096), (2, 2), (6, 2)])
-def test_each_of_a_few_profiles_gets_a_segment_even_if_their_axes_coincide(
-    spark, tables, monkeypatch, products, axes
-):
-    monkeypatch.setattr(segments, "PRODUCT_AXES", axes)
+@pytest.mark.parametrize("products", [1, 2, 3, 6])
+def test_each_of_a_few_profiles_gets_a_segment(spark, tables, products):
     sales = [{"entity_id": n, "product_id": n % products, "qty": n + 1} for n in range(18)]
     ignored = [{"entity_id": 99, "product_id": 0, "qty": -1}, {"qty": 1}]
     data_dir = tables(staged_sales=sales + ignored)
@@ -138,6 +135,14 @@ def test_each_of_a_few_profiles_gets_a_segment_even_if_their_axes_coincide(
     assert result.squared_distance.sum() == 0
 
 
+def test_products_with_equal_hashes_stay_apart(spark, tables):
+    twins = spark.range(50_000).where("pmod(hash(id), 4096) = 0").orderBy("id").take(2)
+    sales = [{"entity_id": n, "product_id": twins[n % 2].id, "qty": 100} for n in range(8)]
+    sales += [{"entity_id": n, "product_id": -1, "qty": 1 + n} for n in range(8)]
+    found = segments.segment_buyers(read_table(spark, tables(staged_sales=sales), "staged_sales"), 2)
+    assert len({(n % 2, segment) for n, segment in tuples(found, "entity_id", "segment")}) == 2
+
+
 def test_fewer_mixed_profiles_than_segments_are_kept_apart(spark, tables):
     data_dir = tables(**AwkwardTables(seed=6, size=4).tables())
     result = jobs.buyer_segments(spark, data_dir).toPandas()

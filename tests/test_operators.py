@@ -102,10 +102,9 @@ def test_a_hot_key_is_spread_over_tasks(spark, configure):
     assert len({row.task for row in hot}) >= 3
 
 
-def test_hot_keys_beyond_the_list_still_get_exact_results(spark, configure, monkeypatch):
+def test_any_number_of_hot_keys_get_exact_results(spark, configure):
     configure({sequences.HOT_KEY_ROWS_SETTING: 1})
-    monkeypatch.setattr(sequences, "MAX_HOT_KEYS", 2)
-    rows = skewed(spark, 300)
+    rows = skewed(spark, 80_000)
     sizes = in_key_order(rows, count=sequences.count_all())
     assert_same_rows(sizes.select("key", "count").distinct(), rows.groupBy("key").count())
 

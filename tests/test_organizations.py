@@ -1,3 +1,4 @@
+from rxloom.operators import graphs
 from rxloom.plans.organizations import jobs
 from tests.support import tuples
 
@@ -71,3 +72,64 @@ def test_only_a_shared_identifier_of_one_feed_links_entities(spark, tables):
     xref = [dict(zip(("entity_id", "feed_id", "provider_identifier"), row)) for row in names]
     clusters = jobs.outlet_identity_clusters(spark, tables(outlet_xref=xref))
     assert tuples(clusters) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)]
+
+
+def test_each_edge_of_a_cycle_gets_its_shortest_one(spark, tables):
+    overlapping, apart = [(1, 2), (2, 1), (2, 3), (3, 1), (3, 1)], [(5, 6), (6, 5), (6, 6)]
+    hierarchy = edges("Ward", *overlapping, *apart, (0, 1), (3, 4), (4, 5), (6, 7), (9, 9))
+    assert tuples(jobs.org_cycles(spark, tables(org_edges=hierarchy))) == [
+        (1, 2, 2),
+        (2, 1, 2),
+        (2, 3, 3),
+        (3, 1, 3),
+        (5, 6, 2),
+        (6, 5, 2),
+        (6, 6, 1),
+        (9, 9, 1),
+    ]
+
+
+def test_a_long_chain_is_cleared_of_cycles_without_listing_its_pairs(spark, tables, monkeypatch):
+    def counting(rows):
+        table = materialize(rows)
+        written.append(table.count())
+        return table
+
+    materialize, written = graphs.materialize, []
+    monkeypatch.setattr(graphs, "materialize", counting)
+    chain = edges("Ward", *((n, n + 1) for n in range(1_000)))
+    assert not tuples(jobs.org_cycles(spark, tables(org_edges=chain)))
+    assert sum(written) < 20_000
+
+
+def test_every_tier_adds_up_to_the_multiplied_sales(spark, tables):
+    buyers = [(10, 2), (10, 2), (1, 1), (None, 2)]
+    data_dir = tables(
+        staged_sales=[
+            {"entity_id": entity, "entity_type": kind, "transaction_date": "01-01", "qty": 5}
+            for entity, kind in buyers
+        ],
+        org_edges=edges("Prescriber", (1, 10), (1, 11), primary_flag="Y"),
+        entity_master=organizations(10, 11),
+    )
+    columns = ("tier", "parent_id", "organization_id", "row_count", "qty", "buyers")
+    assert tuples(jobs.org_tier_totals(spark, data_dir), *columns) == [
+        ("grandparent", None, None, 5, 25, 2),
+        ("organization", None, None, 1, 5, 0),
+        ("organization", 110, 10, 3, 15, 2),
+        ("organization", 111, 11, 1, 5, 1),
+        ("parent", None, None, 1, 5, 0),
+        ("parent", 110, None, 3, 15, 2),
+        ("parent", 111, None, 1, 5, 1),
+        ("total", None, None, 5, 25, 2),
+    ]
+
+
+def test_tiers_that_the_edges_do_not_bear_out_are_named(spark, tables):
+    hierarchy = edges("Ward", (1, 101), (101, 7), (2, 8), (3, 3))
+    data_dir = tables(org_edges=hierarchy, entity_master=organizations(1, 2, 3))
+    assert tuples(jobs.org_tier_conflicts(spark, data_dir)) == [
+        (1, "grandparent", None, "tier_missing"),
+        (2, "parent", 102, "other_parent"),
+        (3, "parent", 103, "no_edge"),
+    ]

@@ -3,6 +3,7 @@
 import pytest
 
 from rxloom.operators.sequences import HOT_KEY_ROWS_SETTING
+from rxloom.plans.charts.jobs import referral_outcome_bands
 from rxloom.plans.patients import jobs
 from rxloom.sources.warehouse import Warehouse
 from tests.awkward import AwkwardTables
@@ -177,3 +178,114 @@ def test_the_due_date_skips_holidays_and_can_be_set(spark, tables):
     for due_days, due_date, outcome in [(1, "01-19", "late"), (2, "01-21", "on_time")]:
         result = jobs.business_days_to_ship(spark, data_dir, due_days=due_days)
         assert tuples(result)[0][3:] == (day(due_date), day("01-21"), 2, outcome)
+
+
+def stint(patient, start, stop, pharmacy="KRN"):
+    ends = [("Shipped", start), ("Discontinued", stop)]
+    return [status(patient, name, on, pharmacy=pharmacy) for name, on in ends]
+
+
+def test_a_log_without_referrals_still_has_an_overall_score(spark, tables):
+    scorecard = jobs.referral_scorecard(spark, tables(status_log=[status(None, "Denied", "01-02")]))
+    assert tuples(scorecard) == [(None, None, *[0] * 8, None, None, None)]
+
+
+def test_subtotals_take_their_median_from_the_referrals(spark, tables):
+    log = [status(1, "Shipped", "01-02"), status(2, "Shipped", "01-03"), status(3, "Denied", "01-03")]
+    log.append(status(4, "Shipped", "01-31", pharmacy="OPT"))
+    scorecard = jobs.referral_scorecard(spark, tables(status_log=log)).where("anchor_month IS NULL")
+    assert tuples(scorecard, "pharmacy", "referrals", "ship_rate", "median_days_to_ship") == [
+        (None, 4, 0.75, 2),
+        ("KRN", 3, 2 / 3, 1.5),
+        ("OPT", 1, 1, 30),
+    ]
+
+
+def test_the_steps_after_a_denial_count_only_in_their_order(spark, tables):
+    log = [
+        *(status(1, "Denied", on) for on in ("01-05", "01-05", "01-09")),
+        *(status(1, "Pending", on, "Appeal") for on in ("01-04", "01-05")),
+        *(status(1, name, on) for name, on in [("Shipped", "01-06"), ("Approved", "01-07")]),
+        *(status(2, name, "01-05") for name in ("Denied", "Approved", "Shipped")),
+    ]
+    outcomes = tuples(jobs.denial_appeal_outcomes(spark, tables(status_log=log)))
+    assert [row[3:] for row in outcomes] == [
+        (day("01-05"), 2, day("01-05"), day("01-07"), None),
+        (day("01-05"), 1, None, None, None),
+    ]
+
+
+def test_an_episode_ends_only_at_a_day_without_any_stint(spark, tables):
+    log = [*stint(1, "01-01", "01-10"), *stint(1, "01-03", "01-04", "OPT")]
+    log += [*stint(1, "01-11", "01-12", "OPT"), *stint(1, "01-14", "01-14")]
+    assert tuples(jobs.patient_therapy_episodes(spark, tables(status_log=log))) == [
+        (1, 1, day("01-01"), day("01-12"), 12, 3, 2),
+        (1, 2, day("01-14"), day("01-14"), 1, 1, 1),
+    ]
+
+
+def test_the_census_counts_both_ends_of_a_stint(spark, tables):
+    log = [*stint(1, "01-01", "01-03"), *stint(1, "01-05", "01-09"), *stint(2, "01-03", "01-03")]
+    span = {"start": day("01-02"), "as_of": day("01-05")}
+    census = tuples(jobs.patients_on_therapy_daily(spark, tables(status_log=log), **span))
+    assert [row[2:] for row in census] == [(1, 0, 0), (2, 1, 0), (0, 0, 0), (1, 0, 1)]
+
+
+def test_a_cohort_retains_those_with_that_many_shipments_or_more(spark, tables):
+    shipped = {1: ["01-05"], 2: ["01-06", "07-01"], 3: ["01-07"] * 2, 4: ["01-08", *["03-01"] * 3]}
+    log = [status(patient, "Shipped", on) for patient, days in shipped.items() for on in days]
+    cohorts = tuples(jobs.retention_cohorts(spark, tables(status_log=log)))
+    assert [row[2:] for row in cohorts] == [(1, 2, 4, 4, 1), (2, 1, 2, 4, 0.5), (4, 1, 1, 4, 0.25)]
+
+
+def test_censored_patients_leave_the_curve_without_lowering_it(spark, tables):
+    log = [*stint(1, "01-01", "01-01"), *stint(2, "06-29", "07-05")]
+    log += [*stint(3, "01-01", "01-03"), *stint(4, "01-01", "01-04")]
+    curve = tuples(jobs.therapy_duration_curve(spark, tables(status_log=log)))
+    assert [row[1:5] for row in curve] == [(1, 4, 1, 0), (2, 3, 0, 1), (3, 2, 1, 0), (4, 1, 1, 0)]
+    assert [row[5] for row in curve] == pytest.approx([0.75, 0.75, 0.375, 0])
+
+
+def test_a_refill_on_the_day_of_the_stop_still_counts(spark, tables):
+    log = [status(1, "Shipped", "01-01"), *stint(1, "01-31", "01-31"), status(1, "Shipped", "03-01")]
+    follow_up = jobs.shipment_follow_up(spark, tables(status_log=log))
+    assert tuples(follow_up, "status_id", "outcome", "refill_days") == [
+        (1, "refilled", 30),
+        (2, "stopped", None),
+        (4, "open", None),
+    ]
+
+
+def test_a_patient_is_active_once_for_90_days(spark, tables):
+    log = [status(n, "Shipped", on) for n, on in [(1, "01-01"), (1, "01-02"), (2, "01-01")]]
+    span = {"start": day("03-31"), "as_of": day("04-02")}
+    active = tuples(jobs.approx_active_patients(spark, tables(status_log=log), **span))
+    assert [row[2] for row in active] == [2, 1, 0]
+
+
+def test_only_true_transfers_count_and_a_shipment_has_60_days(spark, tables):
+    moves = [(1, "KRN", "DIP"), (1, "KRN", "OPT"), (2, "KRN", "OPT"), (3, "DIP", "OPT"), (3, "TWT", "KRN")]
+    log = [status(n, "Transferred", "01-01", None, old, transfer_to=new) for n, old, new in moves]
+    log += [status(n, "Shipped", on, pharmacy="DIP") for n, on in [(1, "03-02"), (2, "03-03")]]
+    flows = jobs.transfer_flows(spark, tables(status_log=log))
+    assert tuples(flows) == [("KRN", "OPT", day("01-01"), 2, 2, 1)]
+
+
+def test_the_bands_of_current_statuses_tile_the_ring(spark, tables):
+    log = [*stint(1, "01-05", "01-05"), *stint(2, "01-05", "07-01"), status(3, "Shipped", "01-05")]
+    bands = referral_outcome_bands(spark, tables(status_log=[*log, status(4, None, "01-05")]))
+    assert tuples(bands, "start_degrees", "end_degrees", "color", "referrals") == [
+        (0, 90, "Gray", 1),
+        (90, 180, "Red", 1),
+        (180, 360, "Green", 2),
+    ]
+
+
+def test_early_refills_carry_forward_but_not_back_or_into_the_next_stint(spark, tables):
+    fills = ("01-01", "01-15", "01-15", "01-16", "01-30", "06-01")
+    log = [*(status(1, "Shipped", on) for on in fills), status(1, "Discontinued", "02-10")]
+    coverage = jobs.therapy_adherence(spark, tables(status_log=log), supply_days=10)
+    assert [row[2:] for row in tuples(coverage)] == [
+        (1, day("01-01"), 41, 4, 37, 4, 37 / 41),
+        (2, day("06-01"), 30, 1, 10, 20, 1 / 3),
+    ]

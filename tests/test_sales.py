@@ -4,8 +4,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from rxloom.plans.quality.jobs import feed_multiplication_audit
+from rxloom.plans.quality.jobs import feed_multiplication_audit, feed_reject_audit
 from rxloom.plans.sales import jobs
+from rxloom.plans.sales.reconciliation import TotalsDiffer, check_published
 from rxloom.plans.sales.rules import SalesRules
 from rxloom.sources import scratch
 from rxloom.sources.tables import read_table
@@ -214,3 +215,98 @@ def test_estimated_reach_is_within_five_percent(spark, data_root):
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     for (*_, estimate), (*_, buyers) in zip(estimates, exact):
         assert abs(estimate - buyers) <= max(2, 0.05 * buyers)
+
+
+# Prescriber 7 has three primary affiliations, and product 8 is listed twice.
+MULTIPLYING = DIMENSIONS | {
+    "lookups": [*DIMENSIONS["lookups"], *[entry("product", product_id=8)] * 2],
+    "org_edges": [
+        *DIMENSIONS["org_edges"],
+        *[{"child_id": 7, "parent_id": 10, "child_type": "Prescriber", "primary_flag": "Y"}] * 3,
+    ],
+}
+
+
+def staged(product_id, on, qty, **others):
+    sale = {"feed_id": 43, "product_id": product_id, "transaction_date": on, "qty": qty}
+    return sale | {"is_excluded": 0, **others}
+
+
+def test_changed_rules_reach_the_single_steps_and_the_audits(spark, tables):
+    data_dir = tables(pack_feed=[packs("C")], **DIMENSIONS)
+    once, other_brand = SalesRules(one_parent=True), SalesRules(pack_brands=("UNSOLD",))
+    assert tuples(jobs.conform_pack_feed(spark, data_dir, rules=once), "entity_id") == [(10,)]
+    assert tuples(feed_multiplication_audit(spark, data_dir, rules=once), "times") == [(1,)]
+    rejected = feed_reject_audit(spark, data_dir, rules=other_brand)
+    assert tuples(rejected, "outcome") == [("no_product",)]
+
+
+def test_a_feed_has_the_smallest_id_of_its_name(spark, tables):
+    registry = [*DIMENSIONS["lookups"], entry("import_feed", code_id=44, code="a.b.PACK_FEED ")]
+    sales = [{"feed_id": feed} for feed in (43, 43, 44, None)]
+    data_dir = tables(lookups=registry, staged_sales=sales, weekly_feed=[{"feed_id": 43}])
+    found = {row[1]: row[2:] for row in tuples(jobs.resolve_feed_ids(spark, data_dir))}
+    assert (len(found), found["pack_feed"], found["oc_feed"]) == (8, (43, 2, 3), (None, 0, 0))
+
+
+def test_a_market_follows_from_the_feed_and_for_one_feed_from_the_product(spark, tables):
+    names = ["pack_feed", "indication_feed", "oc_feed", "admin_feed", "weekly_feed"]
+    registry = [entry("import_feed", code_id=n, code=name) for n, name in enumerate(names)]
+    ids = [(0, None), (1, 1), (2, 1), (3, 6300), (3, 1), (3, None), (4, 1), (None, 1)]
+    sales = [{"feed_id": feed, "product_id": product_id} for feed, product_id in ids]
+    tagged = jobs.staged_market_tagging(spark, tables(lookups=registry, staged_sales=sales))
+    assert [row[-1] for row in tuples(tagged)] == ["MM", "EC", "OC", "EC", "MM", None, None, None]
+
+
+def test_shares_count_a_sale_as_often_as_the_fact_holds_it(spark, tables):
+    sales = [staged(8, "01-05", 1, entity_id=7), staged(1, "01-06", 2), staged(1, "02-01", 5)]
+    sales += [staged(1, "04-01", 0), staged(99, "01-05", 1), staged(1, "01-05", 1, is_excluded=1)]
+    assert tuples(jobs.market_share_monthly(spark, tables(staged_sales=sales, **MULTIPLYING))) == [
+        ("MM", day("01-01"), 1, 2, 8, 0.25, None),
+        ("MM", day("01-01"), 8, 6, 8, 0.75, None),
+        ("MM", day("02-01"), 1, 5, 5, 1, 0.25),
+        ("MM", day("04-01"), 1, 0, 0, None, None),
+    ]
+
+
+def test_control_totals_explain_every_published_row(spark, tables, output_dir):
+    data_dir = tables(
+        staged_sales=[staged(8, "01-05", 2, entity_id=7), {}],
+        pack_feed=[packs("C", pack_units=1), packs("unknown", pack_units=5)],
+        **MULTIPLYING,
+    )
+    totals = jobs.sales_fact_reconciliation(spark, data_dir, output_dir=output_dir)
+    assert tuples(totals) == [
+        ("pack_feed", 43, 2, 6, 1, 5, 2, 4, 0, 0, 0, 0, 2, 4),
+        ("staged_sales", None, 1, 0, 0, 0, 1, 0, 0, 0, 0, 0, 1, 0),
+        ("staged_sales", 43, 1, 2, 0, 0, 1, 2, 1, 2, 4, 8, 6, 12),
+    ]
+    published = spark.read.parquet(f"{output_dir}/sales_fact")
+    with pytest.raises(TotalsDiffer, match="feed_id 43 by -8 rows"):
+        check_published(totals, published.where("sale_month IS NULL"))
+
+
+def test_the_mix_shows_how_much_of_each_indication_is_certain(spark, tables):
+    splits = [("A", "x", "0.5", "match org"), ("B", "X", "0.25", "geographic"), ("D", None, "0.25", "")]
+    fields = ("outlet_id", "indication", "indication_share", "split_method")
+    feed = [dict(zip(fields, row), month_id="202105", product_code="77", units=8) for row in splits]
+    mix = jobs.indication_mix_quarterly(spark, tables(indication_feed=feed, **DIMENSIONS))
+    assert tuples(mix) == [(2, day("04-01"), None, 2, 0, 1, 0.25), (2, day("04-01"), "X", 6, 4, 1, 0.75)]
+
+
+def test_accounts_rank_by_net_quantity_and_then_by_id(spark, tables):
+    sales = [staged(1, "01-05", qty, entity_id=n) for n, qty in [(5, 9), (5, -8), (4, 2), (3, 2)]]
+    sales.append(staged(1, "01-05", 50, entity_id=6, entity_type=1))
+    ranked = jobs.top_accounts(spark, tables(staged_sales=sales), top=2)
+    assert tuples(ranked, "account_rank", "entity_id", "qty") == [(1, 3, 2), (2, 4, 2)]
+
+
+def test_a_prescriber_is_new_then_continues_lapses_and_returns(spark, tables):
+    written = [("2020-07-01", 1), ("2020-12-31", 2), ("01-05", -1), ("06-30", 4), ("07-01", 8)]
+    sales = [staged(1, on, qty, entity_id=7, entity_type=1, is_new_fill=1) for on, qty in written]
+    assert tuples(jobs.prescriber_adoption(spark, tables(staged_sales=sales))) == [
+        (1, day("2020-07-01"), "new", 1, 1, 0, 0, 1),
+        (1, day("2020-10-01"), "continuing", 1, 2, 1, 0, 1),
+        (1, day("01-01"), "lapsed", 1, 0, 2, 0, 0),
+        (1, day("04-01"), "returning", 1, 4, 0, 0, 1),
+    ]

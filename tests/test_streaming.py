@@ -1,16 +1,26 @@
+from functools import partial
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from rxloom.catalog import JOBS
-from rxloom.sources.files import SharedPath
 from rxloom.sources.schemas import SCHEMAS
 from rxloom.sources.streams import read_folder, read_stream
 from rxloom.sources.warehouse import Warehouse
 from rxloom.streaming import jobs, patients, trade
+from rxloom.streaming.catch_up import Intake, RowsTooLate, SourceRewritten, refuse_late_rows
 from tests.awkward import AwkwardTables
-from tests.support import Stopped, assert_same_rows, day, defined_result, source_table, tuples
+from tests.support import (
+    assert_same_rows,
+    day,
+    defined_result,
+    only_partitions_with,
+    source_table,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -34,6 +44,22 @@ def deliver(spark, warehouse, tmp_path):
     return run
 
 
+@pytest.fixture
+def growing(tables):
+    """A data folder with the first half of each streamed table, and a way to add the rest."""
+    made = AwkwardTables(seed=7, size=40).tables()
+    data_dir = tables(**made)
+    orders = dict.fromkeys(["status_log", "staged_sales", "site_inventory"], "loaded_at")
+    rest = {}
+    for name, order in (orders | {"trade_history": "history_id"}).items():
+        rows, path = source_table(name, made[name]).sort_by(order), Path(data_dir, f"{name}.parquet")
+        path.unlink()
+        path.mkdir()
+        pq.write_table(rows[: len(rows) // 2], path / "first.parquet")
+        rest[path / "second.parquet"] = rows[len(rows) // 2 :]
+    return data_dir, lambda: [pq.write_table(rows, path) for path, rows in rest.items()]
+
+
 def status(number, name, on, **others):
     referral = {"patient_id": 1, "pharmacy": "KRN", "referral_date": "01-01"}
     return {"status_id": number, "status": name, "status_date": on, **referral, **others}
@@ -53,9 +79,11 @@ def status(number, name, on, **others):
     ],
 )
 def test_a_stream_stopped_inside_a_batch_loses_and_repeats_nothing(
-    spark, tables, output_dir, stop_at, job, table, after_publishing
+    spark, growing, output_dir, stop_at, job, table, after_publishing
 ):
-    data_dir = tables(**AwkwardTables(seed=7, size=40).tables())
+    data_dir, grow = growing
+    JOBS[job](spark, data_dir, output_dir=output_dir)
+    grow()
     stop_at(f"{table}/versions/00000002.json", after=after_publishing)
     with pytest.raises(StreamingQueryException, match="stopped at"):
         JOBS[job](spark, data_dir, output_dir=output_dir)
@@ -64,24 +92,56 @@ def test_a_stream_stopped_inside_a_batch_loses_and_repeats_nothing(
 
 
 @pytest.mark.parametrize("job", ["stream_denial_appeals", "stream_sales_enrichment"])
-def test_a_backfill_stopped_after_its_last_delivery_still_finishes(
-    spark, tables, output_dir, monkeypatch, job
+def test_a_stream_to_a_folder_that_stops_before_its_commit_repeats_nothing(
+    spark, growing, output_dir, job
 ):
-    move = SharedPath.move_to
-
-    def move_and_stop(source, target):
-        move(source, target)
-        if str(source).endswith("batch=1"):
-            raise Stopped
-
-    data_dir = tables(**AwkwardTables(seed=8).tables())
-    monkeypatch.setattr(SharedPath, "move_to", move_and_stop)
-    with pytest.raises(Stopped):
-        JOBS[job](spark, data_dir, output_dir=output_dir, batches=2)
-    result = JOBS[job](spark, data_dir, output_dir=output_dir, batches=2)
+    data_dir, grow = growing
+    JOBS[job](spark, data_dir, output_dir=output_dir)
+    grow()
+    JOBS[job](spark, data_dir, output_dir=output_dir)
+    (commit,) = Path(output_dir).glob("checkpoints/*/commits/1")
+    for path in commit.parent.glob("*1*"):
+        path.unlink()
+    result = JOBS[job](spark, data_dir, output_dir=output_dir)
     assert_same_rows(result, defined_result(job, data_dir))
 
 
+def test_a_rewritten_source_is_refused(spark, tables, output_dir):
+    reports = [{"site": "A", "inv_date": "2021-01-05", "qty_sold": sold} for sold in "15"]
+    data_dir = tables(site_inventory=reports[:1])
+    for _ in range(2):
+        months = jobs.stream_inventory_monthly(spark, data_dir, output_dir=output_dir)
+        assert tuples(months, "bottles_sold") == [(1,)]
+    pq.write_table(source_table("site_inventory", reports), f"{data_dir}/site_inventory.parquet")
+    with pytest.raises(SourceRewritten):
+        jobs.stream_inventory_monthly(spark, data_dir, output_dir=output_dir)
+
+
+@pytest.mark.parametrize(("asked", "partitions"), [(None, 8), (3, 3)])
+def test_state_partitions_do_not_follow_the_first_load(spark, tables, output_dir, asked, partitions):
+    data_dir, intake = tables(status_log=[{}]), Intake(state_partitions=asked)
+    jobs.stream_status_dedup(spark, data_dir, output_dir=output_dir, intake=intake)
+    assert len(list(Path(output_dir).glob("checkpoints/*/state/0/[0-9]*"))) == partitions
+
+
+def test_a_batch_reads_only_the_stints_near_its_patient(warehouse, deliver):
+    shipments = (status(n, "Shipped", "01-05", patient_id=n) for n in range(40))
+    deliver(patients.running_stints, "status_log", *shipments)
+    state = (f"{warehouse.root}/{name}" for name in ("therapy_days", "running_stints"))
+    with only_partitions_with("patient_id", 1, *state):
+        deliver(patients.running_stints, "status_log", status(99, "Discontinued", "02-01"))
+    ends = dict(tuples(warehouse.table("running_stints").read(), "patient_id", "end_date"))
+    assert ends == dict.fromkeys(range(40)) | {1: day("02-01")}
+
+
+def test_a_batch_reads_only_the_versions_near_its_record(warehouse, deliver):
+    deliver(trade.restatement_alerts, "trade_history", *({"src_id": n} for n in range(40)))
+    with only_partitions_with("src_id", 1, f"{warehouse.root}/last_versions"):
+        correction = {"history_id": 99, "src_id": 1, "qty_units": "5"}
+        deliver(trade.restatement_alerts, "trade_history", correction)
+    assert tuples(warehouse.table("restatement_alerts").read()) == [(99, 1, 2, 1, None, "5")]
+
+
 def test_a_late_stop_splits_a_stored_stint(warehouse, deliver):
     def stints():
         return [row[2:] for row in tuples(warehouse.table("running_stints").read())]
@@ -111,10 +171,26 @@ def test_rows_that_can_get_no_partner_leave_the_state(deliver):
     old = [status(1, "Denied", "01-08"), status(2, "Pending", "01-10", sub_status="Appeal")]
     # The watermark moves on only when both sides of the join have.
     new = [row | {"status_id": row["status_id"] + 2, "loaded_at": "2022-01-01"} for row in old]
-    query = deliver(patients.denial_appeals, "status_log", *old, *new)
+    query = deliver(partial(patients.denial_appeals, delivery_days=30), "status_log", *old, *new)
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + patients.PAIRING_SALTS
 
 
+@pytest.mark.parametrize("delivery_days", [None, 30])
+def test_a_row_far_behind_the_others_is_paired_or_refused(warehouse, deliver, delivery_days):
+    stream = partial(patients.denial_appeals, salts=2, delivery_days=delivery_days)
+    denial, appeal = status(1, "Denied", "01-08"), status(2, "Pending", "01-10", sub_status="Appeal")
+    newer = [row | {"patient_id": 9 + row["status_id"], "loaded_at": "2021-06-01"} for row in (denial, appeal)]
+    deliver(stream, "status_log", denial, *newer)
+    query = deliver(stream, "status_log", appeal)
+    if delivery_days:
+        with pytest.raises(RowsTooLate):
+            refuse_late_rows(query)
+    else:
+        assert tuples(read_folder(warehouse, "denial_appeals"), "denial_id", "appeal_id") == [(1, 2)]
+    with pytest.raises(ValueError, match="started with 2 salts"):
+        deliver(partial(stream, salts=3), "status_log")
+
+
 def test_alerts_are_numbered_across_batches_and_disorder_is_refused(warehouse, deliver):
     def send(**versions):
         rows = (

@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 import pytest
 
 from rxloom.catalog import JOBS
@@ -6,7 +8,14 @@ from rxloom.plans.trade import current, jobs
 from rxloom.sources.tables import read_table
 from rxloom.sources.warehouse import Warehouse
 from tests.awkward import AwkwardTables
-from tests.support import Stopped, assert_same_rows, day, defined_result, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    day,
+    defined_result,
+    only_partitions_with,
+    tuples,
+)
 
 
 def history(*records: tuple[int, str]) -> list[dict]:
@@ -104,3 +113,87 @@ def test_merging_goes_on_after_a_stop_and_a_month_later(spark, tables, output_di
     for as_of in (day("06-30"), day("07-31")):
         merged = jobs.current_versions_merge(spark, data_dir, output_dir=output_dir, as_of=as_of)
         assert_same_rows(merged, defined_result("current_versions_merge", data_dir))
+
+
+def test_a_rerun_on_the_same_day_merges_new_arrivals_from_their_partitions(spark, tables, output_dir):
+    july = {"loaded_at": "2021-07-05"}
+    first = [*history(*((n, "a") for n in range(40))), {"src_id": 1, "brand": "a", **july}]
+    jobs.current_versions_merge(spark, tables(trade_history=first), output_dir=output_dir)
+    corrected = [*first, {"src_id": 1, "brand": "b", **july}]
+    state = (f"{output_dir}/{name}" for name in ("known_versions", "current_versions"))
+    with only_partitions_with("src_id", 1, *state):
+        jobs.current_versions_merge(spark, tables(trade_history=corrected), output_dir=output_dir)
+    grown = tables(trade_history=[*corrected, {"src_id": 50, **july}, {"src_id": 51}])
+    merged = jobs.current_versions_merge(spark, grown, output_dir=output_dir)
+    rows = [row[:5] for row in tuples(merged)]
+    assert len(rows) == 42 and rows[1] == (1, 42, 42, 3, "Y")
+    assert rows[40:] == [(50, 43, 43, 1, "N"), (51, 44, 44, 1, "N")]
+
+
+def test_a_record_that_repeats_another_is_listed_with_its_owner(spark, tables):
+    rows = history((None, "x"), (1, "ab"), (2, "A"), (3, "yx"))
+    listed = jobs.cross_key_duplicates(spark, tables(trade_history=rows))
+    columns = ("src_id", "latest_history_id", "owner_src_id", "owner_history_id", "sharing_records")
+    assert tuples(listed, *columns) == [(2, 4, 1, 2, 2), (3, 6, None, 1, 1)]
+
+
+def test_each_override_gets_the_first_verdict_that_applies(spark, tables):
+    pairs = [(1, None), (1, 1), (1, 2), (1, 2), (1, 3), (7, 9)]
+    overrides = [{"src_id": src_id, "ref_history_id": version} for src_id, version in pairs]
+    data_dir = tables(trade_history=history((1, "ab"), (None, "c")), trade_overrides=overrides)
+    assert tuples(jobs.override_audit(spark, data_dir)) == [
+        (1, None, 1, "incomplete", 2),
+        (1, 1, 1, "older_version", 2),
+        (1, 2, 2, "latest_version", 2),
+        (1, 3, 1, "wrong_record", 2),
+        (7, 9, 1, "unknown_version", None),
+    ]
+
+
+def test_a_correction_can_move_a_record_to_another_month(spark, tables):
+    sent = [(1, "2021-01-31", "5", "50"), (1, "2021-02-01", "4", "x"), (2, "2021-01-02", "1", "10")]
+    fields = ("src_id", "sale_date", "qty_units", "amount_current")
+    rows = [dict(zip(fields, values), brand="b ") for values in sent]
+    assert tuples(jobs.restatement_impact(spark, tables(trade_history=rows))) == [
+        ("B", day("01-01"), 2, 1, 6, 1, -5, 60, 10),
+        ("B", day("02-01"), 0, 1, 0, 4, 4, 0, 0),
+    ]
+
+
+def test_resends_share_a_fingerprint_and_rank_from_the_newest(spark, tables):
+    found = jobs.history_fingerprints(spark, tables(trade_history=history((1, "abA"), (None, "a"))))
+    a, b = (sha256(letter).hexdigest() for letter in (b"A", b"B"))
+    columns = ("history_id", "fingerprint", "resend_rank", "distinct_contents")
+    assert tuples(found, *columns) == [(1, a, 2, 2), (2, b, 1, 2), (3, a, 1, 2), (4, a, None, None)]
+
+
+def test_text_that_moves_between_fields_changes_both(spark, tables):
+    resent = {"src_id": 5, "brand": "x", "strength": "yz", "dosage": ""}
+    changed = jobs.restated_columns(spark, tables(trade_history=[*RECORDS[-2:], resent]))
+    assert tuples(changed) == [(2, "brand", 5, 1, "xy", "X"), (2, "strength", 5, 1, "z", "YZ")]
+
+
+def test_every_arrival_is_of_one_kind(spark, tables):
+    rows = history((1, "aabbba"), (2, "cde"), (None, "a"))
+    report = jobs.restatement_daily_report(spark, tables(trade_history=rows))
+    assert tuples(report) == [(day("01-01"), None, 2, 3, 3, 1, 1)]
+
+
+def test_the_gap_is_what_was_sold_but_not_reported_as_taken(spark, tables):
+    sale = {"src_id": 1, "product_code": "0-77", "sale_date": "2021-01-31"}
+    data_dir = tables(
+        trade_history=[sale | {"qty_units": units} for units in ("99", "10", "10")],
+        trade_overrides=[{"src_id": 1, "ref_history_id": 2}],
+        site_inventory=[{"product_code": "77 ", "inv_date": "2021-01-02", "qty_received": " 3"}],
+        pack_feed=[
+            {"product_code": code, "time_period": period, "pack_units": 4}
+            for code, period in [("77", "02012021 "), ("77", "02302021"), (" ", "02012021")]
+        ],
+        indication_feed=[
+            {"product_code": "077", "month_id": "202101", "units": 8, "indication_share": "0.25"}
+        ],
+    )
+    assert tuples(jobs.distributor_sell_through(spark, data_dir)) == [
+        ("00000000077", day("01-01"), 10, 3, 2, 5, 5, 0.5),
+        ("00000000077", day("02-01"), 0, 0, 4, -4, 1, None),
+    ]
