@@ -27,13 +27,14 @@ from rxloom.sources.scratch import dropping_work_tables, materialize
 # The lengths in bytes of the word beginnings that stand for a stem in all its inflections.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A cue is in this many confirmed texts at least, and this many times as common there as overall.
+# A cue is in this many confirmed texts at least, and multiplies a text's odds of being one so much.
 MIN_CUE_TEXTS = 3
 MIN_CUE_LIFT = 3.0
 
 # A word that clean texts use in passing may still be a cue where it comes this often.
 INSISTENT_COUNT = 3
 
+_MOST_USES = 6
 _STEPS = 400
 _LEARNING_RATE = 0.1
 _WEIGHT_VARIANCE = 16.0
@@ -41,26 +42,25 @@ _LOSS_SLACK = 0.02
 
 
 class _Examples(NamedTuple):
-    """Texts as a sparse matrix with a row per text and a column per cue, and their lengths."""
+    """Texts as a sparse matrix with a row per text and a column per cue."""
 
+    n_texts: int
     rows: np.ndarray
     cues: np.ndarray
     values: np.ndarray
-    lengths: np.ndarray
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        from_cues = np.bincount(self.rows, self.values * weights[self.cues], len(self.lengths))
-        return from_cues + self.lengths * weights[-2] + weights[-1]
+        return np.bincount(self.rows, self.values * weights[self.cues], self.n_texts) + weights[-1]
 
     def gradient(self, slopes: np.ndarray, size: int) -> np.ndarray:
         """The gradient of a mean loss, given each text's derivative by its margin."""
-        of_cues = np.bincount(self.cues, self.values * slopes[self.rows], size - 2)
-        return np.append(of_cues, [slopes @ self.lengths, slopes.sum()]) / len(slopes)
+        of_cues = np.bincount(self.cues, self.values * slopes[self.rows], size - 1)
+        return np.append(of_cues, slopes.sum()) / self.n_texts
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the cues, and a weight for each, for a text's length and for 1."""
+    """The sorted hashes of the cues, and a weight for each, followed by the intercept."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -106,14 +106,14 @@ def train_toxicity_model(
     positives = materialize(sample_of(texts, known, max_examples))
     n_positives = positives.count()
     if not n_positives or prior in (0, 1):
-        return ToxicityModel(np.empty(0, np.int64), np.array([0, _logit(prior)]))
+        return ToxicityModel(np.empty(0, np.int64), np.array([_logit(prior)]))
 
     features = _common_features(positives, max_candidates)
     in_positives, overall = (_texts_using(some, features) for some in (positives, texts))
     telling = _most_telling(in_positives, overall, n_positives / texts.count(), max_cues)
     cues = arrays.distinct(np.tile(features, 2)[telling])
     unlabelled = sample_of(texts, texts, max_examples, seed=1)
-    weights = _fit(_fetch(positives, cues), _fetch(unlabelled, cues), prior, len(cues) + 2)
+    weights = _fit(_fetch(positives, cues), _fetch(unlabelled, cues), prior, len(cues) + 1)
     return ToxicityModel(cues, weights)
 
 
@@ -132,7 +132,7 @@ def _fit(positives: _Examples, unlabelled: _Examples, prior: float, size: int) -
         return losses.mean(), examples.gradient(slopes, size)
 
     weights = np.append(np.zeros(size - 1), _logit(prior))
-    shrinkage = np.append(np.ones(size - 1), 0) * prior / len(positives.lengths) / _WEIGHT_VARIANCE
+    shrinkage = np.append(np.ones(size - 1), 0) * prior / positives.n_texts / _WEIGHT_VARIANCE
     mean, square = np.zeros(size), np.zeros(size)
     for step in range(1, _STEPS + 1):
         (of_all, all_slope), (of_toxic, toxic_slope) = risk(unlabelled, True), risk(positives, True)
@@ -145,13 +145,14 @@ def _fit(positives: _Examples, unlabelled: _Examples, prior: float, size: int) -
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
         weights -= _LEARNING_RATE * (1 - step / _STEPS) * direction
         # No cue may vouch for a text.
-        weights[:-2] = weights[:-2].clip(0)
+        weights[:-1] = weights[:-1].clip(0)
     return weights
 
 
 def _most_telling(hits: np.ndarray, overall: np.ndarray, share: float, limit: int) -> np.ndarray:
     """The features of whose texts far more than ``share`` are confirmed, by a likelihood ratio."""
-    lifted = np.flatnonzero(hits >= np.maximum(MIN_CUE_LIFT * share * overall, MIN_CUE_TEXTS))
+    is_lifted = hits * (1 - share) > MIN_CUE_LIFT * share * (overall - hits)
+    lifted = np.flatnonzero(is_lifted & (hits >= MIN_CUE_TEXTS))
     hit, total = hits[lifted], overall[lifted]
     missed = total - hit
     evidence = hit * np.log(hit / (total * share))
@@ -188,31 +189,28 @@ def _texts_using(texts: DataFrame, features: np.ndarray) -> np.ndarray:
 
 
 def _fetch(texts: DataFrame, cues: np.ndarray) -> _Examples:
-    """The cues and lengths, but not the texts, of a bounded sample."""
+    """The cues, but not the texts, of a bounded sample."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches):
             found = _examples(chunk["text"], cues)
             bounds = np.searchsorted(found.rows, np.arange(len(chunk) + 1))
             lists = [arrays.cut_lists(column, bounds) for column in (found.cues, found.values)]
-            yield pa.record_batch(
-                [chunk["doc_id"], *lists, found.lengths], ["doc_id", "cues", "values", "length"]
-            )
+            yield pa.record_batch([chunk["doc_id"], *lists], ["doc_id", "cues", "values"])
 
-    schema = "doc_id long, cues array<long>, values array<double>, length double"
+    schema = "doc_id long, cues array<long>, values array<double>"
     fetched = texts.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
     columns, bounds = arrays.flat_lists(fetched["cues"])
     values, _ = arrays.flat_lists(fetched["values"])
-    return _Examples(arrays.owners_of(bounds), columns, values, fetched["length"].to_numpy())
+    return _Examples(len(fetched), arrays.owners_of(bounds), columns, values)
 
 
 def _examples(texts: pa.Array, cues: np.ndarray) -> _Examples:
     words = split_words(texts, ALPHANUMERIC)
     rows, found, counts = _occurrences(words, cues)
-    # Lengths are taken relative to 300 words. Long texts pick up cues by chance, so theirs count
-    # for less, and no cue counts more than six times.
-    lengths = words.counts().clip(50) / 300
-    return _Examples(rows, found, (counts / np.sqrt(lengths[rows])).clip(0, 6) / 2, np.log(lengths))
+    # Long texts pick up cues by chance, so a use counts for less there than among 300 words.
+    damping = np.sqrt(words.counts().clip(50) / 300)
+    return _Examples(len(texts), rows, found, (counts / damping[rows]).clip(0, _MOST_USES) / 2)
 
 
 def _occurrences(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
