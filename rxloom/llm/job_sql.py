@@ -63,7 +63,8 @@ BENCHMARK_CONTAMINATION_SQL = f"""
 WITH texts AS (
     SELECT doc_id, {_TERMS} AS w FROM documents
 ), windows AS (
-    SELECT DISTINCT item_id, unnest([w[n:n + 9] FOR n IN range(1, greatest(len(w) - 8, 2))]) AS terms
+    SELECT DISTINCT item_id,
+           unnest([w[n:n + 9] FOR n IN range(1, greatest(len(w) - 8, 2))]) AS terms
     FROM (SELECT item_id, {_TERMS} AS w FROM benchmark)
     WHERE len(w) > 0
 ), stretches AS (
@@ -90,7 +91,8 @@ WITH texts AS (
            ('gpl', ['general', 'public', 'license']),
            ('reserved', ['all', 'rights', 'reserved'])
 ), places AS (
-    SELECT doc_id, label, unnest([n FOR n IN range(len(w)) IF w[n + 1:n + len(terms)] = terms]) AS place
+    SELECT doc_id, label,
+           unnest([n FOR n IN range(len(w)) IF w[n + 1:n + len(terms)] = terms]) AS place
     FROM texts, phrases
     WHERE list_has_all(w, terms)
 )

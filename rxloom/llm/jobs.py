@@ -25,7 +25,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and say whose labels were held out from training."""
     docs = read_table(spark, data_dir, "documents")
     model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score("text").alias("score"))
+    score = model.score("text").alias("score")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 

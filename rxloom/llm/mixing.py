@@ -74,14 +74,15 @@ def plan_mix(
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget can't be negative, and a source needs one epoch at least")
-    docs = one_row_per_id(sizes.selectExpr("doc_id", "greatest(size, 0L) size", "quality", "source"))
+    docs = sizes.selectExpr("doc_id", "greatest(size, 0L) AS size", "quality", "source")
     # Wrapped in an array, a null source equals itself in joins.
-    docs = docs.withColumn("source", F.array("source"))
-    weights = weights.groupBy(F.array("source").alias("source")).agg(F.sum("weight").alias("weight"))
+    source = F.array("source").alias("source")
+    docs = one_row_per_id(docs).withColumn("source", source)
+    weights = weights.groupBy(source).agg(F.sum("weight").alias("weight"))
 
     key = F.when(F.col("quality") > 0, -F.log(uniform_draw(seed)) / F.col("quality"))
-    order = ["source", F.asc_nulls_last("key"), "doc_id"]
-    drawn = with_running_total(docs.withColumn("key", key), order, "size", before="at", overall="all")
+    order = ["source", key.asc_nulls_last(), "doc_id"]
+    drawn = with_running_total(docs, order, "size", before="at", overall="all")
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(sources.join(weights, "source", "left"))
     targets = sources.withColumn("target", _targets(sources, budget_share, max_epochs))

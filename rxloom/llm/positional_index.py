@@ -27,7 +27,9 @@ INDEX_SCHEMA = "segment long, term string, frequency int, places binary, doc_ids
 
 _PLACE = np.dtype("<u4")
 _CANDIDATES_AT_ONCE = 2**19
-_MATCH_SCHEMA = pa.schema({"phrase": "string", "doc_id": "int64", "start": "int64", "stop": "int64"})
+_MATCH_SCHEMA = pa.schema(
+    {"phrase": "string", "doc_id": "int64", "start": "int64", "stop": "int64"}
+)
 
 
 def index_rows(docs: DataFrame, segment_bytes: int = 2**22) -> DataFrame:
@@ -147,7 +149,8 @@ def _search_segment(lists: pa.Table, visits: pa.Table, slop: int) -> pa.Table:
         cells = bounds[rows, None] + np.arange(length)
         candidates = np.diff(postings.bounds)[terms[bounds[rows] + offsets[bounds[rows]]]]
         for some in arrays.portions(candidates, _CANDIDATES_AT_ONCE):
-            which, first, last = _intersect(postings, terms[cells[some]], offsets[cells[some]], slop)
+            chosen = cells[some]
+            which, first, last = _intersect(postings, terms[chosen], offsets[chosen], slop)
             docs = np.searchsorted(doc_bounds, first, "right") - 1
             columns = [
                 phrases.take(rows[some][which]),

@@ -33,7 +33,9 @@ class ChatTemplate:
     def render(self, turns: Column) -> Column:
         """The turns as one text."""
         opening, after_role, closing = map(F.lit, (self.opening, self.after_role, self.closing))
-        spelled = F.transform(turns, lambda t: F.concat(opening, t.role, after_role, t.text, closing))
+        spelled = F.transform(
+            turns, lambda turn: F.concat(opening, turn.role, after_role, turn.text, closing)
+        )
         return F.array_join(spelled, "")
 
     def mask(self, turns: Column) -> Column:
@@ -42,7 +44,8 @@ class ChatTemplate:
         def add_turn(so_far: Column, turn: Column) -> Column:
             start = so_far.length + F.length(turn.role) + len(self.opening + self.after_role)
             stop = start + F.length(turn.text) + len(self.closing)
-            with_turn = F.array_append(so_far.spans, F.struct(start.alias("start"), stop.alias("stop")))
+            span = F.struct(start.alias("start"), stop.alias("stop"))
+            with_turn = F.array_append(so_far.spans, span)
             spans = F.when(turn.role.isin(*self.scored_roles), with_turn).otherwise(so_far.spans)
             return F.struct(stop.alias("length"), spans.alias("spans"))
 
@@ -83,7 +86,8 @@ def format_preferences(
 
     # Only the further parts of long pairs need to know whether an earlier part has forked.
     forked = parts.where(F.col("prompt_turns") < turns_per_part).groupBy("conv_id")
-    further = lookup_join(parts.where("part > 0"), forked.agg(F.min("part").alias("fork")), "conv_id")
+    forks = forked.agg(F.min("part").alias("fork"))
+    further = lookup_join(parts.where("part > 0"), forks, "conv_id")
     further = further.withColumn("prompt_turns", F.expr("if(part > fork, 0, prompt_turns)"))
     parts = parts.where("part = 0").unionByName(further.drop("fork"))
 

@@ -66,7 +66,8 @@ def test_quoting_words_and_their_items_are_reported(spark):
     chance = random.Random(1)
     # Made-up benchmark items.
     long, short = prose(chance, 30), "Who? Me!"
-    benchmark = [(10, long), (9, long), (9, short), (9, short), (None, "no id"), (3, "?"), (4, None)]
+    benchmark = [(10, long), (9, long), (9, short), (9, short)]
+    benchmark += [(None, "no id"), (3, "?"), (4, None)]
     quoted = long.split()
     rows = with_odd_rows(
         [

@@ -32,7 +32,7 @@ def texts() -> dict[int, str | None]:
 @pytest.fixture(scope="module")
 def data_dir(spark, texts, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(n, text, None, None if n in SMALL_SOURCE else "web", None) for n, text in texts.items()]
+    rows = [(n, texts[n], None, None if n in SMALL_SOURCE else "web", None) for n in texts]
     tables = {
         "documents": frame(spark, SCHEMA, [*rows, rows[45], (None, "no id", None, None, None)]),
         "labels": frame(

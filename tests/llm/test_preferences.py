@@ -33,7 +33,9 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_scored(spark):
     rejected = turns(spark, [*opening, (1, 2, "assistant", "No")])
     formatted = format_preferences(chosen, rejected)
     (row,) = formatted.collect()
-    assert row.prompt == "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\nHi 🙂<|im_end|>\n"
+    assert row.prompt == (
+        "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\nHi 🙂<|im_end|>\n"
+    )
     assert row.rejected == "<|im_start|>assistant\nNo<|im_end|>\n"
     assert (row.prompt_turns, row.chosen_turns, row.rejected_turns) == (2, 3, 1)
     scored = [row.chosen[start:stop] for start, stop in row.chosen_mask]
@@ -42,7 +44,7 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_scored(spark):
 
 
 @pytest.mark.parametrize(("turns_per_part", "hot_key_rows"), [(1_024, 50_000), (3, 20)])
-def test_any_pairs_are_split_where_they_first_differ(spark, configure, turns_per_part, hot_key_rows):
+def test_pairs_are_split_where_they_first_differ(spark, configure, turns_per_part, hot_key_rows):
     configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
     chance = random.Random(turns_per_part)
     roles, texts = ["user", "assistant", "assistant", None], ["a", "b", "é🙂", "", None]
@@ -55,7 +57,8 @@ def test_any_pairs_are_split_where_they_first_differ(spark, configure, turns_per
     rejected = [row for row in chosen if row[0] != 41 and chance.random() < 0.93]
     rejected += [(conv_id, 6, "assistant", "other") for conv_id in range(30, 45) if conv_id != 41]
 
-    formatted = format_preferences(turns(spark, chosen), turns(spark, rejected), PLAIN, turns_per_part)
+    both = turns(spark, chosen), turns(spark, rejected)
+    formatted = format_preferences(*both, PLAIN, turns_per_part)
     rows = formatted.orderBy("part").collect()
     conv_ids = {row[0] for row in chosen + rejected} - {None}
     assert {row.conv_id for row in rows} == conv_ids
@@ -66,7 +69,7 @@ def test_any_pairs_are_split_where_they_first_differ(spark, configure, turns_per
         assert "".join(part.prompt for part in parts) == spelled(sides["chosen"][:shared])
         for side, all_turns in sides.items():
             rest = all_turns[shared:]
-            scored = [part[side][start:stop] for part in parts for start, stop in part[f"{side}_mask"]]
+            scored = [part[side][slice(*span)] for part in parts for span in part[f"{side}_mask"]]
             assert "".join(part[side] for part in parts) == spelled(rest)
             assert sum(part[f"{side}_turns"] for part in parts) == len(rest)
             assert scored == [f"{text}|" for role, text in rest if role == "assistant"]

@@ -63,7 +63,7 @@ def test_exactly_the_repeated_bytes_go(spark, monkeypatch, length, max_group):
     passage = prose(chance, 120)
     texts = [
         *(f"{prose(chance, 60)} {passage} {prose(chance, 60)}" for _ in range(6)),
-        *(f"{prose(chance, 9)}<{passage[40 : 40 + size]}>{prose(chance, 9)}" for size in (199, 200)),
+        *(f"{prose(chance, 9)}<{passage[40 : 40 + n]}>{prose(chance, 9)}" for n in (199, 200)),
         *("".join(chance.choices("ab", k=150)) for _ in range(4)),
         "x" * 200,
         "y" * 201,
