@@ -5,7 +5,7 @@ Every job is a sub-command, and its keyword arguments are that command's options
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from rxloom.catalog import JOBS
@@ -23,10 +23,10 @@ _OPTION_KINDS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job named on the command line, and print the start of its result or save it all."""
-    options = vars(_parser().parse_args(arguments))
-    job, save_to = JOBS[options.pop("job")], options.pop("save_to")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, save_to = jobs[options.pop("job")], options.pop("save_to")
     result = job(build_session(), options.pop("data_dir"), **options)
     if save_to:
         result.write.parquet(save_to)
@@ -34,10 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rxloom", description="Run one warehouse job.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rxloom", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name,

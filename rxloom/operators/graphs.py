@@ -50,8 +50,8 @@ def cyclic_core(edges: DataFrame) -> DataFrame:
         before, remaining = remaining, inner.count()
         if remaining in (0, before):
             return _between(edges, inner)
-        kept = _between(walks, inner)
-        doubled = lookup_join(kept.toDF("source", "via"), kept.toDF("via", "target"), "via", "inner")
+        halves = _between(walks, inner).toDF("source", "via")
+        doubled = lookup_join(halves, halves.toDF("via", "target"), "via", "inner")
         shorter, walks = walks, materialize(doubled.drop("via").distinct())
         drop_work_table(shorter)
         drop_work_table(inner)

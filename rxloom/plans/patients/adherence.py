@@ -22,6 +22,7 @@ def stint_coverage(statuses: DataFrame, as_of: date, supply_days: int = SUPPLY_D
     if supply_days < 1:
         raise ValueError(f"a fill must supply a day at least, not {supply_days}")
     fills = Window.partitionBy(*THERAPY, "stop_date").orderBy("day")
+    stints = Window.partitionBy(*THERAPY).orderBy("start_date")
     supplied_before = (F.row_number().over(fills) - 1) * supply_days
     runs_out = F.max(F.date_sub("day", "supplied_before")).over(fills)
     runs_out = F.date_add(runs_out, F.col("supplied_before") + supply_days)
@@ -40,7 +41,7 @@ def stint_coverage(statuses: DataFrame, as_of: date, supply_days: int = SUPPLY_D
                 "max(gap) AS longest_gap_days",
             )
         )
-        .withColumn("stint", F.row_number().over(Window.partitionBy(*THERAPY).orderBy("start_date")))
+        .withColumn("stint", F.row_number().over(stints))
         .selectExpr(
             *STINT,
             "start_date",

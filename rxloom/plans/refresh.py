@@ -129,7 +129,7 @@ def catalog_publish(
     return reduce(DataFrame.union, (_column_profile(spark, database, name) for name in LOADS))
 
 
-def _publish_names(warehouse: Warehouse, source: Source, database: str, jobs: Sequence[str]) -> None:
+def _publish_names(warehouse: Warehouse, source: Source, database: str, jobs: list[str]) -> None:
     ensure_database(database, warehouse.root)
     for name in jobs:
         inputs = [catalog_name(source, table) for table in LOADS[name].inputs]

@@ -131,10 +131,11 @@ def prescriber_adoption(sales: DataFrame, entity_master: DataFrame, as_of: date)
         """CASE WHEN before IS NULL THEN 'new'
                 WHEN add_months(before.quarter, 3) = quarter THEN 'continuing'
                 ELSE 'returning' END AS stage""",
+        "if(stage = 'continuing', before.qty, NULL) AS continued_qty",
     ).selectExpr(
         "product_id",
         """stack(2,
-            quarter, stage, qty, if(stage = 'continuing', before.qty, NULL), new_patients, new_fills,
+            quarter, stage, qty, continued_qty, new_patients, new_fills,
             nullif(next_quarter, next_active), 'lapsed', NULL, qty, 0L, 0L
         ) AS (sale_quarter, stage, qty, previous_qty, new_patients, new_fills)""",
     )

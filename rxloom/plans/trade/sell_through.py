@@ -48,6 +48,7 @@ def sell_through(
     )
     taken = F.col("pharmacy") + F.col("outlet")
     gap = (F.col("distributor") - taken).cast("decimal(38,8)")
+    to_date = Window.partitionBy("product_code").orderBy("sale_month")
     return months.select(
         "product_code",
         "sale_month",
@@ -55,7 +56,7 @@ def sell_through(
         F.col("pharmacy").cast("decimal(38,4)").alias("pharmacy_units"),
         F.col("outlet").cast("decimal(38,8)").alias("outlet_units"),
         gap.alias("gap_units"),
-        F.sum(gap).over(Window.partitionBy("product_code").orderBy("sale_month")).alias("gap_to_date"),
+        F.sum(gap).over(to_date).alias("gap_to_date"),
         F.when(F.col("distributor") > 0, ratio(taken, "distributor")).alias("capture_rate"),
     )
 

@@ -179,7 +179,7 @@ class StoredTable:
         )
         draft, column = self._state / f"drafts/{version.draft}", version.partition_by
         if column:
-            # Rebalancing splits a large partition over many tasks, and keeps a small one in one file.
+            # Rebalancing splits a large partition over many tasks, and gives a small one one file.
             rows.hint("rebalance", column).write.parquet(str(draft), partitionBy=column)
             if version.change == "table" and not draft.names():
                 # A reader needs one file to learn the columns from.

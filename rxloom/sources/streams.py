@@ -14,7 +14,7 @@ REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
 
 
 def read_stream(
-    spark: SparkSession, inbox: str, schema: StructType | str, **options: str
+    spark: SparkSession, inbox: str, schema: StructType | str, **options: str | int
 ) -> DataFrame:
     """The Parquet files that arrive in ``inbox`` or below it, read with a declared schema."""
     reader = spark.readStream.schema(schema).options(**(REMEMBER_ALL_FILES | options))

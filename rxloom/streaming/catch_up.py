@@ -59,7 +59,7 @@ def catch_up(
     spark = warehouse.spark
     with warehouse.logged_run(name):
         folder = intake.inbox or _checked_table(warehouse, name, data_dir, table)
-        limit = {"maxFilesPerTrigger": str(intake.files_per_batch)} if intake.files_per_batch else {}
+        limit = {"maxFilesPerTrigger": intake.files_per_batch} if intake.files_per_batch else {}
         # Old state can wait for the next delivery to be dropped.
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if intake.state_partitions:

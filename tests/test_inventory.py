@@ -161,7 +161,7 @@ def test_a_row_without_a_product_is_still_a_report_of_its_site(spark, tables):
 
 
 def test_the_year_pivot_truncates_each_value_and_keeps_its_total_apart(spark, tables):
-    rows = [*[stock("A", "01-01", "1.9")] * 2, stock("total", "01-02", "5"), stock("7", "03-01", "x")]
+    rows = [*[stock("A", "01-01", "1.9")] * 2, stock("total", "01-02", "5"), stock("7", "03-01")]
     pivot = jobs.inventory_year_pivot(spark, tables(site_inventory=rows))
     assert tuples(pivot, "site", "m01", "m02", "m03") == [
         ("7", None, None, 0),
@@ -201,4 +201,7 @@ def test_bottles_and_shipments_meet_under_the_merged_pharmacy(spark, tables):
     shipped = [("OPT", "01-02"), ("DIP", "01-02"), ("KRN", "02-02")]
     log = [{"pharmacy": code, "status": "Shipped", "status_date": on} for code, on in shipped]
     compared = jobs.inventory_vs_shipments(spark, tables(site_inventory=rows, status_log=log))
-    assert tuples(compared) == [("KRN", day("02-01"), None, 1, None), ("OPT", day("01-01"), 6, 2, 3)]
+    assert tuples(compared) == [
+        ("KRN", day("02-01"), None, 1, None),
+        ("OPT", day("01-01"), 6, 2, 3),
+    ]

@@ -139,7 +139,8 @@ def test_products_with_equal_hashes_stay_apart(spark, tables):
     twins = spark.range(50_000).where("pmod(hash(id), 4096) = 0").orderBy("id").take(2)
     sales = [{"entity_id": n, "product_id": twins[n % 2].id, "qty": 100} for n in range(8)]
     sales += [{"entity_id": n, "product_id": -1, "qty": 1 + n} for n in range(8)]
-    found = segments.segment_buyers(read_table(spark, tables(staged_sales=sales), "staged_sales"), 2)
+    rows = read_table(spark, tables(staged_sales=sales), "staged_sales")
+    found = segments.segment_buyers(rows, segments=2)
     assert len({(n % 2, segment) for n, segment in tuples(found, "entity_id", "segment")}) == 2
 
 

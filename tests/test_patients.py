@@ -191,8 +191,8 @@ def test_a_log_without_referrals_still_has_an_overall_score(spark, tables):
 
 
 def test_subtotals_take_their_median_from_the_referrals(spark, tables):
-    log = [status(1, "Shipped", "01-02"), status(2, "Shipped", "01-03"), status(3, "Denied", "01-03")]
-    log.append(status(4, "Shipped", "01-31", pharmacy="OPT"))
+    log = [status(1, "Shipped", "01-02"), status(2, "Shipped", "01-03")]
+    log += [status(3, "Denied", "01-03"), status(4, "Shipped", "01-31", pharmacy="OPT")]
     scorecard = jobs.referral_scorecard(spark, tables(status_log=log)).where("anchor_month IS NULL")
     assert tuples(scorecard, "pharmacy", "referrals", "ship_rate", "median_days_to_ship") == [
         (None, 4, 0.75, 2),
@@ -247,7 +247,8 @@ def test_censored_patients_leave_the_curve_without_lowering_it(spark, tables):
 
 
 def test_a_refill_on_the_day_of_the_stop_still_counts(spark, tables):
-    log = [status(1, "Shipped", "01-01"), *stint(1, "01-31", "01-31"), status(1, "Shipped", "03-01")]
+    log = [status(1, "Shipped", "01-01"), *stint(1, "01-31", "01-31")]
+    log.append(status(1, "Shipped", "03-01"))
     follow_up = jobs.shipment_follow_up(spark, tables(status_log=log))
     assert tuples(follow_up, "status_id", "outcome", "refill_days") == [
         (1, "refilled", 30),
@@ -264,7 +265,8 @@ def test_a_patient_is_active_once_for_90_days(spark, tables):
 
 
 def test_only_true_transfers_count_and_a_shipment_has_60_days(spark, tables):
-    moves = [(1, "KRN", "DIP"), (1, "KRN", "OPT"), (2, "KRN", "OPT"), (3, "DIP", "OPT"), (3, "TWT", "KRN")]
+    moves = [(1, "KRN", "DIP"), (1, "KRN", "OPT"), (2, "KRN", "OPT")]
+    moves += [(3, "DIP", "OPT"), (3, "TWT", "KRN")]
     log = [status(n, "Transferred", "01-01", None, old, transfer_to=new) for n, old, new in moves]
     log += [status(n, "Shipped", on, pharmacy="DIP") for n, on in [(1, "03-02"), (2, "03-03")]]
     flows = jobs.transfer_flows(spark, tables(status_log=log))

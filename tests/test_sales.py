@@ -287,11 +287,15 @@ def test_control_totals_explain_every_published_row(spark, tables, output_dir):
 
 
 def test_the_mix_shows_how_much_of_each_indication_is_certain(spark, tables):
-    splits = [("A", "x", "0.5", "match org"), ("B", "X", "0.25", "geographic"), ("D", None, "0.25", "")]
+    splits = [("A", "x", "0.5", "match org"), ("B", "X", "0.25", "geographic")]
+    splits.append(("D", None, "0.25", ""))
     fields = ("outlet_id", "indication", "indication_share", "split_method")
     feed = [dict(zip(fields, row), month_id="202105", product_code="77", units=8) for row in splits]
     mix = jobs.indication_mix_quarterly(spark, tables(indication_feed=feed, **DIMENSIONS))
-    assert tuples(mix) == [(2, day("04-01"), None, 2, 0, 1, 0.25), (2, day("04-01"), "X", 6, 4, 1, 0.75)]
+    assert tuples(mix) == [
+        (2, day("04-01"), None, 2, 0, 1, 0.25),
+        (2, day("04-01"), "X", 6, 4, 1, 0.75),
+    ]
 
 
 def test_accounts_rank_by_net_quantity_and_then_by_id(spark, tables):

@@ -52,7 +52,8 @@ def growing(tables):
     orders = dict.fromkeys(["status_log", "staged_sales", "site_inventory"], "loaded_at")
     rest = {}
     for name, order in (orders | {"trade_history": "history_id"}).items():
-        rows, path = source_table(name, made[name]).sort_by(order), Path(data_dir, f"{name}.parquet")
+        rows = source_table(name, made[name]).sort_by(order)
+        path = Path(data_dir, f"{name}.parquet")
         path.unlink()
         path.mkdir()
         pq.write_table(rows[: len(rows) // 2], path / "first.parquet")
@@ -118,7 +119,7 @@ def test_a_rewritten_source_is_refused(spark, tables, output_dir):
 
 
 @pytest.mark.parametrize(("asked", "partitions"), [(None, 8), (3, 3)])
-def test_state_partitions_do_not_follow_the_first_load(spark, tables, output_dir, asked, partitions):
+def test_state_partitions_ignore_the_first_load(spark, tables, output_dir, asked, partitions):
     data_dir, intake = tables(status_log=[{}]), Intake(state_partitions=asked)
     jobs.stream_status_dedup(spark, data_dir, output_dir=output_dir, intake=intake)
     assert len(list(Path(output_dir).glob("checkpoints/*/state/0/[0-9]*"))) == partitions
@@ -178,15 +179,18 @@ def test_rows_that_can_get_no_partner_leave_the_state(deliver):
 @pytest.mark.parametrize("delivery_days", [None, 30])
 def test_a_row_far_behind_the_others_is_paired_or_refused(warehouse, deliver, delivery_days):
     stream = partial(patients.denial_appeals, salts=2, delivery_days=delivery_days)
-    denial, appeal = status(1, "Denied", "01-08"), status(2, "Pending", "01-10", sub_status="Appeal")
-    newer = [row | {"patient_id": 9 + row["status_id"], "loaded_at": "2021-06-01"} for row in (denial, appeal)]
+    denial = status(1, "Denied", "01-08")
+    appeal = status(2, "Pending", "01-10", sub_status="Appeal")
+    months_later = {"loaded_at": "2021-06-01"}
+    newer = [denial | months_later | {"patient_id": 8}, appeal | months_later | {"patient_id": 9}]
     deliver(stream, "status_log", denial, *newer)
     query = deliver(stream, "status_log", appeal)
     if delivery_days:
         with pytest.raises(RowsTooLate):
             refuse_late_rows(query)
     else:
-        assert tuples(read_folder(warehouse, "denial_appeals"), "denial_id", "appeal_id") == [(1, 2)]
+        pairs = read_folder(warehouse, "denial_appeals")
+        assert tuples(pairs, "denial_id", "appeal_id") == [(1, 2)]
     with pytest.raises(ValueError, match="started with 2 salts"):
         deliver(partial(stream, salts=3), "status_log")
 

@@ -115,7 +115,7 @@ def test_merging_goes_on_after_a_stop_and_a_month_later(spark, tables, output_di
         assert_same_rows(merged, defined_result("current_versions_merge", data_dir))
 
 
-def test_a_rerun_on_the_same_day_merges_new_arrivals_from_their_partitions(spark, tables, output_dir):
+def test_a_rerun_merges_new_arrivals_into_their_own_partitions(spark, tables, output_dir):
     july = {"loaded_at": "2021-07-05"}
     first = [*history(*((n, "a") for n in range(40))), {"src_id": 1, "brand": "a", **july}]
     jobs.current_versions_merge(spark, tables(trade_history=first), output_dir=output_dir)
