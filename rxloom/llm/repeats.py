@@ -7,8 +7,9 @@ cut into collections that can be sorted apart:
 1. Each window gets an anchor, the lowest hash among its shorter runs. Equal windows have equal
    anchors. Neighbouring windows with one anchor form a fragment of a few hundred bytes.
 2. A fragment whose anchor occurs nowhere else repeats nothing. Equal fragments are kept once.
-3. Spark groups the rest by anchor, and tasks build the Burrows-Wheeler transform and the common
-   prefixes of many groups at a time, column by column (:mod:`rxloom.llm.bwt`).
+3. Spark groups the rest by anchor. Tasks take many groups at a time, trim off what is unique
+   among them, and build the Burrows-Wheeler transform and the common prefixes of what remains,
+   column by column (:mod:`rxloom.llm.bwt`).
 4. A group that is too large for that is cut again with longer anchors. At the latest when the
    anchor is the whole window, nothing is left to crowd.
 
@@ -29,11 +30,11 @@ from rxloom.llm import arrays
 from rxloom.llm.bwt import build_transform, longest_repeats
 from rxloom.llm.corpus import merged_spans, stored, texts_of
 from rxloom.llm.task_files import open_folder
-from rxloom.operators.joins import lookup_join
+from rxloom.operators.joins import broadcast_if_small, lookup_join
 from rxloom.sources.scratch import keeping_only_result, materialize, work_folder
 
 # The size of the collections whose suffixes are sorted together.
-COLLECTION_BYTES = 2**22
+COLLECTION_BYTES = 2**21
 
 # Windows are hashed this many at a time, which keeps the hashes in the processor's cache.
 _TILE = 2**18
@@ -49,7 +50,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_group: int = 2_000) -
     """
     in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
     spans = repeated_spans(docs, length, max_group).groupBy("doc_id").agg(in_order.alias("spans"))
-    marked = texts_of(docs).join(spans, "doc_id", "left")
+    marked = texts_of(docs).join(spans.hint("shuffle_hash"), "doc_id", "left")
     marked = marked.selectExpr(
         "doc_id",
         "binary(text) AS text",
@@ -90,23 +91,17 @@ def _spans(
     variants = materialize(fragments.groupBy("anchor", "variant", "size", "text").count())
     copied = variants.where("count > 1").selectExpr("variant AS id", "0L AS start", "size AS stop")
 
-    # Where every fragment of a group has a copy, sorting could find nothing more.
-    groups = variants.groupBy("anchor").agg(F.count("*").alias("n"), F.min("count").alias("fewest"))
-    groups = materialize(groups.where("fewest = 1").select("anchor", "n"))
-    is_crowded = F.col("n") > max_group if longer else F.lit(False)
-
-    def members(chosen: DataFrame) -> DataFrame:
-        found = lookup_join(variants, chosen, "anchor", "left_semi")
-        return found.selectExpr("variant AS id", "text", "anchor")
+    spans, members = copied, variants.selectExpr("variant AS id", "text", "anchor", "count")
+    crowded = variants.groupBy("anchor").count().where(F.col("count") > max_group).drop("count")
+    if longer and not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        to_cut = materialize(lookup_join(members, crowded, "anchor", "left_semi"))
+        spans = spans.union(_spans(to_cut.select("id", "text"), length, longer, max_group))
+        members = lookup_join(members, crowded, "anchor", "left_anti")
 
     compare = partial(_sorted_spans, length=length, folder=work_folder(texts.sparkSession).uri())
-    together = members(groups.where(~is_crowded)).repartition("anchor")
-    together = together.sortWithinPartitions("anchor")
-    spans = copied.union(together.mapInArrow(compare, "id binary, start long, stop long"))
-    if not groups.where(is_crowded).isEmpty():
-        crowded = materialize(members(groups.where(is_crowded)).drop("anchor"))
-        spans = spans.union(_spans(crowded, length, longer, max_group))
-
+    together = members.repartition("anchor").sortWithinPartitions("anchor")
+    spans = spans.union(together.mapInArrow(compare, "id binary, start long, stop long"))
     spans = materialize(spans.withColumnRenamed("id", "variant"))
     placed = lookup_join(fragments.select("id", "offset", "variant"), spans, "variant", "inner")
     return placed.selectExpr("id", "offset + start AS start", "offset + stop AS stop")
@@ -119,7 +114,7 @@ def _suspect_fragments(texts: DataFrame, length: int, anchor_length: int) -> Dat
     pieces = _of_bytes("""transform(cuts, cut -> named_struct(
         'anchor', cut.anchor, 'offset', cut.offset, 'size', cut.size,
         'text', substring(bytes, int(cut.offset + 1), int(cut.size))))""")
-    fragments = texts.join(cuts, "id").selectExpr("id", f"inline({pieces})")
+    fragments = texts.join(cuts.hint("merge"), "id").selectExpr("id", f"inline({pieces})")
     return fragments.withColumn("variant", F.expr("substring(unhex(sha2(text, 256)), 1, 16)"))
 
 
@@ -201,9 +196,9 @@ def _sorted_spans(
     """The spans of each fragment whose windows also stand elsewhere in its collection."""
     for collection in _collections(batches):
         data, bounds = arrays.flat_bytes(collection["text"])
-        transform = build_transform(data, bounds, length, open_folder(folder))
-        is_repeated = longest_repeats(transform, bounds) >= length
-        starts = np.flatnonzero(is_repeated)
+        origins, sizes = _worth_sorting(data, bounds, collection["anchor"].to_numpy(), length)
+        strings = [data[origin : origin + size] for origin, size in zip(origins, sizes)]
+        starts = arrays.ranges(origins, sizes)[_starts_a_repeat(strings, length, folder)]
         owners = np.searchsorted(bounds, starts, "right") - 1
         firsts = arrays.run_starts(owners, starts - np.arange(len(starts)))
         start = starts[firsts] - bounds[owners[firsts]]
@@ -212,6 +207,44 @@ def _sorted_spans(
         yield pa.record_batch({"id": ids, "start": start, "stop": stop})
 
 
+def _worth_sorting(
+    data: bytes, bounds: np.ndarray, anchors: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each stretch of a fragment that could hold a repeated window.
+
+    Sorting costs the square of a string's length, so fragments are first cut wherever eight bytes
+    occur only once in their group.
+    """
+    width = min(length, 8)
+    grams = np.ndarray(len(data), "<u8", data + bytes(7), strides=(1,)) & np.uint64(256**width - 1)
+    groups = np.repeat(anchors.view(np.uint64), np.diff(bounds))
+    keys = (grams ^ groups) * np.uint64(_HASH_BASE) & np.uint64(2**64 - 2**32)
+    keys = np.sort(keys | np.arange(len(data), dtype=np.uint64))
+    twins = np.flatnonzero(keys[1:] ^ keys[:-1] < 2**32)
+    is_shared = np.zeros(len(data), bool)
+    is_shared[keys[twins].astype(np.uint32)] = is_shared[keys[twins + 1].astype(np.uint32)] = True
+
+    edges = np.union1d(arrays.run_starts(is_shared), bounds)
+    starts, fragment_ends = edges[:-1], bounds[np.searchsorted(bounds, edges[1:])]
+    sizes = np.minimum(edges[1:] + width - 1, fragment_ends) - starts
+    is_worth = is_shared[starts] & (sizes >= length)
+    return starts[is_worth], sizes[is_worth]
+
+
+def _starts_a_repeat(strings: Sequence[bytes], length: int, folder: str) -> np.ndarray:
+    """For each byte of the strings, whether the window from there also stands elsewhere in them.
+
+    Equal strings enter the transform once, and their windows match each other.
+    """
+    coded = pa.array(strings, pa.binary()).dictionary_encode()
+    data, bounds = arrays.flat_bytes(coded.dictionary)
+    longest = longest_repeats(build_transform(data, bounds, length, open_folder(folder)), bounds)
+    codes, owners = coded.indices.to_numpy(), arrays.owners_of(bounds)
+    in_copy = (bounds[owners + 1] - np.arange(len(data))) * (np.bincount(codes) > 1)[owners]
+    places = arrays.ranges(bounds[codes], np.diff(bounds)[codes])
+    return (np.maximum(longest, in_copy) >= length)[places]
+
+
 def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fragments that are sorted by anchor, in collections of whole groups."""
     held = []
@@ -220,6 +253,12 @@ def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [rows]
         last_group = arrays.run_starts(rows["anchor"].to_numpy())[-1]
         if last_group and pc.sum(pc.binary_length(rows["text"])).as_py() >= COLLECTION_BYTES:
-            yield rows[:last_group]
+            yield _open_groups(rows[:last_group])
             held = [rows[last_group:]]
-    yield from held
+    yield from map(_open_groups, held)
+
+
+def _open_groups(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Where every fragment of a group has a copy, sorting could find nothing more."""
+    lone = rows["anchor"].filter(pc.equal(rows["count"], 1))
+    return rows.filter(pc.is_in(rows["anchor"], lone))
