@@ -85,7 +85,7 @@ def test_a_stream_stopped_inside_a_batch_loses_and_repeats_nothing(
     data_dir, grow = growing
     JOBS[job](spark, data_dir, output_dir=output_dir)
     grow()
-    stop_at(f"{table}/versions/00000002.json", after=after_publishing)
+    stop_at(f"/{table}/versions/00000002.json", after=after_publishing)
     with pytest.raises(StreamingQueryException, match="stopped at"):
         JOBS[job](spark, data_dir, output_dir=output_dir)
     result = JOBS[job](spark, data_dir, output_dir=output_dir)
