@@ -19,7 +19,7 @@ from rxloom.plans.trade.current import restated_history_sql
 from rxloom.plans.trade.jobs import restated_history
 from rxloom.settings import AS_OF
 from rxloom.sources.files import SharedPath
-from rxloom.sources.named import ensure_database, register_table
+from rxloom.sources.named import ensure_database, register_table, register_view
 from rxloom.sources.schemas import SCHEMAS
 from rxloom.sources.tables import CATALOG_PREFIX, Source, catalog_name, read_table, read_tables
 from rxloom.sources.warehouse import Warehouse
@@ -134,8 +134,7 @@ def _publish_names(warehouse: Warehouse, source: Source, database: str, jobs: li
     for name in jobs:
         inputs = [catalog_name(source, table) for table in LOADS[name].inputs]
         if name == "restated_history" and all(inputs):
-            view = restated_history_sql(*inputs)
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {view}")
+            register_view(warehouse.spark, f"{database}.{name}", restated_history_sql(*inputs))
         else:
             table = warehouse.table(LOADS[name].table)
             register_table(f"{database}.{name}", table.path, table.read().drop(MONTH).schema)

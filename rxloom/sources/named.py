@@ -1,24 +1,37 @@
-"""Giving Parquet folders names in the session's catalog, so that plain SQL can query them."""
+"""Giving folders and queries names in the session's catalog, so that plain SQL can read them."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from rxloom.sources.files import SharedPath
 
 
-def ensure_database(name: str, location: SharedPath) -> None:
-    """Create a database, unless it exists."""
-    location.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{uri}}", uri=str(location))
+def ensure_database(name: str, root: SharedPath) -> None:
+    """Create a database, unless it exists. Its own folder under ``root`` holds no table."""
+    location = (root / f"_databases/{name}").qualified()
+    root.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{folder}}", folder=location)
 
 
 def register_table(name: str, folder: SharedPath, columns: StructType | None = None) -> None:
-    """Make ``name`` an external table over ``folder``, in place of an earlier one.
+    """Make ``name`` an external table over ``folder``, in place of an earlier table or view.
 
-    Given ``columns``, the table has just those, even if the folder is partitioned by another. A
-    managed table of that name is refused, because dropping it would delete its rows.
+    Given ``columns``, the table has just those, even if the folder is partitioned by another.
     """
-    spark = folder.spark
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table; drop it or choose another database")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _free_name(folder.spark, name)
     options = {"schema": columns, "recursiveFileLookup": "true"} if columns else {}
-    spark.catalog.createTable(name, folder.qualified(), "parquet", **options)
+    folder.spark.catalog.createTable(name, folder.qualified(), "parquet", **options)
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make ``name`` a view that outlasts the session, in place of an earlier table or view."""
+    _free_name(spark, name)
+    spark.sql(f"CREATE VIEW {name} AS {query}")
+
+
+def _free_name(spark: SparkSession, name: str) -> None:
+    """Drop a view or an external table. Dropping a managed one would delete its rows."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop it or choose another database")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
