@@ -215,7 +215,7 @@ def test_sales_after_the_close_of_their_week_are_set_aside(spark, tables, wareho
     arrivals = [("01-10", "2021-01-17 23:59:59"), ("01-04", "2021-01-18"), (None, "2021-01-01")]
     sales = [{"transaction_date": on, "loaded_at": at, "qty": 2} for on, at in arrivals]
     totals = jobs.stream_weekly_sales(
-        spark, tables(staged_sales=sales), output_dir=str(warehouse.root), batches=1
+        spark, tables(staged_sales=sales), output_dir=str(warehouse.root)
     )
     assert tuples(totals) == [(day("01-04"), None, 1, 2, 1, 2)]
     aside = read_folder(warehouse, "set_aside_sales")
