@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.operators.joins import lookup_join
-from rxloom.sources.scratch import drop_work_table, keeping_only_result, materialize
+from rxloom.sources.scratch import drop_work_table, materialize
 
 LINKS_PER_TASK = 1_000_000
 
@@ -34,7 +34,6 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return ids, ids[union_find(len(ids), *np.split(nodes, 2))]
 
 
-@keeping_only_result
 def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` and its ``component``, the smallest id that it can reach.
 
@@ -44,22 +43,24 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     they are so many that adaptive execution splits them. Every pass ends in a work table.
     """
     links = materialize(links.select("source", "target").where("source <> target"))
-    remaining = links.count()
     passes = []
     for seed in count():
         end = F.least(F.xxhash64(F.lit(seed), "source"), F.xxhash64(F.lit(seed), "target"))
         dealt = links.withColumn("end", end).hint("rebalance", "end").drop("end")
-        dealt = dealt.coalesce(ceil(remaining / links_per_task) or 1)
+        dealt = dealt.coalesce(ceil(links.count() / links_per_task) or 1)
         grow = partial(_trees, limit=links_per_task)
         trees = materialize(dealt.mapInArrow(grow, "node long, root long"))
-        roots = materialize(trees.groupBy("node").agg(F.min("root").alias("component")))
-        passes.append(roots)
-        bridges = lookup_join(trees, roots, "node", "inner").where("root <> component")
         drop_work_table(links)
-        links = materialize(bridges.selectExpr("root AS source", "component AS target").distinct())
-        drop_work_table(trees)
-        if not (remaining := links.count()):
+        is_shared = (F.min("root") != F.max("root")).alias("is_shared")
+        roots = trees.groupBy("node").agg(F.min("root").alias("component"), is_shared)
+        roots = materialize(roots)
+        passes.append(roots.drop("is_shared"))
+        if roots.where("is_shared").isEmpty():
             break
+        bridges = lookup_join(trees, roots.where("is_shared"), "node", "inner")
+        bridges = bridges.selectExpr("root AS source", "component AS target")
+        links = materialize(bridges.where("source <> target").distinct())
+        drop_work_table(trees)
 
     labels = passes.pop()
     for roots in reversed(passes):
