@@ -75,6 +75,19 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             yield batch[rows]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The batches joined so that all but the last have ``limit`` bytes or a little more."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts joined together, and the bounds of each text. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

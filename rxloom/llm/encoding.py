@@ -1,18 +1,21 @@
 """Turning texts into packed token ids with the tokenizers library.
 
-A byte-level BPE tokenizer first splits a text at word boundaries and never merges across them. So
-a text can be cut at such boundaries and each distinct piece encoded once, which gives the same ids
-several times faster. Other tokenizers get the whole texts.
+A byte-level BPE tokenizer never merges across the start of a word, nor across two bytes that stand
+side by side in none of its tokens. So texts can be cut at such places and each distinct piece
+encoded once, which gives the same ids several times faster. Other tokenizers get whole texts.
 """
 
+import codecs
 import json
 import os
-from itertools import chain, pairwise
+from array import array
+from collections.abc import Iterable
+from itertools import count, pairwise, product
 from pathlib import Path
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -20,10 +23,11 @@ from rxloom.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# An encoder forgets the pieces it has seen when they are this many.
-MAX_REMEMBERED_PIECES = 500_000
+# A piece that the splitter would leave whole: Latin or Cyrillic letters, perhaps after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 
-_PIECES_PER_CALL = 256
+# The first bytes of characters that can't be white space: in UTF-8, that starts with C2 or E1-E3.
+_STARTS_PRINTED = np.isin(range(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 def default_tokenizer_file() -> str:
@@ -31,32 +35,34 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def _boundary_table() -> np.ndarray:
-    """For each two neighbouring bytes, whether byte-level BPE surely starts a word at the second.
+def _byte_spelling() -> str:
+    """How tokens spell each byte: a printable one as itself, the others as characters from 256."""
+    alphabet, spare = set(ByteLevel.alphabet()), count(256)
+    return "".join(chr(byte if chr(byte) in alphabet else next(spare)) for byte in range(256))
 
-    That is so for white space after a printed ASCII character, and for a stop after an ASCII
-    letter. Beyond ASCII, a space is judged by what follows it; see :func:`_piece_bounds`.
-    """
-    table = np.zeros((256, 256), bool)
-    table[np.ix_(range(0x21, 0x7F), list(b" \n"))] = True
-    table[np.ix_(list(ascii_letters.encode()), list(b".,;:!?"))] = True
-    return table
 
+def _unmergeable_pairs(tokens: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether no token holds them and the second starts a printed character.
 
-_IS_BOUNDARY = _boundary_table().ravel()
-
-# The first bytes of characters that can't be white space: in UTF-8, that starts with C2 or E1-E3.
-_STARTS_PRINTED = np.isin(range(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+    The splitter treats contractions specially, so these and all apostrophes stay uncut.
+    """
+    held = {pair for token in [*tokens, "re", "ve", "ll"] for pair in pairwise(token)}
+    pairs = product(_byte_spelling(), repeat=2)
+    is_apart = np.array([pair not in held and "'" not in pair for pair in pairs])
+    return is_apart & np.tile(_STARTS_PRINTED, 256)
 
 
-def _piece_bounds(data: bytes, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and places between them where byte-level BPE starts a word."""
+def _piece_bounds(data: bytes, bounds: np.ndarray, unmergeable: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and places between them that no token can span."""
     values = np.frombuffer(data, np.uint8)
+    ends_printed = (values > 0x20) & (values < 0x7F)
+    ends_printed[1:] |= (values[:-1] >= 0xC3) & (values[:-1] < 0xE0)
+    pairs = values[:-1].astype(np.uint16) << 8 | values[1:]
     is_cut = np.zeros(len(values) + 1, bool)
-    is_cut[1:-1] = _IS_BOUNDARY.take(values[:-1].astype(np.uint16) << 8 | values[1:])
-    spaces = np.flatnonzero(values[:-1] == ord(" "))
+    is_cut[1:-1] = ends_printed[:-1] & (unmergeable.take(pairs) | (values[1:] == ord("\n")))
     is_cut[bounds] = True
-    # A space belongs to the word after it, provided that this word is in the same text.
+    # A space before a printed character of the same text starts a word, whatever precedes it.
+    spaces = np.flatnonzero(values[:-1] == ord(" "))
     is_cut[spaces[_STARTS_PRINTED[values[spaces + 1]] & ~is_cut[spaces + 1]]] = True
     return np.flatnonzero(is_cut)
 
@@ -73,50 +79,60 @@ class Encoder:
         vocabulary = Tokenizer.from_str(self.definition).get_vocab()
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 2**16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
-        self._token_bytes = None
-        if _splits_at_words(json.loads(self.definition)):
-            self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._tokenizer = None
-        self._remembered: dict[bytes, bytes] = {}
+        can_cut = _splits_at_words(json.loads(self.definition))
+        self._unmergeable = _unmergeable_pairs(vocabulary) if can_cut else None
+        self._loaded: Tokenizer | None = None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """The packed ids of each text, which must be valid UTF-8 and not null."""
-        if self._token_bytes is None:
-            encodings = self._encodings(texts.to_pylist(), is_pretokenized=False)
-            return [np.array(one.ids, self.id_type).tobytes() + self._end for one in encodings]
-
-        data, bounds = arrays.flat_bytes(texts)
-        cuts = _piece_bounds(data, bounds)
-        coded = arrays.cut_bytes(data, cuts).dictionary_encode()
-        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._remembered) > MAX_REMEMBERED_PIECES:
-            self._remembered.clear()
-        self._learn([piece for piece in pieces if piece not in self._remembered])
-        packed = pa.array([self._remembered[piece] for piece in pieces], pa.large_binary())
-        ids, id_bounds = arrays.flat_bytes(packed.take(coded.indices))
-        ends = id_bounds[np.searchsorted(cuts, bounds)].tolist()
-        return [ids[start:stop] + self._end for start, stop in pairwise(ends)]
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        words = [piece.decode() for piece in pieces]
-        calls = [words[n : n + _PIECES_PER_CALL] for n in range(0, len(words), _PIECES_PER_CALL)]
-        encodings = self._encodings(calls, is_pretokenized=True)
-        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), self.id_type)
-        # The tokens spell the pieces byte for byte, so their lengths tell where each piece ends.
-        piece_ends = arrays.bounds_of(list(map(len, pieces)))
-        ends = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), piece_ends)
-        packed = arrays.cut_bytes(ids.tobytes(), ends * ids.itemsize)
-        self._remembered.update(zip(pieces, packed.to_numpy(zero_copy_only=False)))
-
-    def _encodings(self, inputs: list, is_pretokenized: bool) -> list:
-        if self._tokenizer is None:
-            # Spark gives a task one core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
+        """The packed ids of each text, which must be valid UTF-8 and not null.
+
+        The more texts come at once, the more of their pieces are repeats.
+        """
+        if self._unmergeable is None:
+            encoded = (np.array(self._ids(text), self.id_type) for text in texts.to_pylist())
+            return [ids.tobytes() + self._end for ids in encoded]
+
+        pieces, first_pieces = [], []
+        for rows in arrays.text_portions(texts):
+            data, bounds = arrays.flat_bytes(texts[rows])
+            cuts = _piece_bounds(data, bounds, self._unmergeable)
+            pieces.append(arrays.cut_bytes(data, cuts))
+            first_pieces.append(np.searchsorted(cuts, bounds))
+        if not any(map(len, pieces)):
+            return [self._end] * len(texts)
+        coded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        packed, codes, records = self._encode_pieces(coded.dictionary), coded.indices, []
+        for firsts in first_pieces:
+            ids, id_bounds = arrays.flat_bytes(packed.take(codes[: firsts[-1]]))
+            records += [ids[start:stop] + self._end for start, stop in pairwise(id_bounds[firsts])]
+            codes = codes[firsts[-1] :]
+        return records
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece. Plain words skip the splitter and go to the BPE model."""
+        data, bounds = arrays.flat_bytes(pieces)
+        spelled, _ = codecs.charmap_decode(data, "strict", _byte_spelling())
+        is_word = pc.match_substring_regex(pieces.view(pa.large_string()), _PLAIN_WORD)
+        merge, ids, ends = self._tokenizer.model.tokenize, array("L"), [0]
+        for (start, stop), plain in zip(pairwise(bounds.tolist()), np.array(is_word).tolist()):
+            if plain:
+                ids.fromlist([token.id for token in merge(spelled[start:stop])])
+            else:
+                ids.fromlist(self._ids(data[start:stop].decode()))
+            ends.append(len(ids))
+        packed = np.array(ids, self.id_type)
+        return arrays.cut_bytes(packed.tobytes(), np.array(ends) * packed.itemsize)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    @property
+    def _tokenizer(self) -> Tokenizer:
+        if self._loaded is None:
+            self._loaded = Tokenizer.from_str(self.definition)
+            self._loaded.no_truncation()
+            self._loaded.no_padding()
+        return self._loaded
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -124,9 +140,8 @@ def _splits_at_words(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
 
     def stays_whole(token: dict) -> bool:
-        text = token["content"].encode()
         takes_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return text.isascii() and not takes_context and not set(text) & set(b" \n.,;:!?")
+        return not takes_context and all("!" <= letter <= "~" for letter in token["content"])
 
     return (
         not definition.get("normalizer")
@@ -135,6 +150,6 @@ def _splits_at_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space", True)
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
+        and set("".join(model["vocab"])) <= set(ByteLevel.alphabet()) <= set(model["vocab"])
         and all(map(stays_whole, definition.get("added_tokens", ())))
     )

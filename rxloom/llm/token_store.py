@@ -38,6 +38,7 @@ INDEX_SCHEMA = "doc_id long, start long, n_tokens long, shard string, offset lon
 # Longer documents gain little from a dictionary, so it isn't trained on them.
 SHORT_DOCUMENT_BYTES = 2**14
 
+_BYTES_PER_WRITE = 2**25
 _TOKENS_PER_READ = 2**20
 
 
@@ -131,7 +132,7 @@ def read_token_store(
 
 def _train_dictionary(texts: DataFrame, encoder: Encoder, size: int, documents: int) -> bytes:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.chunks(batches):
+        for chunk in arrays.gathered(batches, _BYTES_PER_WRITE):
             yield pa.record_batch({"ids": pa.array(encoder.encode(chunk["text"]), pa.binary())})
 
     sample = sample_of(texts, texts, documents)
@@ -148,7 +149,7 @@ def _train_dictionary(texts: DataFrame, encoder: Encoder, size: int, documents:
 def _write_shard(
     folder: str, encoder: Encoder, dictionary: bytes, level: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    chunks = arrays.chunks(batches)
+    chunks = arrays.gathered(batches, _BYTES_PER_WRITE)
     if (first := next(chunks, None)) is None:
         return
     shared = zstandard.ZstdCompressionDict(dictionary)

@@ -12,7 +12,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rxloom.llm import encoding
 from rxloom.llm.encoding import Encoder, default_tokenizer_file
 from rxloom.llm.token_store import read_token_index, read_token_store, write_token_store
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
@@ -20,7 +19,7 @@ from tests.support import tuples
 
 TRICKY_PARTS = [
     *"aZé7٣日🙂'.,!?-_ \n\t\r\x0b\x1c\x7f\x85\xa0   　́",
-    *("'s", "'ll", "  ", "\n\n", "...", "word", "<|endoftext|>"),
+    *("'s", "'ll", "'re", "à", "×", "q", "  ", "\n\n", "...", "word", "<|endoftext|>"),
 ]
 TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PARTS), max_size=12).map("".join)
 
@@ -62,10 +61,10 @@ def test_encoding_piece_by_piece_gives_the_ids_of_the_whole_text(tokenizer, enco
     assert unpacked(encoder, texts) == [plain_ids(tokenizer, text) for text in texts]
 
 
-def test_forgetting_pieces_changes_no_id(tokenizer, encoder, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_REMEMBERED_PIECES", 1)
-    for text in ("one two three", "one two four"):
-        assert unpacked(encoder, [text]) == [plain_ids(tokenizer, text)]
+def test_many_texts_at_once_get_the_same_ids(tokenizer, encoder):
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(TRICKY_PARTS, k=chance.randrange(20))) for _ in range(25_000)]
+    assert unpacked(encoder, texts) == [plain_ids(tokenizer, text) for text in texts]
 
 
 def test_another_kind_of_tokenizer_and_a_large_end_id_work():
