@@ -13,7 +13,7 @@ cut into collections that can be sorted apart:
 4. A group that is too large for that is cut again with longer anchors. At the latest when the
    anchor is the whole window, nothing is left to crowd.
 
-Hashes only decide what is compared with what, so the result is exact.
+Anchors only decide what is compared with what, so the result is exact.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -89,12 +89,11 @@ def _spans(
     anchor_length, *longer = anchor_lengths
     fragments = _suspect_fragments(texts, length, anchor_length)
     variants = materialize(fragments.groupBy("anchor", "variant", "size", "text").count())
-    copied = variants.where("count > 1").selectExpr("variant AS id", "0L AS start", "size AS stop")
+    members = variants.selectExpr("variant AS id", "text", "anchor", "count")
+    spans = variants.where("count > 1").selectExpr("variant AS id", "0L AS start", "size AS stop")
 
-    spans, members = copied, variants.selectExpr("variant AS id", "text", "anchor", "count")
     crowded = variants.groupBy("anchor").count().where(F.col("count") > max_group).drop("count")
-    if longer and not crowded.isEmpty():
-        crowded = broadcast_if_small(crowded)
+    if longer and not (crowded := broadcast_if_small(crowded)).isEmpty():
         to_cut = materialize(lookup_join(members, crowded, "anchor", "left_semi"))
         spans = spans.union(_spans(to_cut.select("id", "text"), length, longer, max_group))
         members = lookup_join(members, crowded, "anchor", "left_anti")
@@ -102,7 +101,7 @@ def _spans(
     compare = partial(_sorted_spans, length=length, folder=work_folder(texts.sparkSession).uri())
     together = members.repartition("anchor").sortWithinPartitions("anchor")
     spans = spans.union(together.mapInArrow(compare, "id binary, start long, stop long"))
-    spans = materialize(spans.withColumnRenamed("id", "variant"))
+    spans = spans.withColumnRenamed("id", "variant").hint("merge")
     placed = lookup_join(fragments.select("id", "offset", "variant"), spans, "variant", "inner")
     return placed.selectExpr("id", "offset + start AS start", "offset + stop AS stop")
 
@@ -118,7 +117,6 @@ def _suspect_fragments(texts: DataFrame, length: int, anchor_length: int) -> Dat
     return fragments.withColumn("variant", F.expr("substring(unhex(sha2(text, 256)), 1, 16)"))
 
 
-@keeping_only_result
 def _suspect_cuts(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     schema = f"id {texts.dtypes[0][1]}, anchor long, offset long, size long, occurrences long"
     cut = partial(_cut_texts, length=length, anchor_length=anchor_length)
@@ -196,9 +194,11 @@ def _sorted_spans(
     """The spans of each fragment whose windows also stand elsewhere in its collection."""
     for collection in _collections(batches):
         data, bounds = arrays.flat_bytes(collection["text"])
-        origins, sizes = _worth_sorting(data, bounds, collection["anchor"].to_numpy(), length)
+        anchors = np.repeat(collection["anchor"].to_numpy(), np.diff(bounds))
+        origins, sizes = _worth_sorting(data, bounds, anchors, length)
         strings = [data[origin : origin + size] for origin, size in zip(origins, sizes)]
-        starts = arrays.ranges(origins, sizes)[_starts_a_repeat(strings, length, folder)]
+        longest = _longest_repeats(strings, anchors[origins], length, folder)
+        starts = arrays.ranges(origins, sizes)[longest >= length]
         owners = np.searchsorted(bounds, starts, "right") - 1
         firsts = arrays.run_starts(owners, starts - np.arange(len(starts)))
         start = starts[firsts] - bounds[owners[firsts]]
@@ -217,8 +217,7 @@ def _worth_sorting(
     """
     width = min(length, 8)
     grams = np.ndarray(len(data), "<u8", data + bytes(7), strides=(1,)) & np.uint64(256**width - 1)
-    groups = np.repeat(anchors.view(np.uint64), np.diff(bounds))
-    keys = (grams ^ groups) * np.uint64(_HASH_BASE) & np.uint64(2**64 - 2**32)
+    keys = (grams ^ anchors.view(np.uint64)) * np.uint64(_HASH_BASE) & np.uint64(2**64 - 2**32)
     keys = np.sort(keys | np.arange(len(data), dtype=np.uint64))
     twins = np.flatnonzero(keys[1:] ^ keys[:-1] < 2**32)
     is_shared = np.zeros(len(data), bool)
@@ -231,18 +230,24 @@ def _worth_sorting(
     return starts[is_worth], sizes[is_worth]
 
 
-def _starts_a_repeat(strings: Sequence[bytes], length: int, folder: str) -> np.ndarray:
-    """For each byte of the strings, whether the window from there also stands elsewhere in them.
+def _longest_repeats(
+    strings: Sequence[bytes], anchors: np.ndarray, length: int, folder: str
+) -> np.ndarray:
+    """For each byte of the strings, how many from there on stand elsewhere in its group too.
 
-    Equal strings enter the transform once, and their windows match each other.
+    Trimming has made more strings equal. These again enter the transform once.
     """
     coded = pa.array(strings, pa.binary()).dictionary_encode()
-    data, bounds = arrays.flat_bytes(coded.dictionary)
-    longest = longest_repeats(build_transform(data, bounds, length, open_folder(folder)), bounds)
-    codes, owners = coded.indices.to_numpy(), arrays.owners_of(bounds)
-    in_copy = (bounds[owners + 1] - np.arange(len(data))) * (np.bincount(codes) > 1)[owners]
-    places = arrays.ranges(bounds[codes], np.diff(bounds)[codes])
-    return (np.maximum(longest, in_copy) >= length)[places]
+    codes, sizes = coded.indices.to_numpy(), pc.binary_length(coded.dictionary).to_numpy()
+    has_copy, starts = np.bincount(codes) > 1, arrays.bounds_of(sizes)
+    longest = -arrays.ranges(-sizes, sizes) * np.repeat(has_copy, sizes)
+
+    in_open_groups = arrays.distinct(codes[np.isin(anchors, anchors[~has_copy[codes]])])
+    data, bounds = arrays.flat_bytes(coded.dictionary.take(in_open_groups))
+    transform = build_transform(data, bounds, length, open_folder(folder))
+    places = arrays.ranges(starts[in_open_groups], sizes[in_open_groups])
+    longest[places] = np.maximum(longest[places], longest_repeats(transform, bounds))
+    return longest[arrays.ranges(starts[codes], sizes[codes])]
 
 
 def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
