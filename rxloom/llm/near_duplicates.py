@@ -66,13 +66,14 @@ def near_duplicates(
     )
 
     members = materialize(_bucket_members(originals))
-    pairs = materialize(members.selectExpr("node AS source", "first AS target").distinct())
+    pairs = members.selectExpr("node AS source", "first AS target")
     compared = pairs.select(F.explode(F.array("source", "target")).alias("doc_id")).distinct()
-    candidates = texts.join(compared, "doc_id", "left_semi")
+    # Lists of ids grow with the corpus, so they are hashed by partition and never broadcast.
+    candidates = texts.join(compared.hint("shuffle_hash"), "doc_id", "left_semi")
     spell_out = partial(_full_sets, width=shingle_words)
     sets = materialize(candidates.mapInArrow(spell_out, "node long, size long, set array<long>"))
 
-    groups = smallest_reachable(_confirmed(pairs, sets, percent))
+    groups = smallest_reachable(_confirmed(pairs.distinct(), sets, percent))
     unsettled = materialize(_unsettled(members, groups))
     if not unsettled.isEmpty():
         further = _links_between_blocks(unsettled, sets, percent, block_shingles)
@@ -98,7 +99,8 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for end in ("source", "target"):
-        pairs = lookup_join(pairs, sets.toDF(end, f"{end}_size", f"{end}_set"), end, "inner")
+        described = sets.toDF(end, f"{end}_size", f"{end}_set").hint("merge")
+        pairs = lookup_join(pairs, described, end, "inner")
     shared = F.size(F.array_intersect("source_set", "target_set")).cast("long")
     return pairs.where(_is_similar(shared, F.col("source_size") + F.col("target_size"), percent))
 
@@ -122,19 +124,18 @@ def _links_between_blocks(
 ) -> DataFrame:
     """Links that join whatever is similar within any unsettled bucket."""
     homes = unsettled.groupBy("node", "component").agg(F.min("first").alias("home"))
-    documents = materialize(homes.join(sets, "node"))
+    documents = materialize(homes.hint("shuffle_hash").join(sets, "node"))
     weighed = _able_to_link(documents, percent).select(
         "home", "component", "node", (F.col("size") + _DOCUMENT_WEIGHT).alias("weight")
     )
     # In this order the members of a large group fill blocks of their own.
-    lined_up = with_running_total(
-        materialize(weighed), ["home", "component", "node"], "weight", before="at", overall="all"
-    )
+    order = ["home", "component", "node"]
+    lined_up = with_running_total(weighed, order, "weight", before="at", overall="all")
     block = F.struct("home", F.floor(F.col("at") / block_shingles).alias("number"))
     placed = materialize(lined_up.select("node", block.alias("block")))
 
     by_block = documents.join(placed, "node").groupBy("block")
-    blocks = materialize(by_block.agg(F.collect_list(F.struct("node", "set")).alias("members")))
+    blocks = by_block.agg(F.collect_list(F.struct("node", "set")).alias("members"))
     pairs = _meeting_blocks(unsettled.join(placed, "node"))
     for side in ("left", "right"):
         pairs = lookup_join(pairs, blocks.toDF(side, f"{side}_members"), side, "inner")
@@ -199,7 +200,7 @@ def _compare_blocks(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator
         for left, right in zip(*batch.columns):
             left_ids, left_sets = left.values.flatten()
             right_ids, right_sets = right.values.flatten()
-            sizes = [sets.value_lengths().to_numpy().astype(int) for sets in (left_sets, right_sets)]
+            sizes = [np.array(sets.value_lengths(), np.int64) for sets in (left_sets, right_sets)]
             shared = _intersection_sizes(left_sets, right_sets)
             rows, columns = np.nonzero(_is_similar(shared, np.add.outer(*sizes), percent))
             links = spanning_links(left_ids.to_numpy()[rows], right_ids.to_numpy()[columns])
@@ -210,7 +211,7 @@ def _intersection_sizes(left: pa.Array, right: pa.Array) -> np.ndarray:
     """How many shingles each left set shares with each right set."""
     sides = [arrays.flat_lists(sets) for sets in (left, right)]
     common = np.intersect1d(*(arrays.distinct(hashes) for hashes, _ in sides), assume_unique=True)
-    cells = [(arrays.owners_of(bounds), arrays.places_in(common, hashes)) for hashes, bounds in sides]
+    cells = [(arrays.owners_of(ends), arrays.places_in(common, hashes)) for hashes, ends in sides]
     shared = np.zeros((len(left), len(right)), np.int64)
     for start in range(0, len(common), _MATRIX_COLUMNS):
         width = min(_MATRIX_COLUMNS, len(common) - start)
