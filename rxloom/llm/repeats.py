@@ -49,8 +49,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_group: int = 2_000) -
     becomes U+FFFD. Odd rows are treated as :mod:`rxloom.llm.corpus` says.
     """
     in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
-    spans = repeated_spans(docs, length, max_group).groupBy("doc_id").agg(in_order.alias("spans"))
-    marked = texts_of(docs).join(spans.hint("shuffle_hash"), "doc_id", "left")
+    texts = texts_of(docs)
+    spans = _repeated_spans(texts, length, max_group).groupBy("doc_id").agg(in_order.alias("spans"))
+    marked = texts.join(spans.hint("shuffle_hash"), "doc_id", "left")
     marked = marked.selectExpr(
         "doc_id",
         "binary(text) AS text",
@@ -65,7 +66,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_group: int = 2_000) -
     return rest.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-@stored
 def repeated_spans(docs: DataFrame, length: int = 200, max_group: int = 2_000) -> DataFrame:
     """The longest spans of bytes covered by windows that also start at some other place.
 
@@ -74,10 +74,15 @@ def repeated_spans(docs: DataFrame, length: int = 200, max_group: int = 2_000) -
     ``stop`` in its UTF-8 bytes. Groups of over ``max_group`` fragments are cut again, which
     doesn't change the result.
     """
+    return _repeated_spans(texts_of(docs), length, max_group)
+
+
+@stored
+def _repeated_spans(texts: DataFrame, length: int, max_group: int) -> DataFrame:
     if length < 1:
         raise ValueError(f"the length must be positive, not {length}")
     anchor_lengths = sorted({length // 3 or 1, length - isqrt(length) or 1, length})
-    texts = texts_of(docs).selectExpr("doc_id AS id", "binary(text) AS text")
+    texts = texts.selectExpr("doc_id AS id", "binary(text) AS text")
     spans = _spans(texts, length, anchor_lengths, max_group)
     return merged_spans(spans.withColumnRenamed("id", "doc_id"))
 
@@ -99,9 +104,11 @@ def _spans(
         members = lookup_join(members, crowded, "anchor", "left_anti")
 
     compare = partial(_sorted_spans, length=length, folder=work_folder(texts.sparkSession).uri())
-    together = members.repartition("anchor").sortWithinPartitions("anchor")
+    # A collection takes hundreds of steps however small it is, so a task gets one at least.
+    tasks = variants.count() * length // COLLECTION_BYTES + 1
+    together = members.repartition("anchor").coalesce(tasks).sortWithinPartitions("anchor")
     spans = spans.union(together.mapInArrow(compare, "id binary, start long, stop long"))
-    spans = spans.withColumnRenamed("id", "variant").hint("merge")
+    spans = spans.withColumnRenamed("id", "variant")
     placed = lookup_join(fragments.select("id", "offset", "variant"), spans, "variant", "inner")
     return placed.selectExpr("id", "offset + start AS start", "offset + stop AS stop")
 
