@@ -146,10 +146,13 @@ def embedding_duplicates(
     schema = "source long, target long, links long"
     trees = materialize(tiles.applyInArrow(lambda tile: search.link(tile), schema))
     links = trees.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-    linked = originals.join(links.join(smallest_reachable(trees), "node"), "node", "left")
+    linked = links.join(smallest_reachable(trees), "node")
 
-    component = F.coalesce("component", "node", "vec_id")
-    return lookup_join(rows, linked, ["label", "embedding"]).select(
+    # Comparing whole vectors is slow, so only those that have copies are looked up.
+    represented = lookup_join(rows, originals.where("copies > 1"), ["label", "embedding"])
+    represented = represented.selectExpr("vec_id", "coalesce(node, vec_id) AS node", "copies")
+    component = F.coalesce("component", "node")
+    return lookup_join(represented, linked, "node").select(
         "vec_id",
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
