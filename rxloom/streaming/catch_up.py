@@ -1,6 +1,7 @@
 """Running streams over the files that have arrived since their last run."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -54,10 +55,11 @@ def catch_up(
     """Feed a table's new files to the streams, in place, and log that as a run of ``name``.
 
     After a stop, this goes on where it was. A table may grow only by further files: if one that
-    was read has changed, :class:`SourceRewritten` is raised and nothing is taken in.
+    was read has changed, :class:`SourceRewritten` is raised and nothing is taken in. Once a
+    watermark has dropped rows, that run and every later one raise :class:`RowsTooLate`.
     """
     spark = warehouse.spark
-    with warehouse.logged_run(name):
+    with warehouse.logged_run(name), _remembering_lost_rows(warehouse, name):
         folder = intake.inbox or _checked_table(warehouse, name, data_dir, table)
         limit = {"maxFilesPerTrigger": intake.files_per_batch} if intake.files_per_batch else {}
         # Old state can wait for the next delivery to be dropped.
@@ -83,6 +85,19 @@ def refuse_late_rows(query: StreamingQuery) -> None:
         raise RowsTooLate("rows came later than allowed; rebuild the output with a longer delay")
 
 
+@contextmanager
+def _remembering_lost_rows(warehouse: Warehouse, name: str) -> Iterator[None]:
+    """Keep refusing an output that lacks rows, since its checkpoint has moved past them."""
+    note = warehouse.root / f"_state/{name}/lost_rows.json"
+    if note.exists():
+        raise RowsTooLate(note.read_json())
+    try:
+        yield
+    except RowsTooLate as error:
+        note.create_json(str(error))
+        raise
+
+
 def _checked_table(warehouse: Warehouse, name: str, data_dir: str, table: str) -> str:
     """The path to stream a table from, after checking its columns and that it has only grown."""
     if catalog_name(data_dir, table):

@@ -195,6 +195,26 @@ def test_a_row_far_behind_the_others_is_paired_or_refused(warehouse, deliver, de
         deliver(partial(stream, salts=3), "status_log")
 
 
+def test_an_output_that_lost_a_late_row_never_succeeds_again(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    options = {"intake": Intake(str(inbox), state_partitions=2), "salts": 1, "delivery_days": 30}
+    run = partial(jobs.stream_denial_appeals, spark, "", output_dir=str(warehouse.root), **options)
+    denial = status(1, "Denied", "01-08")
+    appeal = status(2, "Pending", "01-10", sub_status="Appeal")
+    newer = [row | {"loaded_at": "2021-06-01", "patient_id": 8} for row in (denial, appeal)]
+    # Rows are judged by the watermark of the batch before, so it takes two batches to pass them.
+    for number, rows in enumerate([[denial, *newer], newer]):
+        pq.write_table(source_table("status_log", rows), inbox / f"{number}.parquet")
+        run()
+    pq.write_table(source_table("status_log", [appeal]), inbox / "late.parquet")
+    for _ in range(2):
+        with pytest.raises(RowsTooLate):
+            run()
+    outcomes = warehouse.run_log().where("status <> 'started'")
+    assert tuples(outcomes, "status") == [("failed",)] * 2 + [("succeeded",)] * 2
+
+
 def test_alerts_are_numbered_across_batches_and_disorder_is_refused(warehouse, deliver):
     def send(**versions):
         rows = (
