@@ -19,7 +19,8 @@ def lookup_join(
     Spark broadcasts ``lookup`` if it measures it as small, and otherwise splits the oversized
     partitions of ``rows``. But it splits them only if both sides were shuffled for this join
     alone, which is not so next to an aggregate or window on the same key. Joining on an
-    expression that merely returns the key gives the join a partitioning of its own.
+    expression that merely returns the key gives the join a partitioning of its own. That can cost
+    a shuffle and ignores bucketing, so use a plain join where no key of ``rows`` can be hot.
     """
     keys = [keys] if isinstance(keys, str) else keys
     renamed = {key: f"_lookup_{key}" for key in keys}

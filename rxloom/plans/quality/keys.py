@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxloom.functions.columns import ColumnOrName, as_column, expressions, not_null
 from rxloom.functions.numbers import total
 from rxloom.functions.text import clean, is_missing, pack_code
-from rxloom.operators.joins import lookup_join, with_match_flag
+from rxloom.operators.joins import with_match_flag
 from rxloom.plans.organizations.attribution import primary_affiliations
 from rxloom.plans.organizations.outlets import outlet_edges, outlet_identifiers
 from rxloom.plans.sales.fact import DIMENSIONS
@@ -93,7 +93,7 @@ def market_listing(tagged_sales: DataFrame, lookups: DataFrame) -> DataFrame:
     sold = tagged_sales.groupBy("product_id", "market").agg(
         F.count("*").alias("row_count"), total("qty").alias("qty")
     )
-    return lookup_join(sold, listings, "product_id").selectExpr(
+    return sold.join(listings, "product_id", "left").selectExpr(
         *sold.columns,
         "coalesce(array_size(markets), 0) AS listed_markets",
         "coalesce(array_contains(markets, coalesce(market, '')), false) AS is_listed",

@@ -75,7 +75,7 @@ def top_accounts(sales: DataFrame, entity_master: DataFrame, top: int = TOP_ACCO
         .withColumn("account_rank", F.row_number().over(ranking))
         .where(F.col("account_rank") <= top)
     )
-    return lookup_join(leaders, entity_master, "entity_id").select(
+    return leaders.join(entity_master, "entity_id", "left").select(
         "product_id", "sale_quarter", "account_rank", "entity_id", "entity_name", "qty"
     )
 

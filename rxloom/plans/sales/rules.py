@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rxloom.functions.columns import expressions
 from rxloom.functions.text import cleaned, last_name_part, zero_padded
-from rxloom.operators.joins import lookup_join
 from rxloom.sources.tables import code_list
 
 # The feeds that the load looks up. The master registry knows them by their full table name, the
@@ -107,7 +106,7 @@ def resolved_feeds(lookups: DataFrame, outlet_xref: DataFrame, *sales: DataFrame
     uses = outlet_xref.selectExpr("'master_feed' AS registry", "feed_id")
     for table in sales:
         uses = uses.union(table.selectExpr("'import_feed'", "feed_id"))
-    counted = lookup_join(feeds, uses.groupBy(*uses.columns).count(), uses.columns)
+    counted = feeds.join(uses.groupBy(*uses.columns).count(), uses.columns, "left")
     return counted.selectExpr(*feeds.columns, "coalesce(count, 0) AS row_count")
 
 
