@@ -11,7 +11,7 @@ from rxloom.llm import decontamination, importance, licenses, mixing, repeats, t
 from rxloom.llm.corpus import sample_of, stored, texts_of
 from rxloom.llm.embedding_duplicates import CollisionSearch, embedding_duplicates
 from rxloom.llm.near_duplicates import near_duplicates
-from rxloom.llm.toxicity import ToxicityModel, train_toxicity_model
+from rxloom.llm.toxicity import ToxicityModel, different_texts, train_toxicity_model
 from rxloom.sources.scratch import scratch_folder
 
 # A document counts as toxic from this score on.
@@ -111,9 +111,12 @@ def is_held_out() -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the documents labelled toxic. Labels of 0 serve only to estimate their share."""
+    """Learn from the documents labelled toxic. Labels of 0 serve only to estimate their share.
+
+    As in the fit, the copies of a text count once towards that share.
+    """
     labels = _training_labels(docs, labels, "toxic")
-    prior = _share(labels, "toxic", default=0.0)
+    prior = _share(different_texts(texts_of(docs), labels), "toxic", default=0.0)
     return train_toxicity_model(docs, labels.where("toxic = 1"), prior)
 
 

@@ -87,14 +87,13 @@ def train_toxicity_model(
     *,
     max_examples: int = 50_000,
     max_candidates: int = 200_000,
-    max_cues: int = 5_000,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``confirmed`` are known as toxic.
 
-    ``prior`` is the share of toxic texts among all documents. The weights are fitted on at most
-    ``max_examples`` confirmed texts and as many unlabelled ones. The ``max_candidates`` commonest
-    features of the confirmed texts are counted over all documents, and the ``max_cues`` most
-    telling ones enter the model.
+    Copies of a text count as one text, which is confirmed if any of them is. ``prior`` is the share
+    of toxic ones among the different texts. The weights are fitted on at most ``max_examples``
+    confirmed texts and as many unlabelled ones. The ``max_candidates`` commonest features of the
+    confirmed texts are counted over all texts, and every telling one enters the model.
 
     Without a confirmed text, or with a prior of 0 or 1, every text scores the prior. Odd rows are
     treated as :mod:`rxloom.llm.corpus` says.
@@ -102,21 +101,34 @@ def train_toxicity_model(
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must be between 0 and 1, not {prior}")
     texts = texts_of(docs)
-    known = confirmed.select("doc_id").join(texts.select("doc_id"), "doc_id", "left_semi")
-    positives = materialize(sample_of(texts, known, max_examples))
+    different = materialize(different_texts(texts, confirmed.select("doc_id", F.expr("1 toxic"))))
+    positives = materialize(sample_of(texts, different.where("toxic = 1"), max_examples))
     n_positives = positives.count()
     if not n_positives or prior in (0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.array([_logit(prior)]))
 
     features = _common_features(positives, max_candidates)
-    in_positives, overall = (_texts_using(some, features) for some in (positives, texts))
-    telling = _most_telling(in_positives, overall, n_positives / texts.count(), max_cues)
+    originals = texts.join(different.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+    in_positives, overall = (_texts_using(some, features) for some in (positives, originals))
+    telling = _telling(in_positives, overall, n_positives / different.count())
     cues = arrays.distinct(np.tile(features, 2)[telling])
-    unlabelled = sample_of(texts, texts, max_examples, seed=1)
+    unlabelled = sample_of(texts, different, max_examples, seed=1)
     weights = _fit(_fetch(positives, cues), _fetch(unlabelled, cues), prior, len(cues) + 1)
     return ToxicityModel(cues, weights)
 
 
+def different_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each different text, its least ``doc_id`` and the number of its ``copies``, from 1.
+
+    ``toxic`` is the greatest label of any copy, or null if none has one.
+    """
+    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    label = F.max("toxic").alias("toxic")
+    labelled = digests.join(labels.groupBy("doc_id").agg(label), "doc_id", "left")
+    first, copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    return labelled.groupBy("digest").agg(first, copies, label).drop("digest")
+
+
 def _fit(positives: _Examples, unlabelled: _Examples, prior: float, size: int) -> np.ndarray:
     """Minimize the non-negative risk with Adam."""
 
@@ -149,7 +161,7 @@ def _fit(positives: _Examples, unlabelled: _Examples, prior: float, size: int) -
     return weights
 
 
-def _most_telling(hits: np.ndarray, overall: np.ndarray, share: float, limit: int) -> np.ndarray:
+def _telling(hits: np.ndarray, overall: np.ndarray, share: float) -> np.ndarray:
     """The features of whose texts far more than ``share`` are confirmed, by a likelihood ratio."""
     is_lifted = hits * (1 - share) > MIN_CUE_LIFT * share * (overall - hits)
     lifted = np.flatnonzero(is_lifted & (hits >= MIN_CUE_TEXTS))
@@ -157,9 +169,8 @@ def _most_telling(hits: np.ndarray, overall: np.ndarray, share: float, limit: in
     missed = total - hit
     evidence = hit * np.log(hit / (total * share))
     evidence += missed * np.log(missed.clip(1) / (total * (1 - share)))
-    best = np.argsort(-evidence, kind="stable")[:limit]
     # Of that many features, about one would have this much evidence by chance.
-    return lifted[best[evidence[best] >= np.log1p(np.count_nonzero(hits >= MIN_CUE_TEXTS))]]
+    return lifted[evidence >= np.log1p(np.count_nonzero(hits >= MIN_CUE_TEXTS))]
 
 
 def _common_features(texts: DataFrame, limit: int) -> np.ndarray:

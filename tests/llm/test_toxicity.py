@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rxloom.llm import jobs
 from rxloom.llm.toxicity import train_toxicity_model
@@ -62,6 +63,36 @@ def test_confirmed_texts_without_words_teach_no_cue(spark):
     assert not len(train_toxicity_model(docs, spark.range(1).toDF("doc_id"), 0.25).cues)
 
 
+def trained(spark, texts, n_confirmed: int, prior: float):
+    """A model of these texts, of which the first ones are confirmed."""
+    docs = documents(spark, list(enumerate(texts)))
+    return train_toxicity_model(docs, spark.range(n_confirmed).toDF("doc_id"), prior)
+
+
+def test_thousands_of_stronger_cues_do_not_displace_an_insult(spark):
+    chance = random.Random(5)
+    tirade = prose(chance, 6_000, vocabulary=10**9)
+    toxic = [f"{tirade} {n}" for n in range(30)] + [insulting(chance) for _ in range(30)]
+    model = trained(spark, toxic + [prose(chance, 60) for _ in range(540)], 60, prior=0.1)
+    assert len(model.cues) > 6_000
+    assert scores(spark, model, [insulting(chance) for _ in range(50)]).min() > 0.5
+
+
+def test_copies_and_their_labels_do_not_change_the_model(spark):
+    chance = random.Random(6)
+    texts = [insulting(chance) if number < 90 else prose(chance, 60) for number in range(600)]
+    labels = [(number, int(number < 90)) for number in range(1, 600, 2)]
+
+    def model_of(texts, labels):
+        docs = documents(spark, list(enumerate(texts)))
+        return jobs.toxicity_model(docs, frame(spark, "doc_id long, toxic int", labels))
+
+    plain = model_of(texts, [*labels, (0, 1)])
+    copied = model_of(texts + texts[:1] * 400, labels + [(n, 1) for n in range(600, 1000, 2)])
+    assert len(plain.cues) and np.array_equal(copied.cues, plain.cues)
+    assert copied.weights == pytest.approx(plain.weights)
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = jobs.toxicity_scores(spark, data_dir).where("held_out")
@@ -69,3 +100,20 @@ def test_held_out_labels_are_predicted(spark, data_root):
     toxic, predicted = np.array(tuples(labelled, "toxic", "predicted")).T
     assert predicted[toxic == 1].mean() > 0.9
     assert predicted[toxic == 0].mean() < 0.01
+
+
+def test_held_out_labels_are_predicted_beside_many_copies_of_a_long_toxic_text(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    docs = jobs.read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = jobs.read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    labelled = docs.join(labels, "doc_id")
+    longest = labelled.where("toxic = 1").agg(F.max_by("text", F.length("text"))).first()[0]
+    ids = spark.range(10**7, 10**7 + 500)
+    model = jobs.toxicity_model(
+        docs.union(ids.select("id", F.lit(longest))),
+        labels.union(ids.where("id % 5 < 2").select("id", F.lit(1))),
+    )
+    held_out = labelled.where(jobs.is_held_out())
+    toxic, score = np.array(tuples(held_out.select("toxic", model.score("text")))).T
+    assert (score[toxic == 1] >= jobs.TOXIC_SCORE).mean() > 0.9
+    assert (score[toxic == 0] >= jobs.TOXIC_SCORE).mean() < 0.01
