@@ -5,7 +5,7 @@ positive-unlabelled learning (Kiryo, Niu, du Plessis and Sugiyama, 2017) needs n
 given the share of toxic texts, the loss on clean ones is the loss on unlabelled ones minus the
 part that the toxic ones among them cause.
 
-The model is a logistic regression on cues: words and word beginnings that are markedly more
+The model is a logistic regression on cues: words and word beginnings that are significantly more
 common in the confirmed texts than in the whole corpus.
 """
 
@@ -27,9 +27,8 @@ from rxloom.sources.scratch import dropping_work_tables, materialize
 # The lengths in bytes of the word beginnings that stand for a stem in all its inflections.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A cue is in this many confirmed texts at least, and multiplies a text's odds of being one so much.
+# A cue is in this many confirmed texts at least.
 MIN_CUE_TEXTS = 3
-MIN_CUE_LIFT = 3.0
 
 # A word that clean texts use in passing may still be a cue where it comes this often.
 INSISTENT_COUNT = 3
@@ -162,8 +161,8 @@ def _fit(positives: _Examples, unlabelled: _Examples, prior: float, size: int) -
 
 
 def _telling(hits: np.ndarray, overall: np.ndarray, share: float) -> np.ndarray:
-    """The features of whose texts far more than ``share`` are confirmed, by a likelihood ratio."""
-    is_lifted = hits * (1 - share) > MIN_CUE_LIFT * share * (overall - hits)
+    """The features of whose texts more than ``share`` are confirmed, by a likelihood ratio."""
+    is_lifted = hits > share * overall
     lifted = np.flatnonzero(is_lifted & (hits >= MIN_CUE_TEXTS))
     hit, total = hits[lifted], overall[lifted]
     missed = total - hit

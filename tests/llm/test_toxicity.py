@@ -93,6 +93,15 @@ def test_copies_and_their_labels_do_not_change_the_model(spark):
     assert copied.weights == pytest.approx(plain.weights)
 
 
+def test_an_insult_is_learned_where_two_fifths_of_the_texts_use_it(spark):
+    chance = random.Random(7)
+    toxic = [f"{prose(chance, 60)} {INSULTS[0]}" for _ in range(450)]
+    clean = [prose(chance, 60) for _ in range(650)]
+    model = trained(spark, toxic[:400] + clean[:600], 80, prior=0.4)
+    assert scores(spark, model, toxic[400:]).min() > 0.5
+    assert scores(spark, model, clean[600:]).max() < 0.3
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = jobs.toxicity_scores(spark, data_dir).where("held_out")
