@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rxloom.functions.columns import ColumnOrName
 from rxloom.llm import arrays
-from rxloom.llm.corpus import lean, sample_of, tally, texts_of
+from rxloom.llm.corpus import lean, sample_of, texts_of
 from rxloom.llm.words import ALPHANUMERIC, Words, split_words
 from rxloom.sources.scratch import dropping_work_tables, materialize
 
@@ -85,14 +85,13 @@ def train_toxicity_model(
     prior: float,
     *,
     max_examples: int = 50_000,
-    max_candidates: int = 200_000,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``confirmed`` are known as toxic.
 
     Copies of a text count as one text, which is confirmed if any of them is. ``prior`` is the share
-    of toxic ones among the different texts. The weights are fitted on at most ``max_examples``
-    confirmed texts and as many unlabelled ones. The ``max_candidates`` commonest features of the
-    confirmed texts are counted over all texts, and every telling one enters the model.
+    of toxic ones among the different texts. All features are counted over all texts, and every
+    telling one enters the model. The weights are fitted on at most ``max_examples`` confirmed texts
+    and as many unlabelled ones.
 
     Without a confirmed text, or with a prior of 0 or 1, every text scores the prior. Odd rows are
     treated as :mod:`rxloom.llm.corpus` says.
@@ -101,16 +100,13 @@ def train_toxicity_model(
         raise ValueError(f"the prior must be between 0 and 1, not {prior}")
     texts = texts_of(docs)
     different = materialize(different_texts(texts, confirmed.select("doc_id", F.expr("1 toxic"))))
-    positives = materialize(sample_of(texts, different.where("toxic = 1"), max_examples))
-    n_positives = positives.count()
-    if not n_positives or prior in (0, 1):
+    known = different.where("toxic = 1")
+    n_known = known.count()
+    if not n_known or prior in (0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.array([_logit(prior)]))
 
-    features = _common_features(positives, max_candidates)
-    originals = texts.join(different.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
-    in_positives, overall = (_texts_using(some, features) for some in (positives, originals))
-    telling = _telling(in_positives, overall, n_positives / different.count())
-    cues = arrays.distinct(np.tile(features, 2)[telling])
+    cues = _telling(_feature_counts(texts, different), n_known / different.count())
+    positives = sample_of(texts, known, max_examples)
     unlabelled = sample_of(texts, different, max_examples, seed=1)
     weights = _fit(_fetch(positives, cues), _fetch(unlabelled, cues), prior, len(cues) + 1)
     return ToxicityModel(cues, weights)
@@ -160,42 +156,50 @@ def _fit(positives: _Examples, unlabelled: _Examples, prior: float, size: int) -
     return weights
 
 
-def _telling(hits: np.ndarray, overall: np.ndarray, share: float) -> np.ndarray:
-    """The features of whose texts more than ``share`` are confirmed, by a likelihood ratio."""
-    is_lifted = hits > share * overall
-    lifted = np.flatnonzero(is_lifted & (hits >= MIN_CUE_TEXTS))
-    hit, total = hits[lifted], overall[lifted]
-    missed = total - hit
-    evidence = hit * np.log(hit / (total * share))
-    evidence += missed * np.log(missed.clip(1) / (total * (1 - share)))
+def _telling(counts: DataFrame, share: float) -> np.ndarray:
+    """The sorted features of whose texts over ``share`` are confirmed, by a likelihood ratio."""
+    hits, total = F.col("hits"), F.col("texts")
+    missed = total - hits
+    evidence = hits * (F.log(hits) - F.log(total * share))
+    evidence += missed * (F.log(F.greatest(missed, F.lit(1))) - F.log(total * (1 - share)))
     # Of that many features, about one would have this much evidence by chance.
-    return lifted[evidence >= np.log1p(np.count_nonzero(hits >= MIN_CUE_TEXTS))]
+    is_telling = (hits > total * share) & (evidence >= float(np.log1p(counts.count())))
+    found = counts.where(is_telling).select("feature").toArrow()
+    return arrays.distinct(found["feature"].to_numpy())
 
 
-def _common_features(texts: DataFrame, limit: int) -> np.ndarray:
-    """The features that most texts have, sorted."""
+def _feature_counts(texts: DataFrame, different: DataFrame) -> DataFrame:
+    """How many different ``texts`` use each ``feature``, and how many confirmed ones: its ``hits``.
+
+    A feature has one row for any use and one for insistent use, where the hits suffice for a cue.
+    """
+    names = ["texts", "hits", "insistent_texts", "insistent_hits"]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches):
             words = split_words(chunk["text"], ALPHANUMERIC)
             features = arrays.distinct(_features(words))
-            _, found, _ = _occurrences(words, features)
-            yield pa.record_batch({"feature": features, "texts": np.bincount(found)})
-
-    partial_counts = texts.mapInArrow(count, "feature long, texts long").where("feature <> 0")
-    counts = partial_counts.groupBy("feature").agg(F.sum("texts").alias("texts"))
-    common = counts.where(F.col("texts") >= MIN_CUE_TEXTS).orderBy(F.desc("texts"), "feature")
-    return np.sort(materialize(common.limit(limit)).toArrow()["feature"].to_numpy())
-
-
-def _texts_using(texts: DataFrame, features: np.ndarray) -> np.ndarray:
-    """For all features, how many texts use them; and then how many use them insistently."""
-
-    def uses(chunk: pa.Array) -> np.ndarray:
-        _, found, counts = _occurrences(split_words(chunk, ALPHANUMERIC), features)
-        return np.concatenate([found, len(features) + found[counts >= INSISTENT_COUNT]])
-
-    return tally(texts, uses, 2 * len(features))
+            features = features[features != 0]
+            rows, found, uses = _occurrences(words, features)
+            weights = [chunk[name].to_numpy()[rows] for name in ("texts", "hits")]
+            sums = [
+                np.bincount(found[some], weight[some], len(features)).astype(np.int64)
+                for some in (slice(None), uses >= INSISTENT_COUNT)
+                for weight in weights
+            ]
+            yield pa.record_batch([features, *sums], ["feature", *names])
+
+    # Every document counts as one unconfirmed text. A further row takes back a text's surplus
+    # copies and adds its hit, so that only copied and confirmed texts have to be stored.
+    amounts = different.where("copies > 1 OR toxic = 1").selectExpr(
+        "doc_id", "1 - copies AS texts", "coalesce(toxic, 0) AS hits"
+    )
+    corrections = materialize(texts.join(amounts.hint("shuffle_hash"), "doc_id").drop("doc_id"))
+    weighted = texts.selectExpr("text", "1 AS texts", "0 AS hits").unionByName(corrections)
+    by_chunk = weighted.mapInArrow(count, ", ".join(f"{name} long" for name in ["feature", *names]))
+    totals = by_chunk.groupBy("feature").agg(*(F.sum(name).alias(name) for name in names))
+    counts = totals.selectExpr("feature", f"stack(2, {', '.join(names)}) AS (texts, hits)")
+    return materialize(counts.where(F.col("hits") >= MIN_CUE_TEXTS))
 
 
 def _fetch(texts: DataFrame, cues: np.ndarray) -> _Examples:

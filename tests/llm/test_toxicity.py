@@ -102,6 +102,18 @@ def test_an_insult_is_learned_where_two_fifths_of_the_texts_use_it(spark):
     assert scores(spark, model, clean[600:]).max() < 0.3
 
 
+def test_a_rare_insult_is_learned_beside_very_many_commoner_neutral_words(spark):
+    chance = random.Random(8)
+    # These words have about 250,000 features, each in six confirmed texts to the insult's five.
+    neutral = prose(chance, 80_000, vocabulary=10**9)
+    rare = [" ".join([prose(chance, 60), *INSULTS[:1] * 3]) for _ in range(25)]
+    long = [f"{neutral} {number}" for number in range(24)]
+    texts = rare[:5] + long + [prose(chance, 60) for _ in range(171)]
+    model = trained(spark, texts, 11, prior=0.055)
+    assert scores(spark, model, rare[5:]).min() > 0.5
+    assert scores(spark, model, [prose(chance, 60) for _ in range(50)]).max() < 0.3
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = jobs.toxicity_scores(spark, data_dir).where("held_out")
