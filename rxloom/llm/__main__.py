@@ -13,6 +13,10 @@ JOBS = (
     jobs.benchmark_contamination,
     jobs.source_mix,
     jobs.token_export,
+    jobs.preference_examples,
+    jobs.conversation_prefixes,
+    jobs.url_filtering,
+    jobs.periodic_runs,
 )
 
 if __name__ == "__main__":

@@ -43,6 +43,24 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of ``size`` places lies in any of these ranges, which may overlap."""
+    changes = np.zeros(size + 1, np.int32)
+    np.add.at(changes, starts, 1)
+    np.subtract.at(changes, stops, 1)
+    return np.cumsum(changes[:-1], dtype=np.int32) > 0
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values in ascending order. Sorting beats ``np.unique``, which hashes."""
     values = np.sort(values, axis=None)

@@ -1,7 +1,9 @@
 """The corpus operators with their production settings, applied to the tables of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label).
+toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label), ``pages``
+(page_id, url), ``url_labels`` (url, blocked), and ``conversations`` and ``rejected_conversations``
+(conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +11,14 @@ from pyspark.sql import functions as F
 
 from rxloom.llm import decontamination, importance, licenses, mixing, repeats, token_store
 from rxloom.llm.corpus import sample_of, stored, texts_of
+from rxloom.llm.digests import id_list_digests
 from rxloom.llm.embedding_duplicates import CollisionSearch, embedding_duplicates
 from rxloom.llm.near_duplicates import near_duplicates
+from rxloom.llm.periodic_runs import collapse_runs
+from rxloom.llm.preferences import format_preferences
+from rxloom.llm.prefix_trie import build_prefix_trie
 from rxloom.llm.toxicity import ToxicityModel, different_texts, train_toxicity_model
+from rxloom.llm.url_filter import UrlRule, filter_urls, train_url_model
 from rxloom.sources.scratch import scratch_folder
 
 # A document counts as toxic from this score on.
@@ -20,6 +27,15 @@ TOXIC_SCORE = 0.3
 # The sources, in order of their names, take these weights in turn.
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 
+# The sites and sections that are allowed or blocked whatever the model says.
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and say whose labels were held out from training."""
@@ -100,6 +116,27 @@ def token_export(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return exported_tokens(read_table(spark, data_dir, "documents"), output_dir)
 
 
+def preference_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format each conversation and its rejected version as a prompt and two masked completions."""
+    sides = ("conversations", "rejected_conversations")
+    return format_preferences(*(read_table(spark, data_dir, name) for name in sides))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trie of the conversations' first turns, with the words that sharing them saves."""
+    return trie_report(read_table(spark, data_dir, "conversations"))
+
+
+def url_filtering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address: by the rules, or else by a learned model."""
+    return url_verdicts(*(read_table(spark, data_dir, name) for name in ("pages", "url_labels")))
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where each document repeats itself in a loop, and describe its worst loop."""
+    return run_report(read_table(spark, data_dir, "documents"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` in the data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -140,6 +177,42 @@ def exported_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the prefix trie, with a checksum of the conversations that end there."""
+    nodes, ends = build_prefix_trie(turns, conversations)
+    digests = id_list_digests(ends, "node", "conv_id").hint("shuffle_hash")
+    figures = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    described = nodes.join(digests, "node", "left")
+    return described.select("conv_id", "depth", "parent_conv_id", *figures, digest)
+
+
+def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each page's verdict under the standard rules and a model learned from ``labelled``."""
+    judged = filter_urls(pages.select("page_id", "url"), train_url_model(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+@stored
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the one with the most repeats, and two checksums.
+
+    Among runs with equally many repeats the first counts. Without a run its columns are null.
+    """
+    worst = """aggregate(runs, get(runs, 0), (best, run) ->
+        if(run.length * best.period > best.length * run.period, run, best)) AS worst"""
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    collapsed = collapse_runs(docs, min_words=24, min_repeats=3, keep_spacing=False)
+    return collapsed.selectExpr("*", worst).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "worst.*",
+        "1000 * worst.length DIV worst.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(text, 256) AS collapsed_sha256",
+    )
+
+
 def _training_labels(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     usable = labels.select("doc_id", name).where(~is_held_out() & F.col(name).isin(0, 1))
     return usable.distinct().join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
