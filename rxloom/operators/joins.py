@@ -30,6 +30,12 @@ def lookup_join(
     return rows.join(keyed, F.expr(same_key), how).drop(*renamed.values())
 
 
+def check_joinable(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse two tables that share the name of any column but their keys."""
+    if shared := set(rows.columns) & set(others.columns) - set(keys):
+        raise ValueError(f"both tables have the columns {sorted(shared)}; rename one side's")
+
+
 def with_match_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add whether each row has a match on all the columns of ``keys``, never multiplying it."""
     flags = keys.distinct().withColumn(name, F.lit(True))

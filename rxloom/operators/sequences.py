@@ -39,6 +39,11 @@ class WindowFunction(NamedTuple):
     summarize: Callable[[Column, Column], Column]
     # Combines the result within the slice and the result across slices, which may be null.
     combine: Callable[[Column, Column], Column]
+    # Spark evaluates a frame that reaches to the end anew for each row, so those run backwards.
+    direction: Callable[[str], Column] = F.asc
+
+    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*map(self.direction, order))
 
 
 @dataclass(frozen=True)
@@ -49,25 +54,27 @@ class Windows:
     order: Sequence[str]
 
     def __call__(self, rows: DataFrame, /, *further: str, **functions: WindowFunction) -> DataFrame:
-        window = Window.partitionBy(*self.keys, *further).orderBy(*self.order)
-        nothing = F.lit(None)
+        keys, nothing = [*self.keys, *further], F.lit(None)
         return rows.withColumns(
-            {name: f.combine(f.over(f.value, window), nothing) for name, f in functions.items()}
+            {
+                name: f.combine(f.over(f.value, f.window(keys, self.order)), nothing)
+                for name, f in functions.items()
+            }
         )
 
 
 class _SlicedWindows(Windows):
     def __call__(self, rows: DataFrame, /, *further: str, **functions: WindowFunction) -> DataFrame:
         slice_keys = [*self.keys, *further, _SLICE]
-        within = Window.partitionBy(*slice_keys).orderBy(*self.order)
-        across = Window.partitionBy(*self.keys, *further).orderBy(_SLICE)
         carried, results = {}, {}
         for name, f in functions.items():
+            within, across = f.window(slice_keys, self.order), f.window(slice_keys[:-1], [_SLICE])
             summary = f.summarize(f.value, F.struct(*self.order))
             carried[f"_carried_{name}"] = f.over(summary, across)
             results[name] = f.combine(f.over(f.value, within), F.col(f"_carried_{name}"))
         by_slice = rows.groupBy(*slice_keys).agg(*(c.alias(name) for name, c in carried.items()))
-        return rows.join(by_slice, slice_keys).withColumns(results).drop(*carried)
+        # Unless the summaries are stored, every further window would double the plan.
+        return rows.join(materialize(by_slice), slice_keys).withColumns(results).drop(*carried)
 
 
 def previous(*columns: str) -> WindowFunction:
@@ -84,6 +91,27 @@ def following(*columns: str) -> WindowFunction:
     )
 
 
+def last_before(column: str) -> WindowFunction:
+    """The nearest value of the column in the key's earlier rows that isn't null."""
+    return _nearest_value(column, F.max_by, F.asc)
+
+
+def first_after(column: str) -> WindowFunction:
+    """The nearest value of the column in the key's later rows that isn't null."""
+    return _nearest_value(column, F.min_by, F.desc)
+
+
+def _nearest_value(column: str, outermost: Callable, direction: Callable) -> WindowFunction:
+    passed = (Window.unboundedPreceding, -1)
+    return WindowFunction(
+        F.col(column),
+        lambda value, window: F.last(value, ignorenulls=True).over(window.rowsBetween(*passed)),
+        lambda value, order: outermost(value, F.when(value.isNotNull(), order)),
+        F.coalesce,
+        direction,
+    )
+
+
 def sum_before(value: Column) -> WindowFunction:
     """The sum of ``value`` over the key's earlier rows; 0 if there are none."""
     return WindowFunction(

@@ -92,6 +92,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(result: DataFrame, name: str) -> list[int]:
+    """After ``collect``, a metric such as ``numOutputRows`` of every plan node that has it."""
+    values, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+            if node.metrics().contains(name):
+                values.append(node.metrics().apply(name).value())
+    return values
+
+
 def local_files(table: DataFrame) -> list[Path]:
     """The files that a DataFrame reads, in name order."""
     return sorted(Path(unquote(urlparse(uri).path)) for uri in table.inputFiles())
