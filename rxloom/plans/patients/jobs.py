@@ -3,10 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rxloom.functions.dates import month_end_before
-from rxloom.plans.patients import adherence, progress, referrals, retention, stints, transfers
+from rxloom.plans.patients import (
+    adherence,
+    backlog,
+    incremental,
+    progress,
+    referrals,
+    retention,
+    stints,
+    transfers,
+)
 from rxloom.plans.patients.statuses import PharmacyNetwork, read_statuses
 from rxloom.settings import AS_OF, SERIES_START
 from rxloom.sources.tables import read_table
@@ -35,6 +42,13 @@ def referral_scorecard(spark: SparkSession, data_dir: str, *, as_of: date = AS_O
     return referrals.referral_scorecard(milestones)
 
 
+def referral_backlog(
+    spark: SparkSession, data_dir: str, *, start: date = SERIES_START, as_of: date = AS_OF
+) -> DataFrame:
+    """Count and age the referrals that were waiting for a first shipment at each month end."""
+    return backlog.referral_backlog(read_table(spark, data_dir, "status_log"), start, as_of)
+
+
 def denial_appeal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each denied referral got: appeal, approval, shipment."""
     return progress.denial_appeal_outcomes(read_statuses(spark, data_dir))
@@ -76,25 +90,13 @@ def therapy_stints_incremental(
 ) -> DataFrame:
     """Advance the stored stint table to ``as_of``, and report the stints inserted and updated.
 
-    If there is no table yet, it is first built as it stood at the month end before. A step that
-    was already taken is only reported again.
+    If there is no table yet, it is first built as it stood at the month end before. Taking a step
+    again takes in the statuses that have come since, and reports the whole step.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("monthly_therapy_stints")
-    changes = warehouse.table(f"therapy_stint_changes/{as_of}")
     with warehouse.logged_run("therapy_stints_incremental", as_of):
-        statuses = read_statuses(spark, data_dir)
-        # Each batch is numbered by the day that it brings the table to.
-        if not table.exists():
-            start = month_end_before(as_of)
-            first = stints.therapy_stints(statuses.where(F.to_date("loaded_at") <= start), start)
-            table.upsert(first, stints.STINT, start.toordinal())
-
-        stored_as_of = date.fromordinal(table.last_batch_number())
-        if stored_as_of != as_of:
-            changed = stints.changed_stints(table.read(), stored_as_of, statuses, as_of)
-            table.upsert(changes.replace(changed).drop("old"), stints.STINT, as_of.toordinal())
-    return changes.read().selectExpr(
+        changes = incremental.advance_stints(warehouse, read_statuses(spark, data_dir), as_of)
+    return changes.selectExpr(
         *stints.STINT,
         "if(old IS NULL, 'insert', 'update') AS change_type",
         "old.start_date AS old_start_date",
@@ -104,6 +106,16 @@ def therapy_stints_incremental(
     )
 
 
+def patient_status_fact(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Rebuild the fact that links every status to its referral and to the stints it falls into."""
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.logged_run("patient_status_fact", as_of):
+        rows = stints.status_fact(read_statuses(spark, data_dir), as_of)
+        return warehouse.table("patient_status_fact").replace(rows)
+
+
 def therapy_adherence(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,7 @@ from rxloom.functions.columns import expressions, not_null
 from rxloom.functions.dates import first_on_or_after
 from rxloom.functions.text import clean
 from rxloom.operators.joins import lookup_join
-from rxloom.plans.patients.statuses import IS_APPEAL, REFERRAL, THERAPY
+from rxloom.plans.patients.statuses import IS_APPEAL, REFERRAL, REFERRAL_ID, THERAPY
 from rxloom.sources.tables import code_list
 
 # A referral that has waited longer than this is taken for abandoned, and its wait isn't counted.
@@ -100,7 +100,7 @@ def referral_attributes(statuses: DataFrame, lookups: DataFrame, as_of: date) ->
         lookup_join(referral_milestones(statuses, as_of), names, "pharmacy")
         .selectExpr(
             "*",
-            "patient_id || date_format(referral_date, '_yyyyMMdd_') || pharmacy AS referral_id",
+            REFERRAL_ID,
             "coalesce(label, 'Other') AS pharmacy_name",
             "trunc(referral_date, 'month') AS anchor_month",
             "trunc(first_ship_date, 'month') AS ship_month",

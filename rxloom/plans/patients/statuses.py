@@ -13,6 +13,7 @@ from rxloom.sources.tables import read_table
 # What identifies a referral, and a patient's therapy at one pharmacy under any referral.
 REFERRAL = ("patient_id", "referral_date", "pharmacy")
 THERAPY = ("patient_id", "pharmacy")
+REFERRAL_ID = "patient_id || date_format(referral_date, '_yyyyMMdd_') || pharmacy AS referral_id"
 
 STATUSES = ("PENDING", "APPROVED", "DENIED", "CANCELLED", "TRANSFERRED", "SHIPPED", "DISCONTINUED")
 IS_APPEAL = "status = 'PENDING' AND sub_status = 'APPEAL'"

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from rxloom.functions.columns import expressions, not_null
 from rxloom.functions.dates import first_on_or_after
 from rxloom.operators.intervals import next_day_when, sum_by_period, with_run_number
-from rxloom.operators.joins import lookup_join
-from rxloom.plans.patients.statuses import THERAPY
+from rxloom.operators.range_join import range_join
+from rxloom.plans.patients.statuses import REFERRAL_ID, THERAPY
 
 STINT = (*THERAPY, "stint")
 
-_SHAPES_STINTS = "status IN ('SHIPPED', 'DISCONTINUED') OR is_true_transfer"
+SHAPES_STINTS = "status IN ('SHIPPED', 'DISCONTINUED') OR is_true_transfer"
 
 
 def therapy_days(statuses: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def therapy_days(statuses: DataFrame) -> DataFrame:
     """
     return (
         statuses.where(not_null(*THERAPY))
-        .where(_SHAPES_STINTS)
+        .where(SHAPES_STINTS)
         .groupBy(*THERAPY, F.expr("status_date AS day"))
         .agg(
             *expressions(
@@ -118,30 +118,32 @@ def first_stints(rows: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def changed_stints(
-    stored: DataFrame, stored_as_of: date, statuses: DataFrame, as_of: date
-) -> DataFrame:
-    """The stints to insert or update to bring a stored stint table forward to ``as_of``.
+def status_fact(statuses: DataFrame, as_of: date) -> DataFrame:
+    """Every status with its referral, once for each of the patient's stints that it falls into.
 
-    ``statuses`` is the whole log, of which ``stored`` has seen all that was loaded by its day.
-    Only patients whose stints can have changed are recomputed. Each row also has the stint's
-    stored values in the struct ``old``, which is null for a new stint. No stint ever has to be
-    deleted: further statuses can only add stints or split them.
+    That may be a stint at another pharmacy. An open stint also covers the days after ``as_of``. A
+    status outside all stints is there once, with nulls.
     """
-    if as_of < stored_as_of:
-        raise ValueError(f"a stint table as of {stored_as_of} can't be taken back to {as_of}")
-    came_due = (F.col("status") == "SHIPPED") & (F.col("status_date") > stored_as_of)
-    arrived = F.expr(_SHAPES_STINTS) & (F.to_date("loaded_at") > stored_as_of)
-    affected = (
-        statuses.where(came_due | arrived)
-        .select("patient_id")
-        .union(stored.where(F.col("end_date") >= stored_as_of).select("patient_id"))
-        .distinct()
+    spans = split_into_stints(therapy_days(statuses), as_of=as_of).selectExpr(
+        "patient_id",
+        "pharmacy AS stint_pharmacy",
+        "stint",
+        "stop_date IS NULL AS is_open",
+        "start_date",
+        "stop_date",
     )
-    fresh = therapy_stints(lookup_join(statuses, affected, "patient_id", "left_semi"), as_of)
-    values = F.struct(*(name for name in fresh.columns if name not in STINT))
-    compared = fresh.join(stored.select(*STINT, values.alias("old")), list(STINT), "left")
-    return compared.where(~values.eqNullSafe(F.col("old")))
+    linked = range_join(
+        statuses.selectExpr("status_id", *THERAPY, REFERRAL_ID, "status", "status_date"),
+        spans,
+        at="status_date",
+        start="start_date",
+        end="stop_date",
+        keys=["patient_id"],
+        how="left",
+        bin_width=256,
+    )
+    therapy_day = F.datediff("status_date", "start_date") + 1
+    return linked.withColumn("therapy_day", therapy_day).drop("start_date", "stop_date")
 
 
 def therapy_episodes(stints: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxloom.functions.columns import ColumnOrName, expressions, not_null
 from rxloom.functions.text import fingerprint
+from rxloom.operators.bloom import selective_join
 from rxloom.operators.joins import lookup_join
 from rxloom.sources.schemas import TRADE_PAYLOAD
 from rxloom.sources.scratch import materialize
@@ -15,7 +16,16 @@ from rxloom.sources.warehouse import Warehouse
 # The ASCII unit separator: fingerprints made with it notice text that moves to another field.
 FIELD_SEPARATOR = "\x1f"
 
-_MERGED_FIELDS = ("invoice_number", "sale_date", "qty_units")
+# What a table of current versions keeps of the ``first`` version with a record's latest content.
+MERGED_FIELDS = ("invoice_number", "sale_date", "qty_units")
+MERGED_COLUMNS = (
+    "src_id",
+    "first.history_id",
+    "latest_history_id",
+    "versions",
+    "is_restatement",
+    *(f"first.{name}" for name in MERGED_FIELDS),
+)
 
 
 def versions(history: DataFrame, *columns: ColumnOrName, separator: str = "") -> DataFrame:
@@ -57,10 +67,11 @@ def current_versions(
 def restated_history(history: DataFrame, current: DataFrame, overrides: DataFrame) -> DataFrame:
     """The full rows of the current versions, and of the versions kept by hand, flagged 'N'.
 
-    An override adds a row and replaces none, so one version can appear with both flags.
+    An override adds a row and replaces none, so one version can appear with both flags. Superseded
+    versions are dropped where they are read, before any shuffle.
     """
     kept = overrides.selectExpr("src_id", "ref_history_id AS history_id", "'N' AS is_restatement")
-    return history.join(current.unionByName(kept).distinct(), ["history_id", "src_id"])
+    return selective_join(history, current.unionByName(kept).distinct(), ["history_id", "src_id"])
 
 
 def restated_history_sql(history: str, overrides: str) -> str:
@@ -143,19 +154,19 @@ def merge_arrivals(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> Non
     A second, narrow table remembers every version, so that a revert to content from an earlier
     batch is recognized. Batches may come in any order and may overlap. One that was already
     applied is skipped, and one that was stopped between the two tables is completed. A batch
-    reads and rewrites only the partitions of its own records.
+    reads and rewrites only the key ranges of its own records.
     """
     known, current = warehouse.table("known_versions"), warehouse.table("current_versions")
     if current.has_applied(batch):
         return
-    arrivals = materialize(versions(arrivals.where(not_null("src_id")), *_MERGED_FIELDS))
+    arrivals = materialize(versions(arrivals.where(not_null("src_id")), *MERGED_FIELDS))
     known.upsert(arrivals, ["src_id", "history_id"], batch)
 
     records = (
         known.read_matching(arrivals.select("src_id"))
         .groupBy("src_id", "content")
         .agg(
-            F.min(F.struct("history_id", *_MERGED_FIELDS)).alias("first"),
+            F.min(F.struct("history_id", *MERGED_FIELDS)).alias("first"),
             *expressions("max(history_id) AS last_id", "count(*) AS versions"),
         )
         .groupBy("src_id")
@@ -167,14 +178,7 @@ def merge_arrivals(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> Non
                 "if(count(*) > 1, 'Y', 'N') AS is_restatement",
             )
         )
-        .select(
-            "src_id",
-            "first.history_id",
-            "latest_history_id",
-            "versions",
-            "is_restatement",
-            *(f"first.{name}" for name in _MERGED_FIELDS),
-        )
+        .select(*MERGED_COLUMNS)
     )
     current.upsert(records, ["src_id"], batch)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxloom.functions.dates import month_end_before
-from rxloom.plans.trade import changes, current, sell_through, totals
+from rxloom.plans.trade import changes, current, mart, sell_through, totals
 from rxloom.settings import AS_OF, SERIES_START
 from rxloom.sources.tables import read_table, read_tables
 from rxloom.sources.warehouse import Warehouse
@@ -109,6 +109,25 @@ def distributor_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return sell_through.sell_through(sell_through.counted_versions(history, overrides), *takers)
 
 
+def distributor_sales_mart(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Load the current sales into a star schema, and give each with its three members.
+
+    A new mart is first loaded with what had arrived by the month end before ``as_of``. Every run
+    then loads the whole history, and each new ``as_of`` counts as a further load.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.logged_run("distributor_sales_mart", as_of):
+        history, overrides = read_tables(spark, data_dir, "trade_history", "trade_overrides")
+        if not warehouse.table(mart.FACT).exists():
+            start = month_end_before(as_of)
+            early = history.where(F.to_date("loaded_at") <= start)
+            mart.load_mart(warehouse, sell_through.counted_versions(early, overrides), str(start))
+        mart.load_mart(warehouse, sell_through.counted_versions(history, overrides), str(as_of))
+    return mart.described_sales(warehouse)
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trade_history")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxloom.functions.numbers import ratio, total
 from rxloom.functions.parsing import parse_date, parse_month_end, parse_period, parse_quantity
 from rxloom.functions.text import clean, is_missing, pack_code
+from rxloom.operators.bloom import selective_join
 from rxloom.plans.trade.current import current_versions
 
 # Narrow enough that Spark keeps all eight places when it subtracts two such numbers.
@@ -18,7 +19,7 @@ def counted_versions(history: DataFrame, overrides: DataFrame) -> DataFrame:
     """The versions that are current or kept by hand, each once."""
     current = current_versions(history).select("src_id", "history_id")
     chosen = current.union(overrides.select("src_id", "ref_history_id")).distinct()
-    return history.join(chosen, ["history_id", "src_id"], "left_semi")
+    return selective_join(history, chosen, ["history_id", "src_id"], "left_semi")
 
 
 def sell_through(

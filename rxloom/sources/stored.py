@@ -12,8 +12,9 @@ A draft that was never recorded is never seen. A recorded one is put in place by
 opens the table. One job at a time may work on a table.
 """
 
-from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
+from typing import Any, Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -21,18 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxloom.operators.joins import lookup_join
+from rxloom.parallel import in_parallel
 from rxloom.sources.files import SharedPath
+from rxloom.sources.key_ranges import FIRST_RANGE, KEY_RANGE, affected_ranges, with_range
 from rxloom.sources.scratch import dropping_work_tables, materialize
 
 # A batch is known by a name, or by an ascending number such as a stream gives it.
 Batch = str | int | None
 Change = Literal["table", "partitions", "append"]
-
-# An upserted table without a partition column gets this one, a hash of its first key column. The
-# session setting says how many values it has; changing that rewrites the table once.
-KEY_BUCKET = "key_bucket"
-KEY_BUCKETS_SETTING = "spark.rxloom.keyBuckets"
-DEFAULT_KEY_BUCKETS = 8
+# Writes rows as Parquet to a new folder. If it raises an error, the table stays as it was.
+Writer = Callable[[DataFrame, SharedPath], None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -43,7 +42,9 @@ class _Version(NamedTuple):
     draft: str = ""
     schema: dict | None = None
     partition_by: str | None = None
-    buckets: int = 0
+    range_starts: Sequence[int] = (FIRST_RANGE,)
+    emptied: Sequence[str] = ()
+    note: Any = None
     batch_names: Sequence[str] = ()
     last_batch_number: int = -1
 
@@ -81,23 +82,23 @@ class StoredTable:
     def has_applied(self, batch: Batch) -> bool:
         return self._current().includes(batch)
 
-    def last_batch_number(self) -> int:
-        """The number of the last numbered batch; -1 if there was none."""
-        return self._current().last_batch_number
+    def note(self) -> Any:
+        """What the last change recorded about its rows, such as the input they came from."""
+        return self._current().note
 
     def read(self) -> DataFrame:
         """The table as it is now. Read it anew after a change."""
-        return self._scan().drop(KEY_BUCKET)
+        return self._scan([self.path])
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows of an upserted table with these leading key columns, from their partitions."""
-        near = self._partitions_of(_bucketed(keys, keys.columns, self._current().buckets))
-        return lookup_join(near.drop(KEY_BUCKET), keys.distinct(), keys.columns, "left_semi")
+        """The rows of an upserted table with these leading key columns, from their ranges only."""
+        touched, _ = affected_ranges(keys, keys.columns, self._current().range_starts)
+        return lookup_join(self._scan_ranges(touched), keys.distinct(), keys.columns, "left_semi")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, write: Writer | None = None, note: Any = None) -> DataFrame:
         """Make ``rows`` the whole table, whatever columns it had, and read them back."""
-        layout = self._current()._replace(partition_by=self._partition_by, buckets=0)
-        self._commit(layout, "table", rows)
+        layout = {"partition_by": self._partition_by, "range_starts": [FIRST_RANGE]}
+        self._commit(self._current()._replace(note=note, **layout), "table", rows, write)
         return self.read()
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
@@ -114,53 +115,58 @@ class StoredTable:
             self._commit(current.including(batch), "append", rows)
 
     @dropping_work_tables()
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], batch: Batch = None, note: Any = None
+    ) -> None:
         """Put ``rows`` in place of the stored rows with their keys, unless it has that batch.
 
-        Only the partitions that ``rows`` fall into are read and rewritten. A partition column
-        must be part of the key.
+        The table is partitioned by ranges of the first key column. Only the ranges that ``rows``
+        fall into are listed, read and rewritten, so the cost doesn't grow with the others.
         """
-        current = self._to_extend(rows, self._partition_by or KEY_BUCKET)
+        current = self._to_extend(rows, KEY_RANGE)
         if current.includes(batch):
             return
-        setting = rows.sparkSession.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS))
-        buckets = 0 if self._partition_by else int(setting)
-        rows = _bucketed(rows, key, buckets)
-        change = "partitions" if buckets == current.buckets else "table"
+        rows = materialize(rows)
+        touched, opened = affected_ranges(rows, key, current.range_starts)
         if current.number:
-            rows = materialize(rows)
-            stored = self._partitions_of(rows) if change == "partitions" else self._scan()
+            stored = self._scan_ranges(touched)
             kept = stored.join(rows, [stored[k].eqNullSafe(rows[k]) for k in key], "left_anti")
-            rows = rows.unionByName(_bucketed(kept, key, buckets))
-        self._commit(current.including(batch)._replace(buckets=buckets), change, rows)
-
-    def _scan(self) -> DataFrame:
-        current = self._current()
+            rows = rows.unionByName(kept)
+        rows = with_range(rows, key, sorted({FIRST_RANGE, *touched, *opened}))
+        starts = sorted({*current.range_starts, *opened})
+        after = current.including(batch)._replace(range_starts=starts, note=note)
+        self._commit(after, "partitions", rows, replacing=[f"{KEY_RANGE}={n}" for n in touched])
+
+    def _scan_ranges(self, starts: Collection[int]) -> DataFrame:
+        # Every range but the first begins with a stored key, so only the first can be empty.
+        folders = {start: self.path / f"{KEY_RANGE}={start}" for start in starts}
+        return self._scan([path for n, path in folders.items() if n > FIRST_RANGE or path.exists()])
+
+    def _scan(self, folders: Sequence[SharedPath]) -> DataFrame:
+        current, spark = self._current(), self.path.spark
         if not current.number:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         schema = StructType.fromJson(current.schema)
-        rows = self.path.spark.read.schema(schema).parquet(str(self.path))
+        if not folders:
+            return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        rows = spark.read.schema(schema).parquet(*map(str, folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        column = F.col(self._current().partition_by)
-        touched = [value for (value,) in rows.select(column).distinct().collect()]
-        return self._scan().where(column.isin(touched) | (column.isNull() & F.lit(None in touched)))
-
     def _current(self) -> _Version:
         # Listing is slow on a table with many versions, so it is done only if there is a new one.
         if not self._last_seen or self._version_file(self._last_seen.number + 1).exists():
             versions = self._state / "versions"
             names = versions.names()
-            self._put_in_place(_Version(**((versions / names[-1]).read_json() if names else {})))
+            recorded = (versions / names[-1]).read_json() if names else {}
+            known = {name: value for name, value in recorded.items() if name in _Version._fields}
+            self._put_in_place(_Version(**known))
         return self._last_seen
 
     def _to_extend(self, rows: DataFrame, partition_by: str | None) -> _Version:
         """The current version, after checking that ``rows`` can be stored beside its rows."""
         current = self._current()
         if current.number:
-            fields = StructType.fromJson(current.schema)
-            stored = StructType([field for field in fields if field.name != KEY_BUCKET])
+            stored = StructType.fromJson(current.schema)
             if stored.simpleString() != rows.schema.simpleString():
                 raise ValueError(f"{self.path} has other columns: {stored.simpleString()}")
             if current.partition_by != partition_by:
@@ -170,25 +176,37 @@ class StoredTable:
     def _version_file(self, number: int) -> SharedPath:
         return self._state / f"versions/{number:08d}.json"
 
-    def _commit(self, after: _Version, change: Change, rows: DataFrame) -> None:
+    def _commit(
+        self,
+        after: _Version,
+        change: Change,
+        rows: DataFrame,
+        write: Writer | None = None,
+        replacing: Collection[str] = (),
+    ) -> None:
+        """Write, record and publish a change. The partitions ``replacing`` go even without rows."""
         version = after._replace(
             number=after.number + 1,
             change=change if after.number else "table",
             draft=uuid4().hex,
-            schema=rows.schema.jsonValue(),
+            schema=rows.drop(KEY_RANGE).schema.jsonValue(),
         )
         draft, column = self._state / f"drafts/{version.draft}", version.partition_by
-        if column:
+        if write:
+            write(rows, draft)
+        elif column:
             # Rebalancing splits a large partition over many tasks, and gives a small one one file.
             rows.hint("rebalance", column).write.parquet(str(draft), partitionBy=column)
-            if version.change == "table" and not draft.names():
-                # A reader needs one file to learn the columns from.
-                rows.drop(column).limit(0).write.parquet(f"{draft}/{column}={_NULL_PARTITION}")
-            for name in draft.names():
-                (draft / name).mark_as_own()
         else:
             rows.write.parquet(str(draft))
-        draft.mark_as_own()
+        parts = draft.names() if column else []
+        if column and version.change == "table" and not parts:
+            # A reader needs one file to learn the columns from.
+            parts = [f"{column}={_NULL_PARTITION}"]
+            rows.drop(column).limit(0).write.parquet(f"{draft}/{parts[0]}")
+        for folder in (*(draft / part for part in parts), draft):
+            folder.mark_as_own()
+        version = version._replace(emptied=sorted(set(replacing) - set(parts)))
         self._version_file(version.number).create_json(version._asdict())
         self._put_in_place(version)
 
@@ -196,16 +214,17 @@ class StoredTable:
         """Move whatever is left of a recorded draft into the table."""
         draft = self._state / f"drafts/{version.draft}"
         retired = self._state / f"retired/{version.number:08d}"
-        if version.number and draft.exists():
-            for part in [""] if version.change == "table" else draft.names():
-                target = self.path / part
-                if target.exists():
-                    target.move_to(retired / part)
+
+        def exchange(part: str) -> None:
+            target = self.path / part
+            if target.exists():
+                target.move_to(retired / part)
+            if part not in version.emptied:
                 (draft / part).move_to(target)
-                (retired / part).remove_if_own()
+            (retired / part).remove_if_own()
+
+        if version.number and draft.exists():
+            parts = [""] if version.change == "table" else [*version.emptied, *draft.names()]
+            in_parallel(self.path.spark, *(partial(exchange, part) for part in parts))
             draft.remove_if_own()
         self._last_seen = version
-
-
-def _bucketed(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
-    return rows.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(key[0]), buckets)) if buckets else rows

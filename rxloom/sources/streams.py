@@ -37,19 +37,22 @@ def to_table(
     warehouse: Warehouse,
     name: str,
     key: Sequence[str] | None = None,
-    partition_by: str | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
-    """A writer that upserts each batch's changed rows into a table; without a key it appends."""
-    table = warehouse.table(name, partition_by)
+    """A writer that upserts each batch's changed rows into a table; without a key it appends.
+
+    ``finish`` turns a batch into the table's rows, with steps that a stream can't take itself.
+    """
+    table = warehouse.table(name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
             # Spark commits a batch's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         elif key:
-            table.upsert(batch, key, batch_id)
+            table.upsert(finish(batch), key, batch_id)
         else:
-            table.append(batch, batch_id)
+            table.append(finish(batch), batch_id)
 
     return for_each_batch(changes, warehouse, name, write).outputMode("update")
 

@@ -12,11 +12,10 @@ from rxloom.sources.warehouse import Warehouse
 
 def monthly_inventory(site_inventory: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``monthly_inventory`` current: whole bottles by site and month, late rows included."""
-    key = ("site", "report_month")
     months = (
         usable_rows(site_inventory)
         .withColumn("report_month", F.trunc("inv_date", "month"))
-        .groupBy(*key)
+        .groupBy("site", "report_month")
         .agg(
             *expressions(
                 "sum(bigint(qty_sold)) AS bottles_sold",
@@ -27,4 +26,5 @@ def monthly_inventory(site_inventory: DataFrame, warehouse: Warehouse) -> DataSt
             )
         )
     )
-    return to_table(months, warehouse, "monthly_inventory", key, partition_by="report_month")
+    # With the month first in the key, a batch rewrites only the months near its reports.
+    return to_table(months, warehouse, "monthly_inventory", ["report_month", "site"])

@@ -25,6 +25,16 @@ def stream_restatement_alerts(
     return warehouse.table("restatement_alerts").read()
 
 
+def stream_current_versions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
+    """Keep each distributor record's current version up to date, from per-key stream state."""
+    streams = [trade.current_versions]
+    warehouse = Warehouse(spark, output_dir)
+    catch_up(warehouse, "stream_current_versions", data_dir, "trade_history", streams, intake)
+    return warehouse.table("streamed_versions").read()
+
+
 def stream_referral_milestones(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:

@@ -53,7 +53,7 @@ def running_stints(status_log: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
     A late row can move or split any stint of its therapy. So daily counts are kept, and all
     stints of the therapies that a batch touches are rebuilt from them and replaced together. A
-    batch reads only the partitions of its own patients.
+    batch reads only the key ranges of its own patients.
     """
     days, stints = warehouse.table("therapy_days"), warehouse.table("running_stints")
     day = (*THERAPY, "day")

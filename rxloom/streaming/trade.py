@@ -1,24 +1,66 @@
-"""Alerts for corrected distributor records."""
+"""Streams over the versions of the distributors' records."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rxloom.functions.columns import not_null
+from rxloom.functions.columns import expressions, not_null
 from rxloom.operators.sequences import Windows, following, in_sequence, previous, sum_before
-from rxloom.plans.trade.current import versions
+from rxloom.plans.trade.current import MERGED_COLUMNS, MERGED_FIELDS, versions
 from rxloom.sources.scratch import materialize
-from rxloom.sources.streams import for_each_batch
+from rxloom.sources.streams import for_each_batch, to_table
 from rxloom.sources.warehouse import Warehouse
 
 
+def current_versions(history: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep each record's current version in ``streamed_versions``; versions may come in any order.
+
+    The memory is Spark's per-key state: one entry for each record, and one for each content that
+    it has had, which recognizes a revert. A batch looks up only its own entries, and re-sends are
+    merged before the shuffle. So it costs the same however long the history, or one record's, is.
+    """
+    table, first = warehouse.table("streamed_versions"), F.struct("history_id", *MERGED_FIELDS)
+    entries = (
+        versions(history.where(not_null("src_id")), *MERGED_FIELDS)
+        .selectExpr("*", "stack(2, content, NULL, NULL, content) AS (entry, sent)")
+        .groupBy("src_id", "entry")
+        .agg(
+            F.min(F.when(not_null("entry"), first)).alias("first"),
+            *expressions(
+                "max_by(sent, history_id) AS latest_content",
+                "max(history_id) AS latest_history_id",
+                "count(*) AS versions",
+                "if(min(sent) <> max(sent), 'Y', 'N') AS is_restatement",
+            ),
+        )
+    )
+
+    def records(changed: DataFrame) -> DataFrame:
+        changed = materialize(changed)
+        contents = changed.selectExpr("src_id", "entry AS latest_content", "first")
+        found = changed.where("entry IS NULL").drop("first")
+        found = found.join(contents, ["src_id", "latest_content"], "left")
+        # If only older versions with other contents came, the stored version stays current.
+        stored = found.select("src_id", "first").limit(0)
+        if table.exists():
+            behind = table.read_matching(found.where("first IS NULL").select("src_id"))
+            stored = behind.select("src_id", first)
+        return (
+            found.join(stored.toDF("src_id", "stored"), "src_id", "left")
+            .withColumn("first", F.coalesce("first", "stored"))
+            .select(*MERGED_COLUMNS)
+        )
+
+    return to_table(entries, warehouse, "streamed_versions", ["src_id"], records)
+
+
 def restatement_alerts(history: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append an alert to ``restatement_alerts`` for each version that changes its record.
 
     A record's versions must not arrive in a later batch than its newer ones; the stream fails if
     they do. Each record's last version is kept in a table rather than in per-key stream state,
     so a record that floods a batch can still be spread over many tasks. A batch reads only the
-    partitions of its own records.
+    key ranges of its own records.
     """
     alerts, last_seen = warehouse.table("restatement_alerts"), warehouse.table("last_versions")
 

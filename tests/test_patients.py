@@ -127,6 +127,68 @@ def test_advancing_the_stints_survives_a_stop_and_equals_a_rebuild(
     assert_same_rows(stored, jobs.therapy_stints(spark, data_dir, as_of=day("08-31")))
 
 
+@pytest.mark.parametrize("next_day", ["06-30", "07-31"])
+def test_rows_that_turn_up_after_a_step_are_taken_in_whatever_their_load_time(
+    spark, tables, output_dir, next_day
+):
+    log = [status(1, "Shipped", "05-20"), status(3, "Shipped", "06-20", loaded_at="2021-06-30")]
+    first = tables(status_log=log)
+    jobs.therapy_stints_incremental(spark, first, output_dir=output_dir)
+    evening = status(2, "Shipped", "06-30", loaded_at="2021-06-30 22:00")
+    grown = tables(status_log=[*log, evening, status(1, "Discontinued", "05-25")])
+    options = {"as_of": day(next_day)}
+    changes = jobs.therapy_stints_incremental(spark, grown, output_dir=output_dir, **options)
+    stored = Warehouse(spark, output_dir).table("monthly_therapy_stints").read()
+    assert_same_rows(stored, jobs.therapy_stints(spark, grown, **options))
+    # A step that is taken again is reported against the month before, as it was the first time.
+    old_ends = {"06-30": [day("05-31"), None, None], "07-31": [day("06-30"), None, day("06-30")]}
+    assert [end for _, end in tuples(changes, "patient_id", "old_end_date")] == old_ends[next_day]
+    with pytest.raises(ValueError, match="loaded on 2021-01-01 are gone"):
+        jobs.therapy_stints_incremental(spark, first, output_dir=output_dir, **options)
+
+
+def test_a_status_is_linked_to_every_stint_that_covers_its_day(spark, tables, output_dir):
+    log = [
+        status(1, "Approved", "01-04"),
+        status(1, "Shipped", "01-05"),
+        status(1, "Shipped", "01-20", pharmacy="dip"),
+        status(1, "Discontinued", "01-20", referral_date=None),
+        status(1, "Pending", "12-31"),
+        status(1, "Pending", None),
+    ]
+    data_dir = tables(status_log=log)
+    for _ in range(2):
+        fact = jobs.patient_status_fact(spark, data_dir, output_dir=output_dir)
+    assert tuples(fact, "status_id", "referral_id", "stint_pharmacy", "is_open", "therapy_day") == [
+        (1, "1_20210101_KRN", None, None, None),
+        (2, "1_20210101_KRN", "KRN", False, 1),
+        (3, "1_20210101_OPT", "KRN", False, 16),
+        (3, "1_20210101_OPT", "OPT", True, 1),
+        (4, None, "KRN", False, 16),
+        (4, None, "OPT", True, 1),
+        (5, "1_20210101_KRN", "OPT", True, 346),
+        (6, "1_20210101_KRN", None, None, None),
+    ]
+
+
+def test_a_denied_referral_waits_again_and_a_shipped_one_never(spark, tables):
+    log = [
+        status(1, "Denied", "02-10"),
+        status(1, "Pending", "03-31", "Appeal"),
+        status(1, "Shipped", "05-01"),
+        status(1, "Pending", "06-01"),
+        status(2, "Transferred", "01-20", pharmacy="DIP", transfer_to="OPT", referral_date="05-31"),
+        status(3, "Cancelled", "02-01", referral_date="01-30"),
+    ]
+    assert tuples(jobs.referral_backlog(spark, tables(status_log=log))) == [
+        (day("01-31"), "KRN", None, None, 2, 15.5, 30, 0),
+        (day("03-31"), "KRN", "PENDING", "APPEAL", 1, 89, 89, 0),
+        (day("04-30"), "KRN", "PENDING", "APPEAL", 1, 119, 119, 1),
+        (day("05-31"), "OPT", None, None, 1, 0, 0, 0),
+        (day("06-30"), "OPT", None, None, 1, 30, 30, 0),
+    ]
+
+
 def test_a_merger_can_be_stopped_and_repeated(spark, tables, output_dir, stop_at):
     data_dir = tables(
         status_log=[

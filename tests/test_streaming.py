@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from rxloom.catalog import JOBS
+from rxloom.sources.key_ranges import KEYS_PER_RANGE_SETTING
 from rxloom.sources.schemas import SCHEMAS
 from rxloom.sources.streams import read_folder, read_stream
 from rxloom.sources.warehouse import Warehouse
@@ -71,6 +72,8 @@ def status(number, name, on, **others):
     [
         ("stream_restatement_alerts", "last_versions", False),
         ("stream_restatement_alerts", "last_versions", True),
+        ("stream_current_versions", "streamed_versions", False),
+        ("stream_current_versions", "streamed_versions", True),
         ("stream_therapy_stints", "running_stints", False),
         ("stream_referral_milestones", "referral_milestones", True),
         ("stream_inventory_monthly", "monthly_inventory", False),
@@ -125,7 +128,8 @@ def test_state_partitions_ignore_the_first_load(spark, tables, output_dir, asked
     assert len(list(Path(output_dir).glob("checkpoints/*/state/0/[0-9]*"))) == partitions
 
 
-def test_a_batch_reads_only_the_stints_near_its_patient(warehouse, deliver):
+def test_a_batch_reads_only_the_stints_near_its_patient(warehouse, deliver, configure):
+    configure({KEYS_PER_RANGE_SETTING: 5})
     shipments = (status(n, "Shipped", "01-05", patient_id=n) for n in range(40))
     deliver(patients.running_stints, "status_log", *shipments)
     state = (f"{warehouse.root}/{name}" for name in ("therapy_days", "running_stints"))
@@ -135,7 +139,8 @@ def test_a_batch_reads_only_the_stints_near_its_patient(warehouse, deliver):
     assert ends == dict.fromkeys(range(40)) | {1: day("02-01")}
 
 
-def test_a_batch_reads_only_the_versions_near_its_record(warehouse, deliver):
+def test_a_batch_reads_only_the_versions_near_its_record(warehouse, deliver, configure):
+    configure({KEYS_PER_RANGE_SETTING: 5})
     deliver(trade.restatement_alerts, "trade_history", *({"src_id": n} for n in range(40)))
     with only_partitions_with("src_id", 1, f"{warehouse.root}/last_versions"):
         correction = {"history_id": 99, "src_id": 1, "qty_units": "5"}
@@ -231,6 +236,21 @@ def test_alerts_are_numbered_across_batches_and_disorder_is_refused(warehouse, d
         send(v3="9")
 
 
+def test_the_state_finds_a_revert_and_takes_older_versions_late(warehouse, deliver):
+    def send(history_id: int, qty: str, others: int = 0) -> tuple:
+        rows = [{"history_id": 100 + n, "src_id": 100 + n} for n in range(others)]
+        rows.append({"history_id": history_id, "src_id": 1, "qty_units": qty})
+        query = deliver(trade.current_versions, "trade_history", *rows)
+        assert query.lastProgress.stateOperators[0].numRowsUpdated == 2 * len(rows)
+        return tuples(warehouse.table("streamed_versions").read())[0][1:5]
+
+    assert send(3, "1", others=50) == (3, 3, 1, "N")
+    assert send(5, "2") == (5, 5, 2, "Y")
+    assert send(7, "1") == (3, 7, 3, "Y")
+    assert send(4, "9") == (3, 7, 4, "Y")
+    assert send(2, "1") == (2, 7, 5, "Y")
+
+
 def test_sales_after_the_close_of_their_week_are_set_aside(spark, tables, warehouse):
     arrivals = [("01-10", "2021-01-17 23:59:59"), ("01-04", "2021-01-18"), (None, "2021-01-01")]
     sales = [{"transaction_date": on, "loaded_at": at, "qty": 2} for on, at in arrivals]

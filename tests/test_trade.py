@@ -5,6 +5,7 @@ import pytest
 from rxloom.catalog import JOBS
 from rxloom.operators.sequences import HOT_KEY_ROWS_SETTING
 from rxloom.plans.trade import current, jobs
+from rxloom.sources.key_ranges import KEYS_PER_RANGE_SETTING
 from rxloom.sources.tables import read_table
 from rxloom.sources.warehouse import Warehouse
 from tests.awkward import AwkwardTables
@@ -115,7 +116,8 @@ def test_merging_goes_on_after_a_stop_and_a_month_later(spark, tables, output_di
         assert_same_rows(merged, defined_result("current_versions_merge", data_dir))
 
 
-def test_a_rerun_merges_new_arrivals_into_their_own_partitions(spark, tables, output_dir):
+def test_a_rerun_merges_new_arrivals_into_their_own_ranges(spark, tables, output_dir, configure):
+    configure({KEYS_PER_RANGE_SETTING: 5})
     july = {"loaded_at": "2021-07-05"}
     first = [*history(*((n, "a") for n in range(40))), {"src_id": 1, "brand": "a", **july}]
     jobs.current_versions_merge(spark, tables(trade_history=first), output_dir=output_dir)
