@@ -71,8 +71,10 @@ def warehouse_refresh(
     unfinished loads are run; pass ``resume=False`` if the inputs have changed since. A load that
     fails doesn't stop the others, and its error is raised at the end.
 
-    Given a ``database``, each table is also published there under the name of its job. If the
-    inputs are named tables, ``restated_history`` becomes a view that follows them.
+    Given a ``database``, each table is published there under the name of its job. The loads then
+    write to a new folder ``releases/<number>``, and each name is switched to it once all are done,
+    so its readers always find a whole table. If the inputs are named tables, ``restated_history``
+    becomes a view that follows them.
     """
     if not jobs or not set(jobs) <= set(LOADS):
         raise ValueError(f"choose jobs from {list(LOADS)}, not {list(jobs)}")
@@ -83,15 +85,19 @@ def warehouse_refresh(
         inputs = sorted({table for load in loads.values() for table in load.inputs})
         in_parallel(spark, *(partial(read_table, spark, data_dir, table) for table in inputs))
         arguments = {"data_dir": str(data_dir), "as_of": str(as_of), "jobs": list(loads)}
-        progress = _progress_folder(warehouse, arguments, resume)
-        run = partial(_run_unless_done, warehouse, progress, data_dir, as_of)
+        progress = _progress_folder(warehouse, arguments | {"database": database}, resume)
+        release = warehouse.root / f"releases/{progress.name()}"
+        target = Warehouse(spark, str(release)) if database else warehouse
+        run = partial(_run_unless_done, target, progress, data_dir, as_of)
         in_parallel(spark, *(partial(run, load) for load in loads.values()))
         if database:
-            _publish_names(warehouse, data_dir, database, list(loads))
+            ensure_database(database, warehouse.root)
+            _publish_names(target, data_dir, database, list(loads))
+            _remove_superseded(warehouse.root / "releases", release)
         (progress / "finished.json").create_json(True)
 
     counts = (
-        warehouse.table(load.table)
+        target.table(load.table)
         .read()
         .selectExpr(f"'{name}' AS job_name", "'succeeded' AS status", "count(*) AS row_count")
         for name, load in loads.items()
@@ -124,13 +130,12 @@ def catalog_publish(
         tables = [name for name in LOADS if name != "restated_history"]
         settings = {"output_dir": str(warehouse.root), "as_of": as_of, "resume": False}
         read_tables(spark, data_dir, *LOADS["restated_history"].inputs)
-        warehouse_refresh(spark, data_dir, jobs=tables, **settings)
-        _publish_names(warehouse, data_dir, database, list(LOADS))
+        warehouse_refresh(spark, data_dir, database=database, jobs=tables, **settings)
+        _publish_names(warehouse, data_dir, database, ["restated_history"])
     return reduce(DataFrame.union, (_column_profile(spark, database, name) for name in LOADS))
 
 
 def _publish_names(warehouse: Warehouse, source: Source, database: str, jobs: list[str]) -> None:
-    ensure_database(database, warehouse.root)
     for name in jobs:
         inputs = [catalog_name(source, table) for table in LOADS[name].inputs]
         if name == "restated_history" and all(inputs):
@@ -140,6 +145,14 @@ def _publish_names(warehouse: Warehouse, source: Source, database: str, jobs: li
             register_table(f"{database}.{name}", table.path, table.read().drop(MONTH).schema)
 
 
+def _remove_superseded(releases: SharedPath, current: SharedPath) -> None:
+    """Remove the tables that ``current`` replaces, as far as this process has written them."""
+    tables = current.names()
+    for earlier in set(releases.names()) - {current.name()}:
+        for table in tables:
+            (releases / f"{earlier}/{table}").remove_if_own()
+
+
 def _column_profile(spark: SparkSession, database: str, name: str) -> DataFrame:
     rows = spark.table(f"{database}.{name}")
     is_view = spark.catalog.getTable(f"{database}.{name}").tableType == "VIEW"

@@ -25,6 +25,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self._text}/{name}", self._fs)
 
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._text.rpartition("/")[2]
+
     def qualified(self) -> str:
         """The path with its scheme and host, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()

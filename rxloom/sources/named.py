@@ -1,10 +1,19 @@
-"""Giving folders and queries names in the session's catalog, so that plain SQL can read them."""
+"""Giving folders and queries names in the session's catalog, so that plain SQL can read them.
+
+A name that exists is switched in one step, so a job may stop anywhere and readers still find the
+old object or the new one. Spark's own ``CREATE OR REPLACE`` and ``saveAsTable`` drop it first.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from rxloom.sources.files import SharedPath
 
+# The new object is first tried out under the name with this ending.
+_STAGED = "__next"
+
 
 def ensure_database(name: str, root: SharedPath) -> None:
     """Create a database, unless it exists. Its own folder under ``root`` holds no table."""
@@ -17,21 +26,68 @@ def register_table(name: str, folder: SharedPath, columns: StructType | None = N
 
     Given ``columns``, the table has just those, even if the folder is partitioned by another.
     """
-    _free_name(folder.spark, name)
     options = {"schema": columns, "recursiveFileLookup": "true"} if columns else {}
-    folder.spark.catalog.createTable(name, folder.qualified(), "parquet", **options)
+    create = folder.spark.catalog.createTable
+    _define(folder.spark, name, lambda new: create(new, folder.qualified(), "parquet", **options))
+
+
+def register_bucketed(
+    name: str, folder: SharedPath, columns: StructType, key: str, buckets: int
+) -> None:
+    """Like :func:`register_table`, for files that Spark wrote in that many buckets by ``key``."""
+    layout = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS"
+    table = f"({columns.toDDL()}) USING parquet {layout} LOCATION {{folder}}"
+    spark, location = folder.spark, folder.qualified()
+    _define(spark, name, lambda new: spark.sql(f"CREATE TABLE {new} {table}", folder=location))
 
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:
     """Make ``name`` a view that outlasts the session, in place of an earlier table or view."""
-    _free_name(spark, name)
-    spark.sql(f"CREATE VIEW {name} AS {query}")
+    _define(spark, name, lambda new: spark.sql(f"CREATE VIEW {new} AS {query}"))
+
+
+def _define(spark: SparkSession, name: str, create: Callable[[str], object]) -> None:
+    staged = name + _STAGED
+    _drop(spark, staged)
+    if not _kind(spark, name):
+        create(name)
+        return
+    create(staged)
+    if not _take_definition(spark, name, staged):
+        # A Hive metastore keeps a table's columns and buckets, so there only this changes them.
+        _drop(spark, name)
+        create(name)
+    spark.catalog.refreshTable(name)
+    _drop(spark, staged)
+
+
+def _take_definition(spark: SparkSession, name: str, other: str) -> bool:
+    """Give ``name`` the whole definition of ``other`` in one call; tell whether all of it took.
+
+    SQL can alter a location or a view's text, but not the columns or the kind along with them.
+    """
+    state = spark._jsparkSession.sessionState()
+
+    def definition(of: str):
+        return state.catalog().getTableRawMetadata(state.sqlParser().parseTableIdentifier(of))
+
+    wanted = definition(other)
+    fields = (wanted.productElement(number) for number in range(1, wanted.productArity()))
+    state.catalog().alterTable(wanted.copy(definition(name).identifier(), *fields))
+    taken = definition(name)
+    return taken.schema().equals(wanted.schema()) and taken.bucketSpec().equals(wanted.bucketSpec())
+
+
+def _drop(spark: SparkSession, name: str) -> None:
+    if kind := _kind(spark, name):
+        spark.sql(f"DROP {kind} {name}")
 
 
-def _free_name(spark: SparkSession, name: str) -> None:
-    """Drop a view or an external table. Dropping a managed one would delete its rows."""
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind == "MANAGED":
-            raise ValueError(f"{name} is a managed table; drop it or choose another database")
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """VIEW, TABLE or None. A managed table is refused, as replacing it would lose its rows."""
+    if not spark.catalog.tableExists(name):
+        return None
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; drop it or choose another database")
+    return "VIEW" if kind == "VIEW" else "TABLE"
