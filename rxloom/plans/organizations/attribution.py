@@ -5,10 +5,8 @@ sales then need a single join, instead of one each for master, affiliation and t
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rxloom.functions.columns import expressions, not_null
-from rxloom.functions.numbers import total
+from rxloom.functions.columns import not_null
 from rxloom.functions.text import clean
 from rxloom.operators.joins import lookup_join
 from rxloom.sources.schemas import ORGANIZATION, PRESCRIBER
@@ -66,36 +64,13 @@ def with_credited_organization(sales: DataFrame, all_buyers: DataFrame) -> DataF
     A sale to an organization is its own; any other goes to the buyer's primary affiliation. A
     buyer with several such affiliations multiplies the sale.
     """
-    return (
-        lookup_join(sales, all_buyers, "entity_id")
-        .selectExpr("*", f"if({IS_TO_ORGANIZATION}, own_tiers, affiliated_tiers) AS tiers")
-        .select("*", "tiers.*")
-        .drop("tiers", "own_tiers", "affiliated_tiers")
-    )
+    return with_tiers(lookup_join(sales, all_buyers, "entity_id"))
 
 
-def tier_totals(sales: DataFrame, all_buyers: DataFrame) -> DataFrame:
-    """Each year's sales and distinct buyers by organization, parent, grandparent and in total."""
-    by_buyer = (
-        sales.where(not_null("transaction_date"))
-        .groupBy(F.year("transaction_date").alias("sale_year"), "entity_id", "entity_type")
-        .agg(*expressions("count(*) AS row_count", "sum(qty) AS qty"))
-    )
-    path = ["sale_year", *reversed(TIERS)]
+def with_tiers(described: DataFrame) -> DataFrame:
+    """:func:`with_credited_organization` for sales that are already joined to their buyers."""
     return (
-        with_credited_organization(by_buyer, all_buyers)
-        .groupingSets([path[:depth] for depth in range(1, len(path) + 1)], *path)
-        .agg(
-            total("qty").alias("qty"),
-            *expressions(
-                # Only grouping() tells a tier that was summed over from an id that is null.
-                """CASE WHEN grouping(organization_id) = 0 THEN 'organization'
-                        WHEN grouping(parent_id) = 0 THEN 'parent'
-                        WHEN grouping(grandparent_id) = 0 THEN 'grandparent'
-                        ELSE 'total' END AS tier""",
-                "sum(row_count) AS row_count",
-                "count(DISTINCT entity_id) AS buyers",
-            ),
-        )
-        .select("sale_year", "tier", *reversed(TIERS), "row_count", "qty", "buyers")
+        described.selectExpr("*", f"if({IS_TO_ORGANIZATION}, own_tiers, affiliated_tiers) AS tiers")
+        .select("*", "tiers.*")
+        .drop("tiers", "own_tiers", "affiliated_tiers")
     )

@@ -1,9 +1,13 @@
 """Entry points of the organization jobs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rxloom.plans.organizations import attribution, hierarchy, outlets
+from rxloom.plans.organizations import attribution, hierarchy, outlets, tiers
+from rxloom.settings import AS_OF
 from rxloom.sources.tables import read_table, read_tables
+from rxloom.sources.warehouse import Warehouse
 
 
 def outlet_rollup(spark: SparkSession, data_dir: str, *, one_parent: bool = False) -> DataFrame:
@@ -32,10 +36,28 @@ def sales_org_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return credited.select(*sale, *attribution.TIERS)
 
 
-def org_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each year's sales by organization, parent and grandparent."""
-    sales = read_table(spark, data_dir, "staged_sales")
-    return attribution.tier_totals(sales, attribution.read_buyers(spark, data_dir))
+def org_tier_totals(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Total each year's sales and buyers by organization, parent and grandparent.
+
+    All tiers are rolled up from the table ``buyer_bitmaps``, which this job rebuilds.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.logged_run("org_tier_totals"):
+        return tiers.tier_totals(_store_bitmaps(warehouse, data_dir))
+
+
+def org_buyer_retention(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Count the buyers that each tier has kept, gained and lost from one year to the next.
+
+    The years up to that of ``as_of`` are compared in ``buyer_bitmaps``, which this job rebuilds.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.logged_run("org_buyer_retention", as_of):
+        return tiers.buyer_retention(_store_bitmaps(warehouse, data_dir), as_of.year)
 
 
 def org_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +78,9 @@ def org_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_tier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the tiers that sales are credited to disagree with the hierarchy's edges."""
     return hierarchy.tier_conflicts(*read_tables(spark, data_dir, "org_edges", "entity_master"))
+
+
+def _store_bitmaps(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    sales = read_table(warehouse.spark, data_dir, "staged_sales")
+    bitmaps = tiers.buyer_bitmaps(sales, attribution.read_buyers(warehouse.spark, data_dir))
+    return warehouse.table("buyer_bitmaps").replace(bitmaps)
