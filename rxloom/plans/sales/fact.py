@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.functions.numbers import total
-from rxloom.operators.joins import lookup_join
-from rxloom.plans.organizations.attribution import entities, with_credited_organization
+from rxloom.operators.joins import broadcast_if_small, lookup_join
+from rxloom.plans.organizations.attribution import entities, with_tiers
 from rxloom.plans.sales import feeds
 from rxloom.plans.sales.rules import SalesLists, SalesRules
 from rxloom.sources.schemas import ORGANIZATION, PRESCRIBER
@@ -59,14 +59,13 @@ _FEED_DEFAULTS = {
 
 
 class FactLoad(NamedTuple):
-    """What one load of the fact has read, conformed and published."""
+    """What one load of the fact has read and conformed."""
 
     raw: Mapping[str, DataFrame]
     lists: SalesLists
     outlets: DataFrame
     buyers: DataFrame
     sales: DataFrame
-    published: DataFrame
 
 
 def stacked_sales(staged: DataFrame, lists: SalesLists, **conformed: DataFrame) -> DataFrame:
@@ -95,7 +94,12 @@ def stacked_sales(staged: DataFrame, lists: SalesLists, **conformed: DataFrame)
 def sales_fact(sales: DataFrame, buyers: DataFrame, lists: SalesLists) -> DataFrame:
     """The 35-column fact from :func:`stacked_sales` and ``attribution.buyers``."""
     # Buyers come first: theirs is the one join that may shuffle, and labels would widen the rows.
-    labelled = with_labels(with_credited_organization(sales, buyers), lists.lookups, lists.rules)
+    return labelled_fact(lookup_join(sales, buyers, "entity_id"), lists.lookups, lists.rules)
+
+
+def labelled_fact(described: DataFrame, lookups: DataFrame, rules: SalesRules) -> DataFrame:
+    """:func:`sales_fact` for sales that are already joined to their buyers."""
+    labelled = with_labels(with_tiers(described), lookups, rules)
     return labelled.withColumn("outlet_id", F.lit(None).cast("bigint")).selectExpr(*FACT_COLUMNS)
 
 
@@ -143,6 +147,8 @@ def with_labels(sales: DataFrame, lookups: DataFrame, rules: SalesRules) -> Data
     An id listed twice doubles the sale, and one that isn't listed drops nothing. Masking goes by
     the feed's listed name, before that is replaced.
     """
+    listed = lookups.where(F.col("list_name").isin(*(each.list_name for each in DIMENSIONS)))
+    lookups = broadcast_if_small(listed.select("list_name", "code_id", "product_id", "label"))
     for id_column, list_name, listed_id, label in DIMENSIONS:
         labels = code_list(lookups, list_name).selectExpr(
             f"{listed_id} AS {id_column}", f"{listed_id} AS listed_{id_column}", f"label AS {label}"

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,18 @@ from pyspark.sql import functions as F
 from rxloom.parallel import in_parallel
 from rxloom.plans.organizations.attribution import read_buyers
 from rxloom.plans.organizations.jobs import outlet_rollup
-from rxloom.plans.sales import fact, feeds, reconciliation, reload, reports
+from rxloom.plans.sales import fact, feeds, overlap, reconciliation, reload, reports, valuation
 from rxloom.plans.sales.rules import SalesLists, SalesRules, resolved_feeds
+from rxloom.plans.trade.sell_through import counted_versions
 from rxloom.settings import AS_OF
+from rxloom.sources.bucketed import BucketedTable, BucketLayout
 from rxloom.sources.scratch import materialize
 from rxloom.sources.tables import read_table, read_tables
 from rxloom.sources.warehouse import Warehouse
 
+# Where the bucketed tables get their names, unless a job is given another database.
+STAGING_DATABASE = "rxloom_staging"
+
 
 def sales_fact_load(
     spark: SparkSession,
@@ -23,15 +29,48 @@ def sales_fact_load(
     *,
     output_dir: str | None = None,
     rules: SalesRules = SalesRules(),
+    buckets: int | None = None,
+    database: str = STAGING_DATABASE,
 ) -> DataFrame:
     """Rebuild the sales fact from the staged sales and the three outlet feeds.
 
     The table ``sales_fact`` is stored by ``sale_month``. On the way, the usable pack rows of all
     brands are published as the table ``pack_staging``.
+
+    Given a number of ``buckets``, the sales are kept in that many by buyer, as the table
+    ``conformed_sales`` of ``database``. Neither this load's join to the buyers shuffles them then,
+    nor that of a later ``sales_fact_relabel``.
     """
     warehouse = Warehouse(spark, output_dir)
     with warehouse.logged_run("sales_fact_load"):
-        return _load_fact(warehouse, data_dir, rules, "sales_fact").published
+        load = _conform(warehouse, data_dir, rules)
+        if not buckets:
+            return _publish(warehouse, "sales_fact", _fact_of(load))
+        _keep_bucketed(warehouse, database, load.sales, buckets)
+        return _publish_bucketed(warehouse, database, load.buyers, load.lists.lookups, rules)
+
+
+def sales_fact_relabel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: SalesRules = SalesRules(),
+    database: str = STAGING_DATABASE,
+) -> DataFrame:
+    """Credit and label the fact's sales anew, after affiliations, tiers or names have changed.
+
+    This reads no feed. It joins the buyers, bucket by bucket, to the sales that ``sales_fact_load``
+    has kept. If the last load kept none, they are first conformed and kept in one bucket for each
+    shuffle partition.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.logged_run("sales_fact_relabel"):
+        if warehouse.table("sales_fact").note() != warehouse.table("conformed_sales").version():
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            _keep_bucketed(warehouse, database, _conform(warehouse, data_dir, rules).sales, buckets)
+        all_buyers, lookups = read_buyers(spark, data_dir), read_table(spark, data_dir, "lookups")
+        return _publish_bucketed(warehouse, database, all_buyers, lookups, rules)
 
 
 def sales_fact_single_parent(
@@ -44,8 +83,8 @@ def sales_fact_single_parent(
     """Rebuild the sales fact as a table of its own, crediting each outlet to one parent only."""
     warehouse = Warehouse(spark, output_dir)
     with warehouse.logged_run("sales_fact_single_parent"):
-        rules = replace(rules, one_parent=True)
-        return _load_fact(warehouse, data_dir, rules, "sales_fact_single_parent").published
+        load = _conform(warehouse, data_dir, replace(rules, one_parent=True))
+        return _publish(warehouse, "sales_fact_single_parent", _fact_of(load))
 
 
 def sales_fact_reconciliation(
@@ -57,16 +96,44 @@ def sales_fact_reconciliation(
 ) -> DataFrame:
     """Rebuild the sales fact, and give each feed's control totals from raw rows to published ones.
 
-    The run fails, naming the feeds, if the table that is read back doesn't have those totals.
+    A fact without those totals is not published: the run fails, naming the feeds, and the earlier
+    fact stays. The published table is then read back and held against them once more.
     """
     warehouse = Warehouse(spark, output_dir)
     with warehouse.logged_run("sales_fact_reconciliation"):
-        load = _load_fact(warehouse, data_dir, rules, "sales_fact")
+        load = _conform(warehouse, data_dir, rules)
         totals = materialize(reconciliation.control_totals(load))
-        reconciliation.check_published(totals, load.published)
+        write = partial(reconciliation.write_checked, totals)
+        published = _publish(warehouse, "sales_fact", _fact_of(load), write=write)
+        reconciliation.check_published(totals, published)
         return warehouse.table("sales_control_totals").replace(totals)
 
 
+def sales_feed_overlap(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = SalesRules()
+) -> DataFrame:
+    """List the staged sales that the fact may count twice, as a feed reports their period too."""
+    tables = ("staged_sales", "pack_feed", "indication_feed", "weekly_feed")
+    staged, packs, indications, weekly = read_tables(spark, data_dir, *tables)
+    lists = _lists(spark, data_dir, rules)
+    outlets = materialize(outlet_rollup(spark, data_dir, one_parent=rules.one_parent))
+    periods = overlap.feed_periods(
+        pack_feed=feeds.pack_sales(packs, lists, outlets),
+        indication_feed=feeds.indication_sales(indications, lists, outlets),
+        weekly_feed=feeds.weekly_sales(weekly, lists, outlets),
+    )
+    return overlap.sales_in_periods(staged, periods)
+
+
+def sales_valuation(
+    spark: SparkSession, data_dir: str, *, price_days: int = valuation.PRICE_DAYS
+) -> DataFrame:
+    """Value each staged sale at the list price of its pack's last distributor record, or next."""
+    records = counted_versions(*read_tables(spark, data_dir, "trade_history", "trade_overrides"))
+    staged = read_table(spark, data_dir, "staged_sales")
+    return valuation.valued_sales(staged, valuation.price_quotes(records), price_days)
+
+
 def resolve_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which ids the sales load will use for its feeds, and how many rows carry them."""
     tables = read_tables(spark, data_dir, "lookups", "outlet_xref", "staged_sales", "weekly_feed")
@@ -199,7 +266,7 @@ def approx_buyer_reach(
         return reports.buyer_reach(warehouse.table("buyer_sketches").replace(sketches))
 
 
-def _load_fact(warehouse: Warehouse, data_dir: str, rules: SalesRules, name: str) -> fact.FactLoad:
+def _conform(warehouse: Warehouse, data_dir: str, rules: SalesRules) -> fact.FactLoad:
     spark = warehouse.spark
     tables = ("staged_sales", "pack_feed", "indication_feed", "weekly_feed")
     # Storing the buyers tells Spark their size, so it shuffles the sales only if they are too many
@@ -223,9 +290,31 @@ def _load_fact(warehouse: Warehouse, data_dir: str, rules: SalesRules, name: str
         lambda: feeds.numbered_weekly_sales(raw["weekly_feed"], lists, outlets),
     )
     sales = fact.stacked_sales(raw["staged_sales"], lists, **dict(zip(tables[1:], feed_sales)))
-    rows = reload.with_month(fact.sales_fact(sales, all_buyers, lists))
-    published = warehouse.table(name, partition_by=reload.MONTH).replace(rows).drop(reload.MONTH)
-    return fact.FactLoad(raw, lists, outlets, all_buyers, sales, published)
+    return fact.FactLoad(raw, lists, outlets, all_buyers, sales)
+
+
+def _fact_of(load: fact.FactLoad) -> DataFrame:
+    return fact.sales_fact(load.sales, load.buyers, load.lists)
+
+
+def _keep_bucketed(warehouse: Warehouse, database: str, sales: DataFrame, buckets: int) -> None:
+    layout = BucketLayout.fitted_to(sales, "entity_id", buckets)
+    BucketedTable(warehouse, database, "conformed_sales").replace(sales, layout)
+
+
+def _publish_bucketed(
+    warehouse: Warehouse, database: str, buyers: DataFrame, lookups: DataFrame, rules: SalesRules
+) -> DataFrame:
+    """Build the fact from the kept sales, and note with it which version of them that was."""
+    sales, matches = (BucketedTable(warehouse, database, n) for n in ("conformed_sales", "buyers"))
+    matches.replace(buyers, sales.layout())
+    rows = fact.labelled_fact(sales.lookup_join(matches), lookups, rules)
+    return _publish(warehouse, "sales_fact", rows, note=sales.stored.version())
+
+
+def _publish(warehouse: Warehouse, name: str, rows: DataFrame, **how: object) -> DataFrame:
+    table = warehouse.table(name, partition_by=reload.MONTH)
+    return table.replace(reload.with_month(rows), **how).drop(reload.MONTH)
 
 
 def _lists(spark: SparkSession, data_dir: str, rules: SalesRules) -> SalesLists:

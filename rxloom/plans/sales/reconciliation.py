@@ -2,12 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rxloom.functions.numbers import total
 from rxloom.plans.sales import matching
 from rxloom.plans.sales.fact import FactLoad, summed_with_copies, total_qty
+from rxloom.plans.sales.reload import MONTH
+from rxloom.sources.files import SharedPath
 
 # How many of a conformed row's copies each stage counts.
 _STAGES = {
@@ -49,6 +51,21 @@ def control_totals(load: FactLoad) -> DataFrame:
     return both.select(*raw.columns, *(F.zeroifnull(name).alias(name) for name in sums))
 
 
+def write_checked(totals: DataFrame, rows: DataFrame, draft: SharedPath) -> None:
+    """Write the fact by month, and raise :class:`TotalsDiffer` unless it has its control totals.
+
+    The writing tasks add up checksums on the way, so a sound fact isn't read again. Only if those
+    differ is the draft read, to name the feeds.
+    """
+    observed = Observation()
+    # Observed after the shuffle, a row counts once even if a lost executor's tasks are repeated.
+    counted = rows.hint("rebalance", MONTH).observe(observed, *_checksums("1"))
+    counted.write.parquet(str(draft), partitionBy=MONTH)
+    wanted = totals.withColumnRenamed("fact_qty", "qty").agg(*_checksums("fact_rows")).first()
+    if observed.get != wanted.asDict():
+        check_published(totals, draft.spark.read.schema(rows.schema).parquet(str(draft)))
+
+
 def check_published(totals: DataFrame, published: DataFrame) -> None:
     """Raise :class:`TotalsDiffer` unless each feed has its control totals in the fact."""
     surplus = (
@@ -63,6 +80,12 @@ def check_published(totals: DataFrame, published: DataFrame) -> None:
         raise TotalsDiffer(f"the fact differs from its control totals: {'; '.join(told)}")
 
 
+def _checksums(rows: str) -> list[Column]:
+    """Aggregates: rows and units, each feed's weighted by a hash, as observations can't group."""
+    weight = "CAST(1 + pmod(xxhash64(feed_id), 1000000007) AS decimal(10,0))"
+    return [total(F.expr(f"{rows} * {weight}"), 0).alias("rows"), total_qty(weight).alias("qty")]
+
+
 def _raw_rows(load: FactLoad) -> DataFrame:
     rows = [
         load.raw["staged_sales"].selectExpr(

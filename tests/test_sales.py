@@ -5,13 +5,13 @@ from urllib.parse import urlparse
 import pytest
 
 from rxloom.plans.quality.jobs import feed_multiplication_audit, feed_reject_audit
-from rxloom.plans.sales import jobs
+from rxloom.plans.sales import fact, jobs, overlap, reconciliation
 from rxloom.plans.sales.reconciliation import TotalsDiffer, check_published
 from rxloom.plans.sales.rules import SalesRules
 from rxloom.sources import scratch
 from rxloom.sources.tables import read_table
 from rxloom.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_same_rows, day, defined_result, local_files, tuples
+from tests.support import Stopped, assert_same_rows, day, defined_result, frame, local_files, tuples
 
 CODE = "00123456789"
 
@@ -286,6 +286,69 @@ def test_control_totals_explain_every_published_row(spark, tables, output_dir):
         check_published(totals, published.where("sale_month IS NULL"))
 
 
+@pytest.mark.parametrize(
+    ("fault", "told"),
+    [
+        (lambda rows: rows.union(rows.where("qty IS NULL")), r"feed_id None by \+1 rows"),
+        (lambda rows: rows.withColumn("qty", -rows.qty), r"feed_id 43 by \+0 rows and -4"),
+        (lambda rows: rows.withColumn("feed_id", rows.feed_id + 1), "43 by -1 rows .* feed_id 44"),
+    ],
+)
+def test_wrong_totals_leave_the_earlier_fact_in_place(
+    spark, tables, output_dir, monkeypatch, fault, told
+):
+    table = Warehouse(spark, output_dir).table("sales_fact")
+    earlier = local_files(table.replace(spark.range(3)))
+    build = fact.sales_fact
+    monkeypatch.setattr(fact, "sales_fact", lambda *inputs: fault(build(*inputs)))
+    data_dir = tables(staged_sales=[staged(8, "01-05", 2), {}])
+    with pytest.raises(TotalsDiffer, match=told):
+        jobs.sales_fact_reconciliation(spark, data_dir, output_dir=output_dir)
+    assert local_files(table.read()) == earlier and table.read().count() == 3
+
+
+def test_a_sound_fact_is_checked_while_it_is_written(spark, tables, output_dir, monkeypatch):
+    read_back = []
+    monkeypatch.setattr(reconciliation, "check_published", lambda _, rows: read_back.append(rows))
+    data_dir = tables(staged_sales=[staged(8, "01-05", 2, entity_id=7), {}], **MULTIPLYING)
+    jobs.sales_fact_reconciliation(spark, data_dir, output_dir=output_dir)
+    (published,) = read_back
+    assert {path.parent.parent.name for path in local_files(published)} == {"sales_fact"}
+
+
+def test_a_sale_takes_the_last_quote_within_thirty_days_or_else_the_next(spark, tables):
+    quotes = [("03-01", "3", "1"), ("03-01", "32", "1"), ("04-01", "1", "7"), ("03-30", "0", "9")]
+    records = [
+        {"src_id": n, "product_code": "1234-567-89", "sale_date": f"2021-{on}"}
+        | {"qty_units": units, "amount_historic": amount}
+        for n, (on, units, amount) in enumerate(quotes)
+    ]
+    days = ("01-29", "01-30", "03-31", "04-01", "05-02", None)
+    sales = [{"product_code": CODE, "transaction_date": on, "qty": -10_000} for on in days]
+    valued = jobs.sales_valuation(spark, tables(staged_sales=sales, trade_history=records))
+    assert tuples(valued, "row_id", "price_history_id", "amount") == [
+        (1, None, None),
+        (2, 2, -313),
+        (3, 2, -313),
+        (4, 3, -70_000),
+        (5, None, None),
+        (6, None, None),
+    ]
+
+
+def test_a_sale_overlaps_the_week_and_the_month_that_hold_its_day(spark):
+    schema = "entity_id long, product_id long, transaction_date date, qty int"
+    feed = frame(spark, schema, [(1, 1, day("03-31"), 2), (1, 1, day("03-31"), None)])
+    days = ("02-28", "03-01", "03-24", "03-25", "03-31", "04-01")
+    sales = frame(spark, schema, [(1, product, day(on), 5) for on in days for product in (1, 2)])
+    periods = overlap.feed_periods(indication_feed=feed, weekly_feed=feed)
+    found = overlap.sales_in_periods(sales.selectExpr("*", "1 row_id", "1 feed_id"), periods)
+    assert tuples(found, "source_table", "transaction_date", "feed_rows", "feed_qty") == [
+        *(("indication_feed", day(on), 2, 2) for on in days[1:5]),
+        *(("weekly_feed", day(on), 2, 2) for on in days[3:5]),
+    ]
+
+
 def test_the_mix_shows_how_much_of_each_indication_is_certain(spark, tables):
     splits = [("A", "x", "0.5", "match org"), ("B", "X", "0.25", "geographic")]
     splits.append(("D", None, "0.25", ""))
