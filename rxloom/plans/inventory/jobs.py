@@ -97,6 +97,11 @@ def stockout_spells(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
     return stock.stockout_spells(typed.read_usable_rows(spark, data_dir), as_of)
 
 
+def stock_shelf_time(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Age the stock, oldest bottles leaving first: how long each delivery stayed, what is left."""
+    return stock.shelf_times(typed.read_usable_rows(spark, data_dir), as_of)
+
+
 def month_end_stock(
     spark: SparkSession, data_dir: str, *, start: date = SERIES_START, as_of: date = AS_OF
 ) -> DataFrame:

@@ -205,3 +205,19 @@ def test_bottles_and_shipments_meet_under_the_merged_pharmacy(spark, tables):
         ("KRN", day("02-01"), None, 1, None),
         ("OPT", day("01-01"), 6, 2, 3),
     ]
+
+
+def test_the_oldest_bottles_leave_first_and_a_cleared_receipt_stays_cleared(spark, tables):
+    reports = [("01", "0", "-50"), ("02", "10", "10"), ("03", "5", "12"), ("04", "-3", "5")]
+    reports += [("05", "4", "30"), ("06", "", "6.5")]
+    rows = [
+        {"site": "A", "product_code": "1", "inv_date": f"2021-06-{on}"}
+        | {"qty_received": received, "qty_on_hand": on_hand}
+        for on, received, on_hand in reports
+    ]
+    receipts = jobs.stock_shelf_time(spark, tables(site_inventory=rows))
+    assert [row[2:] for row in tuples(receipts)] == [
+        (day("06-02"), 10, day("06-04"), 0, 2),
+        (day("06-03"), 5, None, 2.5, 27),
+        (day("06-05"), 4, None, 4, 25),
+    ]
