@@ -7,7 +7,11 @@ into a window centred on it, and only the pairs with enough collisions have thei
 
 A window covers a fixed share of a line, so counting over a whole label would be quadratic. Labels
 are therefore cut into cells by random hyperplanes, often enough over that a close pair is almost
-sure to share one. A cell that near copies overfill is cut into slices, and each task takes two.
+sure to share one. Only ids and projections, a byte each, go to the cells; a vector is fetched where
+it has a pair to verify. A task takes a tile: one or two slices of a cell.
+
+Near copies would crowd a cell in every layout. So a crowded cell of the first layout is searched
+once and left out of the others, and the vectors that would have met it there come to visit it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,18 +20,24 @@ from math import acos, ceil, comb, erf, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.llm import arrays
 from rxloom.llm.components import smallest_reachable, union_find
 from rxloom.llm.corpus import one_row_per_id, stored
-from rxloom.operators.joins import lookup_join
-from rxloom.sources.scratch import materialize
+from rxloom.operators.joins import broadcast_if_small, lookup_join
+from rxloom.sources.scratch import keeping_only_result, materialize
 
 # A window reaches this many standard deviations of a borderline pair's gap to either side.
 WINDOW_DEVIATIONS = 2.0
 
+# Projections are rounded down to this fraction of that reach, which can only add collisions.
+_STEPS_PER_REACH = 10
+
+_CELL = ("group", "layout", "cell")
+_TILE = (*_CELL, "low", "high")
 _IS_COMPARABLE = """label IS NOT NULL
     AND forall(embedding, x -> abs(x) < double('Infinity')) AND exists(embedding, x -> x <> 0)"""
 
@@ -67,56 +77,72 @@ class CollisionSearch:
         parted = 1 - (1 - acos(self.threshold) / pi) ** planes
         return ceil(log((1 - self.recall) / 2) / log(parted)) if planes else 1
 
-    def with_cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's cell in every layout of its group."""
+    def slice_rows(self) -> int:
+        """A cell with more rows than this is crowded, and is cut into slices of this size."""
+        return 2 * self.cell_rows
+
+    def describe(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In place of each vector its ``digest``, its ``cells`` by layout and its ``sketch``."""
         for batch in batches:
             kinds = np.column_stack([batch["embedding"].value_lengths(), batch["planes"]])
             for size, planes in np.unique(kinds, axis=0).tolist():
                 rows = batch.filter((kinds == (size, planes)).all(axis=1))
-                vectors = _unit_vectors(rows["embedding"])
-                random = np.random.default_rng([self.seed, 0])
+                vectors, random = _unit_vectors(rows["embedding"]), np.random.default_rng(self.seed)
+                projections = vectors @ random.standard_normal((size, self.lines))
+                steps = np.floor(projections * _STEPS_PER_REACH / self.half_window())
                 normals = random.standard_normal((self.layouts(planes), size, planes))
-                bits = 2 ** np.arange(planes)
+                bits = 2 ** np.arange(planes, dtype=np.int32)
                 cells = np.column_stack([(vectors @ layout > 0) @ bits for layout in normals])
-                bounds = np.arange(len(rows) + 1) * len(normals)
-                yield rows.append_column("cells", arrays.cut_lists(cells.ravel(), bounds))
+                bounds = np.arange(len(rows) + 1)
+                sketches = steps.clip(-128, 127).astype(np.int8).tobytes()
+                yield pa.record_batch(
+                    {
+                        "vec_id": rows["vec_id"],
+                        "group": rows["group"],
+                        "digest": pa.array(map(xxhash.xxh3_128_digest, vectors), pa.binary()),
+                        "cells": arrays.cut_lists(cells.ravel(), bounds * len(normals)),
+                        "sketch": arrays.cut_bytes(sketches, bounds * self.lines).cast(pa.binary()),
+                    }
+                )
+
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile that have a pair to verify there."""
+        queries, others, passing = self._candidates(tile)
+        return tile.take(np.union1d(queries[passing.any(axis=1)], others[passing.any(axis=0)]))
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Each linked vector of a tile, with its links there and the root of its tree."""
         vectors = _unit_vectors(tile["embedding"])
-        ids, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
-        layout, low, high = (tile[name][0].as_py() for name in ("layout", "low", "high"))
-        queries, others = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-
-        passing = self._collisions(vectors[queries], vectors[others]) >= self.collisions_needed()
-        left, right = np.nonzero(np.triu(passing, 1) if low == high else passing)
-        left, right = queries[left], others[right]
-        # A pair counts in the first layout that puts it into one cell.
-        cells = arrays.flat_lists(tile["cells"])[0].reshape(len(tile), -1)
-        for earlier in cells.T[:layout]:
-            apart = earlier[left] != earlier[right]
-            left, right = left[apart], right[apart]
-        cosines = np.empty(len(left))
-        for pairs in arrays.portions(np.full(len(left), vectors.shape[1]), 2**18):
-            cosines[pairs] = np.einsum("ij,ij->i", vectors[left[pairs]], vectors[right[pairs]])
-        left, right = left[cosines >= self.threshold], right[cosines >= self.threshold]
-
+        ids, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        queries, others, passing = self._candidates(tile)
+        linked = passing & (vectors[queries] @ vectors[others].T >= self.threshold)
         links = np.zeros(len(tile), np.int64)
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        roots = ids[union_find(len(tile), left, right)]
+        links[queries] += linked @ copies[others]
+        links[others] += copies[queries] @ linked
+        left, right = np.nonzero(linked)
+        roots = ids[union_find(len(tile), queries[left], others[right])]
         return pa.table({"source": ids, "target": roots, "links": links}).filter(links > 0)
 
+    def _candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of a tile's two slices, and which of their pairs are to be verified here."""
+        low, high = (tile[name][0].as_py() for name in ("low", "high"))
+        queries, others = (np.flatnonzero(tile["slice"].to_numpy() == n) for n in (low, high))
+        data, _ = arrays.flat_bytes(tile["sketch"].combine_chunks())
+        sketches = np.frombuffer(data, np.int8).reshape(len(tile), -1).astype(np.int16)
+        passing = self._collisions(sketches[queries], sketches[others]) >= self.collisions_needed()
+        # A pair counts in the first layout that puts it into one cell.
+        for cells in arrays.flat_lists(tile["earlier"])[0].reshape(len(tile), -1).T:
+            passing &= cells[queries, None] != cells[others]
+        return queries, others, np.triu(passing, 1) if low == high else passing
+
     def _collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """On how many lines each of ``others`` lies in the window of each of ``queries``."""
-        random = np.random.default_rng([self.seed, 1])
-        lines = random.standard_normal((self.lines, queries.shape[1]))
         rank_type = np.min_scalar_type(2 * len(others))
         counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.lines))
-        for centres, points in zip(lines @ queries.T, lines @ others.T):
-            order = np.argsort(points)
-            first = np.searchsorted(points[order], centres - self.half_window(), "left")
-            last = np.searchsorted(points[order], centres + self.half_window(), "right")
+        for centres, points in zip(queries.T, others.T):
+            order = np.argsort(points, kind="stable")
+            first = np.searchsorted(points[order], centres - _STEPS_PER_REACH, "left")
+            last = np.searchsorted(points[order], centres + _STEPS_PER_REACH, "right")
             # Unsigned ranks before the window wrap around, so one comparison tests both ends.
             past_first = np.argsort(order).astype(rank_type) - first.astype(rank_type)[:, None]
             counts += past_first < (last - first).astype(rank_type)[:, None]
@@ -135,22 +161,25 @@ def embedding_duplicates(
 
     A row without a label is linked with nothing, nor is a vector that is null, empty or zero or
     has a null or non-finite component. Vectors of different lengths are never linked. Rows
-    without an id are left out, rows that share one count as the greatest of them, and other
-    columns are ignored.
+    without an id are left out, rows that share one count as the greatest of them, other columns
+    are ignored, and an empty table gives an empty result.
     """
     rows = one_row_per_id(embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding", "label"))
-    equal = rows.where(_IS_COMPARABLE).groupBy("label", "embedding")
-    originals = materialize(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    described = _described(rows.where(_IS_COMPARABLE), search)
+    originals = described.where("node = vec_id").drop("vec_id")
 
-    tiles = _tiles(originals, search).groupBy("group", "layout", "cell", "low", "high")
+    tiles = _tiles(originals, search.slice_rows())
+    screened = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.screen(tile), tiles.schema)
+    vectors = rows.selectExpr("vec_id AS node", "embedding")
+    suspects = vectors.join(materialize(screened).hint("merge"), "node").groupBy(*_TILE)
     schema = "source long, target long, links long"
-    trees = materialize(tiles.applyInArrow(lambda tile: search.link(tile), schema))
+    trees = materialize(suspects.applyInArrow(lambda tile: search.link(tile), schema))
     links = trees.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
     linked = links.join(smallest_reachable(trees), "node")
 
-    # Comparing whole vectors is slow, so only those that have copies are looked up.
-    represented = lookup_join(rows, originals.where("copies > 1"), ["label", "embedding"])
-    represented = represented.selectExpr("vec_id", "coalesce(node, vec_id) AS node", "copies")
+    copied = described.where("copies > 1").select("vec_id", "node", "copies")
+    represented = rows.select("vec_id").join(copied, "vec_id", "left")
+    represented = represented.withColumn("node", F.coalesce("node", "vec_id"))
     component = F.coalesce("component", "node")
     return lookup_join(represented, linked, "node").select(
         "vec_id",
@@ -160,24 +189,61 @@ def embedding_duplicates(
     )
 
 
-def _tiles(originals: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Each vector once for every layout and every slice of its cell there."""
-    sized = originals.withColumn("size", F.size("embedding"))
+@keeping_only_result
+def _described(rows: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Each vector's cells and sketch, and the first ``node`` of its direction's ``copies``."""
+    sized = rows.withColumn("size", F.size("embedding"))
     planes = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_rows)), F.lit(0)).alias("planes")
-    groups = sized.groupBy("label", "size").agg(F.min("node").alias("group"), planes)
+    groups = materialize(sized.groupBy("label", "size").agg(F.min("vec_id").alias("group"), planes))
     grouped = lookup_join(sized, groups, ["label", "size"], "inner").drop("label", "size")
-    schema = grouped.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    placed = materialize(grouped.mapInArrow(lambda batches: search.with_cells(batches), schema))
-
-    entries = placed.select("*", F.posexplode("cells").alias("layout", "cell")).drop("planes")
-    cell = ["group", "layout", "cell"]
-    filled = entries.groupBy(*cell).count().where("count > 1")
-    filled = filled.select(*cell, F.ceil(F.col("count") / search.cell_rows).alias("slices"))
-    sliced = lookup_join(entries, filled, cell, "inner").selectExpr(
-        "*", "pmod(xxhash64(node), slices) AS slice", "explode(sequence(0, slices - 1)) AS other"
+    schema = "vec_id long, group long, digest binary, cells array<int>, sketch binary"
+    described = materialize(grouped.mapInArrow(lambda batches: search.describe(batches), schema))
+    equal = described.groupBy("group", "digest")
+    equal = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    found = lookup_join(described, equal.where("copies > 1"), ["group", "digest"]).drop("digest")
+    return found.withColumn("node", F.coalesce("node", "vec_id")).fillna({"copies": 1})
+
+
+def _tiles(originals: DataFrame, slice_rows: int) -> DataFrame:
+    """Each sketch once for every tile that it is part of, with its cells in ``earlier`` layouts."""
+    originals = originals.withColumn("home", F.col("cells")[0])
+    crowds = originals.groupBy("group", "home").count().where(F.col("count") > slice_rows)
+    crowds = broadcast_if_small(crowds.selectExpr("group", "home", "home AS crowd"))
+    originals = lookup_join(originals, crowds, ["group", "home"])
+    entries = originals.select("*", F.posexplode("cells").alias("layout", "cell"))
+
+    footprints = entries.where("crowd IS NOT NULL").select(*_CELL, F.col("crowd").alias("host"))
+    met = lookup_join(entries, broadcast_if_small(footprints.distinct()), _CELL, "inner")
+    # Of two crowds that meet, one visits the other.
+    visits = met.where("crowd IS NULL OR crowd > host").select("node", "host").distinct()
+    visitors = originals.join(visits, "node").withColumnRenamed("host", "cell")
+    visitors = visitors.withColumns({"layout": F.lit(0), "is_visitor": F.lit(True)})
+    members = entries.where("crowd IS NULL OR layout = 0").withColumn("is_visitor", F.lit(False))
+    entries = members.unionByName(visitors)
+
+    filled = entries.groupBy(*_CELL).agg(
+        F.ceil(F.count_if(~F.col("is_visitor")) / slice_rows).alias("slices"),
+        F.ceil(F.count_if("is_visitor") / slice_rows).alias("further"),
+    )
+    return (
+        lookup_join(entries, materialize(filled), _CELL, "inner")
+        .selectExpr(
+            "*",
+            """if(is_visitor, slices + pmod(xxhash64(node), further), pmod(xxhash64(node), slices))
+                AS slice""",
+            "explode(sequence(0, slices + if(is_visitor, 0, further) - 1)) AS other",
+        )
+        .selectExpr(
+            *_CELL,
+            "least(slice, other) AS low",
+            "greatest(slice, other) AS high",
+            "slice",
+            "node",
+            "copies",
+            "sketch",
+            "slice(cells, 1, layout) AS earlier",
+        )
     )
-    ends = {"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}
-    return sliced.withColumns(ends).drop("slices", "other")
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

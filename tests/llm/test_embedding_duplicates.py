@@ -3,6 +3,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from rxloom.llm import embedding_duplicates as search_module
 from rxloom.llm.embedding_duplicates import CollisionSearch, embedding_duplicates
 from tests.llm.support import components, with_clashing_columns
 from tests.support import frame, tuples
@@ -17,7 +18,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("cell_rows", [40, 1_024])
+@pytest.mark.parametrize("cell_rows", [5, 40, 1_024])
 def test_links_and_groups_are_those_of_all_pairs(spark, cell_rows):
     random = np.random.default_rng(1)
     centres = unit(random.standard_normal((120, 32)))
@@ -50,6 +51,18 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):
     assert not links[500:1_000].any()
 
 
+def test_a_crowd_is_dealt_out_once_and_without_its_vectors(spark):
+    random, search = np.random.default_rng(3), CollisionSearch()
+    vectors = random.standard_normal(16) + 1e-4 * random.standard_normal((5_000, 16))
+    rows = table(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    described = search_module._described(rows.select("vec_id", "embedding", "label"), search)
+    tiles = search_module._tiles(described, search.slice_rows())
+    assert tiles.count() == 3 * 5_000 and "embedding" not in tiles.columns
+    assert tuples(embedding_duplicates(rows).groupBy("n_links", "component_id").count()) == [
+        (4_999, 0, 5_000)
+    ]
+
+
 def test_odd_rows_link_with_nothing_or_count_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, -inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
