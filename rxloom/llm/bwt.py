@@ -4,11 +4,10 @@ This is the column-wise construction of Bauer, Cox, Rosone and Sciortino, "Light
 construction for next-generation sequencing datasets" (2012). Step ``j`` inserts the suffix of
 length ``j`` of every string into the sorted suffixes. For each suffix only two things are kept:
 the symbol before it (the BWT) and the length of the prefix that it shares with its predecessor
-(the LCP). Both live in files, which each step reads and rewrites from start to end.
+(the LCP). Both live in one file, which each step reads and rewrites from start to end.
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -52,36 +51,34 @@ def build_transform(
     values = np.frombuffer(data, np.uint8)
     numbering = np.cumsum(np.bincount(values, minlength=256) > 0)
     alphabet = int(numbering[-1]) + 1
-    types = Transform(np.min_scalar_type(alphabet), np.min_scalar_type(limit))
-    symbols = np.insert(numbering.astype(types.bwt)[values], bounds[:-1], START)
+    kind = np.min_scalar_type(max(alphabet, limit))
+    entry = np.dtype([(name, kind) for name in Transform._fields])
+    symbols = np.insert(numbering.astype(kind)[values], bounds[:-1], START)
     strings = np.arange(len(bounds) - 1)
     last_symbol = bounds[1:] + strings
 
     folder = uuid4().hex
     files.create_dir(folder)
     try:
-        names = [f"{folder}/empty.{part}" for part in Transform._fields]
-        for name in names:
-            files.open_output_stream(name).close()
+        files.open_output_stream(f"{folder}/0").close()
         column = _Column(strings, strings, np.zeros_like(strings), np.zeros_like(strings))
         length = size = 0
         while len(column.strings):
             before = symbols[last_symbol[column.strings] - length]
             size += len(before)
-            earlier, names = names, [f"{folder}/{length}.{part}" for part in Transform._fields]
             scan = _Scan(len(before), alphabet, limit)
-            with ExitStack() as stack:
-                sources = [stack.enter_context(files.open_input_stream(n)) for n in earlier]
-                targets = [stack.enter_context(files.open_output_stream(n)) for n in names]
-                for merged, is_new in _merged_blocks(sources, types, column, before, size, block):
-                    for target, part in zip(targets, merged):
-                        target.write(part)
-                    scan.read(merged, is_new)
-            for name in earlier:
-                files.delete_file(name)
+            with (
+                files.open_input_stream(f"{folder}/{length}") as source,
+                files.open_output_stream(f"{folder}/{length + 1}") as target,
+            ):
+                for merged, is_new in _merged_blocks(source, entry, column, before, size, block):
+                    target.write(merged.view(np.uint8))
+                    scan.read(_fields(merged), is_new)
+            files.delete_file(f"{folder}/{length}")
             column = scan.next_column(column.strings, before, len(strings))
             length += 1
-        return Transform(*(_load(files, name, kind) for name, kind in zip(names, types)))
+        with files.open_input_stream(f"{folder}/{length}") as source:
+            return _fields(np.frombuffer(source.read(), entry))
     finally:
         files.delete_dir(folder)
 
@@ -108,13 +105,8 @@ def longest_repeats(transform: Transform, bounds: np.ndarray) -> np.ndarray:
 
 
 def _merged_blocks(
-    sources: list[NativeFile],
-    types: Transform,
-    column: _Column,
-    symbols: np.ndarray,
-    size: int,
-    block: int,
-) -> Iterator[tuple[Transform, np.ndarray]]:
+    source: NativeFile, entry: np.dtype, column: _Column, symbols: np.ndarray, size: int, block: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The stored entries with the column's put among them, and which are the column's."""
     for start in range(0, size, block):
         stop = min(start + block, size)
@@ -123,13 +115,14 @@ def _merged_blocks(
         places = column.places[new] - start
         is_old = np.ones(stop - start, bool)
         is_old[places] = False
-        merged = Transform(*(np.empty(stop - start, kind) for kind in types))
-        for part, source in zip(merged, sources):
-            stored = source.read((len(part) - len(places)) * part.itemsize)
-            part[is_old] = np.frombuffer(stored, part.dtype)
-        merged.bwt[places] = symbols[new]
-        merged.lcp[places] = column.with_previous[new]
-        merged.lcp[column.places[preceding] + 1 - start] = column.with_next[preceding]
+        # Moved as plain integers, entries are copied many times faster than field by field.
+        whole = np.empty(stop - start, f"u{entry.itemsize}")
+        stored = source.read((len(whole) - len(places)) * entry.itemsize)
+        whole[is_old] = np.frombuffer(stored, whole.dtype)
+        merged = whole.view(entry)
+        merged["bwt"][places] = symbols[new]
+        merged["lcp"][places] = column.with_previous[new]
+        merged["lcp"][column.places[preceding] + 1 - start] = column.with_next[preceding]
         yield merged, ~is_old
 
 
@@ -203,6 +196,5 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     return minima
 
 
-def _load(files: FileSystem, name: str, kind: np.dtype) -> np.ndarray:
-    with files.open_input_stream(name) as source:
-        return np.frombuffer(source.read(), kind)
+def _fields(entries: np.ndarray) -> Transform:
+    return Transform(*(entries[name].copy() for name in Transform._fields))

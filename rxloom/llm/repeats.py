@@ -33,8 +33,10 @@ from rxloom.llm.task_files import open_folder
 from rxloom.operators.joins import broadcast_if_small, lookup_join
 from rxloom.sources.scratch import keeping_only_result, materialize, work_folder
 
-# The size of the collections whose suffixes are sorted together.
+# Fragments are trimmed this many bytes at a time. A transform takes hundreds of files however small
+# it is, so what the trimming leaves is gathered until it fills one.
 COLLECTION_BYTES = 2**21
+TRANSFORM_BYTES = 2**22
 
 # Windows are hashed this many at a time, which keeps the hashes in the processor's cache.
 _TILE = 2**18
@@ -104,9 +106,7 @@ def _spans(
         members = lookup_join(members, crowded, "anchor", "left_anti")
 
     compare = partial(_sorted_spans, length=length, folder=work_folder(texts.sparkSession).uri())
-    # A collection takes hundreds of steps however small it is, so a task gets one at least.
-    tasks = variants.count() * length // COLLECTION_BYTES + 1
-    together = members.repartition("anchor").coalesce(tasks).sortWithinPartitions("anchor")
+    together = members.repartition("anchor").sortWithinPartitions("anchor")
     spans = spans.union(together.mapInArrow(compare, "id binary, start long, stop long"))
     spans = spans.withColumnRenamed("id", "variant")
     placed = lookup_join(fragments.select("id", "offset", "variant"), spans, "variant", "inner")
@@ -187,31 +187,41 @@ def _lowest_in_each_window(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the first place with the lowest upper half."""
     keys = hashes & np.uint64(2**64 - 2**32)
     keys |= np.arange(len(keys), dtype=np.uint64)
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        keys = np.minimum(keys[:-step], keys[step:])
-        covered += step
-    return keys.astype(np.uint32)
+    return arrays.sliding_minimum(keys, width).astype(np.uint32)
 
 
 def _sorted_spans(
     batches: Iterable[pa.RecordBatch], length: int, folder: str
 ) -> Iterator[pa.RecordBatch]:
-    """The spans of each fragment whose windows also stand elsewhere in its collection."""
+    """The spans of each fragment whose windows also stand elsewhere in its group."""
+    for stretches in arrays.gathered(_trimmed(batches, length), TRANSFORM_BYTES):
+        strings, anchors = stretches["text"], stretches["anchor"].to_numpy()
+        bounds = arrays.bounds_of(pc.binary_length(strings).to_numpy())
+        starts = np.flatnonzero(_longest_repeats(strings, anchors, length, folder) >= length)
+        owners = np.searchsorted(bounds, starts, "right") - 1
+        firsts = arrays.run_starts(owners, starts - np.arange(len(starts)))
+        start = starts[firsts] + (stretches["offset"].to_numpy() - bounds[:-1])[owners[firsts]]
+        stop = start + np.diff(firsts, append=len(starts)) + length - 1
+        ids = stretches["id"].take(owners[firsts])
+        yield pa.record_batch({"id": ids, "start": start, "stop": stop})
+
+
+def _trimmed(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The stretches that are worth sorting, each with its ``offset`` in its fragment."""
     for collection in _collections(batches):
         data, bounds = arrays.flat_bytes(collection["text"])
         anchors = np.repeat(collection["anchor"].to_numpy(), np.diff(bounds))
         origins, sizes = _worth_sorting(data, bounds, anchors, length)
+        owners = np.searchsorted(bounds, origins, "right") - 1
         strings = [data[origin : origin + size] for origin, size in zip(origins, sizes)]
-        longest = _longest_repeats(strings, anchors[origins], length, folder)
-        starts = arrays.ranges(origins, sizes)[longest >= length]
-        owners = np.searchsorted(bounds, starts, "right") - 1
-        firsts = arrays.run_starts(owners, starts - np.arange(len(starts)))
-        start = starts[firsts] - bounds[owners[firsts]]
-        stop = start + np.diff(firsts, append=len(starts)) + length - 1
-        ids = collection["id"].take(owners[firsts])
-        yield pa.record_batch({"id": ids, "start": start, "stop": stop})
+        yield pa.record_batch(
+            {
+                "id": collection["id"].take(owners),
+                "anchor": anchors[origins],
+                "offset": origins - bounds[owners],
+                "text": pa.array(strings, pa.binary()),
+            }
+        )
 
 
 def _worth_sorting(
@@ -238,13 +248,13 @@ def _worth_sorting(
 
 
 def _longest_repeats(
-    strings: Sequence[bytes], anchors: np.ndarray, length: int, folder: str
+    strings: pa.Array, anchors: np.ndarray, length: int, folder: str
 ) -> np.ndarray:
     """For each byte of the strings, how many from there on stand elsewhere in its group too.
 
     Trimming has made more strings equal. These again enter the transform once.
     """
-    coded = pa.array(strings, pa.binary()).dictionary_encode()
+    coded = strings.dictionary_encode()
     codes, sizes = coded.indices.to_numpy(), pc.binary_length(coded.dictionary).to_numpy()
     has_copy, starts = np.bincount(codes) > 1, arrays.bounds_of(sizes)
     longest = -arrays.ranges(-sizes, sizes) * np.repeat(has_copy, sizes)
