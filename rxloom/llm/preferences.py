@@ -7,12 +7,13 @@ should be scored on. Only built-in Spark functions are used.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxloom.operators.joins import lookup_join
-from rxloom.operators.sequences import Windows, count_before, in_sequence, previous
+from rxloom.operators import sequences
+from rxloom.operators.sequences import Windows
 
 SIDES = ("chosen", "rejected")
 
@@ -30,77 +31,69 @@ class ChatTemplate:
     scored_roles: Sequence[str] = ("assistant",)
     unknown_role: str = "unknown"
 
-    def render(self, turns: Column) -> Column:
-        """The turns as one text."""
+    def render(self) -> Column:
+        """The turn with the columns ``role`` and ``text``, spelled out."""
         opening, after_role, closing = map(F.lit, (self.opening, self.after_role, self.closing))
-        spelled = F.transform(
-            turns, lambda turn: F.concat(opening, turn.role, after_role, turn.text, closing)
-        )
-        return F.array_join(spelled, "")
+        return F.concat(opening, "role", after_role, "text", closing)
 
-    def mask(self, turns: Column) -> Column:
-        """The scored spans of the rendered turns, from ``start`` up to ``stop``, in characters."""
-
-        def add_turn(so_far: Column, turn: Column) -> Column:
-            start = so_far.length + F.length(turn.role) + len(self.opening + self.after_role)
-            stop = start + F.length(turn.text) + len(self.closing)
-            span = F.struct(start.alias("start"), stop.alias("stop"))
-            with_turn = F.array_append(so_far.spans, span)
-            spans = F.when(turn.role.isin(*self.scored_roles), with_turn).otherwise(so_far.spans)
-            return F.struct(stop.alias("length"), spans.alias("spans"))
-
-        no_spans = F.array().cast("array<struct<start: int, stop: int>>")
-        nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
-        return F.aggregate(turns, nothing, add_turn, lambda result: result.spans)
+    def mask(self, offset: Column) -> Column:
+        """The scored spans, one or none, of the turn that is rendered at ``offset``."""
+        start = offset + F.length("role") + len(self.opening + self.after_role)
+        stop = start + F.length("text") + len(self.closing)
+        spans = F.array(F.struct(start.alias("start"), stop.alias("stop")))
+        return F.when(F.col("role").isin(*self.scored_roles), spans).otherwise(F.array())
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 1024,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """One training example for each ``conv_id`` in two tables of ``turn``, ``role`` and ``text``.
 
     A row has the ``conv_id``, the ``prompt`` and its ``prompt_turns``, and for each side the
-    completion (``chosen``), its number of turns (``chosen_turns``) and its mask (``chosen_mask``).
-    A pair teaches nothing unless both masks have a span. A pair with over ``turns_per_part`` turns
-    on a side goes on in further rows, numbered by ``part`` from 0; its three texts are those of
-    its parts joined, and a mask refers to the completion in its own row.
+    completion (``chosen``), its number of turns (``chosen_turns``) and its mask (``chosen_mask``),
+    as spans of characters from ``start`` up to ``stop``. A pair teaches nothing unless both masks
+    have a span.
+
+    A pair is one row at every length. For pairs that are too long for a row, use
+    :func:`preference_turns`, which also says what becomes of odd input.
+    """
+    turn = F.struct("place", "text", "mask")
+    pairs = preference_turns(chosen, rejected, template).groupBy("conv_id")
+    segments = {name: F.when(F.col("segment") == name, turn) for name in ("prompt", *SIDES)}
+    pairs = pairs.agg(*(F.sort_array(F.collect_list(c)).alias(n) for n, c in segments.items()))
+    columns = []
+    for name in segments:
+        columns += [f"array_join({name}.text, '') AS {name}", f"size({name}) AS {name}_turns"]
+        if name in SIDES:
+            columns.append(f"flatten({name}.mask) AS {name}_mask")
+    return pairs.selectExpr("conv_id", *columns)
+
+
+def preference_turns(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """The same examples with a row per turn, so that no task has to hold a whole conversation.
+
+    A row has the ``conv_id``, the ``segment`` (prompt, chosen or rejected), the turn's ``place``
+    from 0, its rendered ``text``, that text's ``offset`` in its segment, and its span of the mask.
 
     Turns are put in order by number, null first, then by role and text, and are compared by role
-    and text alone. A repeated row counts once and a null text is empty. If one side is missing,
-    the prompt is empty; if both are equal, the completions are. Rows without a ``conv_id`` are
-    left out, and other columns are ignored.
+    and text alone. A repeated row counts once, a null text is empty, and a long one stays whole. If
+    one side is missing, the prompt is empty; if both are equal, the completions are. Rows without a
+    ``conv_id`` are left out, other columns are ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    numbered = in_sequence(turns, ["conv_id"], ["turn", "role", "text", "origin"], _numbered)
-    part = F.floor(F.col("place") / turns_per_part).alias("part")
-    turn = F.struct("place", "role", "text")
-    parts = numbered.groupBy("conv_id", part).agg(
-        *(F.sort_array(F.collect_list(F.when(F.col("side") == s, turn))).alias(s) for s in SIDES)
+    order = ["turn", "role", "text", "origin"]
+    placed = sequences.in_sequence(turns, ["conv_id"], order, partial(_placed, template))
+    mask = F.when(F.col("has_forked"), template.mask(F.col("offset"))).otherwise(F.array())
+    return placed.where("has_forked OR side = 'chosen'").select(
+        "conv_id",
+        F.expr("if(has_forked, side, 'prompt') AS segment"),
+        "place",
+        template.render().alias("text"),
+        "offset",
+        mask.alias("mask"),
     )
-    agreement = F.zip_with(*SIDES, lambda left, right: left.eqNullSafe(right))
-    agreeing = F.array_position(F.array_append(agreement, False), False) - 1
-    parts = parts.withColumn("prompt_turns", agreeing.cast("int"))
-
-    # Only the further parts of long pairs need to know whether an earlier part has forked.
-    forked = parts.where(F.col("prompt_turns") < turns_per_part).groupBy("conv_id")
-    forks = forked.agg(F.min("part").alias("fork"))
-    further = lookup_join(parts.where("part > 0"), forks, "conv_id")
-    further = further.withColumn("prompt_turns", F.expr("if(part > fork, 0, prompt_turns)"))
-    parts = parts.where("part = 0").unionByName(further.drop("fork"))
-
-    shared = F.col("prompt_turns")
-    columns = [template.render(F.slice("chosen", 1, shared)).alias("prompt"), shared]
-    for side in SIDES:
-        rest = F.slice(side, shared + 1, F.size(side))
-        columns += [
-            template.render(rest).alias(side),
-            (F.size(side) - shared).alias(f"{side}_turns"),
-            template.mask(rest).alias(f"{side}_mask"),
-        ]
-    return parts.select("conv_id", "part", *columns)
 
 
 def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
@@ -115,9 +108,15 @@ def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataF
     )
 
 
-def _numbered(turns: DataFrame, windows: Windows) -> DataFrame:
-    """The distinct turns, each with its ``place`` from 0 on its side."""
+def _placed(template: ChatTemplate, turns: DataFrame, windows: Windows) -> DataFrame:
+    """The distinct turns with their ``place``, whether the pair ``has_forked``, and ``offset``."""
     content = ("turn", "role", "text")
-    compared = windows(turns, "side", before=previous(*content))
-    distinct = compared.where(~F.struct(*content).eqNullSafe(F.col("before")))
-    return windows(distinct, "side", place=count_before())
+    turns = windows(turns, "side", before=sequences.previous(*content))
+    turns = turns.where(~F.struct(*content).eqNullSafe(F.col("before")))
+    turns = windows(turns, "side", place=sequences.count_before())
+    turns = windows(turns, "place", "role", "text", sides=sequences.count_all())
+    differs = F.expr("int(sides = 1)")
+    turns = windows(turns, "side", differences=sequences.sum_before(differs))
+    turns = turns.withColumn("has_forked", F.col("differences") + differs > 0)
+    offset = sequences.sum_before(F.length(template.render()))
+    return windows(turns, "side", "has_forked", offset=offset)

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from rxloom.llm.preferences import ChatTemplate, format_preferences
+from rxloom.llm import jobs
+from rxloom.llm.preferences import ChatTemplate, format_preferences, preference_turns
 from rxloom.operators.sequences import HOT_KEY_ROWS_SETTING
 from tests.llm.support import with_clashing_columns
 from tests.support import executed_plan, frame, tuples
@@ -43,10 +44,10 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_scored(spark):
     assert not [step for step in ("Python", "Pandas", "Arrow") if step in executed_plan(formatted)]
 
 
-@pytest.mark.parametrize(("turns_per_part", "hot_key_rows"), [(1_024, 50_000), (3, 20)])
-def test_pairs_are_split_where_they_first_differ(spark, configure, turns_per_part, hot_key_rows):
+@pytest.mark.parametrize(("seed", "hot_key_rows"), [(1_024, 50_000), (3, 20)])
+def test_pairs_are_split_where_they_first_differ(spark, configure, seed, hot_key_rows):
     configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
-    chance = random.Random(turns_per_part)
+    chance = random.Random(seed)
     roles, texts = ["user", "assistant", "assistant", None], ["a", "b", "é🙂", "", None]
     chosen = [
         (conv_id, chance.choice([n, n, n, 0, None]), chance.choice(roles), chance.choice(texts))
@@ -58,22 +59,39 @@ def test_pairs_are_split_where_they_first_differ(spark, configure, turns_per_par
     rejected += [(conv_id, 6, "assistant", "other") for conv_id in range(30, 45) if conv_id != 41]
 
     both = turns(spark, chosen), turns(spark, rejected)
-    formatted = format_preferences(*both, PLAIN, turns_per_part)
-    rows = formatted.orderBy("part").collect()
-    conv_ids = {row[0] for row in chosen + rejected} - {None}
-    assert {row.conv_id for row in rows} == conv_ids
-    for conv_id in conv_ids:
-        parts = [row for row in rows if row.conv_id == conv_id]
-        sides = {"chosen": in_order(chosen, conv_id), "rejected": in_order(rejected, conv_id)}
+    rows = format_preferences(*both, PLAIN).collect()
+    assert sorted(row.conv_id for row in rows) == sorted({r[0] for r in chosen + rejected} - {None})
+    for row in rows:
+        sides = {"chosen": in_order(chosen, row[0]), "rejected": in_order(rejected, row[0])}
         shared = [*(left == right for left, right in zip(*sides.values())), False].index(False)
-        assert "".join(part.prompt for part in parts) == spelled(sides["chosen"][:shared])
+        assert (row.prompt, row.prompt_turns) == (spelled(sides["chosen"][:shared]), shared)
         for side, all_turns in sides.items():
             rest = all_turns[shared:]
-            scored = [part[side][slice(*span)] for part in parts for span in part[f"{side}_mask"]]
-            assert "".join(part[side] for part in parts) == spelled(rest)
-            assert sum(part[f"{side}_turns"] for part in parts) == len(rest)
+            scored = [row[side][start:stop] for start, stop in row[f"{side}_mask"]]
+            assert (row[side], row[f"{side}_turns"]) == (spelled(rest), len(rest))
             assert scored == [f"{text}|" for role, text in rest if role == "assistant"]
 
 
+def test_the_job_gives_short_and_long_pairs_the_same_layout(spark, tmp_path):
+    for table, answer in (("conversations", "Yes"), ("rejected_conversations", "No")):
+        rows = [(size, n, "user", "and?") for size in (4, 1_026) for n in range(size - 1)]
+        rows += [(size, size, "assistant", answer) for size in (4, 1_026)]
+        turns(spark, rows).write.parquet(f"{tmp_path}/{table}.parquet")
+    short, long = tuples(jobs.preference_examples(spark, str(tmp_path)))
+    assert long[:3] == (1_026, "<|im_start|>user\nand?<|im_end|>\n" * 1_025, 1_025)
+    assert long[3:] == short[3:] and short[4] == short[7] == 1
+
+
+def test_rows_of_single_turns_carry_their_offsets(spark):
+    opening = [(1, 0, "user", "a"), (1, 1, "assistant", "b")]
+    chosen = turns(spark, [*opening, (1, 2, "user", "c"), (1, 3, "assistant", "d")])
+    assert tuples(preference_turns(chosen, turns(spark, opening), PLAIN)) == [
+        (1, "chosen", 2, "[user]c|", 0, []),
+        (1, "chosen", 3, "[assistant]d|", 8, [{"start": 19, "stop": 21}]),
+        (1, "prompt", 0, "[user]a|", 0, []),
+        (1, "prompt", 1, "[assistant]b|", 8, []),
+    ]
+
+
 def test_empty_tables_give_no_examples(spark):
     assert not tuples(format_preferences(turns(spark, []), turns(spark, [])))
