@@ -1,23 +1,25 @@
 """Finding license notices in documents, by fixed phrases and by similarity to templates.
 
-Notices are reworded, rewrapped and filled in with names, so they are matched as sets of words: a
-block of text matches a template if it contains enough of the template's words. The join is exact.
-It orders words from rare to frequent and prunes with the prefix, length and positional filters of
-Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008).
+Notices are reworded, rewrapped and filled in with names, so they are matched as sets of shingles,
+pairs of neighbouring words: a block of text matches a template if it contains enough of the
+template's shingles. The join is exact. It orders shingles from rare to frequent and prunes with the
+prefix, length and positional filters of Xiao, Wang, Lin and Yu, "Efficient similarity joins for
+near duplicate detection" (2008).
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.llm import arrays
-from rxloom.llm.corpus import lean, stored, tally, texts_of
+from rxloom.llm.corpus import stored, tally, texts_of
 from rxloom.llm.words import ALPHANUMERIC, Words, split_words
+from rxloom.sources.scratch import materialize
 
 # A label and a wording.
 Notice = tuple[str, str]
@@ -39,8 +41,16 @@ LICENSE_TEMPLATES = (
         "permitted provided that the following conditions are met",
     ),
     ("cc-by", "Creative Commons Attribution License"),
+    ("cc-by", "Creative Commons Attribution 3.0"),
+    ("cc-by", "Creative Commons Attribution 4.0"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-nc", "Licensed under CC BY-NC"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nd", "Licensed under CC BY-ND"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
     ("cc0", "CC0 Universal Public Domain Dedication"),
@@ -66,96 +76,170 @@ LICENSE_TEMPLATES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+# One changed word costs two shingles, so this lets a notice of fifteen words differ in one.
+CONTAINMENT = 0.85
+
+_SCANNED = """
+    doc_id long, n_words long, starts array<long>, phrases array<int>,
+    blocks array<struct<first_word: long, stride: long, tokens: array<int>>>
+"""
+
 
 @stored
 def scan_licenses(
     docs: DataFrame,
     phrases: Sequence[Notice] = LICENSE_PHRASES,
     templates: Sequence[Notice] = LICENSE_TEMPLATES,
-    threshold: float = 0.9,
+    threshold: float = CONTAINMENT,
+    shingle_words: int = 2,
 ) -> DataFrame:
     """One row per document, with what the phrases and the templates find in it.
 
     ``n_words`` counts its words and ``n_base`` the places where a phrase stands. ``first_word``
     and ``last_word`` are the first and last of those places, from 0, or null. ``base_labels``
-    lists the phrases' labels and ``labels`` also the templates', both sorted. ``score`` is 1 with
+    lists the phrases' labels and ``labels`` also the templates', both sorted. A template gives no
+    label if the document also matches a longer one that has all its shingles. ``score`` is 1 with
     a phrase, else the best containment of a matching template, else 0.
 
     Odd rows are treated as :mod:`rxloom.llm.corpus` says.
     """
     texts = texts_of(docs)
-    labels = F.array(*(F.lit(label) for label, _ in phrases)).cast("array<string>")
-    schema = "doc_id long, n_words long, starts array<long>, phrases array<int>"
-    places = texts.mapInArrow(partial(_phrase_places, phrases=_words_of(phrases)), schema)
-    base = places.select(
+    join = _ContainmentJoin(texts, templates, threshold, shingle_words)
+    scanned = materialize(_scan(texts, _words_of(phrases), join))
+    base = scanned.select(
         "doc_id",
         "n_words",
         F.size("starts").cast("long").alias("n_base"),
         F.array_min("starts").alias("first_word"),
         F.array_max("starts").alias("last_word"),
-        F.sort_array(F.array_distinct(F.transform("phrases", lambda n: labels[n]))).alias(
-            "base_labels"
-        ),
+        F.sort_array(F.array_distinct(_labels(F.col("phrases"), phrases))).alias("base_labels"),
+    )
+    outdone = F.flatten(F.collect_set("outdoes"))
+    similar = join.matches(scanned).groupBy("doc_id")
+    similar = similar.agg(
+        _labels(F.array_except(F.collect_set("template"), outdone), templates).alias("more"),
+        F.max("containment").alias("best"),
     )
-    matches = _template_matches(texts, templates, threshold).groupBy("doc_id")
-    similar = matches.agg(F.collect_set("label").alias("more"), F.max("containment").alias("best"))
     all_labels = F.coalesce(F.array_union("base_labels", "more"), "base_labels")
     score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.zeroifnull("best"))
-    return base.join(similar, "doc_id", "left").select(
+    return base.join(similar.hint("shuffle_hash"), "doc_id", "left").select(
         *base.columns, F.sort_array(all_labels).alias("labels"), score.alias("score")
     )
 
 
-@lean
+@stored
 def template_matches(
-    docs: DataFrame, templates: Sequence[Notice] = LICENSE_TEMPLATES, threshold: float = 0.9
+    docs: DataFrame,
+    templates: Sequence[Notice] = LICENSE_TEMPLATES,
+    threshold: float = CONTAINMENT,
+    shingle_words: int = 2,
 ) -> DataFrame:
-    """Every block of text that holds at least ``threshold`` of a template's distinct words.
+    """Every block of text that holds at least ``threshold`` of a template's distinct shingles.
 
-    Blocks are twice as long as the longest template and overlap by half, so any stretch of that
-    template's length lies whole in one. A row has the ``doc_id``, the block's ``first_word``, the
-    ``template`` by its place in the list, its ``label``, and the ``containment``.
+    Each template has its own blocks. They are twice as long as it and overlap by half, so any
+    stretch of its length lies whole in one, and no template affects another's matches. A shingle
+    belongs to the blocks in which it starts. A row has the ``doc_id``, the block's ``first_word``,
+    the ``template`` by its place in the list, its ``label``, and the ``containment``.
     """
-    return _template_matches(texts_of(docs), templates, threshold)
-
-
-def _template_matches(texts: DataFrame, templates: Sequence[Notice], threshold: float) -> DataFrame:
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    wording = _words_of(templates)
-    rarest_first = _by_frequency(texts, wording.vocabulary)
-    tokens = wording.coded_as(rarest_first)
-
-    # A block that misses all of a template's rarest tokens can't hold enough of the others.
-    prefixes = []
-    for number, (label, _) in enumerate(templates):
-        wanted = np.unique(tokens[wording.bounds[number] : wording.bounds[number + 1]]).tolist()
-        needed = ceil(round(threshold * len(wanted), 9))
-        for place, token in enumerate(wanted[: len(wanted) - needed + 1]):
-            prefixes.append((token, number, label, wanted, wanted[:place], needed))
-    index = texts.sparkSession.createDataFrame(
-        prefixes,
-        "token int, template int, label string, wanted array<int>, rarer array<int>, needed int",
-    )
-    fewest = min((needed for *_, needed in prefixes), default=1)
-
-    cut = partial(_blocks, terms=rarest_first, stride=int(wording.counts().max(initial=1)))
-    blocks = texts.mapInArrow(cut, "doc_id long, first_word long, tokens array<int>")
-    size = F.size("tokens")
-    prefix = F.posexplode(F.slice("tokens", 1, size - fewest + 1)).alias("place", "token")
-    candidates = (
-        blocks.where(size >= fewest)
-        .select("*", prefix)
-        .join(F.broadcast(index), "token")
-        .where(size >= F.col("needed"))
-        .where(size - F.col("place") >= F.col("needed"))
-        # A pair counts at the rarest token that it shares, so it comes up once, without a shuffle.
-        .where(~F.arrays_overlap("tokens", "rarer"))
-    )
-    overlap = F.size(F.array_intersect("tokens", "wanted"))
-    containment = (overlap / F.size("wanted")).alias("containment")
-    verified = candidates.where(overlap >= F.col("needed"))
-    return verified.select("doc_id", "first_word", "template", "label", containment)
+    texts = texts_of(docs)
+    join = _ContainmentJoin(texts, templates, threshold, shingle_words)
+    return join.matches(_scan(texts, _words_of([]), join)).drop("outdoes")
+
+
+class _ContainmentJoin:
+    """The templates as sets of tokens: their shingles, numbered from the rarest in the corpus."""
+
+    def __init__(self, texts: DataFrame, templates: Sequence[Notice], threshold: float, size: int):
+        if not 0 < threshold <= 1:
+            raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+        wording = _words_of(templates)
+        shortest = wording.counts().min(initial=size)
+        if not 1 <= size <= shortest or len(wording.vocabulary) ** size > 2**63:
+            raise ValueError(f"these templates can't be cut into shingles of {size} words")
+        self._vocabulary, self._size = wording.vocabulary, size
+        self._shingles = arrays.distinct(self._spelled(wording)[1])
+        self._tokens = np.arange(len(self._shingles))
+
+        def occurrences(chunk: pa.Array) -> np.ndarray:
+            return self._found_in(split_words(chunk, ALPHANUMERIC))[1]
+
+        self._tokens = tally(texts, occurrences, len(self._tokens)).argsort(kind="stable").argsort()
+        places, tokens = self._found_in(wording)
+        sets = [set(tokens[a:b].tolist()) for a, b in pairwise(places.searchsorted(wording.bounds))]
+        self._prefixes, self._fewest = [], {}
+        for number, (own, stride) in enumerate(zip(sets, wording.counts().tolist())):
+            wanted, needed = sorted(own), ceil(round(threshold * len(own), 9))
+            self._fewest[stride] = min(needed, self._fewest.get(stride, needed))
+            described = number, templates[number][0], [n for n, s in enumerate(sets) if s < own]
+            # A block that misses all of a template's rarest tokens can't hold enough of the others.
+            for place, token in enumerate(wanted[: len(wanted) - needed + 1]):
+                self._prefixes.append((stride, token, *described, wanted, wanted[:place], needed))
+
+    def blocks(self, words: Words) -> pa.Array:
+        """Each text's blocks as sorted sets of tokens, but for those too small for any template."""
+        places, tokens = self._found_in(words)
+        text_start = words.bounds[words.bounds.searchsorted(places, "right") - 1]
+        found = [np.empty((0, 3), np.int64)]
+        for stride, fewest in self._fewest.items():
+            later_block = places - (places - text_start) % stride
+            earlier_block = np.maximum(later_block - stride, text_start)
+            entries = arrays.distinct(np.stack([earlier_block, later_block]) << 32 | tokens)
+            sizes = np.diff(arrays.run_starts(entries >> 32), append=len(entries))
+            kept = entries[np.repeat(sizes >= fewest, sizes)]
+            found.append(np.column_stack([kept >> 32, np.full(len(kept), stride), kept % 2**32]))
+        starts, strides, tokens = np.unique(np.concatenate(found), axis=0).T
+        firsts = arrays.run_starts(starts, strides)
+        bounds = starts[firsts].searchsorted(words.bounds)
+        fields = {
+            "first_word": starts[firsts] - words.bounds[arrays.owners_of(bounds)],
+            "stride": strides[firsts],
+            "tokens": arrays.cut_lists(tokens.astype(np.int32), np.append(firsts, len(tokens))),
+        }
+        return arrays.cut_lists(pa.record_batch(fields).to_struct_array(), bounds)
+
+    def matches(self, scanned: DataFrame) -> DataFrame:
+        """The blocks that match, with the shorter templates that the matching one ``outdoes``."""
+        index = scanned.sparkSession.createDataFrame(
+            self._prefixes,
+            """stride long, token int, template int, label string, outdoes array<int>,
+            wanted array<int>, rarer array<int>, needed int""",
+        )
+        size, fewest = F.size("tokens"), min(self._fewest.values(), default=1)
+        prefix = F.posexplode(F.slice("tokens", 1, size - fewest + 1)).alias("place", "token")
+        candidates = (
+            scanned.select("doc_id", F.inline("blocks"))
+            .select("*", prefix)
+            .join(F.broadcast(index), ["stride", "token"])
+            .where(size >= F.col("needed"))
+            .where(size - F.col("place") >= F.col("needed"))
+            # A pair counts at its rarest shared token, so it comes up once, without a shuffle.
+            .where(~F.arrays_overlap("tokens", "rarer"))
+        )
+        overlap = F.size(F.array_intersect("tokens", "wanted"))
+        containment = (overlap / F.size("wanted")).alias("containment")
+        verified = candidates.where(overlap >= F.col("needed"))
+        return verified.select("doc_id", "first_word", "template", "label", containment, "outdoes")
+
+    def _found_in(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the token of each shingle that a template has; others add nothing."""
+        places, codes = self._spelled(words)
+        known = arrays.places_in(self._shingles, codes)
+        return places[known >= 0], self._tokens[known[known >= 0]]
+
+    def _spelled(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles made of the templates' words, as numbers whose digits are those words."""
+        digits = words.coded_as(self._vocabulary).astype(np.int64)
+        places = np.flatnonzero(digits >= 0)
+        text_end = words.bounds[words.bounds.searchsorted(places, "right")]
+        places = places[places + self._size <= text_end]
+        shingles = digits[places[:, None] + np.arange(self._size)]
+        is_known = (shingles >= 0).all(axis=1)
+        return places[is_known], shingles[is_known] @ len(self._vocabulary) ** np.arange(self._size)
+
+
+def _labels(numbers: Column, notices: Sequence[Notice]) -> Column:
+    labels = F.array(*(F.lit(label) for label, _ in notices)).cast("array<string>")
+    return F.transform(numbers, lambda number: labels[number])
 
 
 def _words_of(notices: Sequence[Notice]) -> Words:
@@ -165,62 +249,34 @@ def _words_of(notices: Sequence[Notice]) -> Words:
     return words
 
 
-def _by_frequency(texts: DataFrame, terms: pa.Array) -> pa.Array:
-    """The terms from the rarest in the whole corpus to the most frequent."""
-
-    def occurrences(chunk: pa.Array) -> np.ndarray:
-        tokens = split_words(chunk, ALPHANUMERIC).coded_as(terms)
-        return tokens[tokens >= 0]
-
-    return terms.take(np.argsort(tally(texts, occurrences, len(terms)), kind="stable"))
-
-
-def _blocks(
-    batches: Iterable[pa.RecordBatch], terms: pa.Array, stride: int
-) -> Iterator[pa.RecordBatch]:
-    """Each block as its sorted set of tokens. Words of no template can't add to any overlap."""
-    for chunk in arrays.chunks(batches):
-        words = split_words(chunk["text"], ALPHANUMERIC)
-        tokens = words.coded_as(terms)
-        places = np.flatnonzero(tokens >= 0)
-        text_start = words.bounds[words.texts()[places]]
-        later_block = places - (places - text_start) % stride
-        earlier_block = np.maximum(later_block - stride, text_start)
-        entries = arrays.distinct(np.stack([earlier_block, later_block]) << 32 | tokens[places])
-        firsts = arrays.run_starts(entries >> 32)
-        starts = entries[firsts] >> 32
-        owners = np.searchsorted(words.bounds, starts, "right") - 1
-        sets = arrays.cut_lists(entries.astype(np.int32), np.append(firsts, len(entries)))
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(owners),
-                "first_word": starts - words.bounds[owners],
-                "tokens": sets,
-            }
-        )
+def _scan(texts: DataFrame, phrases: Words, join: _ContainmentJoin) -> DataFrame:
+    """Split each text once, for the places of its phrases and for its blocks."""
 
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches):
+            words = split_words(chunk["text"], ALPHANUMERIC)
+            found = {**_phrase_places(words, phrases), "blocks": join.blocks(words)}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": words.counts(), **found})
 
-def _phrase_places(batches: Iterable[pa.RecordBatch], phrases: Words) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.chunks(batches):
-        words = split_words(chunk["text"], ALPHANUMERIC)
-        tokens = words.coded_as(phrases.vocabulary)
-        text_end = words.bounds[words.texts() + 1]
-        found = [np.empty(0, np.int64)]
-        for number, length in enumerate(phrases.counts()):
-            first, *rest = phrases.ids[phrases.bounds[number] :][:length]
-            starts = np.flatnonzero(tokens == first)
-            starts = starts[starts + length <= text_end[starts]]
-            for offset, token in enumerate(rest, 1):
-                starts = starts[tokens[starts + offset] == token]
-            found.append(starts << 32 | number)
-        places = np.sort(np.concatenate(found))
-        starts = places >> 32
-        bounds = np.searchsorted(starts, words.bounds)
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_words": words.counts(),
-                "starts": arrays.cut_lists(starts - words.bounds[arrays.owners_of(bounds)], bounds),
-                "phrases": arrays.cut_lists(places.astype(np.int32), bounds),
-            }
-        )
+    return texts.mapInArrow(scan, _SCANNED)
+
+
+def _phrase_places(words: Words, phrases: Words) -> dict[str, pa.Array]:
+    """For each text, where a phrase ``starts`` and which of the ``phrases`` it is."""
+    tokens = words.coded_as(phrases.vocabulary)
+    text_end = words.bounds[words.texts() + 1]
+    found = [np.empty(0, np.int64)]
+    for number, length in enumerate(phrases.counts()):
+        first, *rest = phrases.ids[phrases.bounds[number] :][:length]
+        starts = np.flatnonzero(tokens == first)
+        starts = starts[starts + length <= text_end[starts]]
+        for offset, token in enumerate(rest, 1):
+            starts = starts[tokens[starts + offset] == token]
+        found.append(starts << 32 | number)
+    places = np.sort(np.concatenate(found))
+    starts = places >> 32
+    bounds = np.searchsorted(starts, words.bounds)
+    return {
+        "starts": arrays.cut_lists(starts - words.bounds[arrays.owners_of(bounds)], bounds),
+        "phrases": arrays.cut_lists(places.astype(np.int32), bounds),
+    }
