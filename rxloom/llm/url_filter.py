@@ -113,7 +113,9 @@ def filter_urls(
     """
     host, path = host_and_path("url")
     parsed = pages.withColumns({"host": host, "path": path})
-    judged = parsed.withColumns({"rule": _longest_rule(rules), "score": model.score("host", "path")})
+    judged = parsed.withColumns(
+        {"rule": _longest_rule(rules), "score": model.score("host", "path")}
+    )
     by_model = F.when(F.col("score") >= threshold, "block").otherwise("allow")
     return judged.withColumns(
         {"rule": F.col("rule.name"), "verdict": F.coalesce("rule.verdict", by_model)}

@@ -54,13 +54,14 @@ def labelled(spark, rows):
 
 
 def test_rules_are_applied_as_a_plain_matcher_does(spark):
-    hosts = "com a.com example.com myexample.com WWW.Example.COM a.www.example.com net a.net".split()
-    hosts += ["planet", "a.net:80", "me@a.net", "a.com.", "É.İ.net", "", "a.org"]
+    hosts = "com a.com example.com myexample.com WWW.Example.COM a.www.example.com".split()
+    hosts += ["net", "a.net", "planet", "a.net:80", "me@a.net", "a.com.", "É.İ.net", "", "a.org"]
     paths = "", "/", "/en", "/en/", "/EN/x", "/es/1?a=/#b", "?/fr/", "#/fr/", "/fr/\n://a.com/"
     urls = [f"http://{host}{path}" for host, path in product(hosts, paths)]
     urls += [*ODD_TEXTS, "a.com/en/", "://a.net/es/", "x?to=ftp://a.net/fr/", urls[1]]
-    judged = filter_urls(labelled(spark, [(url, n) for n, url in enumerate(urls)]), BLOCK_ALL, URL_RULES)
-    wanted = [(n, *plain_rule(url)[:3], plain_rule(url)[3] or "block") for n, url in enumerate(urls)]
+    pages = labelled(spark, [(url, n) for n, url in enumerate(urls)])
+    judged, plain = filter_urls(pages, BLOCK_ALL, URL_RULES), enumerate(map(plain_rule, urls))
+    wanted = [(n, *parsed, verdict or "block") for n, (*parsed, verdict) in plain]
     assert tuples(judged, "blocked", "host", "path", "rule", "verdict") == wanted
 
 
