@@ -6,7 +6,9 @@ given the share of toxic texts, the loss on clean ones is the loss on unlabelled
 part that the toxic ones among them cause.
 
 The model is a logistic regression on cues: words and word beginnings that are significantly more
-common in the confirmed texts than in the whole corpus.
+common in the confirmed texts than in the whole corpus. A text scores as its worst passage does, so
+harmless words around an insult don't hide it. The model is hashed into a fixed number of slots, and
+the executors sum its gradients, so nothing that reaches the driver grows with the corpus.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from rxloom.functions.columns import ColumnOrName
 from rxloom.llm import arrays
 from rxloom.llm.corpus import lean, sample_of, texts_of
+from rxloom.llm.linear import logit, sigmoid
 from rxloom.llm.words import ALPHANUMERIC, Words, split_words
 from rxloom.sources.scratch import dropping_work_tables, materialize
 
@@ -33,33 +36,53 @@ MIN_CUE_TEXTS = 3
 # A word that clean texts use in passing may still be a cue where it comes this often.
 INSISTENT_COUNT = 3
 
-_MOST_USES = 6
-_STEPS = 400
-_LEARNING_RATE = 0.1
+# Every run of this many words is a passage. A shorter text is one passage.
+PASSAGE_WORDS = 256
+
+# Cues that hash to one slot share its weight.
+SLOTS = 2**18
+
+_MARK_BITS = 4
+_STEPS = 30
+_LEARNING_RATE = 0.4
+_FIRST_WEIGHT = 0.1
 _WEIGHT_VARIANCE = 16.0
 _LOSS_SLACK = 0.02
+# Weights are summed as multiples of this, so that no score depends on the texts beside it.
+_WEIGHT_UNIT = 2.0**-24
 
 
-class _Examples(NamedTuple):
-    """Texts as a sparse matrix with a row per text and a column per cue."""
+class _Uses(NamedTuple):
+    """The uses of cues in some texts: each one's slot, and how many the passage from it holds."""
 
-    n_texts: int
-    rows: np.ndarray
-    cues: np.ndarray
-    values: np.ndarray
+    bounds: np.ndarray
+    slots: np.ndarray
+    reach: np.ndarray
 
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.cues], self.n_texts) + weights[-1]
+    @classmethod
+    def unpacked(cls, rows: pa.Array) -> "_Uses":
+        data, bounds = arrays.flat_bytes(rows)
+        return cls(bounds // 8, *np.frombuffer(data, "<i4").reshape(-1, 2).T)
 
-    def gradient(self, slopes: np.ndarray, size: int) -> np.ndarray:
-        """The gradient of a mean loss, given each text's derivative by its margin."""
-        of_cues = np.bincount(self.cues, self.values * slopes[self.rows], size - 1)
-        return np.append(of_cues, slopes.sum()) / self.n_texts
+    def packed(self) -> pa.Array:
+        data = np.column_stack([self.slots, self.reach]).astype("<i4").tobytes()
+        return arrays.cut_bytes(data, self.bounds * 8).cast(pa.binary())
+
+    def worst_passages(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's margin, and the text and slot of every use in the passages that gave them."""
+        before = arrays.bounds_of(np.rint(weights / _WEIGHT_UNIT).astype(np.int64)[self.slots])
+        sums = before[np.arange(len(self.slots)) + self.reach] - before[:-1]
+        owners, highest = arrays.owners_of(self.bounds), np.zeros(len(self.bounds) - 1, np.int64)
+        np.maximum.at(highest, owners, sums)
+        starts = np.flatnonzero(sums == highest[owners])
+        starts = starts[arrays.run_starts(owners[starts])]
+        inside = arrays.ranges(starts, self.reach[starts])
+        return highest * _WEIGHT_UNIT + weights[-1], owners[inside], self.slots[inside]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the cues, and a weight for each, followed by the intercept."""
+    """For each slot a 64-bit Bloom filter of its ``cues`` and a weight, and then the intercept."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -71,8 +94,8 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             margins = np.empty(len(texts))
             for rows in arrays.text_portions(texts):
-                margins[rows] = _examples(texts[rows], self.cues).margins(self.weights)
-            return pa.array(_sigmoid(margins))
+                margins[rows] = _uses(texts[rows], self.cues).worst_passages(self.weights)[0]
+            return pa.array(sigmoid(margins))
 
         return toxicity(text)
 
@@ -103,13 +126,12 @@ def train_toxicity_model(
     known = different.where("toxic = 1")
     n_known = known.count()
     if not n_known or prior in (0, 1):
-        return ToxicityModel(np.empty(0, np.int64), np.array([_logit(prior)]))
+        return ToxicityModel(np.zeros(SLOTS, np.int64), np.append(np.zeros(SLOTS), logit(prior)))
 
     cues = _telling(_feature_counts(texts, different), n_known / different.count())
     positives = sample_of(texts, known, max_examples)
     unlabelled = sample_of(texts, different, max_examples, seed=1)
-    weights = _fit(_fetch(positives, cues), _fetch(unlabelled, cues), prior, len(cues) + 1)
-    return ToxicityModel(cues, weights)
+    return ToxicityModel(cues, _fit(Risk(positives, unlabelled, cues, prior), cues != 0))
 
 
 def different_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -124,48 +146,99 @@ def different_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.groupBy("digest").agg(first, copies, label).drop("digest")
 
 
-def _fit(positives: _Examples, unlabelled: _Examples, prior: float, size: int) -> np.ndarray:
-    """Minimize the non-negative risk with Adam."""
+class Risk:
+    """The risks on clean and on toxic texts, estimated from confirmed and unlabelled ones.
 
-    def risk(examples: _Examples, as_clean: bool) -> tuple[float, np.ndarray]:
-        """The mean loss of taking these texts for clean or for toxic, and its gradient.
+    The texts' cues are stored once. Each call is one job, in which the tasks sum their texts'
+    losses and gradients by slot.
+    """
+
+    def __init__(self, positives: DataFrame, unlabelled: DataFrame, cues: np.ndarray, prior: float):
+        def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in arrays.chunks(batches):
+                yield chunk.set_column(0, "uses", _uses(chunk["text"], cues).packed())
+
+        texts = positives.selectExpr("text", "true AS is_confirmed")
+        texts = texts.union(unlabelled.selectExpr("text", "false"))
+        described = texts.mapInArrow(describe, "uses binary, is_confirmed boolean")
+        self._examples, self.prior = materialize(described.hint("rebalance")), prior
+        counts = self._examples.selectExpr("count_if(is_confirmed)", "count_if(NOT is_confirmed)")
+        self.n_positives, self.n_unlabelled = counts.first()
+
+    def __call__(self, weights: np.ndarray) -> list[tuple[float, np.ndarray]]:
+        """The risk and its gradient, first of the clean texts and then of the toxic ones."""
+        of_confirmed, of_unlabelled = self.prior / self.n_positives, 1 / self.n_unlabelled
+        in_use = np.flatnonzero(weights)
+        sent = weights[in_use]
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # After the slots come the intercept and the risk itself.
+            sums, current = np.zeros((2, SLOTS + 2)), np.bincount(in_use, sent, SLOTS + 1)
+            for batch in arrays.gathered(batches, arrays.CHUNK_BYTES):
+                margins, texts, slots = _Uses.unpacked(batch["uses"]).worst_passages(current)
+                is_confirmed = batch["is_confirmed"].to_numpy(zero_copy_only=False)
+                as_clean = np.where(is_confirmed, -of_confirmed, of_unlabelled)
+                as_toxic = np.where(is_confirmed, of_confirmed, 0)
+                for total, sign, shares in zip(sums, (1, -1), (as_clean, as_toxic)):
+                    losses, slopes = shares * _bounded_loss(margins, sign)
+                    total[:SLOTS] += np.bincount(slots, slopes[texts], SLOTS)
+                    total[SLOTS:] += slopes.sum(), losses.sum()
+            found = np.flatnonzero(sums.any(axis=0))
+            yield pa.record_batch([found, *sums[:, found]], ["slot", "clean", "toxic"])
+
+        by_task = self._examples.mapInArrow(add_up, "slot long, clean double, toxic double")
+        slots, *totals = by_task.groupBy("slot").sum("clean", "toxic").toArrow().columns
+        sums = (np.bincount(slots.to_numpy(), total.to_numpy(), SLOTS + 2) for total in totals)
+        return [(total[-1], total[:-1]) for total in sums]
+
+
+def _bounded_loss(margins: np.ndarray, sign: int) -> np.ndarray:
+    """The losses of taking texts for clean (1) or for toxic (-1), and their slopes.
+
+    The log loss is bounded, or a prior that is a little too high would lift all scores.
+    """
+    right = sigmoid(-sign * margins)
+    slopes = sign * right * (1 - right) / (right + _LOSS_SLACK)
+    return np.stack([np.log((1 + _LOSS_SLACK) / (right + _LOSS_SLACK)), slopes])
 
-        The log loss is bounded, or a prior that is a little too high would lift all scores.
-        """
-        sign = 1 if as_clean else -1
-        right = _sigmoid(-sign * examples.margins(weights))
-        losses = np.log((1 + _LOSS_SLACK) / (right + _LOSS_SLACK))
-        slopes = sign * right * (1 - right) / (right + _LOSS_SLACK)
-        return losses.mean(), examples.gradient(slopes, size)
 
-    weights = np.append(np.zeros(size - 1), _logit(prior))
-    shrinkage = np.append(np.ones(size - 1), 0) * prior / positives.n_texts / _WEIGHT_VARIANCE
-    mean, square = np.zeros(size), np.zeros(size)
+def _fit(risk: Risk, has_cue: np.ndarray) -> np.ndarray:
+    """Minimize the non-negative risk with Adam."""
+    weights = np.append(has_cue * _FIRST_WEIGHT, logit(risk.prior))
+    shrinkage = np.append(has_cue, 0) * risk.prior / risk.n_positives / _WEIGHT_VARIANCE
+    mean, square = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
-        (of_all, all_slope), (of_toxic, toxic_slope) = risk(unlabelled, True), risk(positives, True)
-        clean_risk, gradient = of_all - prior * of_toxic, all_slope - prior * toxic_slope
+        (clean_risk, clean_slope), (_, toxic_slope) = risk(weights)
         # A true risk can't be negative. An estimate that is shows overfitting, which is undone.
-        gradient = gradient + prior * risk(positives, False)[1] if clean_risk >= 0 else -gradient
+        gradient = clean_slope + toxic_slope if clean_risk >= 0 else -clean_slope
         gradient += shrinkage * weights
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        weights -= _LEARNING_RATE * (1 - step / _STEPS) * direction
+        mean += 0.3 * (gradient - mean)
+        square += 0.1 * (gradient**2 - square)
+        direction = mean / (1 - 0.7**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-12)
+        weights -= _LEARNING_RATE * (1 - (step - 1) / _STEPS) * direction
         # No cue may vouch for a text.
         weights[:-1] = weights[:-1].clip(0)
     return weights
 
 
 def _telling(counts: DataFrame, share: float) -> np.ndarray:
-    """The sorted features of whose texts over ``share`` are confirmed, by a likelihood ratio."""
+    """The filters of the features of whose texts significantly over ``share`` are confirmed."""
     hits, total = F.col("hits"), F.col("texts")
     missed = total - hits
     evidence = hits * (F.log(hits) - F.log(total * share))
     evidence += missed * (F.log(F.greatest(missed, F.lit(1))) - F.log(total * (1 - share)))
     # Of that many features, about one would have this much evidence by chance.
     is_telling = (hits > total * share) & (evidence >= float(np.log1p(counts.count())))
-    found = counts.where(is_telling).select("feature").toArrow()
-    return arrays.distinct(found["feature"].to_numpy())
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(_slots_and_marks(batch["feature"].to_numpy()), ["slot", "mark"])
+
+    marks = counts.where(is_telling).select("feature").mapInArrow(mark, "slot long, mark long")
+    slots, filters = marks.groupBy("slot").agg(F.bit_or("mark")).toArrow().columns
+    cues = np.zeros(SLOTS, np.int64)
+    cues[slots.to_numpy()] = filters.to_numpy()
+    return cues
 
 
 def _feature_counts(texts: DataFrame, different: DataFrame) -> DataFrame:
@@ -202,29 +275,25 @@ def _feature_counts(texts: DataFrame, different: DataFrame) -> DataFrame:
     return materialize(counts.where(F.col("hits") >= MIN_CUE_TEXTS))
 
 
-def _fetch(texts: DataFrame, cues: np.ndarray) -> _Examples:
-    """The cues, but not the texts, of a bounded sample."""
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.chunks(batches):
-            found = _examples(chunk["text"], cues)
-            bounds = np.searchsorted(found.rows, np.arange(len(chunk) + 1))
-            lists = [arrays.cut_lists(column, bounds) for column in (found.cues, found.values)]
-            yield pa.record_batch([chunk["doc_id"], *lists], ["doc_id", "cues", "values"])
-
-    schema = "doc_id long, cues array<long>, values array<double>"
-    fetched = texts.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
-    columns, bounds = arrays.flat_lists(fetched["cues"])
-    values, _ = arrays.flat_lists(fetched["values"])
-    return _Examples(len(fetched), arrays.owners_of(bounds), columns, values)
+def _uses(texts: pa.Array, cues: np.ndarray) -> _Uses:
+    words = split_words(texts, ALPHANUMERIC)
+    features = _features(words)
+    slots, marks = _slots_and_marks(features)
+    is_cue = (cues[slots] & marks == marks) & (features != 0)
+    telling = np.flatnonzero(is_cue.any(axis=1)[words.ids])
+    rows, columns = np.nonzero(is_cue[words.ids[telling]])
+    places = telling[rows]
+    bounds = np.searchsorted(places, words.bounds)
+    ends = np.minimum(places + PASSAGE_WORDS, words.bounds[arrays.owners_of(bounds) + 1])
+    reach = np.searchsorted(places, ends) - np.arange(len(places))
+    return _Uses(bounds, slots[words.ids[places], columns], reach)
 
 
-def _examples(texts: pa.Array, cues: np.ndarray) -> _Examples:
-    words = split_words(texts, ALPHANUMERIC)
-    rows, found, counts = _occurrences(words, cues)
-    # Long texts pick up cues by chance, so a use counts for less there than among 300 words.
-    damping = np.sqrt(words.counts().clip(50) / 300)
-    return _Examples(len(texts), rows, found, (counts / damping[rows]).clip(0, _MOST_USES) / 2)
+def _slots_and_marks(features: np.ndarray) -> list[np.ndarray]:
+    """Each feature's slot, and the bits that it sets in that slot's filter."""
+    hashes = arrays.mix(features.view(np.uint64)).view(np.int64)
+    bits = [1 << (hashes >> 32 + 6 * number & 63) for number in range(_MARK_BITS)]
+    return [hashes & SLOTS - 1, np.bitwise_or.reduce(bits)]
 
 
 def _occurrences(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -244,12 +313,3 @@ def _features(words: Words) -> np.ndarray:
     masks = np.array([256**length - 1 for length in STEM_BYTES], np.uint64)
     stems = (eight_bytes[:, None] & masks) * (np.diff(bounds)[:, None] >= STEM_BYTES)
     return np.column_stack([words.vocabulary_hashes(), stems]).view(np.int64)
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
-
-
-def _logit(share: float) -> float:
-    share = np.clip(share, 1e-9, 1 - 1e-9)
-    return np.log(share / (1 - share))

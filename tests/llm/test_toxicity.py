@@ -1,11 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rxloom.llm import jobs
+from rxloom.llm import jobs, toxicity
 from rxloom.llm.toxicity import train_toxicity_model
+from rxloom.llm.words import ALPHANUMERIC, split_words
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import frame, tuples
 
@@ -47,6 +49,70 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert clean < 0.3 < toxic
 
 
+def test_padding_changes_no_score(spark, model):
+    text, padding = insulting(random.Random(9)), " the" * 20_000
+    found = scores(spark, model, [text, text + padding, f"{padding} {text}{padding}"])
+    assert found[0] > 0.5 and len(set(found)) == 1
+
+
+def test_the_risks_and_gradients_are_those_of_a_plain_computation(spark):
+    chance, prior = random.Random(10), 0.7
+    texts = [chance.choices("abcx", [1, 1, 1, 20 + 9 * n], k=n * 37 % 700) for n in range(40)]
+    hashes = split_words(pa.array(["a b c"]), ALPHANUMERIC).vocabulary_hashes()
+    slots, marks = toxicity._slots_and_marks(hashes)
+    cues, places = np.zeros(toxicity.SLOTS, np.int64), [*slots, toxicity.SLOTS]
+    cues[slots] = marks
+
+    def plain_risks(point: np.ndarray) -> np.ndarray:
+        worth, passage = dict(zip("abc", point)), np.ones(toxicity.PASSAGE_WORDS)
+        worst = [np.convolve([0, *(worth.get(w, 0) for w in t)], passage).max() for t in texts]
+        toxic = 1 / (1 + np.exp(-np.array(worst) - point[-1]))
+        as_clean, as_toxic = np.log(1.02 / (1.02 - toxic)), np.log(1.02 / (0.02 + toxic))
+        of_clean = as_clean.mean() - prior * as_clean[:8].mean()
+        return np.array([of_clean, prior * as_toxic[:8].mean()])
+
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    risk, signs = toxicity.Risk(docs.where("doc_id < 8"), docs, cues, prior), set()
+    for point in np.array([[0.0113, 0.0271, 0.0719, -2], [0.6131, 0.7713, 0.9177, -9]]):
+        wanted, steps = plain_risks(point), 1e-6 * np.eye(4)
+        slopes = np.array([plain_risks(point + h) - plain_risks(point - h) for h in steps]) / 2e-6
+        values, gradients = zip(*risk(np.bincount(places, point)))
+        assert values == pytest.approx(wanted, rel=1e-4)
+        assert np.array(gradients)[:, places] == pytest.approx(slopes.T, rel=1e-4)
+        signs.add(np.sign(values[0]))
+    assert signs == {1, -1}
+
+
+@pytest.mark.parametrize(("clean_risk", "direction"), [(0.1, [1, -1]), (-0.1, [1, 1])])
+def test_a_negative_risk_is_climbed_and_the_toxic_risk_then_ignored(clean_risk, direction):
+    def risk(_):
+        return (clean_risk, np.array([1.0, 1.0])), (0.0, np.array([-3.0, 1.0]))
+
+    risk.prior, risk.n_positives = 0.5, 10**6
+    assert np.sign(toxicity._fit(risk, np.array([True])) - [0.1, 0]).tolist() == direction
+
+
+def test_features_are_counted_once_for_each_different_text(spark):
+    chance = random.Random(11)
+    texts = [" ".join(chance.choices(["ab", "c", "d"], k=chance.randrange(9))) for _ in range(80)]
+    docs = frame(spark, "doc_id long, text string", list(enumerate(texts * 2)))
+    different = toxicity.different_texts(docs, spark.range(50).selectExpr("id doc_id", "1 toxic"))
+    wanted = [
+        tuple(sum(t.split().count(word) >= uses for t in set(some)) for some in (texts, texts[:50]))
+        for word in ("ab", "c", "d")
+        for uses in (1, toxicity.INSISTENT_COUNT)
+    ]
+    assert tuples(toxicity._feature_counts(docs, different), "texts", "hits") == sorted(wanted)
+
+
+def test_the_job_scores_rows_with_null_and_repeated_ids(spark, tmp_path):
+    docs = documents(spark, [(None, "a"), (1, "b"), (1, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "doc_id long, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    scored = jobs.toxicity_scores(spark, str(tmp_path))
+    assert tuples(scored, "doc_id", "predicted") == [(None, 0), (1, 0), (1, 0)]
+
+
 def test_odd_texts_score_low_and_null_is_empty(spark, model):
     found = scores(spark, model, ODD_TEXTS)
     assert found[0] == found[1] and found.min() >= 0 and found.max() < 0.3
@@ -60,7 +126,7 @@ def test_without_confirmed_texts_every_score_is_the_prior(spark, rows):
 
 def test_confirmed_texts_without_words_teach_no_cue(spark):
     docs = documents(spark, [(0, None), (1, ""), (2, "some words"), (3, "more words")])
-    assert not len(train_toxicity_model(docs, spark.range(1).toDF("doc_id"), 0.25).cues)
+    assert not train_toxicity_model(docs, spark.range(1).toDF("doc_id"), 0.25).cues.any()
 
 
 def trained(spark, texts, n_confirmed: int, prior: float):
@@ -74,7 +140,7 @@ def test_thousands_of_stronger_cues_do_not_displace_an_insult(spark):
     tirade = prose(chance, 6_000, vocabulary=10**9)
     toxic = [f"{tirade} {n}" for n in range(30)] + [insulting(chance) for _ in range(30)]
     model = trained(spark, toxic + [prose(chance, 60) for _ in range(540)], 60, prior=0.1)
-    assert len(model.cues) > 6_000
+    assert np.count_nonzero(model.cues) > 6_000 and len(model.cues) == toxicity.SLOTS
     assert scores(spark, model, [insulting(chance) for _ in range(50)]).min() > 0.5
 
 
@@ -89,7 +155,7 @@ def test_copies_and_their_labels_do_not_change_the_model(spark):
 
     plain = model_of(texts, [*labels, (0, 1)])
     copied = model_of(texts + texts[:1] * 400, labels + [(n, 1) for n in range(600, 1000, 2)])
-    assert len(plain.cues) and np.array_equal(copied.cues, plain.cues)
+    assert plain.cues.any() and np.array_equal(copied.cues, plain.cues)
     assert copied.weights == pytest.approx(plain.weights)
 
 
@@ -135,6 +201,7 @@ def test_held_out_labels_are_predicted_beside_many_copies_of_a_long_toxic_text(s
         labels.union(ids.where("id % 5 < 2").select("id", F.lit(1))),
     )
     held_out = labelled.where(jobs.is_held_out())
-    toxic, score = np.array(tuples(held_out.select("toxic", model.score("text")))).T
-    assert (score[toxic == 1] >= jobs.TOXIC_SCORE).mean() > 0.9
-    assert (score[toxic == 0] >= jobs.TOXIC_SCORE).mean() < 0.01
+    for text in map(F.expr, ("text", "text || repeat(' the', 20000)")):
+        toxic, score = np.array(tuples(held_out.select("toxic", model.score(text)))).T
+        assert (score[toxic == 1] >= jobs.TOXIC_SCORE).mean() > 0.9
+        assert (score[toxic == 0] >= jobs.TOXIC_SCORE).mean() < 0.01
