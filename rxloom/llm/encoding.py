@@ -72,14 +72,15 @@ class Encoder:
 
     No special tokens are added, and their spellings in a text are encoded as the library does by
     default. The file is read where the encoder is made, so executors don't need it.
+    ``whole_texts`` turns off the cutting into pieces.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int):
+    def __init__(self, tokenizer_file: str, end_id: int, whole_texts: bool = False):
         self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
         vocabulary = Tokenizer.from_str(self.definition).get_vocab()
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 2**16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
-        can_cut = _splits_at_words(json.loads(self.definition))
+        can_cut = not whole_texts and _splits_at_words(json.loads(self.definition))
         self._unmergeable = _unmergeable_pairs(vocabulary) if can_cut else None
         self._loaded: Tokenizer | None = None
 

@@ -3,7 +3,7 @@
 Each document is its own Zstandard frame. Short frames compress badly alone, so all share one
 dictionary, trained on the ids of sample documents. A store is a folder::
 
-    manifest.json               id type, end id, the dictionary's hash, and the index's name
+    manifest.json               id type, end id, the dictionary's hash and origin, the index's name
     <sha256>.dictionary         the shared dictionary
     shards/<n>-<unique>.zst     frames of little-endian ids, in ascending order of doc_id
     index-<unique>/             Parquet: doc_id, start, n_tokens, shard, offset, length
@@ -35,8 +35,8 @@ from rxloom.sources.scratch import dropping_work_tables, materialize
 
 INDEX_SCHEMA = "doc_id long, start long, n_tokens long, shard string, offset long, length long"
 
-# Longer documents gain little from a dictionary, so it isn't trained on them.
-SHORT_DOCUMENT_BYTES = 2**14
+# The dictionary is trained on slices of this many ids, which is about a short document.
+SLICE_TOKENS = 512
 
 _BYTES_PER_WRITE = 2**25
 _TOKENS_PER_READ = 2**20
@@ -52,14 +52,20 @@ def write_token_store(
     end_id: int = 2,
     dictionary_bytes: int = 2**16,
     dictionary_documents: int = 2_000,
+    dictionary_slices: int = 4_000,
     level: int = 3,
+    whole_texts: bool = False,
 ) -> None:
     """Encode every whole text, append ``end_id``, and write a new store at ``path``.
 
     ``tokenizer_file`` is a definition for the tokenizers library, by default the one that
-    :func:`default_tokenizer_file` names. The dictionary is trained on the short ones among
-    ``dictionary_documents`` sampled documents. ``spark.sql.shuffle.partitions`` bounds the number
-    of shards. A folder that already holds a store is refused.
+    :func:`default_tokenizer_file` names. With ``whole_texts`` the library gets each text uncut,
+    which is slower and gives the same ids. ``spark.sql.shuffle.partitions`` bounds the number of
+    shards. A folder that already holds a store is refused.
+
+    The dictionary is trained on at most ``dictionary_slices`` slices, drawn from all the ids of
+    ``dictionary_documents`` sampled documents of any length. If they are too few to train on, they
+    serve as the dictionary themselves, and the manifest's ``dictionary_origin`` says so.
 
     Every row is a record, so a document that a mix repeats is written as often. A null text is
     empty, and bytes that aren't UTF-8 become U+FFFD. Rows without a ``doc_id`` are left out, other
@@ -68,10 +74,11 @@ def write_token_store(
     root = SharedPath(docs.sparkSession, path)
     if (root / "manifest.json").exists():
         raise FileExistsError(f"{root} already holds a token store")
-    encoder = Encoder(tokenizer_file or default_tokenizer_file(), end_id)
+    encoder = Encoder(tokenizer_file or default_tokenizer_file(), end_id, whole_texts)
     texts = identified_texts(docs).withColumn("text", F.make_valid_utf8("text"))
 
-    dictionary = _train_dictionary(texts, encoder, dictionary_bytes, dictionary_documents)
+    samples = _sample_slices(texts, encoder, dictionary_documents, dictionary_slices)
+    dictionary, origin = _train_dictionary(samples, dictionary_bytes)
     digest = hashlib.sha256(dictionary).hexdigest()
     (root / "shards").make_folder()
     with open_folder(root.uri()).open_output_stream(f"{digest}.dictionary") as target:
@@ -93,6 +100,7 @@ def write_token_store(
             "end_id": end_id,
             "tokenizer_sha256": hashlib.sha256(encoder.definition.encode()).hexdigest(),
             "dictionary_sha256": digest,
+            "dictionary_origin": origin,
             "index": index_name,
         }
     )
@@ -130,20 +138,26 @@ def read_token_store(
     return records.sortWithinPartitions("start").mapInArrow(read, schema)
 
 
-def _train_dictionary(texts: DataFrame, encoder: Encoder, size: int, documents: int) -> bytes:
+def _sample_slices(texts: DataFrame, encoder: Encoder, documents: int, limit: int) -> list[bytes]:
+    size = SLICE_TOKENS * encoder.id_type.itemsize
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.gathered(batches, _BYTES_PER_WRITE):
-            yield pa.record_batch({"ids": pa.array(encoder.encode(chunk["text"]), pa.binary())})
+            records = encoder.encode(chunk["text"])
+            slices = [ids[at : at + size] for ids in records for at in range(0, len(ids), size)]
+            yield pa.record_batch({"ids": pa.array(slices, pa.binary())})
+
+    sample = sample_of(texts, texts, documents).groupBy("doc_id").agg(F.max("text").alias("text"))
+    drawn = sample.mapInArrow(encode, "ids binary").orderBy(F.xxhash64("ids")).limit(limit)
+    return drawn.toArrow()["ids"].to_pylist()
+
 
-    sample = sample_of(texts, texts, documents)
-    short = sample.where(F.octet_length("text") <= SHORT_DOCUMENT_BYTES).groupBy("doc_id")
-    encoded = short.agg(F.max("text").alias("text")).mapInArrow(encode, "ids binary")
-    samples = sorted(encoded.toArrow()["ids"].to_pylist())
+def _train_dictionary(samples: list[bytes], size: int) -> tuple[bytes, str]:
+    """The dictionary, and how it came about."""
     try:
-        return zstandard.train_dictionary(size, samples, k=200, d=6).as_bytes()
-    except zstandard.ZstdError:
-        # Training refuses a handful of samples. These then serve as the dictionary themselves.
-        return b"".join(samples)[-size:]
+        return zstandard.train_dictionary(size, samples, k=200, d=6).as_bytes(), "trained"
+    except zstandard.ZstdError as error:
+        return b"".join(samples)[-size:], f"{len(samples)} raw samples; {error}"
 
 
 def _write_shard(

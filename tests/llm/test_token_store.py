@@ -103,6 +103,26 @@ def test_the_shards_are_plain_frames_that_the_dictionary_makes_smaller(spark, st
     assert length < len(zstandard.ZstdCompressor(write_checksum=True).compress(ids))
 
 
+@pytest.mark.parametrize(
+    ("n_texts", "length", "origin"),
+    [(60, 4_000, "trained"), (1, 90_000, "trained"), (2, 9, "2 raw")],
+)
+def test_long_texts_train_the_dictionary_and_a_fallback_is_recorded(
+    spark, tmp_path, n_texts, length, origin
+):
+    rows = [(n, prose(random.Random(n), length)) for n in range(n_texts)]
+    write_token_store(documents(spark, rows), str(tmp_path))
+    manifest = json.loads((tmp_path / "manifest.json").read_text())
+    dictionary = next(tmp_path.glob("*.dictionary")).read_bytes()
+    assert dictionary and manifest["dictionary_origin"].startswith(origin)
+    assert bool(zstandard.ZstdCompressionDict(dictionary).dict_id()) == (origin == "trained")
+
+
+def test_whole_texts_can_be_given_to_the_tokenizer(encoder):
+    whole, texts = Encoder(default_tokenizer_file(), 2, whole_texts=True), list(ODD_TEXTS[1:])
+    assert whole._unmergeable is None and unpacked(whole, texts) == unpacked(encoder, texts)
+
+
 def test_a_finished_store_is_not_overwritten(spark, store):
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), str(store))
