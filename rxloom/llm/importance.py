@@ -36,7 +36,8 @@ def importance_resample(
     and runs of punctuation are the tokens, with A-Z in lower case.
 
     A text without tokens has a log weight of 0, and so has every text if the target is empty.
-    Odd rows are treated as :mod:`rxloom.llm.corpus` says; in the target every row counts.
+    Equal keys rank by ``doc_id``. Odd rows are treated as :mod:`rxloom.llm.corpus` says; in the
+    target every row counts.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"the share must be between 0 and 1, not {share}")

@@ -38,7 +38,10 @@ URL_RULES = (
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, and say whose labels were held out from training."""
+    """Score every document for toxicity, and say whose labels were held out from training.
+
+    Each row is scored alone, so one with a null or repeated id gets its row too.
+    """
     docs = read_table(spark, data_dir, "documents")
     model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
     score = model.score("text").alias("score")
@@ -158,9 +161,15 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 @stored
-def mix_plan(docs: DataFrame) -> DataFrame:
-    """How often each document enters the standard mix."""
+def mix_plan(docs: DataFrame, quality: DataFrame | None = None) -> DataFrame:
+    """How often each document enters the standard mix.
+
+    ``quality`` may give a better measure by ``doc_id`` than the built-in one, such as
+    ``exp(log_weight / n_grams)`` from importance resampling. Those it lacks are drawn last.
+    """
     sizes = mixing.measure_documents(docs)
+    if quality is not None:
+        sizes = sizes.drop("quality").join(quality.select("doc_id", "quality"), "doc_id", "left")
     weights = mixing.cycling_weights(sizes, SOURCE_WEIGHTS)
     return mixing.plan_mix(sizes, weights, budget_share=1.0, max_epochs=3)
 

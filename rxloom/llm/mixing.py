@@ -70,7 +70,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated
     weights add up. A document without a positive size is never taken, and one without a positive
-    quality is drawn last. Ids are treated as :mod:`rxloom.llm.corpus` says.
+    quality is drawn last. Equal keys go by ``doc_id``, and odd ids are treated as
+    :mod:`rxloom.llm.corpus` says.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget can't be negative, and a source needs one epoch at least")

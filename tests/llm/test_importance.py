@@ -1,9 +1,14 @@
 import random
+from collections import Counter
+from itertools import pairwise
+from math import log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rxloom.llm import jobs
+from rxloom.llm import importance, jobs
+from rxloom.llm.corpus import uniform_draw
 from rxloom.llm.importance import SMOOTHING, importance_resample
 from tests.llm.support import by_id, documents, prose, with_odd_rows
 from tests.support import tuples
@@ -20,6 +25,38 @@ def test_weights_are_likelihood_ratios_and_the_draw_follows_them(spark):
     assert np.mean(is_apple) == pytest.approx(0.75, abs=0.06)
 
 
+def test_the_draw_is_the_gumbel_top_k_of_a_plain_n_gram_model(spark):
+    chance = random.Random(2)
+    raw = [prose(chance, chance.randrange(12), 6) for _ in range(400)]
+    target = [prose(chance, 40, 3) for _ in range(30)]
+
+    def grams(text: str) -> list:
+        pairs = pairwise(text.split())
+        return [*text.split(), *((a, b) if a != b else "stutter" for a, b in pairs)]
+
+    wanted, seen = (Counter(g for text in texts for g in grams(text)) for texts in (target, raw))
+    scale = wanted.total() / seen.total()
+    ratios = {g: log((wanted[g] + SMOOTHING) / (n * scale + SMOOTHING)) for g, n in seen.items()}
+    weights = [sum(ratios[gram] for gram in grams(text)) for text in raw]
+    docs = documents(spark, list(enumerate(raw)))
+    draws = dict(tuples(docs.select("doc_id", uniform_draw(0))))
+    ranking = sorted(draws, key=lambda n: log(-log(draws[n])) - weights[n])
+
+    like = documents(spark, list(enumerate(target)))
+    drawn = importance_resample(docs, like, 0.25, buckets=1_000_003)
+    assert [weight for _, weight in tuples(drawn, "doc_id", "log_weight")] == pytest.approx(weights)
+    assert tuples(drawn, "draw_rank", "doc_id", "selected") == [
+        (rank, doc_id, rank <= 100) for rank, doc_id in enumerate(ranking, start=1)
+    ]
+
+
+def test_equal_keys_rank_by_id(spark, monkeypatch):
+    monkeypatch.setattr(importance, "uniform_draw", lambda _: F.lit(0.5))
+    docs = documents(spark, [(n, "same") for n in (7, -2, 3)])
+    drawn = importance_resample(docs, docs, 1)
+    assert tuples(drawn, "doc_id", "draw_rank") == [(-2, 1), (3, 2), (7, 3)]
+
+
 def test_word_order_counts(spark):
     docs = documents(spark, list(enumerate(["dog bites man", "man bites dog"] * 100)))
     drawn = importance_resample(docs, docs.where("doc_id % 2 = 0"), 0.5)
@@ -48,4 +85,4 @@ def test_held_out_good_documents_are_preferred(spark, data_root):
     labelled = drawn.join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
     quality, selected = np.array(tuples(labelled, "quality", "selected")).T
     assert selected[quality == 1].mean() > 0.93
-    assert selected[quality == 0].mean() < 0.35
+    assert selected[quality == 0].mean() < 0.03

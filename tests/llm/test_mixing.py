@@ -1,8 +1,11 @@
 import random
 from collections import Counter
+from math import inf, log
 
 import pytest
 
+from rxloom.llm import jobs
+from rxloom.llm.corpus import uniform_draw
 from rxloom.llm.mixing import cycling_weights, measure_documents, plan_mix
 from tests.llm.support import (
     BETWEEN_SPACES,
@@ -71,6 +74,33 @@ def test_documents_are_drawn_in_proportion_to_quality_and_reruns_agree(spark):
     assert tuples(plan_mix(docs.coalesce(1), weights(spark, ("a", 7)), budget_share=0.025)) == plan
 
 
+def test_the_lowest_exponential_keys_fill_each_source_and_ties_go_by_id(spark):
+    chance = random.Random(2)
+    qualities = {"a": [0.2, 1.0, 5.0], "b": [0.5, 2.0, 0.0], "tied": [0.0, None]}
+    rows = [
+        (n, source, chance.randint(1, 50), chance.choice(qualities[source]))
+        for n, source in enumerate(chance.choices(list(qualities), k=300))
+    ]
+    draws = dict(tuples(sizes(spark, rows).select("doc_id", uniform_draw(4))))
+    shares, wanted = {"a": 0.55, "b": 0.3, "tied": 0.15}, {}
+    for source, share in shares.items():
+        own = [(-log(draws[n]) / q if q else inf, n, size) for n, s, size, q in rows if s == source]
+        epochs, rest = divmod(share * sum(row[2] for row in rows), sum(row[2] for row in own))
+        for _, doc_id, size in sorted(own):
+            wanted[doc_id] = epochs + (size / 2 < rest)
+            rest -= size
+    plan = plan_mix(sizes(spark, rows), weights(spark, *shares.items()), seed=4)
+    assert dict(tuples(plan, "doc_id", "repeats")) == wanted
+
+
+def test_the_standard_mix_can_follow_given_qualities(spark):
+    rows = [(n, "one word") for n in range(60)]
+    docs = documents(spark, rows).selectExpr("*", "if(doc_id < 30, 'a', 'b') AS source")
+    quality = spark.range(10, 30).selectExpr("id AS doc_id", "1D AS quality")
+    plan = jobs.mix_plan(docs, quality).where("source = 'a'")
+    assert tuples(plan, "doc_id", "repeats") == [(n, int(n >= 10)) for n in range(30)]
+
+
 def test_an_empty_table_stays_empty(spark):
     nothing = measure_documents(documents(spark, []).selectExpr("*", "'a' AS source"))
     assert not tuples(plan_mix(nothing, cycling_weights(nothing, [1, 2, 3])))

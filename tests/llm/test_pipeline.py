@@ -15,7 +15,8 @@ from tests.support import frame, tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
-TOXIC, COPIES, LEAKED, SMALL_SOURCE = range(40), (301, 302), 303, range(40, 50)
+TOXIC, COPIES, LEAKED, SMALL_SOURCE = range(40), (301, 302, 305), 303, range(40, 50)
+VERY_LONG = 304
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,10 @@ def texts() -> dict[int, str | None]:
     made = {number: prose(chance, 80, vocabulary=10**6) for number in range(300)}
     made |= {number: f"{made[number]} snarkle zorbic snarkle" for number in TOXIC}
     made |= {COPIES[0]: made[41].upper(), COPIES[1]: f"{made[41]} and more"}
-    made[LEAKED] = f"{prose(chance, 50)} {prose(random.Random(2), 12)}"
+    # What is planted in a very long text stands at its end.
+    long = [prose(chance, 40_000, vocabulary=10**6) for _ in range(3)]
+    made |= {1: f"{long[0]} {made[1]}", VERY_LONG: long[1], COPIES[2]: f"{long[1]} again"}
+    made[LEAKED] = f"{long[2]} {prose(random.Random(2), 12)}"
     return made | dict(enumerate(ODD_TEXTS, start=400))
 
 
@@ -73,6 +77,16 @@ def test_the_store_holds_the_mix_of_what_was_kept(spark, data_dir, texts, output
         written += n_tokens
 
 
+def test_a_very_long_text_is_mixed_and_encoded_whole(spark, data_dir, texts):
+    text = texts[VERY_LONG]
+    docs = frame(spark, SCHEMA, [(1, text, None, None, None)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, data_dir)
+    assert tuples(mixed) == tuples(docs)
+    ids = Tokenizer.from_file(default_tokenizer_file()).encode(text, add_special_tokens=False).ids
+    stored = corpus_pipeline.write_tokens(spark, mixed, data_dir)
+    assert tuples(stored, "ids_crc32") == [(zlib.crc32(np.array([*ids, 2], "<u4")),)]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_input_gives_an_empty_output(spark, data_dir, name):
     assert not tuples(dict(corpus_pipeline.STAGES)[name](spark, frame(spark, SCHEMA, []), data_dir))
