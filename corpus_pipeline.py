@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``documents``
-and drop any others. A null text counts as empty, and an empty input gives an empty output.
+and drop any others. In every stage a null text counts as empty, a very long text is read and kept
+or dropped whole, and an empty input gives an empty output.
 """
 
 from collections.abc import Callable
