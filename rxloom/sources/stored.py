@@ -148,7 +148,8 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         schema = StructType.fromJson(current.schema)
         if not folders:
-            return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+            nulls = spark.range(1).select(F.lit(None).cast(schema).alias("row"))
+            return nulls.select("row.*").limit(0)
         rows = spark.read.schema(schema).parquet(*map(str, folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
