@@ -128,10 +128,10 @@ def train_toxicity_model(
     if not n_known or prior in (0, 1):
         return ToxicityModel(np.zeros(SLOTS, np.int64), np.append(np.zeros(SLOTS), logit(prior)))
 
-    cues = _telling(_feature_counts(texts, different), n_known / different.count())
+    cues, credibility = _telling(_feature_counts(texts, different), n_known / different.count())
     positives = sample_of(texts, known, max_examples)
     unlabelled = sample_of(texts, different, max_examples, seed=1)
-    return ToxicityModel(cues, _fit(Risk(positives, unlabelled, cues, prior), cues != 0))
+    return ToxicityModel(cues, _fit(Risk(positives, unlabelled, cues, prior), credibility))
 
 
 def different_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -202,10 +202,15 @@ def _bounded_loss(margins: np.ndarray, sign: int) -> np.ndarray:
     return np.stack([np.log((1 + _LOSS_SLACK) / (right + _LOSS_SLACK)), slopes])
 
 
-def _fit(risk: Risk, has_cue: np.ndarray) -> np.ndarray:
-    """Minimize the non-negative risk with Adam."""
+def _fit(risk: Risk, credibility: np.ndarray) -> np.ndarray:
+    """Minimize the non-negative risk with Adam.
+
+    The less credible a slot's cue, the more its weight is shrunk. Otherwise one that is due to
+    chance would condemn the long texts in which it happens to bunch.
+    """
+    has_cue, variance = credibility > 0, _WEIGHT_VARIANCE * credibility.clip(1e-3) ** 2
     weights = np.append(has_cue * _FIRST_WEIGHT, logit(risk.prior))
-    shrinkage = np.append(has_cue, 0) * risk.prior / risk.n_positives / _WEIGHT_VARIANCE
+    shrinkage = np.append(has_cue / variance, 0) * risk.prior / risk.n_positives
     mean, square = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
         (clean_risk, clean_slope), (_, toxic_slope) = risk(weights)
@@ -221,24 +226,32 @@ def _fit(risk: Risk, has_cue: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _telling(counts: DataFrame, share: float) -> np.ndarray:
-    """The filters of the features of whose texts significantly over ``share`` are confirmed."""
+def _telling(counts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features of whose texts over ``share`` are confirmed, by a likelihood ratio.
+
+    For each slot this gives their filter, and the best one's credibility: the share of its evidence
+    that chance doesn't explain.
+    """
     hits, total = F.col("hits"), F.col("texts")
     missed = total - hits
     evidence = hits * (F.log(hits) - F.log(total * share))
     evidence += missed * (F.log(F.greatest(missed, F.lit(1))) - F.log(total * (1 - share)))
     # Of that many features, about one would have this much evidence by chance.
-    is_telling = (hits > total * share) & (evidence >= float(np.log1p(counts.count())))
+    by_chance = float(np.log1p(counts.count()))
+    telling = counts.where((hits > total * share) & (evidence > by_chance))
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(_slots_and_marks(batch["feature"].to_numpy()), ["slot", "mark"])
-
-    marks = counts.where(is_telling).select("feature").mapInArrow(mark, "slot long, mark long")
-    slots, filters = marks.groupBy("slot").agg(F.bit_or("mark")).toArrow().columns
-    cues = np.zeros(SLOTS, np.int64)
-    cues[slots.to_numpy()] = filters.to_numpy()
-    return cues
+        for features, sure in (batch.columns for batch in batches):
+            columns = [*_slots_and_marks(features.to_numpy()), sure]
+            yield pa.record_batch(columns, ["slot", "mark", "sure"])
+
+    marks = telling.select("feature", (1 - by_chance / evidence).alias("sure"))
+    marks = marks.mapInArrow(mark, "slot long, mark long, sure double")
+    by_slot = marks.groupBy("slot").agg(F.bit_or("mark"), F.max("sure")).toArrow()
+    slots, filters, sure = (column.to_numpy() for column in by_slot.columns)
+    cues, credibility = np.zeros(SLOTS, np.int64), np.zeros(SLOTS)
+    cues[slots], credibility[slots] = filters, sure
+    return cues, credibility
 
 
 def _feature_counts(texts: DataFrame, different: DataFrame) -> DataFrame:

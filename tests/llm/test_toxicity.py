@@ -89,7 +89,7 @@ def test_a_negative_risk_is_climbed_and_the_toxic_risk_then_ignored(clean_risk,
         return (clean_risk, np.array([1.0, 1.0])), (0.0, np.array([-3.0, 1.0]))
 
     risk.prior, risk.n_positives = 0.5, 10**6
-    assert np.sign(toxicity._fit(risk, np.array([True])) - [0.1, 0]).tolist() == direction
+    assert np.sign(toxicity._fit(risk, np.array([1.0])) - [0.1, 0]).tolist() == direction
 
 
 def test_features_are_counted_once_for_each_different_text(spark):
