@@ -1,13 +1,16 @@
-"""Joining points to the intervals that contain them, when both tables are large.
+"""Joining intervals to the points or intervals that they meet, when both tables are large.
 
 Given ``BETWEEN``, Spark compares every point with every interval of its key, or without a key with
 all of them. Here the axis is cut into bins, and these are grouped into ever wider ones, like the
 nodes of a segment tree. An interval is entered under the fewest bins that make it up and a point
 looks in one bin of each width, which is an equi-join. A pair meets at most once, and one that
 doesn't match only in the narrowest bin at either end of the interval.
+
+Two intervals overlap exactly when one contains the other's start, so they meet in two such joins.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,8 @@ from rxloom.operators.joins import check_joinable, lookup_join
 from rxloom.parallel import in_parallel
 from rxloom.sources.scratch import materialize
 
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
+
 # A bin holds two to the power of this many bins of the level below.
 _LEVEL_BITS = 3
 _LAST_BIN = 2.0**56
@@ -31,7 +36,7 @@ def range_join(
     start: str,
     end: str,
     keys: Sequence[str] = (),
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    how: JoinKind = "inner",
     include_end: bool = True,
     bin_width: float = 1,
 ) -> DataFrame:
@@ -44,14 +49,90 @@ def range_join(
     Choose it near the length of the shorter intervals; longer ones cost only the logarithm of their
     length. Points with the same keys and place are looked up once, however many they are.
     """
-    if bin_width <= 0:
-        raise ValueError(f"the width of a bin must be positive, not {bin_width}")
-    check_joinable(points, intervals, keys)
+    _check(points, intervals, keys, bin_width)
     places, intervals = in_parallel(
         points.sparkSession,
         lambda: materialize(points.where(not_null(*keys, at)).select(*keys, at).distinct()),
         lambda: materialize(intervals),
     )
+    inside = _contained(places, intervals, at, (start, end), keys, include_end, bin_width)
+    return lookup_join(points, inside, [*keys, at], how)
+
+
+def overlap_join(
+    rows: DataFrame,
+    others: DataFrame,
+    *,
+    span: tuple[str, str],
+    other_span: tuple[str, str],
+    keys: Sequence[str] = (),
+    how: JoinKind = "inner",
+    include_end: bool = True,
+    bin_width: float = 1,
+) -> DataFrame:
+    """Join each row to the ``others`` with its ``keys`` whose interval shares a point with its own.
+
+    A span names the columns of start and end. Null leaves it open on that side, and one that holds
+    no point matches nothing. Intervals that merely touch overlap only with ``include_end``. Rows
+    with the same keys and span are looked up once. All else is as in :func:`range_join`.
+    """
+    _check(rows, others, keys, bin_width)
+    start, other_start = span[0], other_span[0]
+    spans, others = in_parallel(
+        rows.sparkSession,
+        lambda: materialize(rows.where(_up_to(*span, include_end)).select(*keys, *span).distinct()),
+        lambda: materialize(others.where(_up_to(*other_span, include_end))),
+    )
+
+    def starting_in(starting: DataFrame, at: str, intervals: DataFrame, ends: tuple) -> DataFrame:
+        places = starting.where(not_null(*keys, at)).select(*keys, at).distinct()
+        inside = _contained(places, intervals, at, ends, keys, include_end, bin_width)
+        return lookup_join(starting, inside, [*keys, at], "inner")
+
+    def without_start(side: DataFrame, name: str) -> DataFrame:
+        return side.withColumn("_is_open", F.isnull(name)).where("_is_open")
+
+    in_others, in_spans = in_parallel(
+        rows.sparkSession,
+        partial(starting_in, spans, start, others, other_span),
+        partial(starting_in, others, other_start, spans, span),
+    )
+    open_sides = without_start(spans, start), without_start(others, other_start)
+    pairs = (
+        in_others,
+        # Intervals that start together were found both ways.
+        in_spans.where(_up_to(start, other_start, include_end=False)),
+        lookup_join(*open_sides, [*keys, "_is_open"], "inner").drop("_is_open"),
+    )
+    # Within a struct, the nulls of open ends equal each other.
+    whole = {"_span": F.struct(*span)}
+    matches = reduce(DataFrame.unionByName, pairs).withColumns(whole)
+    matches = matches.select("_span", *others.columns)
+    return lookup_join(rows.withColumns(whole), matches, [*keys, "_span"], how).drop("_span")
+
+
+def _check(rows: DataFrame, others: DataFrame, keys: Sequence[str], bin_width: float) -> None:
+    if bin_width <= 0:
+        raise ValueError(f"the width of a bin must be positive, not {bin_width}")
+    check_joinable(rows, others, keys)
+
+
+def _up_to(place: str, end: str, include_end: bool) -> Column:
+    """Whether a place is not beyond an end. It never is if either is open."""
+    return F.expr(f"(`{place}` {'<=' if include_end else '<'} `{end}`) IS NOT FALSE")
+
+
+def _contained(
+    places: DataFrame,
+    intervals: DataFrame,
+    at: str,
+    span: tuple[str, str],
+    keys: Sequence[str],
+    include_end: bool,
+    bin_width: float,
+) -> DataFrame:
+    """Each of the distinct ``places`` with every one of the stored intervals that contains it."""
+    start, end = span
     places = places.withColumn("_bin", _bin(places, at, bin_width))
     first, last = (number or 0 for number in places.agg(F.min("_bin"), F.max("_bin")).first())
     # Cut to where there are points, an open interval is like any other.
@@ -69,9 +150,8 @@ def range_join(
     probes = probes.withColumn("_bin", F.expr("shiftright(_bin, _shift)"))
     pieces = _pieces(spans, shifts, first, last)
     near = lookup_join(probes, pieces, [*keys, "_shift", "_bin"], "inner")
-    inside = near.where(f"(`{start}` <= `{at}`) IS NOT FALSE")
-    inside = inside.where(f"(`{at}` {'<=' if include_end else '<'} `{end}`) IS NOT FALSE")
-    return lookup_join(points, inside.select(at, *intervals.columns), [*keys, at], how)
+    inside = near.where(_up_to(start, at, include_end=True) & _up_to(at, end, include_end))
+    return inside.select(at, *intervals.columns)
 
 
 def _pieces(spans: DataFrame, shifts: list[int], first: int, last: int) -> DataFrame:

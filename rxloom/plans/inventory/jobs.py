@@ -120,6 +120,18 @@ def inventory_reporting_gaps(
     return stock.reporting_gaps(typed.read_usable_rows(spark, data_dir), as_of, min_silent_days)
 
 
+def stockout_unreported_days(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    min_silent_days: int = stock.MIN_SILENT_BUSINESS_DAYS,
+) -> DataFrame:
+    """Tell how much of each stock-out is only assumed, because the site sent no reports."""
+    rows = typed.read_usable_rows(spark, data_dir)
+    return stock.unreported_stockout_days(rows, as_of, min_silent_days)
+
+
 def inventory_vs_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each pharmacy's bottles sold with its patient shipments, month by month."""
     statuses = read_statuses(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxloom.plans.patients import (
     adherence,
     backlog,
+    concurrent,
     incremental,
     progress,
     referrals,
@@ -134,6 +135,11 @@ def patient_therapy_episodes(
     return stints.therapy_episodes(stints.therapy_stints(read_statuses(spark, data_dir), as_of))
 
 
+def concurrent_therapies(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Find the patients on therapy at two pharmacies at once, and whether both were shipping."""
+    return concurrent.overlapping_stints(read_statuses(spark, data_dir), as_of)
+
+
 def patients_on_therapy_daily(
     spark: SparkSession, data_dir: str, *, start: date = SERIES_START, as_of: date = AS_OF
 ) -> DataFrame:
