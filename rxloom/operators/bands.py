@@ -5,10 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxloom.operators.range_join import JoinKind, range_join
+
 # The chart's rings, and how many steps each unit of radius beyond the first adds to a ring.
 RING_RADII = range(5, 11)
 RING_DENSITY = 11
 
+_DEGREES = "360 * step / _steps AS degrees"
+_POSITION = (
+    "round(radius * cos(radians(degrees)), 6) AS x",
+    "round(radius * sin(radians(degrees)), 6) AS y",
+)
+
 
 def with_bands(shares: DataFrame, chart: Sequence[str], order: str, weight: str) -> DataFrame:
     """Place each chart's categories side by side around the circle, each as wide as its share.
@@ -39,12 +47,8 @@ def ring_points(
     Each band generates just its own steps, found in integer arithmetic. So there is no join with
     a grid, and a point on the boundary of two bands reliably belongs to both.
     """
-    if min(radii) < 2:
-        raise ValueError("a ring needs a radius of at least 2")
     return (
-        bands.where("chart_weight > 0")
-        .withColumn("radius", F.explode(F.lit(list(radii))))
-        .withColumn("_steps", (F.col("radius") - 1) * density)
+        _with_rings(bands.where("chart_weight > 0"), radii, density)
         .selectExpr(
             "*",
             "int((_steps * start_weight + chart_weight - 1) div chart_weight) AS _first",
@@ -52,11 +56,44 @@ def ring_points(
         )
         .where("_first <= _last")
         .selectExpr("*", "explode(sequence(_first, _last)) AS step")
-        .selectExpr("*", "360 * step / _steps AS degrees")
-        .selectExpr(
-            "*",
-            "round(radius * cos(radians(degrees)), 6) AS x",
-            "round(radius * sin(radians(degrees)), 6) AS y",
-        )
+        .selectExpr("*", _DEGREES)
+        .selectExpr("*", *_POSITION)
         .drop("_steps", "_first", "_last")
     )
+
+
+def ring_grid(
+    charts: DataFrame, radii: Sequence[int] = RING_RADII, density: int = RING_DENSITY
+) -> DataFrame:
+    """Expand each chart into the ``radius, step, degrees`` of its whole rings, from 0 to 360."""
+    steps = _with_rings(charts, radii, density).selectExpr("*", "explode(sequence(0, _steps)) step")
+    return steps.selectExpr("*", _DEGREES).drop("_steps")
+
+
+def points_in_bands(
+    points: DataFrame, bands: DataFrame, chart: Sequence[str] = (), how: JoinKind = "inner"
+) -> DataFrame:
+    """Join points of ``radius`` and ``degrees`` to given bands, and add their ``x`` and ``y``.
+
+    A band reaches from ``start_degrees`` to ``end_degrees``, both included; if it ends before it
+    starts, it passes through 0. Bands may overlap or leave gaps. Without ``chart`` columns, all
+    points share the same bands. With ``how="left"``, a point in no band stays.
+    """
+    wraps = "coalesce(end_degrees < start_degrees, false)"
+    arcs = bands.where("start_degrees IS NOT NULL AND end_degrees IS NOT NULL").selectExpr(
+        "*",
+        f"""stack(2,
+            true, double(start_degrees), if({wraps}, NULL, double(end_degrees)),
+            {wraps}, NULL, double(end_degrees)
+        ) AS (_exists, _arc_start, _arc_end)""",
+    )
+    ends = {"start": "_arc_start", "end": "_arc_end"}
+    joined = range_join(points, arcs.where("_exists"), at="degrees", keys=chart, how=how, **ends)
+    return joined.drop("_exists", *ends.values()).selectExpr("*", *_POSITION)
+
+
+def _with_rings(rows: DataFrame, radii: Sequence[int], density: int) -> DataFrame:
+    if min(radii) < 2:
+        raise ValueError("a ring needs a radius of at least 2")
+    rings = rows.withColumn("radius", F.explode(F.lit(list(radii))))
+    return rings.withColumn("_steps", (F.col("radius") - 1) * density)

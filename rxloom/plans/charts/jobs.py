@@ -26,3 +26,10 @@ def referral_outcome_bands(spark: SparkSession, data_dir: str, *, as_of: date =
     """Divide each pharmacy's scorecard ring among its referrals by their current status."""
     statuses = read_statuses(spark, data_dir)
     return rings.outcome_bands(dated_rows(statuses, REFERRAL, until=as_of))
+
+
+def referral_outcome_points(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Draw each pharmacy's scorecard ring as points, coloured by the bands that they lie in."""
+    return rings.drawn_bands(referral_outcome_bands(spark, data_dir, as_of=as_of), "pharmacy")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rxloom.functions.columns import not_null
 from rxloom.functions.text import clean
-from rxloom.operators.bands import ring_points, with_bands
+from rxloom.operators.bands import points_in_bands, ring_grid, ring_points, with_bands
 from rxloom.plans.patients.statuses import REFERRAL
+from rxloom.sources.scratch import materialize
 
 # The colours by their code, which is also their order around the ring.
 COLORS = ("Gray", "Red", "Yellow", "Green")
@@ -41,6 +42,13 @@ def outcome_bands(statuses: DataFrame) -> DataFrame:
     )
 
 
+def drawn_bands(bands: DataFrame, chart: str) -> DataFrame:
+    """The points that draw given bands of a ``color``, ``start_degrees`` and ``end_degrees``."""
+    bands = materialize(bands.select(chart, "color", "start_degrees", "end_degrees"))
+    points = points_in_bands(ring_grid(bands.select(chart).distinct()), bands, [chart])
+    return points.select(chart, "radius", "step", "degrees", "x", "y", "color")
+
+
 def _color_bands(rows: DataFrame, chart: str) -> DataFrame:
     bands = with_bands(rows.groupBy(chart, "color_code").count(), [chart], "color_code", "count")
     return bands.withColumn("color", F.get(F.lit(list(COLORS)), "color_code"))
