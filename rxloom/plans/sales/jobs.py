@@ -11,6 +11,7 @@ from rxloom.parallel import in_parallel
 from rxloom.plans.organizations.attribution import read_buyers
 from rxloom.plans.organizations.jobs import outlet_rollup
 from rxloom.plans.sales import fact, feeds, overlap, reconciliation, reload, reports, valuation
+from rxloom.plans.sales.periods import period_growth, reporting_periods
 from rxloom.plans.sales.rules import SalesLists, SalesRules, resolved_feeds
 from rxloom.plans.trade.sell_through import counted_versions
 from rxloom.settings import AS_OF
@@ -237,6 +238,11 @@ def indication_mix_quarterly(
     return reports.indication_mix(conform_indication_feed(spark, data_dir, rules=rules))
 
 
+def product_period_growth(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Compare each product's units and buyers in rolling and to-date periods with earlier ones."""
+    return period_growth(read_table(spark, data_dir, "staged_sales"), reporting_periods(as_of))
+
+
 def top_accounts(
     spark: SparkSession, data_dir: str, *, top: int = reports.TOP_ACCOUNTS
 ) -> DataFrame:
