@@ -6,6 +6,8 @@ toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label)
 (conv_id, turn, role, text).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,9 +132,13 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trie_report(read_table(spark, data_dir, "conversations"))
 
 
-def url_filtering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its address: by the rules, or else by a learned model."""
-    return url_verdicts(*(read_table(spark, data_dir, name) for name in ("pages", "url_labels")))
+def url_filtering(spark: SparkSession, data_dir: str, *, rules_dir: str | None = None) -> DataFrame:
+    """Allow or block every page by its address: by the rules, or else by a learned model.
+
+    ``rules_dir`` names a Parquet table (verdict, host, path) to use in place of the standard rules.
+    """
+    pages, labelled = (read_table(spark, data_dir, name) for name in ("pages", "url_labels"))
+    return url_verdicts(pages, labelled, spark.read.parquet(rules_dir) if rules_dir else URL_RULES)
 
 
 def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +202,11 @@ def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     return described.select("conv_id", "depth", "parent_conv_id", *figures, digest)
 
 
-def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each page's verdict under the standard rules and a model learned from ``labelled``."""
-    judged = filter_urls(pages.select("page_id", "url"), train_url_model(labelled), URL_RULES)
+def url_verdicts(
+    pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule] | DataFrame = URL_RULES
+) -> DataFrame:
+    """Each page's verdict under the rules and a model learned from ``labelled``."""
+    judged = filter_urls(pages.select("page_id", "url"), train_url_model(labelled), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 

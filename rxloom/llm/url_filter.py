@@ -2,7 +2,10 @@
 
 Rules settle the sites that someone has looked at. Everything else is judged by a logistic
 regression on hashed character n-grams of host and path, learned from a small labelled table, which
-also catches the mirrors and look-alikes that no list names. Judging shuffles nothing.
+also catches the mirrors and look-alikes that no list names.
+
+A short list of rules becomes one expression, and judging then shuffles nothing. A table of rules,
+such as a block list of millions of sites, is joined on the hosts' endings and the paths' openings.
 """
 
 from collections.abc import Sequence
@@ -16,9 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxloom.functions.columns import ColumnOrName
+from rxloom.functions.columns import ColumnOrName, expressions
 from rxloom.llm import arrays
+from rxloom.llm.corpus import stored
 from rxloom.llm.linear import SparseRows, logit, minimize, sigmoid
+from rxloom.operators.joins import lookup_join
+from rxloom.sources.scratch import materialize
 
 # The lengths in bytes of the n-grams. Host and path each get a mark at both ends first.
 GRAM_BYTES = (3, 4, 5)
@@ -63,7 +69,7 @@ def host_and_path(url: ColumnOrName) -> tuple[Column, Column]:
     without ``://``, has an empty host and path.
     """
     host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, n), F.lit("")) for n in (1, 2))
-    return F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")
+    return _lower_case(host).alias("host"), path.alias("path")
 
 
 def train_url_model(
@@ -100,7 +106,10 @@ def train_url_model(
 
 
 def filter_urls(
-    pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
+    pages: DataFrame,
+    model: UrlModel,
+    rules: Sequence[UrlRule] | DataFrame = (),
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Add each ``url``'s ``host``, ``path``, ``rule``, ``score`` and ``verdict``.
 
@@ -108,14 +117,20 @@ def filter_urls(
     long ones the longer host wins, and then blocking. Without one, ``rule`` is null and the page is
     blocked if its score reaches ``threshold``.
 
+    ``rules`` may be a table of ``verdict``, ``host`` and ``path`` of any size. There a null path is
+    empty, and a row without a verdict or host is no rule. That join may shuffle ``pages``, so leave
+    their contents out.
+
     Every row is judged alone and kept, repeated ones and those with nulls too, and an address of
     any length is read whole. Other columns are passed on unless they have one of the five names.
     """
     host, path = host_and_path("url")
     parsed = pages.withColumns({"host": host, "path": path})
-    judged = parsed.withColumns(
-        {"rule": _longest_rule(rules), "score": model.score("host", "path")}
-    )
+    if isinstance(rules, DataFrame):
+        ruled = _with_listed_rule(parsed, _listed_rules(rules))
+    else:
+        ruled = parsed.withColumn("rule", _longest_rule(rules))
+    judged = ruled.withColumn("score", model.score("host", "path"))
     by_model = F.when(F.col("score") >= threshold, "block").otherwise("allow")
     return judged.withColumns(
         {"rule": F.col("rule.name"), "verdict": F.coalesce("rule.verdict", by_model)}
@@ -159,3 +174,53 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
         fits = dotted.endswith(f".{host}") & F.col("path").startswith(path)
         fitting.append(F.when(fits, decision))
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+
+
+def _listed_rules(rules: DataFrame) -> DataFrame:
+    """The one ``verdict`` on each ``domain`` and ``prefix`` of a table; blocking is the greater."""
+    given = rules.where("verdict IS NOT NULL AND host <> ''").select(
+        _lower_case("host").alias("domain"), F.expr("coalesce(path, '') AS prefix"), "verdict"
+    )
+    if wrong := given.where("verdict NOT IN ('allow', 'block')").first():
+        raise ValueError(f"a rule must allow or block: {wrong}")
+    return materialize(given.groupBy("domain", "prefix").agg(F.max("verdict").alias("verdict")))
+
+
+def _with_listed_rule(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the deciding ``rule``. Addresses that no rule can tell apart are looked up once."""
+    reach = expressions("max(regexp_count(domain, '[.]')) + 1", "max(length(prefix))")
+    labels, characters = (most or 0 for most in listed.agg(*reach).first())
+    address = F.struct(
+        F.substring_index("host", ".", -labels).alias("host"),
+        F.substring("path", 1, characters).alias("path"),
+    )
+    decided = _decided(pages.select(address.alias("address")).distinct(), listed)
+    # The join's key takes a name that is overwritten anyway, so it can't hide a caller's column.
+    keyed = pages.drop("rule").withColumn("verdict", address)
+    return lookup_join(keyed, decided.toDF("verdict", "rule"), "verdict").drop("verdict")
+
+
+@stored
+def _decided(addresses: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each ``address`` that a rule fits, with the longest such ``rule``.
+
+    A path is tried once for each length that its domain's rules have, not once for each rule.
+    """
+    lengths = listed.groupBy("domain").agg(F.expr("collect_set(length(prefix)) AS lengths"))
+    endings = addresses.selectExpr(
+        "address", "explode(sequence(1, regexp_count(address.host, '[.]') + 1)) AS labels"
+    ).selectExpr("address", "substring_index(address.host, '.', -labels) AS domain")
+    openings = (
+        lookup_join(endings, lengths, "domain", "inner")
+        .selectExpr("address", "domain", "explode(lengths) AS length")
+        .where("length <= length(address.path)")
+        .selectExpr("address", "domain", "left(address.path, length) AS prefix")
+    )
+    longest = """max_by(struct(domain || prefix AS name, verdict),
+        struct(length(domain || prefix), length(domain))) AS rule"""
+    fitting = lookup_join(openings, listed, ["domain", "prefix"], "inner")
+    return fitting.groupBy("address").agg(F.expr(longest))
+
+
+def _lower_case(host: ColumnOrName) -> Column:
+    return F.translate(host, ascii_uppercase, ascii_lowercase)

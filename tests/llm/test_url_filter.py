@@ -7,8 +7,9 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from rxloom.llm.jobs import URL_RULES, url_verdicts
+from rxloom.llm.jobs import URL_RULES, url_filtering, url_verdicts
 from rxloom.llm.url_filter import (
     GRAM_BYTES,
     UrlModel,
@@ -18,7 +19,7 @@ from rxloom.llm.url_filter import (
     train_url_model,
 )
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
-from tests.support import executed_plan, frame, tuples
+from tests.support import assert_same_rows, executed_plan, frame, tuples
 
 UNWANTED = ("casino", "pills", "jackpot", "warez")
 WANTED = ("library", "recipes", "museum", "garden", "physics")
@@ -53,14 +54,20 @@ def labelled(spark, rows):
     return with_clashing_columns(frame(spark, "url string, blocked int", rows))
 
 
-def test_rules_are_applied_as_a_plain_matcher_does(spark):
+def rule_table(spark, rules):
+    return frame(spark, "verdict string, host string, path string", rules)
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_rules_are_applied_as_a_plain_matcher_does(spark, as_table):
+    rules = rule_table(spark, URL_RULES) if as_table else URL_RULES
     hosts = "com a.com example.com myexample.com WWW.Example.COM a.www.example.com".split()
     hosts += ["net", "a.net", "planet", "a.net:80", "me@a.net", "a.com.", "É.İ.net", "", "a.org"]
     paths = "", "/", "/en", "/en/", "/EN/x", "/es/1?a=/#b", "?/fr/", "#/fr/", "/fr/\n://a.com/"
     urls = [f"http://{host}{path}" for host, path in product(hosts, paths)]
     urls += [*ODD_TEXTS, "a.com/en/", "://a.net/es/", "x?to=ftp://a.net/fr/", urls[1]]
     pages = labelled(spark, [(url, n) for n, url in enumerate(urls)])
-    judged, plain = filter_urls(pages, BLOCK_ALL, URL_RULES), enumerate(map(plain_rule, urls))
+    judged, plain = filter_urls(pages, BLOCK_ALL, rules), enumerate(map(plain_rule, urls))
     wanted = [(n, *parsed, verdict or "block") for n, (*parsed, verdict) in plain]
     assert tuples(judged, "blocked", "host", "path", "rule", "verdict") == wanted
 
@@ -76,6 +83,51 @@ def test_of_equally_long_rules_the_longer_host_wins_and_then_blocking(spark):
         filter_urls(pages, BLOCK_ALL, [UrlRule("deny", "test")])
 
 
+def test_a_table_of_nested_and_contrary_rules_decides_as_their_list_does(spark):
+    chance = random.Random(5)
+
+    def address(most: int) -> tuple[str, str]:
+        labels = chance.choices(["a", "B", "ab", "é", ""], k=chance.randint(0, most))
+        path = "/" + "".join(chance.choices("xé/", k=most))
+        return ".".join([*labels, chance.choice(["test", "est"])]), path[: chance.randint(0, 9)]
+
+    rules = [UrlRule(chance.choice(["allow", "block"]), *address(2)) for _ in range(90)]
+    urls = [("http://" + "".join(address(4)), n) for n in range(2000)]
+    pages = labelled(spark, urls).withColumns(dict.fromkeys(["address", "domain"], F.lit(1)))
+    by_table = filter_urls(pages, BLOCK_ALL, rule_table(spark, rules)).toArrow()
+    assert_same_rows(by_table, filter_urls(pages, BLOCK_ALL, rules).select(by_table.column_names))
+    assert len(by_table["rule"].unique()) > 40
+
+
+def test_odd_rows_of_a_rule_table_are_no_rules_but_an_unknown_verdict_is_refused(spark):
+    pages = frame(spark, "url string", [("http://a.test/x",), (None,)])
+    odd = [(None, "a.test", "/x"), ("allow", None, "/"), ("allow", "", "")]
+    for rules, name in [([], None), (odd, None), ([*odd, ("allow", "TEST", None)] * 2, "test")]:
+        judged = filter_urls(pages, BLOCK_ALL, rule_table(spark, rules))
+        assert tuples(judged, "url", "rule") == [(None, None), ("http://a.test/x", name)]
+    assert filter_urls(pages.limit(0), BLOCK_ALL, rule_table(spark, URL_RULES)).isEmpty()
+    with pytest.raises(ValueError, match="allow or block"):
+        filter_urls(pages, BLOCK_ALL, rule_table(spark, [("deny", "test", "/")]))
+
+
+def test_a_site_with_many_pages_and_many_rules_does_not_pair_them(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # A third of the pages and of the rules are on one site, which would make five billion pairs.
+    sections = spark.range(300_000).selectExpr(
+        "id", "if(id % 3 = 0, 'big', string(id)) || '.test' AS host", "'/' || id || '/' AS path"
+    )
+    tables = {
+        "pages": sections.selectExpr("id AS page_id", "'http://a.' || host || path || 'x' AS url"),
+        "rules": sections.where("id % 2 = 0").selectExpr("'block' AS verdict", "host", "path"),
+        "url_labels": labelled(spark, []),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    judged = url_filtering(spark, str(tmp_path), rules_dir=str(tmp_path / "rules.parquet"))
+    counts = judged.groupBy(F.col("page_id") % 2, "verdict").count()
+    assert tuples(counts) == [(0, "block", 150_000), (1, "allow", 150_000)]
+
+
 def test_the_model_judges_sites_that_it_has_never_seen(spark):
     model = train_url_model(labelled(spark, addresses(random.Random(1), 600)))
     held_out = addresses(random.Random(2), 1000)
