@@ -14,6 +14,8 @@ from rxloom.session import build_session
 # How an option is read, by the type of the job's argument. Other arguments are for Python callers.
 _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    float | None: {"type": float},
     int: {"type": int},
     int | None: {"type": int},
     bool: {"action": argparse.BooleanOptionalAction},

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxloom.plans.patients import (
     adherence,
@@ -187,10 +188,15 @@ def pharmacy_merger_update(
     output_dir: str | None = None,
     network: PharmacyNetwork = PharmacyNetwork(),
 ) -> DataFrame:
-    """Apply a pharmacy merger to the stored copy of the status log, making the copy if needed."""
+    """Apply a pharmacy merger to the stored copy of the status log, making the copy if needed.
+
+    The copy is stored by ``load_month``, and only the months that name the pharmacy are rewritten.
+    """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("status_log")
+    table = warehouse.table("status_log", partition_by="load_month")
     with warehouse.logged_run("pharmacy_merger_update"):
         if not table.exists():
-            table.replace(read_table(spark, data_dir, "status_log"))
-        return table.replace(transfers.after_merger(table.read(), network)).drop("loaded_at")
+            log = read_table(spark, data_dir, "status_log")
+            table.replace(log.withColumn("load_month", F.trunc(F.to_date("loaded_at"), "month")))
+        transfers.apply_merger(table, network)
+    return table.read().drop("loaded_at", "load_month")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rxloom.functions.columns import expressions
 from rxloom.operators.intervals import next_day_when
 from rxloom.plans.patients.statuses import THERAPY, PharmacyNetwork, dated_rows
+from rxloom.sources.stored import StoredTable
+from rxloom.sources.updates import Revision, revise
 
 # A transfer worked if the receiving pharmacy ships within this many days.
 FOLLOW_UP_DAYS = 60
@@ -43,10 +45,10 @@ def transfer_flows(statuses: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS) ->
     )
 
 
-def after_merger(status_log: DataFrame, network: PharmacyNetwork = PharmacyNetwork()) -> DataFrame:
-    """The raw log without the merger's own transfers, and with the absorbed pharmacy recoded.
+def apply_merger(status_log: StoredTable, network: PharmacyNetwork = PharmacyNetwork()) -> Revision:
+    """Delete the merger's own transfers from a stored log, and recode the absorbed pharmacy.
 
-    Every other value keeps its spelling. Applying it again changes nothing.
+    Every other value keeps its spelling. Applying it again changes and writes nothing.
     """
     recoded = {name: network.merged(name) for name in ("pharmacy", "transfer_to")}
-    return status_log.where(~network.is_merger_transfer()).withColumns(recoded)
+    return revise(status_log, recoded, delete_if=network.is_merger_transfer())

@@ -133,8 +133,10 @@ def numbered_weekly_sales(
     return with_row_number(sales, ["transaction_date"], "row_id")
 
 
-def with_exclusion_score(weekly: DataFrame, lists: SalesLists) -> DataFrame:
-    """Set ``is_excluded`` on weekly sales: one point for the product and one for the buyer.
+def with_exclusion_score(
+    weekly: DataFrame, lists: SalesLists, name: str = "is_excluded"
+) -> DataFrame:
+    """Set the column ``name`` on weekly sales: one point for the product and one for the buyer.
 
     A buyer counts only if its class of outlet is included in the sale's market and its type of
     account isn't ruled out. Where rules conflict, exclusion wins.
@@ -151,7 +153,7 @@ def with_exclusion_score(weekly: DataFrame, lists: SalesLists) -> DataFrame:
     rows = with_match_flag(rows, barred_types, "account_barred")
     product_point = F.when(F.col("product_id") != lists.rules.excluded_product_id, 0).otherwise(1)
     buyer_point = F.expr("int(account_barred OR NOT class_included)")
-    scored = rows.withColumn("is_excluded", product_point + buyer_point)
+    scored = rows.withColumn(name, product_point + buyer_point)
     return scored.drop("class_included", "account_barred")
 
 

@@ -18,6 +18,7 @@ from rxloom.settings import AS_OF
 from rxloom.sources.bucketed import BucketedTable, BucketLayout
 from rxloom.sources.scratch import materialize
 from rxloom.sources.tables import read_table, read_tables
+from rxloom.sources.updates import revise
 from rxloom.sources.warehouse import Warehouse
 
 # Where the bucketed tables get their names, unless a job is given another database.
@@ -135,6 +136,31 @@ def sales_valuation(
     return valuation.valued_sales(staged, valuation.price_quotes(records), price_days)
 
 
+def sales_revaluation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    known_on: date | None = None,
+    price_days: int = valuation.PRICE_DAYS,
+) -> DataFrame:
+    """Keep the stored valuation of the sales current as distributors correct their records.
+
+    The table ``valued_sales`` is stored by month, and only the months with a changed price or a new
+    sale are rewritten. Given ``known_on``, prices come from the records loaded up to that day.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.table("valued_sales", partition_by=reload.MONTH)
+    with warehouse.logged_run("sales_revaluation", known_on):
+        tables = ("staged_sales", "trade_history", "trade_overrides")
+        staged, history, overrides = read_tables(spark, data_dir, *tables)
+        if known_on:
+            history = history.where(F.to_date("loaded_at") <= known_on)
+        quotes = materialize(valuation.price_quotes(counted_versions(history, overrides)))
+        valuation.refresh_valuation(table, staged, quotes, price_days)
+    return table.read().drop(reload.MONTH)
+
+
 def resolve_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which ids the sales load will use for its feeds, and how many rows carry them."""
     tables = read_tables(spark, data_dir, "lookups", "outlet_xref", "staged_sales", "weekly_feed")
@@ -180,16 +206,19 @@ def weekly_exclusion_update(
 ) -> DataFrame:
     """Score the stored weekly sales by the current exclusion rules, storing them first if needed.
 
-    After a change of the rules, this updates the table without conforming the feed again.
+    After a change of the rules, this rewrites the months in which a score changes, without
+    conforming the feed again.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("weekly_sales")
+    table = warehouse.table("weekly_sales", partition_by=reload.MONTH)
     with warehouse.logged_run("weekly_exclusion_update"):
         weekly, lists, outlets = _feed_inputs(spark, data_dir, "weekly_feed", rules)
         if not table.exists():
             conformed = feeds.weekly_sales(weekly, lists, outlets)
-            table.replace(conformed.withColumn("is_excluded", F.lit(0)))
-        return table.replace(feeds.with_exclusion_score(table.read(), lists)).drop("product_key")
+            table.replace(reload.with_month(conformed.withColumn("is_excluded", F.lit(0))))
+        with_score = partial(feeds.with_exclusion_score, lists=lists, name="score")
+        revise(table, {"is_excluded": F.col("score")}, describe=with_score)
+    return table.read().drop("product_key", reload.MONTH)
 
 
 def masked_sales_extract(

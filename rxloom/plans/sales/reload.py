@@ -26,7 +26,7 @@ def reload_months(table: StoredTable, sales: DataFrame, arrivals: DataFrame) ->
     """Reload from ``sales`` the months that ``arrivals`` touch, and report on every month."""
     touched = [month for (month,) in arrivals.select(MONTH).distinct().collect()]
     before = materialize(table.read().groupBy(MONTH).count())
-    after = table.replace_partitions(sales.where(_in_months("transaction_date", touched)))
+    after = table.replace_partitions(sales.where(in_months("transaction_date", touched)))
     return (
         after.selectExpr(MONTH, "0L AS before", "1 AS after", "qty")
         .union(before.selectExpr(MONTH, "count", "0", "NULL"))
@@ -36,11 +36,17 @@ def reload_months(table: StoredTable, sales: DataFrame, arrivals: DataFrame) ->
             F.sum("after").alias("rows_after"),
             total("qty").alias("qty_after"),
         )
-        .withColumn("reloaded", F.coalesce(_in_months(MONTH, touched), F.lit(False)))
+        .withColumn("reloaded", F.coalesce(in_months(MONTH, touched), F.lit(False)))
     )
 
 
-def _in_months(day: str, months: Sequence[date | None]) -> Column:
+def grown_months(table: StoredTable, sales: DataFrame) -> list[date | None]:
+    """The months in which ``sales``, which are only ever added to, have rows that aren't stored."""
+    given, stored = (rows.groupBy(MONTH).count() for rows in (with_month(sales), table.read()))
+    return [month for month, _ in given.subtract(stored).collect()]
+
+
+def in_months(day: str, months: Sequence[date | None]) -> Column:
     """A test made of date ranges, which lets the scan skip the files of other months."""
     ranges = (
         f"{day} >= DATE '{month}' AND {day} <= last_day('{month}')" if month else f"{day} IS NULL"

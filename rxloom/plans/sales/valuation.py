@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from rxloom.functions.parsing import parse_date, parse_quantity
 from rxloom.functions.text import clean, is_missing, pack_code
 from rxloom.operators.asof_join import asof_join
+from rxloom.plans.sales.reload import MONTH, grown_months, in_months, with_month
+from rxloom.sources.scratch import materialize
+from rxloom.sources.stored import StoredTable
+from rxloom.sources.updates import update_from
 
 # A quote further away than this says too little about a sale's price.
 PRICE_DAYS = 30
@@ -28,8 +32,33 @@ def valued_sales(sales: DataFrame, quotes: DataFrame, days: int = PRICE_DAYS) ->
 
     Of a day's quotes the newest record counts. Without a quote, a sale stays and has nulls.
     """
-    priced = asof_join(
-        sales.select("row_id", "feed_id", "entity_id", _pack(), "transaction_date", "qty"),
+    sales = sales.select("row_id", "feed_id", "entity_id", _pack(), "transaction_date", "qty")
+    return _with_quote(sales, quotes, days).withColumn("amount", _amount(F.col("unit_price")))
+
+
+def refresh_valuation(
+    table: StoredTable, sales: DataFrame, quotes: DataFrame, days: int = PRICE_DAYS
+) -> None:
+    """Make a table by month hold the :func:`valued_sales`, writing only the months that differ.
+
+    A month that has gained sales is valued anew. In the others, each pack and day is priced once,
+    however many sales it has, and the stored sales are updated from those prices.
+    """
+    if not table.exists():
+        table.replace(with_month(valued_sales(sales, quotes, days)))
+        return
+    if grown := grown_months(table, sales):
+        reloaded = sales.where(in_months("transaction_date", grown))
+        table.replace_partitions(with_month(valued_sales(reloaded, quotes, days)))
+    keys, others = ["product_code", "transaction_date"], ~in_months(MONTH, grown)
+    sold = materialize(table.read().where(others).select(*keys).distinct())
+    prices = _with_quote(sold, quotes, days)
+    update_from(table, prices, keys, lambda new: {"amount": _amount(new["unit_price"])}, others)
+
+
+def _with_quote(sales: DataFrame, quotes: DataFrame, days: int) -> DataFrame:
+    return asof_join(
+        sales,
         quotes,
         at="transaction_date",
         other_at="price_date",
@@ -38,7 +67,10 @@ def valued_sales(sales: DataFrame, quotes: DataFrame, days: int = PRICE_DAYS) ->
         tolerance=days,
         prefer=["price_history_id"],
     )
-    return priced.withColumn("amount", (F.col("qty") * F.col("unit_price")).cast("decimal(38,8)"))
+
+
+def _amount(unit_price: Column) -> Column:
+    return (F.col("qty") * unit_price).cast("decimal(38,8)")
 
 
 def _pack() -> Column:

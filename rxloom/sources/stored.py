@@ -86,6 +86,10 @@ class StoredTable:
         """What the last change recorded about its rows, such as the input they came from."""
         return self._current().note
 
+    def partition_column(self) -> str | None:
+        """The column by which the rows are stored now, however the table was opened."""
+        return self._current().partition_by
+
     def read(self) -> DataFrame:
         """The table as it is now. Read it anew after a change."""
         return self._scan([self.path])
@@ -108,6 +112,12 @@ class StoredTable:
         self._commit(self._to_extend(rows, self._partition_by), "partitions", rows)
         return self.read()
 
+    def rewrite(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
+        """Put ``rows`` in place of those partition folders or of all, keeping the layout."""
+        current = self._to_extend(rows, self.partition_column())
+        change = "table" if folders is None else "partitions"
+        self._commit(current, change, rows, replacing=folders or ())
+
     def append(self, rows: DataFrame, batch: Batch = None) -> None:
         """Add ``rows`` to an unpartitioned table, unless it already has that batch."""
         current = self._to_extend(rows, None)
