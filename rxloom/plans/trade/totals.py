@@ -12,31 +12,43 @@ from rxloom.functions.parsing import parse_date, parse_number
 from rxloom.functions.text import clean
 from rxloom.operators.intervals import sum_by_period
 
+_IMPACT_FIGURES = """
+    first_records latest_records first_units latest_units units_change first_amount latest_amount
+""".split()
+
 
 def restatement_impact(history: DataFrame) -> DataFrame:
     """By brand and sale month, the totals of the records' first versions and of their latest.
 
     Each version counts under its own brand and month, so a correction can move a record.
     """
-    both_ends = (
-        history.where(not_null("src_id"))
-        .groupBy("src_id")
-        .agg(F.min(_sale()).alias("first"), F.max(_sale()).alias("latest"))
-        .selectExpr("stack(2, true, first, false, latest) AS (is_first, sale)")
-        .select("is_first", "sale.*")
-    )
-    first_units = total(F.expr("if(is_first, units, NULL)"))
-    latest_units = total(F.expr("if(is_first, NULL, units)"))
-    return both_ends.groupBy("brand", "sale_month").agg(
-        *expressions(
-            "count_if(is_first) AS first_records", "count_if(NOT is_first) AS latest_records"
-        ),
-        first_units.alias("first_units"),
-        latest_units.alias("latest_units"),
-        (latest_units - first_units).alias("units_change"),
-        total(F.expr("if(is_first, amount, NULL)")).alias("first_amount"),
-        total(F.expr("if(is_first, NULL, amount)")).alias("latest_amount"),
-    )
+    return _impact_of(record_ends(history))
+
+
+def record_ends(history: DataFrame) -> DataFrame:
+    """The figures of each record's ``first`` and ``latest`` version."""
+    sales = history.where(not_null("src_id")).select("src_id", _sale().alias("sale"))
+    return merged_ends(sales.selectExpr("src_id", "sale AS first", "sale AS latest"))
+
+
+def merged_ends(ends: DataFrame) -> DataFrame:
+    """The :func:`record_ends` of a history from those of its parts, which may overlap."""
+    return ends.groupBy("src_id").agg(*expressions("min(first) AS first", "max(latest) AS latest"))
+
+
+def impact_adjustments(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What to add to the :func:`restatement_impact` when some records' ends change.
+
+    The old figures are taken back and the new ones booked. What cancels out gives no row.
+    """
+    taken_back = _impact_of(before).withColumns({name: -F.col(name) for name in _IMPACT_FIGURES})
+    net = _summed(_impact_of(after).unionByName(taken_back))
+    return net.where(" OR ".join(f"{name} <> 0" for name in _IMPACT_FIGURES))
+
+
+def impact_from_adjustments(adjustments: DataFrame) -> DataFrame:
+    """The :func:`restatement_impact` that all adjustments so far add up to."""
+    return _summed(adjustments).where("first_records > 0 OR latest_records > 0")
 
 
 def totals_as_known(history: DataFrame, first: date, last: date) -> DataFrame:
@@ -73,6 +85,28 @@ def totals_as_known(history: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
+def _summed(impacts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _IMPACT_FIGURES)
+    return impacts.groupBy("brand", "sale_month").agg(*sums)
+
+
+def _impact_of(ends: DataFrame) -> DataFrame:
+    both_ends = ends.selectExpr("stack(2, true, first, false, latest) AS (is_first, sale)")
+    both_ends = both_ends.select("is_first", "sale.*")
+    first_units = total(F.expr("if(is_first, units, NULL)"))
+    latest_units = total(F.expr("if(is_first, NULL, units)"))
+    return both_ends.groupBy("brand", "sale_month").agg(
+        *expressions(
+            "count_if(is_first) AS first_records", "count_if(NOT is_first) AS latest_records"
+        ),
+        first_units.alias("first_units"),
+        latest_units.alias("latest_units"),
+        (latest_units - first_units).alias("units_change"),
+        total(F.expr("if(is_first, amount, NULL)")).alias("first_amount"),
+        total(F.expr("if(is_first, NULL, amount)")).alias("latest_amount"),
+    )
+
+
 def _sale() -> Column:
     """A version's figures. The id comes first, so that such structs sort from old to new."""
     return F.struct(

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rxloom.plans.trade.totals import impact_from_adjustments
 from rxloom.sources.streams import read_folder
 from rxloom.sources.tables import read_tables
 from rxloom.sources.warehouse import Warehouse
@@ -35,6 +36,16 @@ def stream_current_versions(
     return warehouse.table("streamed_versions").read()
 
 
+def stream_restatement_impact(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
+    """Book each batch's corrections in a journal, and total them by brand and sale month."""
+    streams = [trade.impact_journal]
+    warehouse = Warehouse(spark, output_dir)
+    catch_up(warehouse, "stream_restatement_impact", data_dir, "trade_history", streams, intake)
+    return impact_from_adjustments(warehouse.table("impact_journal").read())
+
+
 def stream_referral_milestones(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:

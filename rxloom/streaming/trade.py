@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rxloom.functions.columns import expressions, not_null
 from rxloom.operators.sequences import Windows, following, in_sequence, previous, sum_before
 from rxloom.plans.trade.current import MERGED_COLUMNS, MERGED_FIELDS, versions
+from rxloom.plans.trade.totals import impact_adjustments, merged_ends, record_ends
 from rxloom.sources.scratch import materialize
 from rxloom.sources.streams import for_each_batch, to_table
 from rxloom.sources.warehouse import Warehouse
@@ -78,6 +79,32 @@ def restatement_alerts(history: DataFrame, warehouse: Warehouse) -> DataStreamWr
     return for_each_batch(history.where(not_null("src_id")), warehouse, "restatement_alerts", apply)
 
 
+def impact_journal(history: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Append to ``impact_journal`` how each batch moves the totals by brand and sale month.
+
+    A correction takes back its record's earlier figures and books the new ones, so no total is ever
+    worked out again, and a plain re-send books nothing. Versions may come in any order and more
+    than once. Two versions are kept of a record, however many it has, and a batch reads only the
+    key ranges of its own records.
+    """
+    journal, known = warehouse.table("impact_journal"), warehouse.table("record_ends")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if known.has_applied(batch_id):
+            return
+        after = materialize(record_ends(batch))
+        before = after.limit(0)
+        if known.exists():
+            before = materialize(known.read_matching(after.select("src_id")))
+            after = materialize(merged_ends(after.unionByName(before)))
+        entries = impact_adjustments(before, after)
+        # The entries go first: once the records move on, they can't be worked out again.
+        journal.append(entries.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        known.upsert(after, ["src_id"], batch_id)
+
+    return for_each_batch(history, warehouse, "impact_journal", apply)
+
+
 def _number_corrections(rows: DataFrame, windows: Windows) -> DataFrame:
     """Mark and number the corrections. Rows from earlier batches have ``alerts_so_far``."""
     rows = windows(

@@ -58,6 +58,7 @@ def streamed(stream, table: str):
         (merged, "current_versions"),
         (streamed(trade.current_versions, "trade_history"), "streamed_versions"),
         (streamed(trade.restatement_alerts, "trade_history"), "last_versions"),
+        (streamed(trade.impact_journal, "trade_history"), "record_ends"),
         (streamed(patients.referral_milestones, "status_log"), "referral_milestones"),
         (streamed(patients.running_stints, "status_log"), "running_stints"),
     ],

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from rxloom.catalog import JOBS
+from rxloom.plans.trade.totals import impact_from_adjustments
 from rxloom.sources.key_ranges import KEYS_PER_RANGE_SETTING
 from rxloom.sources.schemas import SCHEMAS
 from rxloom.sources.streams import read_folder, read_stream
@@ -74,6 +75,8 @@ def status(number, name, on, **others):
         ("stream_restatement_alerts", "last_versions", True),
         ("stream_current_versions", "streamed_versions", False),
         ("stream_current_versions", "streamed_versions", True),
+        ("stream_restatement_impact", "impact_journal", True),
+        ("stream_restatement_impact", "record_ends", True),
         ("stream_therapy_stints", "running_stints", False),
         ("stream_referral_milestones", "referral_milestones", True),
         ("stream_inventory_monthly", "monthly_inventory", False),
@@ -251,6 +254,32 @@ def test_the_state_finds_a_revert_and_takes_older_versions_late(warehouse, deliv
     assert send(2, "1") == (2, 7, 5, "Y")
 
 
+def test_a_correction_is_booked_as_the_difference_that_it_makes(warehouse, deliver):
+    def send(history_id: int, month: str, qty: str) -> list[tuple]:
+        sale = {"history_id": history_id, "sale_date": f"2021-{month}-09", "qty_units": qty}
+        query = deliver(trade.impact_journal, "trade_history", {"src_id": 1, **sale})
+        journal = warehouse.table("impact_journal").read()
+        entries = journal.where(journal["batch_id"] == query.lastProgress.batchId)
+        return tuples(entries, "sale_month", "first_units", "latest_units")
+
+    january, february = day("01-01"), day("02-01")
+    assert send(3, "01", "5") == [(january, 5, 5)]
+    assert send(4, "01", "5") == []
+    assert send(6, "02", "7") == [(january, 0, -5), (february, 0, 7)]
+    assert send(2, "02", "1") == [(january, -5, 0), (february, 1, 0)]
+    impact = impact_from_adjustments(warehouse.table("impact_journal").read())
+    assert tuples(impact) == [(None, february, 1, 1, 1, 7, 6, 0, 0)]
+
+
+def test_the_journal_adds_up_in_any_order_and_with_repeats(warehouse, deliver, tables):
+    history = AwkwardTables(seed=5).tables()["trade_history"]
+    rows = source_table("trade_history", history).to_pylist()
+    for batch in (rows[2::3], rows[::3] + rows[2::6], rows[1::3] * 2):
+        deliver(trade.impact_journal, "trade_history", *batch)
+    impact = impact_from_adjustments(warehouse.table("impact_journal").read())
+    assert_same_rows(impact, defined_result("restatement_impact", tables(trade_history=history)))
+
+
 def test_sales_after_the_close_of_their_week_are_set_aside(spark, tables, warehouse):
     arrivals = [("01-10", "2021-01-17 23:59:59"), ("01-04", "2021-01-18"), (None, "2021-01-01")]
     sales = [{"transaction_date": on, "loaded_at": at, "qty": 2} for on, at in arrivals]
