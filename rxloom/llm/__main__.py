@@ -15,6 +15,7 @@ JOBS = (
     jobs.token_export,
     jobs.preference_examples,
     jobs.conversation_prefixes,
+    jobs.conversation_sharing,
     jobs.url_filtering,
     jobs.periodic_runs,
 )

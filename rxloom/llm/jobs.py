@@ -18,9 +18,10 @@ from rxloom.llm.embedding_duplicates import CollisionSearch, embedding_duplicate
 from rxloom.llm.near_duplicates import near_duplicates
 from rxloom.llm.periodic_runs import collapse_runs
 from rxloom.llm.preferences import format_preferences
-from rxloom.llm.prefix_trie import build_prefix_trie
+from rxloom.llm.prefix_trie import build_prefix_trie, shared_turns
 from rxloom.llm.toxicity import ToxicityModel, different_texts, train_toxicity_model
 from rxloom.llm.url_filter import UrlRule, filter_urls, train_url_model
+from rxloom.llm.url_thresholds import blocking_threshold
 from rxloom.sources.scratch import scratch_folder
 
 # A document counts as toxic from this score on.
@@ -132,13 +133,28 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trie_report(read_table(spark, data_dir, "conversations"))
 
 
-def url_filtering(spark: SparkSession, data_dir: str, *, rules_dir: str | None = None) -> DataFrame:
+def conversation_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many first turns each conversation repeats, and whether another contains it."""
+    return shared_turns(build_prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def url_filtering(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules_dir: str | None = None,
+    min_precision: float | None = None,
+) -> DataFrame:
     """Allow or block every page by its address: by the rules, or else by a learned model.
 
     ``rules_dir`` names a Parquet table (verdict, host, path) to use in place of the standard rules.
+    With ``min_precision``, the model blocks from the score that is so precise on held-out sites.
     """
     pages, labelled = (read_table(spark, data_dir, name) for name in ("pages", "url_labels"))
-    return url_verdicts(pages, labelled, spark.read.parquet(rules_dir) if rules_dir else URL_RULES)
+    rules = spark.read.parquet(rules_dir) if rules_dir else URL_RULES
+    if min_precision is None:
+        return url_verdicts(pages, labelled, rules)
+    return url_verdicts(pages, labelled, rules, blocking_threshold(labelled, min_precision))
 
 
 def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,10 +219,14 @@ def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
 
 
 def url_verdicts(
-    pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule] | DataFrame = URL_RULES
+    pages: DataFrame,
+    labelled: DataFrame,
+    rules: Sequence[UrlRule] | DataFrame = URL_RULES,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Each page's verdict under the rules and a model learned from ``labelled``."""
-    judged = filter_urls(pages.select("page_id", "url"), train_url_model(labelled), rules)
+    model = train_url_model(labelled)
+    judged = filter_urls(pages.select("page_id", "url"), model, rules, threshold)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 

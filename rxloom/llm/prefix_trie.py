@@ -58,6 +58,34 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     return PrefixTrie(rows.where("NOT is_end").drop("is_end"), ends)
 
 
+def shared_turns(trie: PrefixTrie) -> DataFrame:
+    """For each ``conv_id``, what it adds to the conversations with smaller ids.
+
+    Of its ``n_turns``, the first ``n_shared`` stand in one of those too; ``shared_with`` is the
+    smallest that has them all, or null if they are none. The other turns hold its ``own_words``.
+    Leaving the shared turns out of the loss trains on every node once. A conversation
+    ``is_contained`` if a longer one, or an equal one with a smaller id, begins with all of it.
+    Dropping those instead loses no node.
+    """
+    # The smallest member only grows along a path, so the nodes named after one end its path.
+    own = trie.nodes.where("depth > 0").groupBy("conv_id")
+    own = own.agg(
+        *expressions(
+            "count(*) AS n_own", "sum(n_words) AS words", "min_by(parent_conv_id, depth) AS fork"
+        )
+    )
+    last = trie.nodes.where("n_ends > 0").selectExpr("node", "conv_id AS smallest", "n_children")
+    ends = lookup_join(trie.ends, last, "node").join(own.hint("shuffle_hash"), "conv_id", "left")
+    return ends.withColumn("n_shared", F.col("depth") - F.zeroifnull("n_own")).selectExpr(
+        "conv_id",
+        "depth AS n_turns",
+        "n_shared",
+        "if(n_shared > 0, coalesce(fork, smallest), NULL) AS shared_with",
+        "zeroifnull(words) AS own_words",
+        "n_children > 0 OR conv_id <> smallest AS is_contained",
+    )
+
+
 class _Forest(NamedTuple):
     """Each conversation's prefixes, the distinct ones, and terms that sum to their totals."""
 

@@ -5,13 +5,14 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from hashlib import sha256
+from os.path import commonprefix
 
 import pytest
 
 from rxloom.llm import prefix_trie
 from rxloom.llm.digests import id_list_digests
 from rxloom.llm.jobs import trie_report
-from rxloom.llm.prefix_trie import build_prefix_trie
+from rxloom.llm.prefix_trie import build_prefix_trie, shared_turns
 from rxloom.operators.sequences import HOT_KEY_ROWS_SETTING
 from tests.llm.support import BETWEEN_SPACES, ODD_TEXTS, with_clashing_columns
 from tests.support import frame, tuples
@@ -113,6 +114,24 @@ def test_tied_turns_take_one_order_and_nodes_link_to_their_parents(spark):
     assert tuples(ends) == [(1, path[-1].node, 3), (2, path[-1].node, 3)]
 
 
+def test_shared_turns_equal_comparing_every_two_conversations(spark):
+    conversations = branching(random.Random(6), 150, 6) | {30_000: []}
+    wanted = []
+    for conv_id, turns in sorted(conversations.items()):
+        common = {n: len(commonprefix([turns, other])) for n, other in conversations.items()}
+        earlier = [n for n in sorted(common) if n < conv_id]
+        closest = max(earlier, key=common.get, default=None)
+        shared = common.get(closest, 0)
+        words = sum(len(text.split()) for _, text in turns[shared:])
+        holders = (n for n in common if common[n] == len(turns))
+        is_contained = any(n < conv_id or len(conversations[n]) > len(turns) for n in holders)
+        partner = closest if shared else None
+        wanted.append((conv_id, len(turns), shared, partner, words, is_contained))
+    listed = frame(spark, "conv_id long", [(n,) for n in conversations])
+    trie = build_prefix_trie(turn_table(spark, as_rows(conversations)), listed)
+    assert tuples(shared_turns(trie)) == wanted
+
+
 def test_an_empty_table_has_no_root(spark):
     assert trie_report(turn_table(spark, [])).isEmpty()
 
