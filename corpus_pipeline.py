@@ -15,6 +15,7 @@ from rxloom.llm import jobs
 from rxloom.llm.corpus import one_row_per_id, stored
 from rxloom.llm.decontamination import benchmark_overlap
 from rxloom.llm.near_duplicates import near_duplicates
+from rxloom.llm.toxicity import ToxicityModel
 from rxloom.sources.scratch import drop_work_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -23,7 +24,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text scores as toxic. Each row is judged alone, whatever its id."""
     model = jobs.toxicity_model(docs, jobs.read_table(spark, sf_dir, "labels"))
-    return docs.select(*DOCUMENT_COLUMNS).where(model.score("text") < jobs.TOXIC_SCORE)
+    return _harmless(docs.select(*DOCUMENT_COLUMNS), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,6 +94,12 @@ def _stored_stage(docs: DataFrame, stage: Callable, sf_dir: str, **options: str)
     return stage(docs.sparkSession, docs, sf_dir, **options)
 
 
+@stored
+def _harmless(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Scoring now keeps its batches small, whatever the settings of whoever reads the result."""
+    return docs.where(model.score("text") < jobs.TOXIC_SCORE)
+
+
 def _one_row_each(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(*DOCUMENT_COLUMNS))
 
