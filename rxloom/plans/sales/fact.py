@@ -92,9 +92,14 @@ def stacked_sales(staged: DataFrame, lists: SalesLists, **conformed: DataFrame)
 
 
 def sales_fact(sales: DataFrame, buyers: DataFrame, lists: SalesLists) -> DataFrame:
-    """The 35-column fact from :func:`stacked_sales` and ``attribution.buyers``."""
-    # Buyers come first: theirs is the one join that may shuffle, and labels would widen the rows.
-    return labelled_fact(lookup_join(sales, buyers, "entity_id"), lists.lookups, lists.rules)
+    """The 35-column fact from :func:`stacked_sales` and ``attribution.buyers``.
+
+    The sales are shuffled once, by buyer, before labels widen them. Adaptive execution evens out
+    the parts, so they can be written as they are.
+    """
+    # A hash join sorts no sales, which leaves a task's memory to the writer's sort by month.
+    described = lookup_join(sales, buyers.hint("shuffle_hash"), "entity_id")
+    return labelled_fact(described, lists.lookups, lists.rules)
 
 
 def labelled_fact(described: DataFrame, lookups: DataFrame, rules: SalesRules) -> DataFrame:

@@ -17,6 +17,7 @@ from rxloom.plans.trade.sell_through import counted_versions
 from rxloom.settings import AS_OF
 from rxloom.sources.bucketed import BucketedTable, BucketLayout
 from rxloom.sources.scratch import materialize
+from rxloom.sources.stored import Writer
 from rxloom.sources.tables import read_table, read_tables
 from rxloom.sources.updates import revise
 from rxloom.sources.warehouse import Warehouse
@@ -304,8 +305,8 @@ def approx_buyer_reach(
 def _conform(warehouse: Warehouse, data_dir: str, rules: SalesRules) -> fact.FactLoad:
     spark = warehouse.spark
     tables = ("staged_sales", "pack_feed", "indication_feed", "weekly_feed")
-    # Storing the buyers tells Spark their size, so it shuffles the sales only if they are too many
-    # to broadcast. The outlets are stored because every feed reads them.
+    # The outlets are stored because every feed reads them, and the buyers because the fact and its
+    # control totals do.
     raw, lists, outlets, all_buyers = in_parallel(
         spark,
         lambda: dict(zip(tables, read_tables(spark, data_dir, *tables))),
@@ -347,9 +348,15 @@ def _publish_bucketed(
     return _publish(warehouse, "sales_fact", rows, note=sales.stored.version())
 
 
-def _publish(warehouse: Warehouse, name: str, rows: DataFrame, **how: object) -> DataFrame:
+def _publish(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    write: Writer = reload.write_by_month,
+    note: object = None,
+) -> DataFrame:
     table = warehouse.table(name, partition_by=reload.MONTH)
-    return table.replace(reload.with_month(rows), **how).drop(reload.MONTH)
+    return table.replace(reload.with_month(rows), write, note).drop(reload.MONTH)
 
 
 def _lists(spark: SparkSession, data_dir: str, rules: SalesRules) -> SalesLists:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.functions.numbers import total
+from rxloom.sources.files import SharedPath
 from rxloom.sources.scratch import materialize
 from rxloom.sources.stored import StoredTable
 
@@ -22,6 +23,11 @@ def with_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn(MONTH, F.trunc("transaction_date", "month"))
 
 
+def write_by_month(sales: DataFrame, folder: SharedPath) -> None:
+    """Write evenly spread sales without a shuffle: each task adds a file to each of its months."""
+    sales.write.parquet(str(folder), partitionBy=MONTH)
+
+
 def reload_months(table: StoredTable, sales: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Reload from ``sales`` the months that ``arrivals`` touch, and report on every month."""
     touched = [month for (month,) in arrivals.select(MONTH).distinct().collect()]
