@@ -12,6 +12,7 @@ from rxloom.plans.organizations.attribution import entities, with_tiers
 from rxloom.plans.sales import feeds
 from rxloom.plans.sales.rules import SalesLists, SalesRules
 from rxloom.sources.schemas import ORGANIZATION, PRESCRIBER
+from rxloom.sources.scratch import materialize
 from rxloom.sources.tables import code_list
 
 FACT_COLUMNS = """
@@ -113,24 +114,28 @@ def summed_with_copies(
 ) -> DataFrame:
     """The ``row_count`` and ``qty`` of sales that the fact treats alike, without building the fact.
 
-    Sales are summed by ``keys`` and their ids. ``label_copies`` says how often the labels put each
+    Sales are summed by ``keys``, the ids of their labels and their buyer's number of affiliations,
+    so the sums don't grow with the buyers. ``label_copies`` says how often the labels put each
     into the fact, and ``copies`` how often labels and affiliations do together. Only the keys with
     several matches are joined.
     """
 
-    def times_matches(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame:
-        several = matches.groupBy(key).count().where("count > 1")
-        copies = F.col("copies") * F.coalesce("count", F.lit(1))
-        return lookup_join(rows, several, key).withColumn("copies", copies).drop("count")
+    def several(matches: DataFrame, key: str) -> DataFrame:
+        return matches.groupBy(key).count().where("count > 1")
 
+    times = F.coalesce("count", F.lit(1))
     ids = [dimension.id_column for dimension in DIMENSIONS]
-    sums = sales.groupBy(*keys, *ids, "entity_id").agg(
-        F.count("*").alias("row_count"), F.sum("qty").alias("qty"), F.lit(1).alias("copies")
+    # Storing these buyers tells Spark their size, so it shuffles the sales only if they are too
+    # many to broadcast.
+    counted = lookup_join(sales, materialize(several(buyers, "entity_id")), "entity_id")
+    sums = counted.groupBy(*keys, *ids, times.alias("affiliations")).agg(
+        F.count("*").alias("row_count"), F.sum("qty").alias("qty"), F.lit(1).alias("label_copies")
     )
     for id_column, list_name, listed_id, _ in DIMENSIONS:
         listed = code_list(lookups, list_name).selectExpr(f"{listed_id} AS {id_column}")
-        sums = times_matches(sums, listed, id_column)
-    return times_matches(sums.withColumn("label_copies", F.col("copies")), buyers, "entity_id")
+        sums = lookup_join(sums, several(listed, id_column), id_column)
+        sums = sums.withColumn("label_copies", F.col("label_copies") * times).drop("count")
+    return sums.withColumn("copies", F.expr("label_copies * affiliations")).drop("affiliations")
 
 
 def total_qty(times: str) -> Column:

@@ -104,7 +104,7 @@ def sales_fact_reconciliation(
     """
     warehouse = Warehouse(spark, output_dir)
     with warehouse.logged_run("sales_fact_reconciliation"):
-        load = _conform(warehouse, data_dir, rules)
+        load = _conform(warehouse, data_dir, rules, read_twice=True)
         totals = materialize(reconciliation.control_totals(load))
         write = partial(reconciliation.write_checked, totals)
         published = _publish(warehouse, "sales_fact", _fact_of(load), write=write)
@@ -302,7 +302,10 @@ def approx_buyer_reach(
         return reports.buyer_reach(warehouse.table("buyer_sketches").replace(sketches))
 
 
-def _conform(warehouse: Warehouse, data_dir: str, rules: SalesRules) -> fact.FactLoad:
+def _conform(
+    warehouse: Warehouse, data_dir: str, rules: SalesRules, read_twice: bool = False
+) -> fact.FactLoad:
+    """The two numbered feeds are always stored, and the third if the sales are ``read_twice``."""
     spark = warehouse.spark
     tables = ("staged_sales", "pack_feed", "indication_feed", "weekly_feed")
     # The outlets are stored because every feed reads them, and the buyers because the fact and its
@@ -319,10 +322,14 @@ def _conform(warehouse: Warehouse, data_dir: str, rules: SalesRules) -> fact.Fac
         packs = warehouse.table("pack_staging").replace(feeds.usable_packs(raw["pack_feed"], lists))
         return feeds.numbered_pack_sales(packs, lists, outlets)
 
+    def indication_sales() -> DataFrame:
+        sales = feeds.indication_sales(raw["indication_feed"], lists, outlets)
+        return materialize(sales) if read_twice else sales
+
     feed_sales = in_parallel(
         spark,
         pack_sales,
-        lambda: feeds.indication_sales(raw["indication_feed"], lists, outlets),
+        indication_sales,
         lambda: feeds.numbered_weekly_sales(raw["weekly_feed"], lists, outlets),
     )
     sales = fact.stacked_sales(raw["staged_sales"], lists, **dict(zip(tables[1:], feed_sales)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxloom.functions.numbers import total
 from rxloom.plans.sales import matching
 from rxloom.plans.sales.fact import FactLoad, summed_with_copies, total_qty
-from rxloom.plans.sales.reload import MONTH
+from rxloom.plans.sales.reload import write_by_month
 from rxloom.sources.files import SharedPath
 
 # How many of a conformed row's copies each stage counts.
@@ -58,9 +58,8 @@ def write_checked(totals: DataFrame, rows: DataFrame, draft: SharedPath) -> None
     differ is the draft read, to name the feeds.
     """
     observed = Observation()
-    # Observed after the shuffle, a row counts once even if a lost executor's tasks are repeated.
-    counted = rows.hint("rebalance", MONTH).observe(observed, *_checksums("1"))
-    counted.write.parquet(str(draft), partitionBy=MONTH)
+    # With no shuffle after this, a row counts once even if a lost executor's tasks are repeated.
+    write_by_month(rows.observe(observed, *_checksums("1")), draft)
     wanted = totals.withColumnRenamed("fact_qty", "qty").agg(*_checksums("fact_rows")).first()
     if observed.get != wanted.asDict():
         check_published(totals, draft.spark.read.schema(rows.schema).parquet(str(draft)))

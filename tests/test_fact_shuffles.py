@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from rxloom.plans import refresh
+from rxloom.plans.sales import fact, jobs
+from rxloom.sources.tables import read_table
 from tests.support import plan_metrics, tuples
 
 SALES, BUYERS = 900, 100
@@ -46,3 +48,22 @@ def test_a_refresh_shuffles_each_sale_once(spark, data_dir, moved):
     summary = refresh.warehouse_refresh(spark, data_dir, jobs=["sales_fact_load"])
     assert tuples(summary) == [("sales_fact_load", "succeeded", SALES)]
     assert moved == {"sales_fact": SALES + BUYERS}
+
+
+def test_checking_the_fact_adds_no_shuffle_to_its_write(spark, data_dir, moved):
+    totals = jobs.sales_fact_reconciliation(spark, data_dir)
+    assert tuples(totals, "fact_rows", "fact_qty") == [(SALES, SALES)]
+    assert moved == {"sales_fact": SALES + BUYERS}
+
+
+def test_control_sums_do_not_grow_with_the_buyers(spark, tables):
+    ids = (f"1L AS {dimension.id_column}" for dimension in fact.DIMENSIONS)
+    sales = spark.range(SALES, numPartitions=2).selectExpr("nullif(id, 0) entity_id", "2 qty", *ids)
+    buyers = spark.range(4).selectExpr("if(id = 0, 8L, 7L) AS entity_id")
+    data_dir = tables(lookups=[{"list_name": "product", "product_id": 1}] * 2)
+    sums = fact.summed_with_copies(sales, buyers, read_table(spark, data_dir, "lookups"))
+    assert shuffled_rows(sums) < 20
+    assert tuples(sums, "row_count", "qty", "label_copies", "copies") == [
+        (1, 2, 2, 6),
+        (SALES - 1, 2 * (SALES - 1), 2, 2),
+    ]
