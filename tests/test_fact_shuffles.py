@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from rxloom.plans import refresh
 from rxloom.plans.sales import fact, jobs
 from rxloom.sources.tables import read_table
-from tests.support import plan_metrics, tuples
+from rxloom.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, defined_result, plan_metrics, tuples
 
 SALES, BUYERS = 900, 100
 MONTHS = ("01-01", "02-01", None)
@@ -67,3 +68,16 @@ def test_control_sums_do_not_grow_with_the_buyers(spark, tables):
         (1, 2, 2, 6),
         (SALES - 1, 2 * (SALES - 1), 2, 2),
     ]
+
+
+def test_a_load_stores_sales_by_month_after_one_shuffle(spark, data_dir, output_dir, moved):
+    published = jobs.sales_fact_load(spark, data_dir, output_dir=output_dir)
+    assert_same_rows(published, defined_result("sales_fact_load", data_dir))
+    stored = spark.read.parquet(f"{output_dir}/sales_fact")
+    assert stored.where("sale_month <=> transaction_date").count() == SALES
+    assert moved == {"sales_fact": SALES + BUYERS}
+
+    table = Warehouse(spark, output_dir).table("sales_fact")
+    table.rewrite(table.read())
+    assert len(table.read().inputFiles()) == len(MONTHS)
+    assert table.read().count() == SALES
