@@ -81,3 +81,9 @@ def test_a_load_stores_sales_by_month_after_one_shuffle(spark, data_dir, output_
     table.rewrite(table.read())
     assert len(table.read().inputFiles()) == len(MONTHS)
     assert table.read().count() == SALES
+
+
+def test_the_single_parent_fact_shuffles_each_sale_once(spark, data_dir, moved):
+    published = jobs.sales_fact_single_parent(spark, data_dir)
+    assert_same_rows(published, defined_result("sales_fact_single_parent", data_dir))
+    assert moved == {"sales_fact_single_parent": SALES + BUYERS}
