@@ -87,3 +87,11 @@ def test_the_single_parent_fact_shuffles_each_sale_once(spark, data_dir, moved):
     published = jobs.sales_fact_single_parent(spark, data_dir)
     assert_same_rows(published, defined_result("sales_fact_single_parent", data_dir))
     assert moved == {"sales_fact_single_parent": SALES + BUYERS}
+
+
+def test_publishing_by_name_shuffles_each_sale_once(spark, data_dir, output_dir, moved):
+    names = {"database": "moved_reporting", "source_database": "moved_sources"}
+    refresh.catalog_publish(spark, data_dir, output_dir=output_dir, **names)
+    published = spark.table("moved_reporting.sales_fact_load")
+    assert_same_rows(published, defined_result("sales_fact_load", data_dir))
+    assert moved == {"sales_fact": SALES + BUYERS}
