@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from rxloom.sources.warehouse import Warehouse
 # Where the bucketed tables get their names, unless a job is given another database.
 STAGING_DATABASE = "rxloom_staging"
 
+# Sorting this many labelled sales by month takes a few hundred MB of a task's memory.
+_SALES_PER_TASK = 750_000
+
 
 def sales_fact_load(
     spark: SparkSession,
@@ -46,7 +50,7 @@ def sales_fact_load(
     """
     warehouse = Warehouse(spark, output_dir)
     with warehouse.logged_run("sales_fact_load"):
-        load = _conform(warehouse, data_dir, rules)
+        load = _conform(warehouse, data_dir, rules, read_twice=bool(buckets))
         if not buckets:
             return _publish(warehouse, "sales_fact", _fact_of(load))
         _keep_bucketed(warehouse, database, load.sales, buckets)
@@ -71,7 +75,8 @@ def sales_fact_relabel(
     with warehouse.logged_run("sales_fact_relabel"):
         if warehouse.table("sales_fact").note() != warehouse.table("conformed_sales").version():
             buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            _keep_bucketed(warehouse, database, _conform(warehouse, data_dir, rules).sales, buckets)
+            load = _conform(warehouse, data_dir, rules, read_twice=True)
+            _keep_bucketed(warehouse, database, load.sales, buckets)
         all_buyers, lookups = read_buyers(spark, data_dir), read_table(spark, data_dir, "lookups")
         return _publish_bucketed(warehouse, database, all_buyers, lookups, rules)
 
@@ -352,7 +357,10 @@ def _publish_bucketed(
     sales, matches = (BucketedTable(warehouse, database, n) for n in ("conformed_sales", "buyers"))
     matches.replace(buyers, sales.layout())
     rows = fact.labelled_fact(sales.lookup_join(matches), lookups, rules)
-    return _publish(warehouse, "sales_fact", rows, note=sales.stored.version())
+    # Every task writes a file for each month, so small buckets share a task.
+    needed = ceil(sales.stored.read().count() / _SALES_PER_TASK)
+    tasks = max(needed, warehouse.spark.sparkContext.defaultParallelism)
+    return _publish(warehouse, "sales_fact", rows.coalesce(tasks), note=sales.stored.version())
 
 
 def _publish(

@@ -95,3 +95,14 @@ def test_publishing_by_name_shuffles_each_sale_once(spark, data_dir, output_dir,
     published = spark.table("moved_reporting.sales_fact_load")
     assert_same_rows(published, defined_result("sales_fact_load", data_dir))
     assert moved == {"sales_fact": SALES + BUYERS}
+
+
+def test_relabelling_shuffles_no_kept_sale_and_small_buckets_share_files(
+    spark, data_dir, configure, moved
+):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": 3 * cores})
+    published = jobs.sales_fact_relabel(spark, data_dir)
+    assert_same_rows(published, defined_result("sales_fact_relabel", data_dir))
+    assert moved == {"sales_fact": 0}
+    assert len(published.inputFiles()) <= cores * len(MONTHS)
