@@ -29,6 +29,14 @@ EXTRACT_COLUMNS = """
     is_restricted customer_id
 """.split()
 
+# A shuffle compresses whole rows, so columns that follow from the feed or product stand together.
+_SHUFFLE_ORDER = """
+    feed_id measure_id channel_id entity_type program_id is_excluded is_new_patient is_new_fill
+    row_id transaction_date entity_id payer_id
+    product_id unit_factor equivalence_factor market product_key product_code
+    indication confidence_level split_method dose_units qty source_transaction_id
+""".split()
+
 
 class Dimension(NamedTuple):
     """An id of a sale, the lookup list and column that hold it, and where its label goes."""
@@ -96,8 +104,9 @@ def sales_fact(sales: DataFrame, buyers: DataFrame, lists: SalesLists) -> DataFr
     """The 35-column fact from :func:`stacked_sales` and ``attribution.buyers``.
 
     The sales are shuffled once, by buyer, before labels widen them. Adaptive execution evens out
-    the parts, so they can be written as they are.
+    the parts, so they can be written as they are; best within ``session.bounded_tasks``.
     """
+    sales = sales.selectExpr(*_SHUFFLE_ORDER)
     # A hash join sorts no sales, which leaves a task's memory to the writer's sort by month.
     described = lookup_join(sales, buyers.hint("shuffle_hash"), "entity_id")
     return labelled_fact(described, lists.lookups, lists.rules)

@@ -15,6 +15,7 @@ from rxloom.plans.sales import fact, feeds, overlap, reconciliation, reload, rep
 from rxloom.plans.sales.periods import period_growth, reporting_periods
 from rxloom.plans.sales.rules import SalesLists, SalesRules, resolved_feeds
 from rxloom.plans.trade.sell_through import counted_versions
+from rxloom.session import bounded_tasks
 from rxloom.settings import AS_OF
 from rxloom.sources.bucketed import BucketedTable, BucketLayout
 from rxloom.sources.scratch import materialize
@@ -49,7 +50,7 @@ def sales_fact_load(
     nor that of a later ``sales_fact_relabel``.
     """
     warehouse = Warehouse(spark, output_dir)
-    with warehouse.logged_run("sales_fact_load"):
+    with warehouse.logged_run("sales_fact_load"), bounded_tasks(spark):
         load = _conform(warehouse, data_dir, rules, read_twice=bool(buckets))
         if not buckets:
             return _publish(warehouse, "sales_fact", _fact_of(load))
@@ -72,7 +73,7 @@ def sales_fact_relabel(
     shuffle partition.
     """
     warehouse = Warehouse(spark, output_dir)
-    with warehouse.logged_run("sales_fact_relabel"):
+    with warehouse.logged_run("sales_fact_relabel"), bounded_tasks(spark):
         if warehouse.table("sales_fact").note() != warehouse.table("conformed_sales").version():
             buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
             load = _conform(warehouse, data_dir, rules, read_twice=True)
@@ -108,7 +109,7 @@ def sales_fact_reconciliation(
     fact stays. The published table is then read back and held against them once more.
     """
     warehouse = Warehouse(spark, output_dir)
-    with warehouse.logged_run("sales_fact_reconciliation"):
+    with warehouse.logged_run("sales_fact_reconciliation"), bounded_tasks(spark):
         load = _conform(warehouse, data_dir, rules, read_twice=True)
         totals = materialize(reconciliation.control_totals(load))
         write = partial(reconciliation.write_checked, totals)

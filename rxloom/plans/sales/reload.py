@@ -25,7 +25,10 @@ def with_month(sales: DataFrame) -> DataFrame:
 
 def write_by_month(sales: DataFrame, folder: SharedPath) -> None:
     """Write evenly spread sales without a shuffle: each task adds a file to each of its months."""
-    sales.write.parquet(str(folder), partitionBy=MONTH)
+    # This takes the place of the writer's own sort by month, and turns the labels into runs. What
+    # is left is mostly ids, which Snappy hardly shrinks.
+    ordered = sales.sortWithinPartitions(MONTH, "feed_id", "product_id")
+    ordered.write.parquet(str(folder), partitionBy=MONTH, compression="zstd")
 
 
 def reload_months(table: StoredTable, sales: DataFrame, arrivals: DataFrame) -> DataFrame:
