@@ -91,7 +91,7 @@ def sales_fact_single_parent(
 ) -> DataFrame:
     """Rebuild the sales fact as a table of its own, crediting each outlet to one parent only."""
     warehouse = Warehouse(spark, output_dir)
-    with warehouse.logged_run("sales_fact_single_parent"):
+    with warehouse.logged_run("sales_fact_single_parent"), bounded_tasks(spark):
         load = _conform(warehouse, data_dir, replace(rules, one_parent=True))
         return _publish(warehouse, "sales_fact_single_parent", _fact_of(load))
 

@@ -65,3 +65,9 @@ def test_a_load_writes_compact_files_from_small_tasks(spark, data_dir):
         feeds = file.read(["feed_id"])["feed_id"].to_pylist()
         assert feeds == sorted(feeds)
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_the_single_parent_fact_is_written_by_small_tasks(spark, data_dir):
+    published = jobs.sales_fact_single_parent(spark, data_dir)
+    assert_same_rows(published, defined_result("sales_fact_single_parent", data_dir))
+    assert rows_of_largest_task(published) < SALES / 6
