@@ -17,6 +17,7 @@ from rxloom.plans.sales.jobs import sales_fact_load
 from rxloom.plans.sales.reload import MONTH
 from rxloom.plans.trade.current import restated_history_sql
 from rxloom.plans.trade.jobs import restated_history
+from rxloom.session import bounded_tasks
 from rxloom.settings import AS_OF
 from rxloom.sources.files import SharedPath
 from rxloom.sources.named import ensure_database, register_table, register_view
@@ -81,7 +82,7 @@ def warehouse_refresh(
     loads = {name: load for name, load in LOADS.items() if name in jobs}
     warehouse = Warehouse(spark, output_dir)
 
-    with warehouse.logged_run("warehouse_refresh", as_of):
+    with warehouse.logged_run("warehouse_refresh", as_of), bounded_tasks(spark):
         inputs = sorted({table for load in loads.values() for table in load.inputs})
         in_parallel(spark, *(partial(read_table, spark, data_dir, table) for table in inputs))
         arguments = {"data_dir": str(data_dir), "as_of": str(as_of), "jobs": list(loads)}

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from rxloom.plans import refresh
 from rxloom.plans.sales import jobs
 from rxloom.session import MAX_TASK_BYTES, bounded_tasks
 from tests.support import Stopped, assert_same_rows, defined_result, local_files, write_tables
@@ -71,3 +72,20 @@ def test_the_single_parent_fact_is_written_by_small_tasks(spark, data_dir):
     published = jobs.sales_fact_single_parent(spark, data_dir)
     assert_same_rows(published, defined_result("sales_fact_single_parent", data_dir))
     assert rows_of_largest_task(published) < SALES / 6
+
+
+def test_publishing_by_name_bounds_the_tasks_of_every_load(spark, tables, monkeypatch):
+    run, sizes = refresh._run_unless_done, []
+
+    def run_and_note_size(*arguments) -> None:
+        run(*arguments)
+        sizes.append(spark.conf.get(TASK_SIZE))
+
+    monkeypatch.setattr(refresh, "_run_unless_done", run_and_note_size)
+    data_dir = tables(staged_sales=[{"transaction_date": "01-01", "qty": 1}])
+    before = spark.conf.get(TASK_SIZE)
+    refresh.catalog_publish(spark, data_dir, database="sized", source_database="sized_sources")
+    assert sizes == [str(MAX_TASK_BYTES)] * 6
+    assert spark.conf.get(TASK_SIZE) == before
+    published = spark.table("sized.sales_fact_load")
+    assert_same_rows(published, defined_result("sales_fact_load", data_dir))
